@@ -1,0 +1,14 @@
+"""Strict reading of JSON envelopes."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_text_member(df: DataFrame, document: Column, member: str) -> DataFrame:
+    """Add a JSON object's text member; null if the JSON is invalid or the member is not text."""
+    # Spark's parser stops after the first value. Inside brackets it has to read all that follows.
+    parsed = df.withColumn("_values", F.try_parse_json(F.concat(F.lit("["), document, F.lit("]"))))
+    value = F.try_variant_get("_values", f"$[0]['{member}']", "variant")
+    is_alone = F.try_variant_get("_values", "$[1]", "variant").isNull()
+    text = F.when(is_alone & (F.schema_of_variant(value) == "STRING"), value.cast("string"))
+    return parsed.withColumn(member, text).drop("_values")
