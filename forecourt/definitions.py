@@ -8,22 +8,27 @@ stands for the definition in ``name.sql``.
 import re
 from pathlib import Path
 
-_REFERENCE = re.compile(r"\$([a-z_]+)")
+_USE = re.compile(r"\$([a-z_]+)")
 
 
-def sql_definitions(*more_folders: Path) -> dict[str, str]:
-    """Every definition by name, as one statement that includes those it builds on."""
-    files = [file for folder in (Path(__file__).parent, *more_folders) for file in folder.rglob("*.sql")]
-    texts = {file.stem: file.read_text(encoding="utf-8") for file in files}
+class SqlDefinitions:
+    """The package's definitions, and those in any further folders."""
 
-    def steps(name: str) -> dict[str, str]:
-        needed: dict[str, str] = {}
-        for used in _REFERENCE.findall(texts[name]):
-            needed |= steps(used)
-        return needed | {name: _REFERENCE.sub(r"\1", texts[name])}
+    def __init__(self, *folders: Path):
+        files = (file for folder in (Path(__file__).parent, *folders) for file in folder.rglob("*.sql"))
+        self._texts = {file.stem: file.read_text(encoding="utf-8") for file in files}
 
-    def statement(name: str) -> str:
-        clauses = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in steps(name).items())
-        return f"WITH {clauses}\nSELECT * FROM {name}"
+    def __contains__(self, name: str) -> bool:
+        return name in self._texts
 
-    return {name: statement(name) for name in texts}
+    def steps(self, name: str) -> dict[str, str]:
+        """The definition and all that it builds on, by name, each after those it reads."""
+        needed: dict[str, str] = {}
+        for used in _USE.findall(self._texts[name]):
+            needed |= self.steps(used)
+        return needed | {name: _USE.sub(r"\1", self._texts[name])}
+
+    def statement(self, name: str) -> str:
+        """The definition as one self-contained query."""
+        steps = (f"{step} AS MATERIALIZED (\n{text})" for step, text in self.steps(name).items())
+        return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"

@@ -1,16 +1,26 @@
-"""Word-order-free text similarity from built-in expressions.
+"""Text similarity that ignores word order.
 
 Two texts score ``200 * LCS / (len a + len b)`` after their words are sorted, where LCS is the
-length of their longest common subsequence of characters.
+length of their longest common subsequence of characters. Spark has no function for that length,
+so it is computed with numpy on Arrow batches; everything around it is built-in.
 """
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from forecourt.functions.text import words_of
 
-# Sorting the words removes every line break, so this character matches nothing.
-FILLER = "\n"
+# Tasks carry this module's code with them, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_WORD_BITS = 32
 
 
 def sort_words(text: Column | str) -> Column:
@@ -18,29 +28,68 @@ def sort_words(text: Column | str) -> Column:
     return F.array_join(F.sort_array(words_of(text)), " ")
 
 
+def subsequence_ratio(a: Column | str, b: Column | str) -> Column:
+    """The score of two texts as they stand, from 0 to 100; null if either is null."""
+    # Marked so that Catalyst never moves the call ahead of the steps that thin out the pairs.
+    common = F.arrow_udf(_common_lengths, LongType()).asNondeterministic()(a, b)
+    total = F.length(a) + F.length(b)
+    return F.when(total == 0, 100.0).otherwise(200.0 * common / total)
+
+
+def token_sort_ratio(a: Column | str, b: Column | str) -> Column:
+    """The score of two texts after sorting the words of each."""
+    return subsequence_ratio(sort_words(a), sort_words(b))
+
+
 def required_common_length(total_length: Column, cutoff: float) -> Column:
     """The shortest LCS with which two texts of this combined length reach the cutoff."""
     return F.ceil(total_length * cutoff / 200).cast("int")
 
 
-def subsequence_ratio(a: Column, b: Column, cutoff: float = 0) -> Column:
-    """The score of two single-line texts: exact from ``cutoff`` up, never too high below it.
+def character_bits(sorted_characters: Column) -> Column:
+    """A signature in which the first, second and each further copy of a character flips one bit."""
+    zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+    copies = F.transform(
+        sorted_characters, lambda char, i: F.hash(char, i - F.array_position(sorted_characters, char))
+    )
+    return F.aggregate(
+        copies, zero, lambda bits, copy: bits.bitwiseXOR(F.call_function("shiftleft", one, F.pmod(copy, 64)))
+    )
 
-    Spark has no LCS function, but edit distance gives it. Surround each character of ``a`` with
-    filler. Editing that into ``b`` costs one step for every position that is not kept, because
-    an unmatched character of ``b`` can overwrite a filler that had to go anyway. So the padded
-    length minus the distance is the LCS, provided that each gap has room for all the unmatched
-    characters of ``b``, whose number the cutoff limits.
-    """
-    total = F.length(a) + F.length(b)
-    gap = F.greatest(F.length(b) - required_common_length(total, cutoff), F.lit(0))
-    filler = F.repeat(F.lit(FILLER), gap)
-    padded = F.concat(filler, F.call_function("array_join", F.split(a, ""), filler), filler)
-    padded_length = F.length(a) + gap * F.greatest(F.length(a) + 1, F.lit(2))
-    common = padded_length - F.levenshtein(padded, b)
-    return F.when(total == 0, 100.0).otherwise(200.0 * common / total)
 
+def ratio_ceiling(bits_a: Column, bits_b: Column, total_length: Column) -> Column:
+    """The highest score that two texts can have: each differing bit is an unmatched character."""
+    return 100.0 * (total_length - F.bit_count(bits_a.bitwiseXOR(bits_b))) / total_length
 
-def token_sort_ratio(a: Column | str, b: Column | str) -> Column:
-    """Similarity from 0 to 100 that ignores word order."""
-    return subsequence_ratio(sort_words(a), sort_words(b))
+
+def _common_lengths(a: pa.Array, b: pa.Array) -> pa.Array:
+    """The LCS of each pair. Pairs are grouped by size, so one long text does not slow the rest."""
+    a, b = a.fill_null(""), b.fill_null("")
+    longer = pc.max_element_wise(pc.utf8_length(a), pc.utf8_length(b)).to_numpy()
+    words = longer // _WORD_BITS + 1
+    lengths = np.zeros(len(a), np.int64)
+    for size in np.unique(words):
+        rows, width = np.flatnonzero(words == size), size * _WORD_BITS
+        lengths[rows] = _count_common(_code_points(a.take(rows), width, -1), _code_points(b.take(rows), width, -2))
+    return pa.array(lengths)
+
+
+def _code_points(texts: pa.Array, width: int, padding: int) -> np.ndarray:
+    codes = texts.to_numpy(zero_copy_only=False).astype(f"U{width}").view(np.int32).reshape(-1, width)
+    codes[np.arange(width) >= pc.utf8_length(texts).to_numpy()[:, None]] = padding
+    return codes
+
+
+def _count_common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Bit-parallel LCS (Hyyrö, 2004) of all row pairs at once; each zero bit is one character."""
+    ones = np.uint64((1 << _WORD_BITS) - 1)
+    state = np.full((b.shape[1] // _WORD_BITS, len(b)), ones)
+    for characters in a.T:
+        equal = np.packbits(b == characters[:, None], bitorder="little").view("<u4").reshape(len(b), -1)
+        carry = np.uint64(0)
+        for word, positions in zip(state, equal.T):
+            matched = word & positions
+            total = word + matched + carry
+            carry = total >> np.uint64(_WORD_BITS)
+            word[:] = (total | (word - matched)) & ones
+    return np.bitwise_count(state ^ ones).sum(axis=0)

@@ -12,7 +12,7 @@ from forecourt.sources.lake import Lake
 def write_interim(lake: Lake) -> None:
     """Replace the interim table by the join of the current histories."""
     listings, details = lake.read("listing_raw"), lake.read("detail_raw")
-    joined = join_histories(listings, details)
+    joined = join_histories(lake.read_spread("listing_raw"), details)
     nulls, n_listings, n_details = concurrently(
         lake.spark,
         lambda: lake.interim.replace(joined, **null_counts(joined)),

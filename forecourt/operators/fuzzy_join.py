@@ -2,13 +2,13 @@
 
 Three filters, none of which can lose a match, decide which pairs get scored:
 
-1. A key whose sorted words equal those of a choice scores 100 and needs no search.
-2. Masking every digit can only lengthen a common subsequence. Keys that differ only in digits,
+1. Masking every digit can only lengthen a common subsequence. Keys that differ only in digits,
    such as the years of one model, share one such *shape*, and only similar shapes can hold
    similar keys.
-3. Similar shapes share many character n-grams at nearby positions (Gravano et al., VLDB 2001), so
+2. Similar shapes share many character n-grams at nearby positions (Gravano et al., VLDB 2001), so
    they share one among their rarest (Xiao et al., WWW 2008). Only those n-grams are joined on,
    which also keeps the very common ones out of the join.
+3. A 64-bit signature of each shape's characters bounds a pair's score from above.
 """
 
 from collections.abc import Sequence
@@ -17,13 +17,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.similarity import (
-    FILLER,
+    character_bits,
+    ratio_ceiling,
     required_common_length,
     sort_words,
     subsequence_ratio,
 )
 from forecourt.operators.lookup import Lookup
-from forecourt.scratch import pin
 
 # Below this cutoff, texts can match without sharing any two adjacent characters.
 LOWEST_BIGRAM_CUTOFF = 67
@@ -32,7 +32,7 @@ LOWEST_BIGRAM_CUTOFF = 67
 class FuzzyIndex:
     """The distinct values of a column, prepared for finding matches that score ``cutoff`` or more.
 
-    ``blocks`` names further columns on which a search may demand equality.
+    ``blocks`` names further columns on which a search may demand equality. Blank texts never match.
     """
 
     def __init__(self, choices: DataFrame, column: str, cutoff: float, blocks: Sequence[str] = ()):
@@ -40,19 +40,15 @@ class FuzzyIndex:
             raise ValueError(f"cutoff must be above 0 and at most 100, not {cutoff}")
         self.column, self.cutoff = column, cutoff
         self._gram_size = 2 if cutoff >= LOWEST_BIGRAM_CUTOFF else 1
+        # Each small row fans out into many pairs, which Spark's sizing of tasks cannot foresee.
         self._tasks = choices.sparkSession.sparkContext.defaultParallelism
 
-        block_columns = [F.col(name).alias(f"choice_{name}") for name in blocks]
-        entries = (
-            choices.where(F.isnotnull(column))
-            .select(F.col(column).alias("choice"), *block_columns)
-            .distinct()
-            .withColumn("choice_words", sort_words("choice"))
-            .withColumn("choice_shape", _shape("choice_words"))
-        )
-        self._entries = Lookup(entries, ["choice_shape"], longest=F.max(F.length("choice_words")))
-        grams = self._grams(self._entries.table.select("choice_shape").distinct(), "choice")
-        self._frequency = Lookup(grams.groupBy("gram").agg(F.count("*").alias("frequency")), ["gram"])
+        renamed = {name: f"choice_{name}" for name in blocks}
+        entries = _texts(choices.withColumnsRenamed(renamed), column, "choice", [*renamed.values()])
+        self._entries = Lookup(entries, ["choice_shape"], longest=F.max(F.length("choice_shape")))
+        grams = self._grams(_shapes(self._entries.table, "choice"), "choice")
+        frequencies = grams.groupBy("gram").agg(F.count("*").alias("frequency"))
+        self._frequency = Lookup(frequencies, ["gram"])
         self._postings = Lookup(self._rarest(grams, "choice", cutoff), ["gram"])
 
     def best_match(
@@ -64,69 +60,54 @@ class FuzzyIndex:
         A ``sure_from`` above the cutoff probes fewer n-grams: matches scoring that much are still
         all found, weaker ones may be missed, and every reported score is still true.
         """
-        same_block = F.lit(True)
-        for name in within:
-            same_block &= F.col(name) == F.col(f"choice_{name}")
-        keys = (
-            rows.where(F.isnotnull(column))
-            .select(F.col(column).alias("key"), *within)
-            .distinct()
-            .withColumn("key_words", sort_words("key"))
-        )
-        is_twin = (F.col("key_words") == F.col("choice_words")) & same_block
-        keys = pin(keys.join(self._entries.table, is_twin, "left").select(*keys.columns, "choice"))
-        twins = keys.where(F.isnotnull("choice")).withColumn("score", F.lit(100.0))
-
         longest = self._entries.figures["longest"] or 0
-        can_match = required_common_length(F.length("key_words") + longest, self.cutoff) <= longest
-        searching = keys.where(F.isnull("choice") & can_match).drop("choice")
-        searching = searching.withColumn("key_shape", _shape("key_words"))
-        partners = Lookup(self._similar_shapes(searching, max(sure_from, self.cutoff)), ["key_shape"])
-        # Scoring is costly while its input is small, so it is spread over all cores by hand.
-        pairs = partners.attach(searching.repartition(self._tasks, "key"), "inner")
-        score = subsequence_ratio(F.col("key_words"), F.col("choice_words"), self.cutoff)
-        scored = self._entries.attach(pairs, "inner").where(same_block).withColumn("score", score)
-
+        keys = _texts(rows, column, "key", within).where(
+            required_common_length(F.length("key_words") + longest, self.cutoff) <= longest
+        )
+        partners = Lookup(self._similar_shapes(keys, max(sure_from, self.cutoff)), ["key_shape"])
+        pairs = self._entries.attach(partners.attach(keys.repartition(self._tasks), "inner"), "inner")
+        for name in within:
+            pairs = pairs.where(F.col(name) == F.col(f"choice_{name}"))
         best = F.min(F.struct((-F.col("score")).alias("loss"), "choice"))
         return (
-            twins.unionByName(scored.select(*twins.columns))
+            pairs.withColumn("score", subsequence_ratio("key_words", "choice_words"))
+            .where(F.col("score") >= self.cutoff)
             .groupBy(F.col("key").alias(column), *within)
             .agg(best.choice.alias(self.column), (-best.loss).alias("score"))
-            .where(F.col("score") >= self.cutoff)
         )
 
     def _similar_shapes(self, keys: DataFrame, sure_from: float) -> DataFrame:
         """The pairs of a key shape and a choice shape that reach the cutoff."""
-        shapes = keys.select("key_shape").distinct().repartition(self._tasks, "key_shape")
-        probes = self._rarest(self._grams(shapes, "key"), "key", sure_from)
-
         key_length, choice_length = F.col("key_length"), F.col("choice_length")
-        common = required_common_length(key_length + choice_length, self.cutoff)
-        shared = self._shared_grams(common, key_length + choice_length)
-        could_be_first_shared = (
+        total_length = key_length + choice_length
+        common = required_common_length(total_length, self.cutoff)
+        drift = F.col("key_at") - F.col("choice_at")
+        could_be_rarest_shared = (
             (common <= F.least(key_length, choice_length))
-            & (F.col("key_at") - F.col("choice_at")).between(common - choice_length, key_length - common)
-            & (F.least("key_remaining", "choice_remaining") >= shared)
+            & drift.between(common - choice_length, key_length - common)
+            & (F.least("key_remaining", "choice_remaining") >= self._shared_grams(common, total_length))
         )
-        candidates = (
-            self._postings.attach(probes, "inner")
-            .where(could_be_first_shared)
-            .groupBy("key_shape", "choice_shape")
-            .agg(F.count("*").alias("hits"))
+        shapes = _shapes(keys, "key").repartition(self._tasks, "key_shape", "key_length")
+        return (
+            self._postings.attach(self._rarest(self._grams(shapes, "key"), "key", sure_from), "inner")
+            .where(ratio_ceiling(F.col("key_bits"), F.col("choice_bits"), total_length) >= self.cutoff)
+            .where(could_be_rarest_shared)
+            .select("key_shape", "key_length", "choice_shape")
+            .distinct()
+            .where(subsequence_ratio("key_shape", "choice_shape") >= self.cutoff)
+            .drop("key_length")
         )
-        # Depending on the count keeps the costly test after the grouping, once per pair.
-        score = subsequence_ratio(F.col("key_shape"), F.col("choice_shape"), self.cutoff)
-        return candidates.where(F.when(F.col("hits") > 0, score) >= self.cutoff).drop("hits")
 
     def _grams(self, shapes: DataFrame, side: str) -> DataFrame:
         """One row per shape and n-gram, both ends padded, with its position."""
-        shape, size = F.col(f"{side}_shape"), self._gram_size
-        padding = F.lit(FILLER * (size - 1))
-        positions = F.sequence(F.lit(1), F.length(shape) + size - 1)
+        shape, at, size = F.col(f"{side}_shape"), f"{side}_at", self._gram_size
+        padding = F.lit("\n" * (size - 1))
         return (
-            shapes.where(shape != "")
-            .withColumns({f"{side}_length": F.length(shape), f"{side}_at": F.explode(positions)})
-            .withColumn("gram", F.substring(F.concat(padding, shape, padding), f"{side}_at", size))
+            shapes.withColumn("characters", F.sort_array(F.split(shape, "")))
+            .withColumn(f"{side}_bits", character_bits(F.col("characters")))
+            .drop("characters")
+            .withColumn(at, F.explode(F.sequence(F.lit(1), F.col(f"{side}_length") + size - 1)))
+            .withColumn("gram", F.substring(F.concat(padding, shape, padding), at, size))
         )
 
     def _rarest(self, grams: DataFrame, side: str, cutoff: float) -> DataFrame:
@@ -134,13 +115,18 @@ class FuzzyIndex:
 
         ``remaining`` counts a shape's n-grams from this one up to its commonest.
         """
-        commonest_first = [F.desc_nulls_last("frequency"), F.desc("gram"), F.desc(f"{side}_at")]
-        remaining = F.row_number().over(Window.partitionBy(f"{side}_shape").orderBy(*commonest_first))
+        commonest_first = Window.partitionBy(f"{side}_shape", f"{side}_length").orderBy(
+            F.desc_nulls_last("frequency"), F.desc("gram"), F.desc(f"{side}_at")
+        )
         # The shortest possible partner asks for the fewest shared n-grams.
-        total = F.col(f"{side}_length") * 200 / (200 - cutoff)
-        fewest = F.floor(self._shared_grams(total * cutoff / 200, total))
-        ranked = self._frequency.attach(grams).withColumn(f"{side}_remaining", remaining)
-        return ranked.where(F.col(f"{side}_remaining") >= fewest).drop("frequency")
+        total_length = F.col(f"{side}_length") * 200 / (200 - cutoff)
+        fewest = F.floor(self._shared_grams(total_length * cutoff / 200, total_length))
+        return (
+            self._frequency.attach(grams)
+            .withColumn(f"{side}_remaining", F.row_number().over(commonest_first))
+            .where(F.col(f"{side}_remaining") >= fewest)
+            .drop("frequency")
+        )
 
     def _shared_grams(self, common: Column, total_length: Column) -> Column:
         """How many n-grams of the common subsequence survive inserting all other characters."""
@@ -148,5 +134,17 @@ class FuzzyIndex:
         return common + overlap - overlap * (total_length - 2 * common)
 
 
-def _shape(words: str) -> Column:
-    return F.translate(words, "123456789", "0" * 9)
+def _texts(rows: DataFrame, column: str, side: str, blocks: Sequence[str]) -> DataFrame:
+    """The distinct values as ``side``, with their sorted words and their shape."""
+    return (
+        rows.where(F.isnotnull(column))
+        .select(F.col(column).alias(side), *blocks)
+        .distinct()
+        .withColumn(f"{side}_words", sort_words(side))
+        .withColumn(f"{side}_shape", F.translate(f"{side}_words", "123456789", "0" * 9))
+    )
+
+
+def _shapes(texts: DataFrame, side: str) -> DataFrame:
+    shapes = texts.select(f"{side}_shape").distinct()
+    return shapes.withColumn(f"{side}_length", F.length(f"{side}_shape")).where(f"{side}_length > 0")

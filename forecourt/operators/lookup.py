@@ -26,6 +26,8 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str], **measures: Column):
         self.keys = list(keys)
+        if not keys:
+            measures["only_row"] = F.first(F.struct(*table.columns))
         self.table, self.figures = pin_and_measure(
             table, rows=F.count("*"), bytes=F.sum(_row_bytes(table)), **measures
         )
@@ -39,7 +41,7 @@ class Lookup:
         return self._attach_salted(rows, how)
 
     def _attach_constants(self, rows: DataFrame) -> DataFrame:
-        values = self.table.first() or [None] * len(self.table.columns)
+        values = self.figures["only_row"] or [None] * len(self.table.columns)
         fields = zip(self.table.schema, values)
         return rows.withColumns({f.name: F.lit(value).cast(f.dataType) for f, value in fields})
 

@@ -18,7 +18,7 @@ from forecourt.operators.impute import Fill, FittedFill, apply_fills, fit_fills
 from forecourt.operators.quantiles import Statistic, exact_median, sketched_median
 from forecourt.scratch import pin
 from forecourt.sources import schemas
-from forecourt.sources.lake import read_table
+from forecourt.sources.lake import read_spread, read_table
 
 CURRENT_YEAR = 2026
 
@@ -137,7 +137,7 @@ class Cleaning:
 
 
 def read_joined(spark: SparkSession, data_dir: str) -> DataFrame:
-    listings = read_table(spark, data_dir, "listing_raw")
+    listings = read_spread(spark, data_dir, "listing_raw")
     return join_histories(listings, read_table(spark, data_dir, "detail_raw"))
 
 

@@ -31,7 +31,13 @@ NO_DESCRIPTION = "sin_descripcion"
 VOCABULARY_SIZE = 300
 TELLTALE_TERMS = 20
 SCORE_BINS = 30
-TEXT_FOREST = {"numTrees": 100, "maxDepth": 10, "maxBins": 8}
+TEXT_FOREST = {
+    "numTrees": 100,
+    "maxDepth": 10,
+    "featureSubsetStrategy": "sqrt",
+    "maxBins": 8,
+    "cacheNodeIds": True,
+}
 ALERT_ABOVE, OVERLAP_BELOW = 0.90, 0.85
 
 

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forecourt.operators.checks import DataCheckError
 from forecourt.operators.keyed import keep_first
 from forecourt.operators.lookup import Lookup
 from forecourt.operators.ordered import running_total, slice_by_range
@@ -57,9 +58,10 @@ class Crawl:
             lambda: Lookup(history.select("id").distinct(), ["id"]),
         )
 
-        fetches = tiles.where(F.coalesce("slot", F.lit(0)) == 0)
-        fetches = slice_by_range(fetches.select(*LEG, "region", *PAGE_ORDER, "n_ads"), LEG, PAGE_ORDER)
-        fetches = running_total(fetches, LEG, PAGE_ORDER, F.col("n_ads"))
+        first_rows = tiles.where(F.coalesce("slot", F.lit(0)) == 0)
+        fetches = first_rows.select(*LEG, "region", *PAGE_ORDER, "n_ads").distinct()
+        sliced = slice_by_range(fetches, LEG, PAGE_ORDER)
+        fetches = running_total(sliced, LEG, PAGE_ORDER, F.col("n_ads"))
         fetches = pin(fetches.withColumn("through", F.col("before") + F.col("n_ads")))
 
         unknown = known.attach(tiles.where(F.isnotnull("id")).drop("n_ads"), "left_anti")
@@ -86,13 +88,17 @@ class Crawl:
         is_read = _is_read(F.col("crawl_order"), F.col("position"))
         is_unseen = ~F.exists("earlier", lambda seen: _is_read(seen.crawl_order, seen.position))
         judged = self.candidates.withColumn("is_new", F.size("earlier") == 0)
+        settled = None
         while True:
             stops = Lookup(self._stops(judged.where("is_new"), streak), ["run_id"])
             misjudged = stops.attach(judged).where(is_read & (F.col("is_new") != is_unseen))
             judged = stops.attach(self.candidates).withColumn("is_new", is_unseen)
-            if not misjudged.count():
+            (unsettled,) = misjudged.agg(F.min("crawl_order")).first()
+            if unsettled is None:
                 break
-            judged = judged.drop("stops")
+            if settled is not None and unsettled <= settled:
+                raise DataCheckError("the stops do not settle: rows of one fetch_id must be equal")
+            settled, judged = unsettled, judged.drop("stops")
         read = stops.attach(self.fetches).where(_is_read(F.col("crawl_order"), F.col("before") + 1))
         return Walk(read.drop("stops"), judged.where(is_read & F.col("is_new")).drop("stops"), streak)
 

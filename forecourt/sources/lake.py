@@ -20,7 +20,7 @@ from forecourt.sources.folders import Folder
 from forecourt.sources.tables import KeyedTable, Table
 
 # Below this many stored bytes per core, a scan has too few splits to keep the cores busy.
-SMALL_INPUT_BYTES_PER_CORE = 16 << 20
+SMALL_INPUT_BYTES_PER_CORE = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -46,23 +46,18 @@ class Lake:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of one of ``schemas.INPUTS``. Only the detail history may be absent."""
-        match name:
-            case "listing_raw" if self.listings.is_written():
-                return self.listings.read()
-            case "detail_raw":
-                return self.details.read()
-            case "warehouse_ads" if self.warehouse.is_written():
-                return conform(self.warehouse.read(), schemas.AD)
-        return self.spark.read.schema(schemas.INPUTS[name]).parquet(self.input_path(name))
+        schema, table = schemas.INPUTS[name], self._holder(name)
+        if name == "detail_raw" or table.is_written():
+            return conform(table.read(), schema)
+        return self.spark.read.schema(schema).parquet(table.origin)
 
     def read_spread(self, name: str) -> DataFrame:
-        """Like :meth:`read`, for costly work per row: a small input is dealt out to all cores.
+        """Like :meth:`read`, for costly work per row: a small table is dealt out to all cores.
 
         A large one already has enough splits and is not shuffled.
         """
-        rows, source = self.read(name), Folder(self.spark, self.input_path(name))
-        cores = self.spark.sparkContext.defaultParallelism
-        is_small = source.exists() and source.size() < cores * SMALL_INPUT_BYTES_PER_CORE
+        rows, cores = self.read(name), self.spark.sparkContext.defaultParallelism
+        is_small = self._holder(name).stored_bytes() < cores * SMALL_INPUT_BYTES_PER_CORE
         return rows.repartition(cores) if is_small else rows
 
     def sql(self, query: str, **parameters) -> DataFrame:
@@ -134,6 +129,17 @@ class Lake:
             return table
         return replace(table, schema=self.spark.read.parquet(*snapshots).schema)
 
+    def _holder(self, name: str) -> Table:
+        """The table that continues a landed input; most inputs are never written to."""
+        match name:
+            case "listing_raw":
+                return self.listings
+            case "detail_raw":
+                return self.details
+            case "warehouse_ads":
+                return self.warehouse
+        return self.table(f"raw/{name}", schemas.INPUTS[name], name)
+
 
 def latest_per_ad(records: DataFrame) -> DataFrame:
     """Of each ad's clean records, the one from the latest history lines."""

@@ -77,6 +77,10 @@ class Table:
         paths = [f"{self.path}/{name}" for name in self._versions()]
         return paths[: paths.index(commits[0].path)]
 
+    def stored_bytes(self) -> int:
+        base, additions = self._parts()
+        return sum(Folder(self.spark, path).size() for path in base + additions)
+
     def read(self) -> DataFrame:
         base, additions = self._parts()
         return self._load(base + additions)
