@@ -7,23 +7,29 @@ ordinary column expressions on its result.
 
 import re
 import sys
-from bisect import bisect_left
-from collections import Counter, defaultdict
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from forecourt.functions.text import WHITE_SPACE
+
 # Tasks carry this module's code with them, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Asked for like an attribute, this gives the element's tag name in lower case.
 TAG_NAME = "tag name"
 
+_PAGES_PER_STEP = 256
+
 # HTML elements that never have content or an end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -67,9 +73,9 @@ def select_elements(html: Column, **selections: Select) -> Column:
     result_type = document.struct_type()
 
     def select(pages: pa.Array) -> pa.Array:
-        known_tags: dict = {}
-        found = [_Page(page or "", known_tags).read(0, document) for page in pages.to_pylist()]
-        return pa.array(found, result_type)
+        steps = range(0, len(pages) or 1, _PAGES_PER_STEP)
+        scans = (_Scan(pages.slice(start, _PAGES_PER_STEP).to_pylist()) for start in steps)
+        return pa.concat_arrays([scan.read(scan.page_starts, document) for scan in scans])
 
     # Marked so that Catalyst never copies the call into a pushed-down filter and parses twice.
     return F.arrow_udf(select, from_arrow_type(result_type)).asNondeterministic()(html)
@@ -80,65 +86,113 @@ def text_at(matches: Column, position: int = 0, separator: str = "") -> Column:
     return F.array_join(F.get(matches, position).nodes, separator)
 
 
-def _read_tag(markup: str) -> tuple:
-    """A tag's name, attributes (None for an end tag), classes and whether it stays open."""
-    tag = _TAG.match(markup)
-    if not tag or tag[1]:
-        return tag and tag[2].lower(), None, (), False
-    name, rest = tag[2].lower(), tag[3]
-    attributes = {key.lower(): unescape(a or b or c) for key, a, b, c in _ATTRIBUTE.findall(rest)}
-    attributes[TAG_NAME] = name
-    closes_itself = rest.endswith("/>") and _ATTRIBUTE.sub(" ", rest).endswith("/>")
-    stays_open = not (closes_itself or name in _VOID_TAGS or name in ("script", "style"))
-    return name, attributes, {f".{c}" for c in attributes.get("class", "").split()}, stays_open
-
-
-class _Page:
-    """One page's elements in document order; number 0 is the page itself.
-
-    An element is ``[tag, attributes, first text node, end of text nodes, end of descendants]``.
-    An end tag closes the nearest open element of its name and is ignored if there is none.
-    """
-
-    def __init__(self, html: str, known_tags: dict):
-        self.nodes = nodes = []
-        self.elements = elements = [[None, {}, 0, None, sys.maxsize]]
-        self.index = index = defaultdict(list)
-        stack, open_tags = [], Counter()
-        pieces = _MARKUP.split(html)
-        for text, markup in zip(pieces[::2], [*pieces[1::2], ""]):
-            if text and (node := unescape(text).strip()):
-                nodes.append(node)
-            if markup not in known_tags:
-                known_tags[markup] = _read_tag(markup)
-            name, attributes, classes, stays_open = known_tags[markup]
-            if attributes is not None:
-                for entry in (name, *classes):
-                    index[entry].append(len(elements))
-                elements.append([name, attributes, len(nodes), len(nodes), 0])
-                if stays_open:
-                    elements[-1][3:] = None, sys.maxsize
-                    stack.append(elements[-1])
-                    open_tags[name] += 1
-            elif open_tags[name]:
-                closed = None
-                while closed != name:
-                    element = stack.pop()
-                    element[3:] = len(nodes), len(elements)
-                    closed = element[0]
-                    open_tags[closed] -= 1
-
-    def read(self, number: int, wanted: Select) -> tuple:
-        _, attributes, first_node, end_node, end = self.elements[number]
-        values = [attributes.get(name) for name in wanted.attributes]
+class _Tag(NamedTuple):
+    """A piece of markup and the ``step`` by which it changes depth. Only start tags have attributes."""
+
+    name: str
+    step: int
+    attributes: dict[str, str]
+    classes: list[str]
+
+    @classmethod
+    def of(cls, markup: str) -> "_Tag":
+        tag = _TAG.match(markup)
+        if not tag:
+            return cls("", 0, {}, [])
+        name, rest = tag[2].lower(), tag[3]
+        if tag[1]:
+            return cls(name, -1, {}, [])
+        attributes = {key.lower(): unescape(a or b or c) for key, a, b, c in _ATTRIBUTE.findall(rest)}
+        attributes[TAG_NAME] = name
+        closes_itself = rest.endswith("/>") and _ATTRIBUTE.sub(" ", rest).endswith("/>")
+        is_complete = closes_itself or name in _VOID_TAGS or name in ("script", "style")
+        return cls(name, 0 if is_complete else 1, attributes, attributes.get("class", "").split())
+
+
+class _Scan:
+    """Some pages as one sequence of tags, each followed by a text. An empty tag starts a page."""
+
+    def __init__(self, pages: list[str | None]):
+        pieces, starts = [], []
+        for page in pages:
+            starts.append(len(pieces) // 2)
+            pieces.append("")
+            pieces += _MARKUP.split(page or "")
+        markup = pa.array(pieces[::2], pa.string()).dictionary_encode()
+        self.page_starts = np.array(starts, int)
+        self.tags = [_Tag.of(text) for text in markup.dictionary.to_pylist()]
+        self.tag_at = markup.indices.to_numpy()
+        self.ends = self._element_ends(np.array([*starts, len(markup)]))
+
+        texts = pa.array(pieces[1::2], pa.string())
+        escaped = pc.match_substring(texts, "&")
+        decoded = pa.array(map(unescape, texts.filter(escaped).to_pylist()), pa.string())
+        texts = pc.utf8_trim(pc.replace_with_mask(texts, escaped, decoded), WHITE_SPACE)
+        is_node = pc.binary_length(texts).to_numpy() > 0
+        self.nodes, self.nodes_before = texts.filter(is_node), np.append(0, is_node.cumsum())
+
+    def read(self, elements: np.ndarray, wanted: Select) -> pa.StructArray:
+        """What a selection asks for, of the elements that start at these positions."""
+        ends = self.ends[elements]
+        columns = [
+            pa.array([tag.attributes.get(name) for tag in self.tags], pa.string()).take(self.tag_at[elements])
+            for name in wanted.attributes
+        ]
         if wanted.text:
-            values.append(self.nodes[first_node:end_node])
+            columns.append(_slices(self.nodes, self.nodes_before[elements], self.nodes_before[ends]))
         for inner in wanted.inside.values():
-            values.append([self.read(n, inner) for n in self._find(inner, number + 1, end)])
-        return tuple(values)
-
-    def _find(self, wanted: Select, start: int, end: int) -> list[int]:
-        entry = f".{wanted.css_class}" if wanted.css_class else wanted.tag
-        numbers = self.index[entry] if entry else range(len(self.elements))
-        inside = numbers[bisect_left(numbers, start) : bisect_left(numbers, end)]
-        return [n for n in inside if wanted.tag in (None, self.elements[n][0])]
+            found = self._find(inner)
+            first, last = found.searchsorted(elements + 1), found.searchsorted(ends)
+            columns.append(_slices(self.read(found, inner), first, last))
+        return pa.StructArray.from_arrays(columns, fields=list(wanted.struct_type()))
+
+    def _find(self, wanted: Select) -> np.ndarray:
+        fits = [
+            (wanted.css_class in tag.classes if wanted.css_class else TAG_NAME in tag.attributes)
+            and wanted.tag in (None, tag.attributes[TAG_NAME])
+            for tag in self.tags
+        ]
+        return np.flatnonzero(np.array(fits, bool)[self.tag_at])
+
+    def _element_ends(self, page_bounds: np.ndarray) -> np.ndarray:
+        """Where each element ends. Sorted by depth, well-nested start and end tags are neighbours."""
+        names = pa.array([tag.name for tag in self.tags], pa.string()).dictionary_encode()
+        name = names.indices.to_numpy()[self.tag_at]
+        step = np.array([tag.step for tag in self.tags], int)[self.tag_at]
+        page = np.repeat(np.arange(len(self.page_starts)), np.diff(page_bounds))
+        paired = np.flatnonzero(step)
+        depth = step.cumsum() + (step < 0)
+        paired = paired[np.argsort(depth[paired], kind="stable")]
+        a, b = paired[:-1], paired[1:]
+        fit = (step[a] > step[b]) & (name[a] == name[b]) & (page[a] == page[b]) & (depth[a] == depth[b])
+
+        ends = np.arange(len(step))
+        ends[a[fit]], ends[self.page_starts] = b[fit], page_bounds[1:]
+        strays = np.setdiff1d(paired, np.append(a[fit], b[fit]), assume_unique=True)
+        for untidy in np.unique(page[strays]):
+            _close_leniently(range(*page_bounds[untidy : untidy + 2]), name, step, ends)
+        return ends
+
+
+def _close_leniently(page: range, name: np.ndarray, step: np.ndarray, ends: np.ndarray) -> None:
+    """An end tag closes the nearest open element of its name, if any, and all opened since."""
+    stack, open_count = [], Counter()
+    for position, tag, direction in zip(page, name[page].tolist(), step[page].tolist()):
+        if direction > 0:
+            ends[position] = page.stop
+            stack.append((position, tag))
+            open_count[tag] += 1
+        elif direction < 0 and open_count[tag]:
+            closed = None
+            while closed != tag:
+                start, closed = stack.pop()
+                ends[start] = position
+                open_count[closed] -= 1
+
+
+def _slices(values: pa.Array, starts: np.ndarray, stops: np.ndarray) -> pa.ListArray:
+    """One list per pair of bounds; the stretches may overlap."""
+    sizes = np.maximum(stops - starts, 0)
+    offsets = np.append(0, sizes.cumsum())
+    positions = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
+    return pa.ListArray.from_arrays(offsets, values.take(positions))

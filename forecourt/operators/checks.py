@@ -21,10 +21,3 @@ def require_domain(df: DataFrame, column: str, allowed: Sequence[object]) -> Non
     offenders = df.where(~F.col(column).isin(*allowed).eqNullSafe(True)).count()
     if offenders:
         raise DataCheckError(f"{offenders} rows have a {column} outside {list(allowed)}")
-
-
-def require_unique(df: DataFrame, keys: Sequence[str]) -> None:
-    """Fail if any key is on more than one row."""
-    repeated = df.groupBy(*keys).count().where(F.col("count") > 1).count()
-    if repeated:
-        raise DataCheckError(f"{repeated} values of {', '.join(keys)} are on more than one row")

@@ -12,7 +12,8 @@ from forecourt.scratch import pin_and_measure
 
 BROADCAST_BYTES = "spark.forecourt.broadcastBytes"
 HOT_KEY_ROWS = "spark.forecourt.hotKeyRows"
-DEFAULTS = {BROADCAST_BYTES: 32 << 20, HOT_KEY_ROWS: 500_000}
+DEFAULTS = {BROADCAST_BYTES: 32 << 20, HOT_KEY_ROWS: 50_000}
+MOST_SPLITS = 100_000
 
 
 class Lookup:
@@ -62,7 +63,7 @@ class Lookup:
 
         # The input partition is a salt that also separates exact copies, and that a retried task
         # repeats whatever order its rows arrive in.
-        count = F.coalesce("_splits", F.lit(1))
+        count = F.least(F.coalesce("_splits", F.lit(1)), F.lit(MOST_SPLITS))
         left = salted(rows, F.pmod(F.spark_partition_id(), count))
         right = salted(self.table, F.explode(F.sequence(F.lit(0), count - 1)))
         return _join(left, right.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")

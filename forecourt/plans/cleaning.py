@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from forecourt.functions import parsing
 from forecourt.functions.text import title_case, trim
-from forecourt.operators.columns import blank_missing
+from forecourt.operators.columns import MEASURE, VALUE, blank_missing, stack_measures
+from forecourt.operators.distributions import describe
 from forecourt.operators.filters import Rules, audit_filters, keep_passing
 from forecourt.operators.frequencies import all_present, collapse_rare, value_counts
 from forecourt.operators.impute import Fill, FittedFill, apply_fills, fit_fills
@@ -158,6 +159,12 @@ def parse_detail_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def raw_numeric_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of parsed price, mileage and year before any filter, to choose bounds by."""
+    parsed = parse_listing_columns(blank_missing(read_spread(spark, data_dir, "listing_raw")))
+    return describe(stack_measures(pin(parsed.select(*PLAUSIBLE)), list(PLAUSIBLE)), VALUE, [MEASURE])
+
+
 def impute_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every joined record's mileage after imputation, and where it came from."""
     parsed = parse_records(read_joined(spark, data_dir))

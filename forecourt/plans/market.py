@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.sellers import DealerRule, dealer_flag
+from forecourt.functions.text import percent_label
 from forecourt.operators.columns import MEASURE, VALUE, stack_measures
 from forecourt.operators.distributions import box_statistics, describe
 from forecourt.operators.filters import conditional_counts
@@ -17,7 +18,7 @@ from forecourt.operators.frequencies import (
 )
 from forecourt.operators.lookup import Lookup
 from forecourt.operators.ordered import rank_within, top_rows
-from forecourt.operators.profiling import exact_profile, sketched_profile
+from forecourt.operators.profiling import exact_profile, null_profile, sketched_profile
 from forecourt.operators.quantiles import QUARTILES, exact_quantiles, sketched_quantiles
 from forecourt.plans.cleaning import NO_COMPANY, OTHER_BRAND
 from forecourt.sources.lake import read_table
@@ -53,6 +54,15 @@ def warehouse_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_profile(_ads(spark, data_dir))
 
 
+def residual_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that still have nulls after cleaning, emptiest first, as a table to read."""
+    ads = _ads(spark, data_dir)
+    gaps = null_profile(ads).where(F.col("n_null") > 0)
+    ranked = top_rows(gaps, len(ads.columns), [-F.col("n_null"), "column_name"])
+    label = percent_label(F.col("n_null") / F.col("n_rows"))
+    return ranked.select("place", "column_name", "n_null", label.alias("share_label"))
+
+
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact nulls and estimated distinct values of every column, in a single scan."""
     return sketched_profile(_ads(spark, data_dir)).select("column_name", "n_null", "n_distinct")

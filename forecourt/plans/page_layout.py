@@ -41,16 +41,22 @@ def element_search(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _all_elements(spark, data_dir, Select(attributes=(TAG_NAME, "class"), text=True))
 
     def read(element: Column) -> Column:
-        return element.withField("nodes", F.array_join(element.nodes, ""))
+        text = F.array_join(element.nodes, "")
+        return F.struct(
+            element[TAG_NAME].alias("tag"),
+            F.lower(element["class"]).alias("classes"),
+            text.alias("text"),
+            F.lower(text).alias("lowered"),
+        )
 
     def judge(element: Column, index: Column) -> Column:
         return F.struct(
             (index + 1).alias("element_no"),
-            element[TAG_NAME].alias("tag_name"),
-            element.nodes.rlike(DATE_PATTERN).alias("has_date"),
-            F.lower(element.nodes).rlike("|".join(STATUS_WORDS)).alias("has_status"),
-            contains_any(F.lower(element["class"]), PRICE_CLASS_HINTS).alias("price_class"),
-            preview(element.nodes).alias("snippet"),
+            element.tag.alias("tag_name"),
+            element.text.rlike(DATE_PATTERN).alias("has_date"),
+            contains_any(element.lowered, STATUS_WORDS).alias("has_status"),
+            contains_any(element.classes, PRICE_CLASS_HINTS).alias("price_class"),
+            preview(element.text).alias("snippet"),
         )
 
     judged = F.transform(F.transform("elements", read), judge)

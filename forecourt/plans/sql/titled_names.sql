@@ -5,5 +5,5 @@ WITH written AS (
     FROM written
 )
 SELECT original, array_to_string(list_transform(chars, lambda c, i:
-    if(i > 1 AND regexp_matches(chars[i - 1], '\p{L}'), lower(c), upper(c))), '') AS titled
+    if(i > 1 AND regexp_matches(chars[i - 1], '\p{L}'), lower(c), if(c = 'ß', 'Ss', upper(c)))), '') AS titled
 FROM spelled

@@ -8,9 +8,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import DoubleType, IntegralType, StructType
 
-from forecourt.operators.columns import blank_missing, conform
+from forecourt.operators.columns import blank_missing, coerce_numbers, conform
 from forecourt.sources.tables import Table
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -48,6 +48,8 @@ def read_foreign_csv(
     """
     reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
     cells = blank_missing(reader.csv(path).withColumnsRenamed(dict(renames or {})))
+    decimals = [f.name for f in schema if f.dataType == DoubleType() and f.name in cells.columns]
+    cells = coerce_numbers(cells, decimals)
     typed = {"line_no": F.monotonically_increasing_id() + 1}
     for field in schema:
         if field.name in cells.columns:

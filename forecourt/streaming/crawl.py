@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.markup import select_elements
 from forecourt.operators.keyed import keep_first, keep_last
 from forecourt.operators.lookup import Lookup
-from forecourt.plans.details import EXPIRY_NOTICE, details_of, http_error
+from forecourt.plans.details import EXPIRY_NOTICE, details_of_fetches, first_fetches, http_error
 from forecourt.plans.tiles import FETCH_ORDER, HTTP_OK, SIGHTING_ORDER, parse_search_pages, sightings_of
 from forecourt.sources import schemas
 from forecourt.sources.lake import Lake
@@ -50,8 +50,11 @@ def track_details(ad_pages: DataFrame, lake: Lake, every: str | None = None) ->
         combine=lambda details: keep_first(details, ["id"], FETCH_ORDER),
     )
     done = Lookup(lake.read("detail_raw").select("id").distinct(), ["id"])
-    stored = maintain(table, ad_pages, lambda batch: details_of(done.attach(batch, "left_anti")), every)
-    return stored.drop("fetched_at")
+
+    def extract(batch: DataFrame) -> DataFrame:
+        return details_of_fetches(batch, done.attach(first_fetches(batch), "left_anti"))
+
+    return maintain(table, ad_pages, extract, every).drop("fetched_at")
 
 
 def track_fetch_outcomes(ad_pages: DataFrame, lake: Lake, every: str | None = None) -> DataFrame:
