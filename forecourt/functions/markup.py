@@ -31,7 +31,9 @@ TAG_NAME = "tag name"
 _PAGES_PER_STEP = 256
 
 # HTML elements that never have content or an end tag.
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 
 _REST_OF_TAG = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)[^>=]*+)*+(?:>|\Z)"""
 _MARKUP = re.compile(
@@ -43,7 +45,9 @@ _MARKUP = re.compile(
     re.ASCII | re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)({_REST_OF_TAG})(?<=>)", re.ASCII)
-_ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
+_ATTRIBUTE = re.compile(
+    r"""([^\s/>=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII
+)
 
 
 @dataclass(frozen=True)
@@ -68,7 +72,7 @@ class Select:
 
 
 def select_elements(html: Column, **selections: Select) -> Column:
-    """A struct with one array of matches per selection, in document order; null is an empty page."""
+    """A struct of each selection's matches in document order; null HTML is an empty page."""
     document = Select(inside=selections)
     result_type = document.struct_type()
 
@@ -87,7 +91,7 @@ def text_at(matches: Column, position: int = 0, separator: str = "") -> Column:
 
 
 class _Tag(NamedTuple):
-    """A piece of markup and the ``step`` by which it changes depth. Only start tags have attributes."""
+    """Markup and the ``step`` by which it changes the depth. Only start tags have attributes."""
 
     name: str
     step: int
@@ -102,7 +106,9 @@ class _Tag(NamedTuple):
         name, rest = tag[2].lower(), tag[3]
         if tag[1]:
             return cls(name, -1, {}, [])
-        attributes = {key.lower(): unescape(a or b or c) for key, a, b, c in _ATTRIBUTE.findall(rest)}
+        attributes = {
+            key.lower(): unescape(a or b or c) for key, a, b, c in _ATTRIBUTE.findall(rest)
+        }
         attributes[TAG_NAME] = name
         closes_itself = rest.endswith("/>") and _ATTRIBUTE.sub(" ", rest).endswith("/>")
         is_complete = closes_itself or name in _VOID_TAGS or name in ("script", "style")
@@ -135,11 +141,15 @@ class _Scan:
         """What a selection asks for, of the elements that start at these positions."""
         ends = self.ends[elements]
         columns = [
-            pa.array([tag.attributes.get(name) for tag in self.tags], pa.string()).take(self.tag_at[elements])
+            pa.array([tag.attributes.get(name) for tag in self.tags], pa.string()).take(
+                self.tag_at[elements]
+            )
             for name in wanted.attributes
         ]
         if wanted.text:
-            columns.append(_slices(self.nodes, self.nodes_before[elements], self.nodes_before[ends]))
+            columns.append(
+                _slices(self.nodes, self.nodes_before[elements], self.nodes_before[ends])
+            )
         for inner in wanted.inside.values():
             found = self._find(inner)
             first, last = found.searchsorted(elements + 1), found.searchsorted(ends)
@@ -155,7 +165,7 @@ class _Scan:
         return np.flatnonzero(np.array(fits, bool)[self.tag_at])
 
     def _element_ends(self, page_bounds: np.ndarray) -> np.ndarray:
-        """Where each element ends. Sorted by depth, well-nested start and end tags are neighbours."""
+        """Where each element ends. Sorted by depth, well-nested tag pairs are neighbours."""
         names = pa.array([tag.name for tag in self.tags], pa.string()).dictionary_encode()
         name = names.indices.to_numpy()[self.tag_at]
         step = np.array([tag.step for tag in self.tags], int)[self.tag_at]
@@ -164,7 +174,12 @@ class _Scan:
         depth = step.cumsum() + (step < 0)
         paired = paired[np.argsort(depth[paired], kind="stable")]
         a, b = paired[:-1], paired[1:]
-        fit = (step[a] > step[b]) & (name[a] == name[b]) & (page[a] == page[b]) & (depth[a] == depth[b])
+        fit = (
+            (step[a] > step[b])
+            & (name[a] == name[b])
+            & (page[a] == page[b])
+            & (depth[a] == depth[b])
+        )
 
         ends = np.arange(len(step))
         ends[a[fit]], ends[self.page_starts] = b[fit], page_bounds[1:]

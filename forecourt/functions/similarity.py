@@ -50,10 +50,13 @@ def character_bits(sorted_characters: Column) -> Column:
     """A signature in which the first, second and each further copy of a character flips one bit."""
     zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
     copies = F.transform(
-        sorted_characters, lambda char, i: F.hash(char, i - F.array_position(sorted_characters, char))
+        sorted_characters,
+        lambda char, i: F.hash(char, i - F.array_position(sorted_characters, char)),
     )
     return F.aggregate(
-        copies, zero, lambda bits, copy: bits.bitwiseXOR(F.call_function("shiftleft", one, F.pmod(copy, 64)))
+        copies,
+        zero,
+        lambda bits, copy: bits.bitwiseXOR(F.call_function("shiftleft", one, F.pmod(copy, 64))),
     )
 
 
@@ -70,12 +73,16 @@ def _common_lengths(a: pa.Array, b: pa.Array) -> pa.Array:
     lengths = np.zeros(len(a), np.int64)
     for size in np.unique(words):
         rows, width = np.flatnonzero(words == size), size * _WORD_BITS
-        lengths[rows] = _count_common(_code_points(a.take(rows), width, -1), _code_points(b.take(rows), width, -2))
+        lengths[rows] = _count_common(
+            _code_points(a.take(rows), width, -1), _code_points(b.take(rows), width, -2)
+        )
     return pa.array(lengths)
 
 
 def _code_points(texts: pa.Array, width: int, padding: int) -> np.ndarray:
-    codes = texts.to_numpy(zero_copy_only=False).astype(f"U{width}").view(np.int32).reshape(-1, width)
+    codes = (
+        texts.to_numpy(zero_copy_only=False).astype(f"U{width}").view(np.int32).reshape(-1, width)
+    )
     codes[np.arange(width) >= pc.utf8_length(texts).to_numpy()[:, None]] = padding
     return codes
 
@@ -85,7 +92,9 @@ def _count_common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     ones = np.uint64((1 << _WORD_BITS) - 1)
     state = np.full((b.shape[1] // _WORD_BITS, len(b)), ones)
     for characters in a.T:
-        equal = np.packbits(b == characters[:, None], bitorder="little").view("<u4").reshape(len(b), -1)
+        equal = (
+            np.packbits(b == characters[:, None], bitorder="little").view("<u4").reshape(len(b), -1)
+        )
         carry = np.uint64(0)
         for word, positions in zip(state, equal.T):
             matched = word & positions

@@ -40,7 +40,7 @@ def _ascii_folds() -> str:
 
 
 def fold_to_ascii(text: Column) -> Column:
-    """Decompose by NFKD and keep the ASCII: ``ë`` gives ``e``, ``½`` gives ``12``, ``ß`` nothing."""
+    """Decompose by NFKD and keep the ASCII: ``ë`` gives ``e``, ``½`` ``12``, ``ß`` nothing."""
     folds = F.str_to_map(F.lit(_ascii_folds()), F.lit("\n"), F.lit("\t"))
     pieces = F.regexp_extract_all(text, F.lit(r"\p{ASCII}+|\P{ASCII}"), 0)
     folded = F.transform(

@@ -37,7 +37,9 @@ def write_clean(lake: Lake) -> None:
     report("cleaned", initial_rows=steps[0].rows_in, removed=removed, rows=written["rows"])
 
 
-def join_listing_detail(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def join_listing_detail(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Store every listing record with its detail records, if it has any."""
     lake = Lake.open(spark, data_dir, lake_dir)
     write_interim(lake)
@@ -45,7 +47,7 @@ def join_listing_detail(spark: SparkSession, data_dir: str, lake_dir: str | None
 
 
 def clean_listings(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Store the interim records typed, with mileage imputed, implausible ones out, rare brands pooled."""
+    """Store the plausible interim records, typed, with mileage imputed and rare brands pooled."""
     lake = Lake.open(spark, data_dir, lake_dir)
     write_clean(lake)
     return lake.clean.read()

@@ -23,13 +23,15 @@ def write_model_table(lake: Lake) -> None:
 
 
 def model_table_build(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Store the study's ads with treatment, catalog match, imputed specifications and text signals."""
+    """Store the study's ads with treatment, catalog match, specifications and text signals."""
     lake = Lake.open(spark, data_dir, lake_dir)
     write_model_table(lake)
     return lake.model_table.read()
 
 
-def model_table_rescue(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def model_table_rescue(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Store a second version of the model table in which unmatched ads were retried with aliases.
 
     The first version is built if there is none.
@@ -59,15 +61,19 @@ def model_table_rescue(spark: SparkSession, data_dir: str, lake_dir: str | None
 def text_positivity_audit(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Publish whether descriptions alone separate dealers, by which terms, and with what overlap."""
+    """Publish whether descriptions alone separate dealers, by which terms and how cleanly."""
     lake = Lake.open(spark, data_dir, lake_dir)
     models = TextModels.train(lake.read_spread("warehouse_ads"), lake.read("stop_words"))
     scores = models.test_scores()
     verdicts, terms, bins = concurrently(
         spark,
         lambda: lake.publish_report("text_positivity_audit", models.verdicts(scores)),
-        lambda: sorted(lake.publish_report("dealer_term_importance", models.telltale_terms()).collect()),
-        lambda: sorted(lake.publish_report("propensity_overlap", score_distributions(scores)).collect()),
+        lambda: sorted(
+            lake.publish_report("dealer_term_importance", models.telltale_terms()).collect()
+        ),
+        lambda: sorted(
+            lake.publish_report("propensity_overlap", score_distributions(scores)).collect()
+        ),
     )
     for name in STOP_LISTS:
         report(

@@ -69,11 +69,17 @@ def detail_pass_resume(
         saved = history.append(as_added(details).withColumn("origin", F.lit("fetched")))
         report("detail_pass_saved", ads=saved["rows"])
     written = history.replace(history.read().fillna({"origin": "checkpoint"}))
-    report("detail_pass_finished", records=written["rows"], pending=counts["pending"] - counts["landed"])
+    report(
+        "detail_pass_finished",
+        records=written["rows"],
+        pending=counts["pending"] - counts["landed"],
+    )
     return history.read().select("id", "line_no", "origin", *schemas.DETAIL_FIELDS.names)
 
 
-def detail_retry_errors(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def detail_retry_errors(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Keep each ad's first detail record, replacing a failed request by the first good fetch."""
     lake = Lake.open(spark, data_dir, lake_dir)
     history = lake.details.with_columns(retried=schemas.BOOLEAN)
@@ -121,7 +127,11 @@ def _fetch_ranges(fetches: DataFrame, count: int) -> Iterator[Column]:
     if count == 0:
         return
     shares = [i / count for i in range(1, count)]
-    cuts = sorted({int(cut) for cut in fetches.approxQuantile("fetch_id", shares, 0.001)}) if shares else []
+    cuts = (
+        sorted({int(cut) for cut in fetches.approxQuantile("fetch_id", shares, 0.001)})
+        if shares
+        else []
+    )
     for low, high in zip([None, *cuts], [*cuts, None]):
         above = F.lit(True) if low is None else F.col("fetch_id") > low
         yield above if high is None else above & (F.col("fetch_id") <= high)

@@ -11,7 +11,7 @@ from forecourt.operators.lookup import Lookup
 from forecourt.plans.details import details_of_fetches, first_fetches
 from forecourt.plans.refresh import Crawl
 from forecourt.reporting import report
-from forecourt.scratch import pin, pin_and_measure, pin_partitioned
+from forecourt.scratch import pin, pin_and_measure, pin_table
 from forecourt.session import concurrently
 from forecourt.sources import schemas
 from forecourt.sources.lake import Lake
@@ -41,7 +41,7 @@ def refresh_histories(lake: Lake) -> None:
 def refresh_listing_history(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """The listing half of a refresh: add the new ads and keep the first record of every known one."""
+    """The listing half of a refresh: add the new ads and keep each known one's first record."""
     lake = Lake.open(spark, data_dir, lake_dir)
     _add_records(lake.listings, Crawl.read(lake).walk().new_ads(), "listings_refreshed")
     return lake.listings.read().drop("line_no")
@@ -76,8 +76,8 @@ def refresh_replay_by_day(
     crawl = Crawl.read(lake, pages)
     fetches, candidates, days = concurrently(
         spark,
-        lambda: pin_partitioned(runs.attach(crawl.fetches), "run_day"),
-        lambda: pin_partitioned(runs.attach(crawl.candidates), "run_day"),
+        lambda: pin_table(runs.attach(crawl.fetches), "run_day"),
+        lambda: pin_table(runs.attach(crawl.candidates), "run_day"),
         runs.table.select("run_day").distinct().collect,
     )
     for (day,) in sorted(days):

@@ -23,7 +23,15 @@ VOLATILE_COLUMNS = ("precio_clp", "kilometraje", "destacado")
 
 # Types of a reloaded warehouse, limited to what any SQL or BI tool reads; other columns are text.
 RELOAD_TYPES = dict.fromkeys(
-    ["id", "precio_clp", "kilometraje", "anio", "edad_auto", "destacado", *schemas.SOURCE_LINES.names],
+    [
+        "id",
+        "precio_clp",
+        "kilometraje",
+        "anio",
+        "edad_auto",
+        "destacado",
+        *schemas.SOURCE_LINES.names,
+    ],
     schemas.BIGINT,
 )
 
@@ -37,7 +45,7 @@ class Load(StrEnum):
 
 
 def load_warehouse(lake: Lake, load: Load = Load.MERGE) -> None:
-    """Load the clean table, which is built first if there is none. Loading it again changes nothing.
+    """Load the clean table, built first if there is none. Loading it again changes nothing.
 
     A merge updates only the volatile columns of stored ads and an upsert all of them; both insert
     new ads, delete nothing and create the warehouse if need be. A full reload starts afresh.

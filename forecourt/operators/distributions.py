@@ -48,7 +48,9 @@ def box_statistics(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
         F.sum(F.when(inside, 0).otherwise(F.col("n"))).alias("n_outliers"),
         F.max(value).alias("maximum"),
     )
-    return boxes.select(*by, "n", *QUARTILES, "whisker_low", "whisker_high", "n_outliers", "maximum")
+    return boxes.select(
+        *by, "n", *QUARTILES, "whisker_low", "whisker_high", "n_outliers", "maximum"
+    )
 
 
 def histogram(df: DataFrame, column: str, by: Sequence[str], bins: int | Column) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.sampling import SEED
-from forecourt.scratch import pin
 
 # Every task keeps statistics for all open tree nodes, so small inputs train fastest on few tasks.
 FEWEST_ROWS_PER_TASK = 8_000
@@ -32,7 +31,7 @@ class Forest:
 
     @classmethod
     def train(cls, rows: DataFrame, key: str, target: str, **settings) -> "Forest":
-        """Learn the target from the ``features`` of uniquely keyed rows; ``settings`` are MLlib's."""
+        """Learn the target from the ``features`` of uniquely keyed rows, with MLlib settings."""
         count, lowest, highest = rows.agg(F.count("*"), F.min(target), F.max(target)).first()
         if lowest == highest:
             return cls(None, lowest)
@@ -42,8 +41,10 @@ class Forest:
             math.ceil(count / MOST_ROWS_PER_TASK),
         )
         label = (F.rint(F.col(target) / TARGET_STEP) * TARGET_STEP).alias("label")
-        examples = rows.select(key, "features", label).repartition(tasks, key).sortWithinPartitions(key)
-        return cls(RandomForestRegressor(seed=SEED, **settings).fit(pin(examples)))
+        examples = (
+            rows.select(key, "features", label).repartition(tasks, key).sortWithinPartitions(key)
+        )
+        return cls(RandomForestRegressor(seed=SEED, **settings).fit(examples))
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the expected target, which for a 0/1 label is the probability of 1."""

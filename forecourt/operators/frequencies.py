@@ -44,7 +44,7 @@ def stack_categories(df: DataFrame, columns: Sequence[str], keep: Sequence[str]
 
 
 def frequency_tables(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Every value of each column with its ``n``, its ``share`` of the non-nulls and its ``place``."""
+    """Every value of each column with its ``n``, ``share`` of the non-nulls and ``place``."""
     counts = pin(value_counts(stack_categories(df, columns), "category", ["column_name"]))
     totals = Lookup(counts.groupBy("column_name").agg(F.sum("n").alias("cells")), ["column_name"])
     ranked = rank_within(counts, ["column_name"], [-F.col("n"), "category"])

@@ -65,7 +65,9 @@ class FuzzyIndex:
             required_common_length(F.length("key_words") + longest, self.cutoff) <= longest
         )
         partners = Lookup(self._similar_shapes(keys, max(sure_from, self.cutoff)), ["key_shape"])
-        pairs = self._entries.attach(partners.attach(keys.repartition(self._tasks), "inner"), "inner")
+        pairs = self._entries.attach(
+            partners.attach(keys.repartition(self._tasks), "inner"), "inner"
+        )
         for name in within:
             pairs = pairs.where(F.col(name) == F.col(f"choice_{name}"))
         best = F.min(F.struct((-F.col("score")).alias("loss"), "choice"))
@@ -85,12 +87,19 @@ class FuzzyIndex:
         could_be_rarest_shared = (
             (common <= F.least(key_length, choice_length))
             & drift.between(common - choice_length, key_length - common)
-            & (F.least("key_remaining", "choice_remaining") >= self._shared_grams(common, total_length))
+            & (
+                F.least("key_remaining", "choice_remaining")
+                >= self._shared_grams(common, total_length)
+            )
         )
         shapes = _shapes(keys, "key").repartition(self._tasks, "key_shape", "key_length")
         return (
-            self._postings.attach(self._rarest(self._grams(shapes, "key"), "key", sure_from), "inner")
-            .where(ratio_ceiling(F.col("key_bits"), F.col("choice_bits"), total_length) >= self.cutoff)
+            self._postings.attach(
+                self._rarest(self._grams(shapes, "key"), "key", sure_from), "inner"
+            )
+            .where(
+                ratio_ceiling(F.col("key_bits"), F.col("choice_bits"), total_length) >= self.cutoff
+            )
             .where(could_be_rarest_shared)
             .select("key_shape", "key_length", "choice_shape")
             .distinct()
@@ -147,4 +156,6 @@ def _texts(rows: DataFrame, column: str, side: str, blocks: Sequence[str]) -> Da
 
 def _shapes(texts: DataFrame, side: str) -> DataFrame:
     shapes = texts.select(f"{side}_shape").distinct()
-    return shapes.withColumn(f"{side}_length", F.length(f"{side}_shape")).where(f"{side}_length > 0")
+    return shapes.withColumn(f"{side}_length", F.length(f"{side}_shape")).where(
+        f"{side}_length > 0"
+    )

@@ -48,7 +48,9 @@ class FittedFill:
         return self.typical.attach(rows).withColumn(self.fill.column, filled).drop("_typical")
 
 
-def fit_fills(rows: DataFrame, fills: Iterable[Fill], weight: str | None = None) -> list[FittedFill]:
+def fit_fills(
+    rows: DataFrame, fills: Iterable[Fill], weight: str | None = None
+) -> list[FittedFill]:
     """Fit the fills in order, each on the rows as the earlier ones left them."""
     fitted: list[FittedFill] = []
     for fill in fills:

@@ -42,7 +42,9 @@ def upsert(
     stored = target.select(*keys, F.struct(*others).alias("_stored"))
     arrived = batch.select(*keys, F.struct(*others).alias("_arrived"))
     newest, oldest = F.coalesce("_arrived", "_stored"), F.coalesce("_stored", "_arrived")
-    merged = {name: (newest if update is None or name in update else oldest)[name] for name in others}
+    merged = {
+        name: (newest if update is None or name in update else oldest)[name] for name in others
+    }
     return stored.join(arrived, list(keys), "full").withColumns(merged).select(*target.columns)
 
 

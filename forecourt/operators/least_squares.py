@@ -54,7 +54,11 @@ def treatment_coefficient(
     """
     variables = [*covariates, treatment, outcome]
     pairs = list(combinations_with_replacement(range(len(variables)), 2))
-    levels = [F.to_json(F.struct(*factor)).alias(f"f{i}") for i, factor in enumerate(factors)]
+    # A level's text names its columns, so it is distinct from every level of the other factors.
+    levels = [
+        F.to_json(F.struct(*factor), {"ignoreNullFields": "false"}).alias(f"f{i}")
+        for i, factor in enumerate(factors)
+    ]
     cells = df.groupBy(*(column for factor in factors for column in factor)).agg(
         F.count("*").alias("n"),
         *(F.avg(name).alias(f"v{i}") for i, name in enumerate(variables)),
@@ -76,7 +80,9 @@ def treatment_coefficient(
     other_levels = cells.select(F.explode(_levels(names[1:])).alias("level")).distinct()
     other_levels, counted = pin_and_measure(other_levels, levels=F.count("*"))
     if counted["levels"] <= max_direct_levels:
-        between = _unexplained_directly(cells, names, len(variables), other_levels, counted["levels"])
+        between = _unexplained_directly(
+            cells, names, len(variables), other_levels, counted["levels"]
+        )
     else:
         between = _unexplained_iteratively(cells, names, scale)
     return Fit(sums["rows"], sums["treatment"], _last_coefficient(within + between, scale))
@@ -105,7 +111,9 @@ def _unexplained_directly(
         .groupBy(factors[0], "slot")
         .agg(_weighted_sum(F.col("value")).alias("value"), F.sum("n").alias("n"))
         .groupBy(factors[0])
-        .agg((-1 / F.max("n")).alias("n"), F.collect_list(F.struct("slot", "value")).alias("entries"))
+        .agg(
+            (-1 / F.max("n")).alias("n"), F.collect_list(F.struct("slot", "value")).alias("entries")
+        )
     )
     products = (
         design.unionByName(group_sums)
@@ -136,9 +144,13 @@ def _unexplained_iteratively(cells: DataFrame, factors: list[str], scale: np.nda
     state = state.withColumns({f"d{i}": F.lit(0.0) for i in variables})
 
     def level_means(factor: str) -> Lookup:
-        means = [(_weighted_sum(F.col(f"v{i}")) / F.sum("n")).alias(f"{factor}_{i}") for i in variables]
+        means = [
+            (_weighted_sum(F.col(f"v{i}")) / F.sum("n")).alias(f"{factor}_{i}") for i in variables
+        ]
         table = state.groupBy(factor).agg(F.sum("n").alias(f"{factor}_n"), *means)
-        explained = {f"e{i}": F.sum(F.col(f"{factor}_n") * F.col(f"{factor}_{i}") ** 2) for i in variables}
+        explained = {
+            f"e{i}": F.sum(F.col(f"{factor}_n") * F.col(f"{factor}_{i}") ** 2) for i in variables
+        }
         return Lookup(table, [factor], **explained)
 
     previous = np.zeros(len(scale))
@@ -162,7 +174,9 @@ def _unexplained_iteratively(cells: DataFrame, factors: list[str], scale: np.nda
         turned = turned.withColumns(directions).select(*state.columns)
         state, sums = pin_and_measure(turned, **_cross_products("d", len(scale)))
         step = _ratio(gradient, np.diag(_matrix(sums, "d", len(scale))))
-        state = state.withColumns({f"v{i}": F.col(f"v{i}") - step[i] * F.col(f"d{i}") for i in variables})
+        state = state.withColumns(
+            {f"v{i}": F.col(f"v{i}") - step[i] * F.col(f"d{i}") for i in variables}
+        )
     raise ArithmeticError(f"least squares did not converge in {MAX_SWEEPS} sweeps")
 
 

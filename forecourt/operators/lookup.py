@@ -1,4 +1,4 @@
-"""Joining a derived table back to many rows, some of whose keys may be very common."""
+"""Joins that hold up when a few keys have a large share of all rows."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -10,6 +10,7 @@ from pyspark.sql.types import NumericType
 
 from forecourt.scratch import pin_and_measure
 
+# Session settings: the most that is broadcast, and the most rows of one key that share a task.
 BROADCAST_BYTES = "spark.forecourt.broadcastBytes"
 HOT_KEY_ROWS = "spark.forecourt.hotKeyRows"
 DEFAULTS = {BROADCAST_BYTES: 32 << 20, HOT_KEY_ROWS: 50_000}
@@ -17,69 +18,95 @@ MOST_SPLITS = 100_000
 
 
 class Lookup:
-    """A table that is computed once, measured, and then joined to rows by its keys.
+    """A table with few rows per key that is computed once, measured, and then joined to many rows.
 
-    While its measured size is within ``spark.forecourt.broadcastBytes`` it is broadcast and the
-    rows stay where they are. Beyond that both sides are shuffled, and every key with more than
-    ``spark.forecourt.hotKeyRows`` rows is split over as many tasks as it needs. Null keys match
-    each other. A lookup without keys has at most one row, which applies to all.
+    While its measured size allows, it is broadcast and the rows stay where they are. Beyond that
+    it takes a :func:`skew_join`. Null keys match each other. A lookup without keys has at most one
+    row, which applies to all.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], **measures: Column):
         self.keys = list(keys)
         if not keys:
             measures["only_row"] = F.first(F.struct(*table.columns))
-        self.table, self.figures = pin_and_measure(
-            table, rows=F.count("*"), bytes=F.sum(_row_bytes(table)), **measures
-        )
+        self.table, self.figures = pin_and_measure(table, bytes=_total_bytes(table), **measures)
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """``rows`` with the lookup's other columns; ``how`` is left, inner, left_semi or left_anti."""
+        """Add the other columns to ``rows``; ``how`` is left, inner, left_semi or left_anti."""
         if not self.keys:
-            return self._attach_constants(rows)
-        if (self.figures["bytes"] or 0) <= self._setting(BROADCAST_BYTES):
+            values = self.figures["only_row"] or [None] * len(self.table.columns)
+            fields = zip(self.table.schema, values)
+            return rows.withColumns({f.name: F.lit(value).cast(f.dataType) for f, value in fields})
+        if self.figures["bytes"] <= _setting(rows, BROADCAST_BYTES):
             return _join(rows, F.broadcast(self.table), self.keys, how)
-        return self._attach_salted(rows, how)
-
-    def _attach_constants(self, rows: DataFrame) -> DataFrame:
-        values = self.figures["only_row"] or [None] * len(self.table.columns)
-        fields = zip(self.table.schema, values)
-        return rows.withColumns({f.name: F.lit(value).cast(f.dataType) for f, value in fields})
-
-    def _attach_salted(self, rows: DataFrame, how: str) -> DataFrame:
-        limit = self._setting(HOT_KEY_ROWS)
-        splits = rows.groupBy(*self.keys).agg(F.ceil(F.count("*") / limit).alias("_splits"))
-        hot = Lookup(splits.where(F.col("_splits") > 1), self.keys)
-        # Doubling the limit halves the number of keys that can exceed it, until their list fits.
-        while (hot.figures["bytes"] or 0) > DEFAULTS[BROADCAST_BYTES]:
-            halved = hot.table.withColumn("_splits", F.ceil(F.col("_splits") / 2))
-            hot = Lookup(halved.where(F.col("_splits") > 1), self.keys)
-        if not hot.figures["rows"]:
-            return _join(rows, self.table.hint("merge"), self.keys, how)
-
-        def salted(df: DataFrame, salt: Column) -> DataFrame:
-            marked = _join(df, F.broadcast(hot.table), self.keys, "left")
-            return marked.withColumn("_salt", salt).drop("_splits")
-
-        # The input partition is a salt that also separates exact copies, and that a retried task
-        # repeats whatever order its rows arrive in.
-        count = F.least(F.coalesce("_splits", F.lit(1)), F.lit(MOST_SPLITS))
-        left = salted(rows, F.pmod(F.spark_partition_id(), count))
-        right = salted(self.table, F.explode(F.sequence(F.lit(0), count - 1)))
-        return _join(left, right.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
-
-    def _setting(self, name: str) -> int:
-        return int(self.table.sparkSession.conf.get(name, str(DEFAULTS[name])))
+        return skew_join(rows, self.table.hint("merge"), self.keys, how)
+
+
+def skew_join(
+    left: DataFrame, right: DataFrame, keys: list[str], how: str, split_right: bool = False
+) -> DataFrame:
+    """Join on equal keys, null included, with each hot key split over as many tasks as it needs.
+
+    Keys are counted on the left, and with ``split_right`` (inner and left joins) on both sides.
+    A hot key becomes a grid: each left row goes to one row of it, each right row to one column.
+    Other keys are joined as they are.
+    """
+    hot = _hot_keys(left, right if split_right else right.limit(0), keys)
+    if hot is None:
+        return _join(left, right, keys, how)
+
+    def placed(df: DataFrame, own: str, other: str) -> DataFrame:
+        marked = _join(df, F.broadcast(hot), keys, "left").fillna(1, [own, other])
+        # The input partition also separates exact copies, and a retried task repeats it whatever
+        # order its rows arrive in.
+        return marked.withColumn(f"{own}_no", F.pmod(F.spark_partition_id(), own)).withColumn(
+            f"{other}_no", F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+        )
+
+    cell = ["_rows_no", "_columns_no"]
+    partners = placed(right, "_columns", "_rows").drop("_rows", "_columns")
+    partners = partners.withColumn("_found", F.lit(True)).hint("merge")
+    joined = _join(placed(left, "_rows", "_columns"), partners, [*keys, *cell], how)
+    if split_right:
+        # A key with several columns has partners, even if some columns got none of them.
+        joined = joined.where(F.col("_found") | (F.col("_columns") == 1))
+    return joined.drop("_rows", "_columns", "_found", *cell)
+
+
+def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The keys that need a grid and its size, in a table small enough to broadcast, or None."""
+    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
+    counts = sides.groupBy(*keys).agg(
+        F.count_if("_left").alias("_rows"), F.count_if(~F.col("_left")).alias("_columns")
+    )
+    limit = _setting(left, HOT_KEY_ROWS)
+    while True:
+        over_limit = counts.where(F.greatest("_rows", "_columns") > limit)
+        counts, size = pin_and_measure(over_limit, bytes=_total_bytes(counts))
+        if size["bytes"] <= DEFAULTS[BROADCAST_BYTES]:
+            break
+        # Few enough keys remain in the end, as each must hold that many of the rows.
+        limit *= 4
+    splits = {
+        side: F.least(F.greatest(F.ceil(F.col(side) / limit), F.lit(1)), F.lit(MOST_SPLITS))
+        for side in ("_rows", "_columns")
+    }
+    return counts.withColumns(splits) if size["bytes"] else None
 
 
 def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
-    aliases = {key: f"_lookup_{key}" for key in keys}
+    aliases = {key: f"_right_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def _row_bytes(df: DataFrame) -> Column:
-    """A row's size in a hash table: a fixed part per row and field, and what its texts take."""
+def _total_bytes(df: DataFrame) -> Column:
+    """The rows' size in a hash table: a fixed part per row and field, and what their texts take."""
     texts = [field.name for field in df.schema if not isinstance(field.dataType, NumericType)]
     sizes = (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in texts)
-    return reduce(add, sizes, F.lit(48 + 8 * len(df.columns)).cast("bigint"))
+    fixed = F.lit(48 + 8 * len(df.columns)).cast("bigint")
+    return F.coalesce(F.sum(reduce(add, sizes, fixed)), F.lit(0))
+
+
+def _setting(df: DataFrame, name: str) -> int:
+    return int(df.sparkSession.conf.get(name, str(DEFAULTS[name])))

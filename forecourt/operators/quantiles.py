@@ -93,7 +93,9 @@ def sketched_median(
     return complete.groupBy(*by).agg(*sketched_quantiles(column, {column: 0.5}))
 
 
-def mode(df: DataFrame, column: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+def mode(
+    df: DataFrame, column: str, by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """The commonest value; ties go to the smallest."""
     commonest = F.min_by(column, F.struct(-F.col("n"), column))
     return value_counts(df, column, by, weight).groupBy(*by).agg(commonest.alias(column))

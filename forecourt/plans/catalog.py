@@ -61,7 +61,7 @@ def catalog_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_collapse_bare_brands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like :func:`catalog_collapse`, with company words such as "motors" taken out of the brands."""
+    """Like :func:`catalog_collapse`, with company words such as "motors" removed from brands."""
     return collapse_versions(read_spread(spark, data_dir, "spec_catalog"), bare_brand)
 
 
@@ -99,5 +99,7 @@ def catalog_brand_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     coverage = value_counts(brands("warehouse_ads", normalize_text), "marca_norm", weight="count")
     coverage = coverage.withColumnRenamed("n", "n_ads")
     for name, spelling in {"n_catalog_rows": normalize_text, "n_bare_rows": bare_brand}.items():
-        coverage = counts_for(coverage, brands("spec_catalog", spelling), "marca_norm", name, "count")
+        coverage = counts_for(
+            coverage, brands("spec_catalog", spelling), "marca_norm", name, "count"
+        )
     return coverage

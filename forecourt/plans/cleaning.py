@@ -16,6 +16,7 @@ from forecourt.operators.distributions import describe
 from forecourt.operators.filters import Rules, audit_filters, keep_passing
 from forecourt.operators.frequencies import all_present, collapse_rare, value_counts
 from forecourt.operators.impute import Fill, FittedFill, apply_fills, fit_fills
+from forecourt.operators.lookup import skew_join
 from forecourt.operators.quantiles import Statistic, exact_median, sketched_median
 from forecourt.scratch import pin
 from forecourt.sources import schemas
@@ -40,8 +41,8 @@ MILEAGE_PEERS = ("marca", "anio")
 def join_histories(listings: DataFrame, details: DataFrame, how: str = "left") -> DataFrame:
     """Every listing record with each detail record of its ad; missing markers become null."""
     details = details.withColumnRenamed("line_no", "detail_line_no")
-    joined = blank_missing(listings).join(blank_missing(details), "id", how)
-    return joined.select(*schemas.INTERIM.names)
+    joined = skew_join(listings, details, ["id"], how, split_right=True)
+    return blank_missing(joined).select(*schemas.INTERIM.names)
 
 
 def parse_listing_columns(records: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def mileage_fills(median: Statistic = exact_median) -> list[Fill]:
 
 
 def plausible_ads(parsed: DataFrame, regions: DataFrame) -> DataFrame:
-    """The steps that need only the record itself: filter it, name its region, make numbers whole."""
+    """The steps that need only the record: filter it, name its region, make numbers whole."""
     kept = name_regions(keep_passing(parsed, cleaning_rules()), regions)
     whole = {name: parsing.to_whole_number(name) for name in WHOLE_NUMBERS}
     return kept.withColumns(whole).select(*schemas.CLEAN.names)
@@ -120,7 +121,9 @@ class Cleaning:
 
     @classmethod
     def fit(cls, joined: DataFrame) -> "Cleaning":
-        alike = [*MILEAGE_PEERS, "kilometraje", is_plausible("precio_clp").alias("price_is_plausible")]
+        alike = [
+            *MILEAGE_PEERS, "kilometraje", is_plausible("precio_clp").alias("price_is_plausible")
+        ]
         examples = F.min("precio_clp").alias("precio_clp"), F.count("*").alias("n")
         tally = pin(parse_records(joined).groupBy(*alike).agg(*examples))
         mileage = fit_fills(tally, mileage_fills(), weight="n")
@@ -160,9 +163,11 @@ def parse_detail_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_numeric_describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summary statistics of parsed price, mileage and year before any filter, to choose bounds by."""
+    """Statistics of parsed price, mileage and year before any filter, to choose bounds by."""
     parsed = parse_listing_columns(blank_missing(read_spread(spark, data_dir, "listing_raw")))
-    return describe(stack_measures(pin(parsed.select(*PLAUSIBLE)), list(PLAUSIBLE)), VALUE, [MEASURE])
+    return describe(
+        stack_measures(pin(parsed.select(*PLAUSIBLE)), list(PLAUSIBLE)), VALUE, [MEASURE]
+    )
 
 
 def impute_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,12 +195,16 @@ def rare_brand_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         Cleaning.fit(read_joined(spark, data_dir))
         .brand_counts()
-        .withColumns({"rare": rare, "marca_final": F.when(rare, OTHER_BRAND).otherwise(F.col("marca"))})
+        .withColumns(
+            {"rare": rare, "marca_final": F.when(rare, OTHER_BRAND).otherwise(F.col("marca"))}
+        )
     )
 
 
 def _traced_mileage(parsed: DataFrame, by_group: FittedFill, overall: FittedFill) -> DataFrame:
     records = parsed.select(*schemas.SOURCE_LINES.names, "id", *MILEAGE_PEERS, "kilometraje")
     grouped = by_group.apply(records.withColumn("had_own", F.isnotnull("kilometraje")))
-    source = F.when(F.isnull("kilometraje"), "overall").when(F.col("had_own"), "own").otherwise("group")
+    source = (
+        F.when(F.isnull("kilometraje"), "overall").when(F.col("had_own"), "own").otherwise("group")
+    )
     return overall.apply(grouped.withColumn("filled_from", source)).drop("had_own", *MILEAGE_PEERS)

@@ -95,7 +95,7 @@ class TextModels:
     @classmethod
     def train(cls, ads: DataFrame, stop_words: DataFrame) -> "TextModels":
         """Learn from the labels of the training ads only."""
-        documents = pin(documents_of(ads))
+        documents = documents_of(ads)
         vocabularies = fit_vocabularies(documents, stop_words)
 
         def train(stop_list: str) -> Forest:
@@ -103,7 +103,9 @@ class TextModels:
             vectors = vocabularies[stop_list].vectorize(training, "terms")
             return Forest.train(vectors, "id", "label", **TEXT_FOREST)
 
-        forests = concurrently(ads.sparkSession, *(lambda name=name: train(name) for name in STOP_LISTS))
+        forests = concurrently(
+            ads.sparkSession, *(lambda name=name: train(name) for name in STOP_LISTS)
+        )
         return cls(documents, vocabularies, dict(zip(STOP_LISTS, forests)))
 
     @classmethod
@@ -142,7 +144,9 @@ class TextModels:
             F.count_if(F.col("label") == 1).alias("n_dealers"),
             F.count_if(F.col("subset") == "test").alias("n_test"),
         ).select(F.explode(F.lit(list(STOP_LISTS))).alias("stop_list"), "*")
-        separation = roc_auc(test_scores, "score", "label", ["stop_list"]).select("stop_list", "auc")
+        separation = roc_auc(test_scores, "score", "label", ["stop_list"]).select(
+            "stop_list", "auc"
+        )
         auc = F.col("auc")
         verdict = F.when(auc > ALERT_ABOVE, "alert").when(auc < OVERLAP_BELOW, "overlap")
         return sizes.join(separation, "stop_list", "left").withColumn(
@@ -165,7 +169,7 @@ def score_distributions(test_scores: DataFrame) -> DataFrame:
 
 
 def description_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each description mentions a warranty, a single owner, valid papers or top condition."""
+    """Whether each description mentions a warranty, one owner, valid papers or top condition."""
     signals = description_signals()
     flags = read_table(spark, data_dir, "warehouse_ads").withColumns(signals).select("id", *signals)
     flags, shares = pin_and_measure(flags, **{name: F.avg(name) for name in signals})
@@ -175,7 +179,9 @@ def description_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad's label and its repeatable assignment to training or test."""
-    return documents_of(read_table(spark, data_dir, "warehouse_ads")).select("id", "label", "subset")
+    return documents_of(read_table(spark, data_dir, "warehouse_ads")).select(
+        "id", "label", "subset"
+    )
 
 
 def description_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +192,7 @@ def description_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def description_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normalised TF-IDF weight of every vocabulary term in every description."""
-    documents = pin(documents_of(read_spread(spark, data_dir, "warehouse_ads")))
+    documents = documents_of(read_spread(spark, data_dir, "warehouse_ads"))
     vocabularies = fit_vocabularies(documents, read_table(spark, data_dir, "stop_words"))
     return _for_each_list(
         {
@@ -197,7 +203,7 @@ def description_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dealer_text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per stop list and ad, the text-based dealer probability; null for the ads it was learned on."""
+    """Per stop list and ad, the text-based dealer probability; null for the training ads."""
     models = TextModels.read(spark, data_dir)
     training = models.documents.where(F.col("subset") == "train").select(
         F.explode(F.lit(list(STOP_LISTS))).alias("stop_list"), "id", "label", "subset"

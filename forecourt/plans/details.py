@@ -72,7 +72,9 @@ def details_of(pages: DataFrame, honour_expiry: bool = True) -> DataFrame:
         **seller_fields(F.get(page.sellers, 0)),
         "descripcion": text_at(page.descriptions),
     }
-    fields = {name: F.when((status == HTTP_OK) & ~expired, value) for name, value in content.items()}
+    fields = {
+        name: F.when((status == HTTP_OK) & ~expired, value) for name, value in content.items()
+    }
     fields["tipo_vendedor"] = fields["tipo_vendedor"].when(expired, EXPIRED_SELLER)
     fields["error"] = (
         F.when(status.isNull(), F.col("failure"))
@@ -107,7 +109,9 @@ def first_fetches(pages: DataFrame) -> DataFrame:
     return keep_first(pages.select("id", *FETCH_ORDER), ["id"], FETCH_ORDER)
 
 
-def details_of_fetches(pages: DataFrame, fetches: DataFrame, honour_expiry: bool = True) -> DataFrame:
+def details_of_fetches(
+    pages: DataFrame, fetches: DataFrame, honour_expiry: bool = True
+) -> DataFrame:
     """One detail record for each of the chosen fetches; no other page is parsed."""
     chosen = with_keys_in(pages, fetches, ["fetch_id"])
     return details_of(chosen, honour_expiry).dropDuplicates(["fetch_id"])
@@ -116,7 +120,9 @@ def details_of_fetches(pages: DataFrame, fetches: DataFrame, honour_expiry: bool
 def answered_pages(pages: DataFrame, **selections: Select) -> DataFrame:
     """One row per successful fetch, with the selected elements in place of its HTML."""
     answered = pages.where(F.col("http_status") == HTTP_OK)
-    found = answered.select("fetch_id", "id", select_elements(F.col("html"), **selections).alias("page"))
+    found = answered.select(
+        "fetch_id", "id", select_elements(F.col("html"), **selections).alias("page")
+    )
     return found.select("fetch_id", "id", "page.*").dropDuplicates(["fetch_id"])
 
 
@@ -146,7 +152,9 @@ def extraction_spot_check(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "ad_pages")
     listed = with_keys_in(first_fetches(pages), read_table(spark, data_dir, "listing_raw"), ["id"])
     details = details_of_fetches(pages, sample_rows(listed, "id", SPOT_CHECK_SIZE))
-    details = details.select(*schemas.DETAIL.names).withColumn("descripcion", preview("descripcion"))
+    details = details.select(*schemas.DETAIL.names).withColumn(
+        "descripcion", preview("descripcion")
+    )
 
     seller_types = (PROFESSIONAL, PRIVATE, UNKNOWN_SELLER, EXPIRED_SELLER)
     sellers = {kind: F.count_if(F.col("tipo_vendedor") == kind) for kind in seller_types}

@@ -19,7 +19,9 @@ RAW_DETAIL_CATEGORIES = ("marca", "comuna", "tipo_vendedor", "error")
 
 def records_per_ad(listings: DataFrame, details: DataFrame) -> DataFrame:
     """For each id in either history, its number of records in both: ``listed`` and ``detailed``."""
-    sides = [df.select("id", F.lit(df is listings).alias("is_listing")) for df in (listings, details)]
+    sides = [
+        df.select("id", F.lit(df is listings).alias("is_listing")) for df in (listings, details)
+    ]
     is_listing = F.col("is_listing")
     return (
         reduce(DataFrame.union, sides)

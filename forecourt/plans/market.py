@@ -46,7 +46,9 @@ def brand_region_overview(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(dealer_flag(DealerRule.KNOWN_NOT_PRIVATE)).alias("dealer_share"),
     )
     prices = value_counts(ads, "precio_clp", segment)
-    return supply.join(exact_quantiles(prices, "precio_clp", segment, {"median_price": 0.5}), segment)
+    return supply.join(
+        exact_quantiles(prices, "precio_clp", segment, {"median_price": 0.5}), segment
+    )
 
 
 def warehouse_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +76,9 @@ def numeric_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     ads = _ads(spark, data_dir).withColumns(
         {"log_precio": F.ln("precio_clp"), "seller_group": F.explode(F.array(F.lit("all"), seller))}
     )
-    values = stack_measures(ads, ["precio_clp", "log_precio", "kilometraje", "anio"], ["seller_group"])
+    values = stack_measures(
+        ads, ["precio_clp", "log_precio", "kilometraje", "anio"], ["seller_group"]
+    )
     return describe(values, VALUE, [MEASURE, "seller_group"])
 
 
@@ -132,7 +136,9 @@ def extreme_ads(spark: SparkSession, data_dir: str) -> DataFrame:
         "oldest": top_rows(ads.where(year < OLD_BEFORE), 10, [year, "id"]),
         "barely_driven": top_rows(ads.where((km > 0) & (km < BARELY_DRIVEN_KM)), 10, ["id"]),
     }
-    named = (rows.select(F.lit(name).alias("list_name"), "place", *shown) for name, rows in lists.items())
+    named = (
+        rows.select(F.lit(name).alias("list_name"), "place", *shown) for name, rows in lists.items()
+    )
     return reduce(DataFrame.union, named)
 
 
@@ -145,7 +151,7 @@ def brand_seller_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def undervalued_ads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Opportunities: ads priced below the median of the same brand, model and year, cheapest first."""
+    """Opportunities: ads priced below the median of the same brand, model and year."""
     ads = _ads(spark, data_dir).select("id", *VEHICLE, "precio_clp")
     ads = ads.where(F.isnotnull("modelo") & (F.col("marca") != OTHER_BRAND))
     prices = value_counts(ads, "precio_clp", VEHICLE)

@@ -39,7 +39,9 @@ def with_match_keys(vehicles: DataFrame, rules: DataFrame) -> DataFrame:
     rule = F.struct("rule_no", "kind", "patron", "destino")
     per_brand = rules.groupBy("marca_norm").agg(F.sort_array(F.collect_list(rule)).alias("rules"))
     typed, brand_rules, year = F.col("typed_model"), F.col("rules"), F.col("anio")
-    names = {"marca_norm": normalize_text("marca"), "typed_model": glue_numbers(normalize_text("modelo"))}
+    names = {
+        "marca_norm": normalize_text("marca"), "typed_model": glue_numbers(normalize_text("modelo"))
+    }
     return (
         vehicles.withColumns(names)
         .join(per_brand, "marca_norm", "left")
@@ -99,7 +101,9 @@ class Matching:
         A strict pass followed by a lenient one picks the same candidate as the lenient one alone,
         so there is one search and the score tells which pass would have accepted it.
         """
-        vehicles, index = concurrently(self.ads.sparkSession, lambda: self.vehicles, lambda: self.index)
+        vehicles, index = concurrently(
+            self.ads.sparkSession, lambda: self.vehicles, lambda: self.index
+        )
         score = F.col("score_match")
         match_pass = F.when(score >= STRICT_CUTOFF, 1).when(score.isNotNull(), 2)
         return with_best_match(vehicles, "llave_aviso", index).withColumn("match_pass", match_pass)
@@ -119,8 +123,10 @@ class Matching:
             {"outcome": outcome, "retry_key": F.when(unmatched, F.col("retry_key"))}
         )
 
-    def per_ad(self, vehicles: DataFrame, columns: list[str], keep: list[str] | None = None) -> DataFrame:
-        """The ``keep`` columns of every ad, by default its id, and the named ones of its vehicle."""
+    def per_ad(
+        self, vehicles: DataFrame, columns: list[str], keep: list[str] | None = None
+    ) -> DataFrame:
+        """Every ad's ``keep`` columns, by default its id, and the named ones of its vehicle."""
         keep = keep or ["id"]
         lookup = Lookup(vehicles.select(*VEHICLE, *columns), VEHICLE)
         ads = self.ads.select(*dict.fromkeys([*keep, *VEHICLE]))
@@ -150,9 +156,11 @@ def alias_rescue_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def same_year_catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ad's best match within its own model year, and whether that differs from the free one."""
+    """Every ad's best match within its own model year, and whether the restriction changed it."""
     matching = Matching.read(spark, data_dir)
-    free = matching.first_attempt.withColumnRenamed("llave_catalogo", "free_match").drop("score_match")
+    free = matching.first_attempt.withColumnRenamed("llave_catalogo", "free_match").drop(
+        "score_match"
+    )
     bound = with_best_match(free, "llave_aviso", matching.index, within=["anio"])
     changed = ~F.col("llave_catalogo").eqNullSafe(F.col("free_match"))
     return matching.per_ad(bound.withColumn("changed", changed), ["llave_aviso", *MATCH, "changed"])

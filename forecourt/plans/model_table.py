@@ -43,11 +43,13 @@ NULL_COUNT_NAMES = {
 
 
 def build_model_table(matching: Matching) -> DataFrame:
-    """One row per ad of the study: outcome, treatment, catalog match, specifications and signals."""
+    """One row per ad of the study: outcome, treatment, match, specifications and signals."""
     vehicles = imputed_specs(matched_specs(matching, [*SPECS, "n_versiones"]))
     enrichment = [*SPECS, "n_versiones", "llave_aviso", *MATCH]
     ads = matching.per_ad(vehicles, enrichment, keep=matching.ads.columns)
-    flagged = ads.withColumns({**description_signals(), "match_confirmado": has_match().cast("int")})
+    flagged = ads.withColumns(
+        {**description_signals(), "match_confirmado": has_match().cast("int")}
+    )
     return select_present(flagged, schemas.MODEL_TABLE.names)
 
 
@@ -68,7 +70,9 @@ class Rescue:
     def apply(self, table: DataFrame) -> DataFrame:
         """Rematch a model table's unmatched ads. Specifications that are already filled stay."""
         unmatched = F.col("match_confirmado") == 0
-        vehicles = pin(with_match_keys(table.where(unmatched).select(*VEHICLE).distinct(), self.rules))
+        vehicles = pin(
+            with_match_keys(table.where(unmatched).select(*VEHICLE).distinct(), self.rules)
+        )
         found = with_best_match(vehicles, "retry_key", self.index).select(*VEHICLE, *MATCH)
         tried = Lookup(add_suffix(found, "_retry", keep=VEHICLE), VEHICLE).attach(table)
         rematched = overwrite_from_companions(tried, "_retry", where=unmatched)

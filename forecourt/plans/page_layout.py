@@ -37,7 +37,7 @@ def class_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def element_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The elements whose whole text mentions a date or a publication status, or that hold a price."""
+    """The elements whose text mentions a date or a publication status, or that hold a price."""
     pages = _all_elements(spark, data_dir, Select(attributes=(TAG_NAME, "class"), text=True))
 
     def read(element: Column) -> Column:
@@ -60,7 +60,9 @@ def element_search(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     judged = F.transform(F.transform("elements", read), judge)
-    hits = F.filter(judged, lambda element: element.has_date | element.has_status | element.price_class)
+    hits = F.filter(
+        judged, lambda element: element.has_date | element.has_status | element.price_class
+    )
     per_page = pages.select("fetch_id", hits.alias("hits")).dropDuplicates(["fetch_id"])
     return per_page.select("fetch_id", F.inline("hits"))
 

@@ -69,15 +69,21 @@ def year_cut_positivity(spark: SparkSession, data_dir: str) -> DataFrame:
 def dealer_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each seller type, its number of ads and what each definition of a dealer makes of it."""
     ads = read_table(spark, data_dir, "warehouse_ads")
-    types = ads.groupBy(lower_trim("tipo_vendedor").alias("seller_type")).agg(F.count("*").alias("n"))
+    types = ads.groupBy(lower_trim("tipo_vendedor").alias("seller_type")).agg(
+        F.count("*").alias("n")
+    )
     flags = {rule.value: dealer_flag(rule, "seller_type") for rule in DealerRule}
     return types.withColumns(flags).withColumn("rules_agree", F.least(*flags) == F.greatest(*flags))
 
 
 def stratum_positivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dealer share within every value of each categorical confounder, and where it is extreme."""
-    cells = stack_categories(_flagged_ads(spark, data_dir), CATEGORICAL_CONFOUNDERS, ["es_automotora"])
-    strata = cells.groupBy(F.col("column_name").alias("confounder"), F.col("category").alias("stratum"))
+    """The dealer share per value of each categorical confounder, and where it is extreme."""
+    cells = stack_categories(
+        _flagged_ads(spark, data_dir), CATEGORICAL_CONFOUNDERS, ["es_automotora"]
+    )
+    strata = cells.groupBy(
+        F.col("column_name").alias("confounder"), F.col("category").alias("stratum")
+    )
     share = F.avg("es_automotora")
     return strata.agg(
         F.count("*").alias("n"),
@@ -88,7 +94,7 @@ def stratum_positivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confounder_overlap_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Histograms of year, mileage and log price for each kind of seller; price also in finer bins."""
+    """Histograms of year, mileage and log price per kind of seller; price also in finer bins."""
     ads = _flagged_ads(spark, data_dir).withColumn("log_precio", F.ln("precio_clp"))
     values = stack_measures(ads, ["anio", "kilometraje", "log_precio"], ["es_automotora"])
     is_price = F.col(MEASURE) == "log_precio"

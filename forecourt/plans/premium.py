@@ -33,7 +33,9 @@ CONFOUNDERS = [*VEHICLE, "kilometraje", "combustible", "transmision", "region"]
 
 FOLDS = 2
 MIN_ADS_PER_CATEGORY = 5
-PRICE_FOREST = {"numTrees": 30, "maxDepth": 9, "minInstancesPerNode": 5, "featureSubsetStrategy": "0.7"}
+PRICE_FOREST = {
+    "numTrees": 30, "maxDepth": 9, "minInstancesPerNode": 5, "featureSubsetStrategy": "0.7"
+}
 PROPENSITY_FOREST = {"numTrees": 30, "maxDepth": 5, "minInstancesPerNode": 40}
 Z_95 = 1.96
 
@@ -49,21 +51,28 @@ def with_features(ads: DataFrame, training: DataFrame) -> DataFrame:
     price = F.col("log_precio").cast("decimal(12, 6)")
     year_means = Lookup(training.groupBy("anio").agg(F.avg(price).alias("year_mean")), ["anio"])
     categories = {
-        name: F.concat(F.lit(name), F.to_json(F.struct(*columns))) for name, columns in CATEGORIES.items()
+        name: F.concat(F.lit(name), F.to_json(F.struct(*columns)))
+        for name, columns in CATEGORIES.items()
     }
     levels = Lookup(
         year_means.attach(training)
         .withColumn("category", F.explode(F.array(*categories.values())))
         .groupBy("category")
-        .agg(F.avg(price - F.col("year_mean")).cast("double").alias("level"), F.count("*").alias("n"))
+        .agg(
+            F.avg(price - F.col("year_mean")).cast("double").alias("level"), F.count("*").alias("n")
+        )
         .where(F.col("n") >= MIN_ADS_PER_CATEGORY)
         .drop("n"),
         ["category"],
     )
     encoded = ads
     for name, category in categories.items():
-        encoded = levels.attach(encoded.withColumn("category", category)).withColumnRenamed("level", name)
-    encoded = encoded.withColumn("model", F.coalesce("model", "brand")).fillna(0.0, list(CATEGORIES))
+        encoded = levels.attach(encoded.withColumn("category", category)).withColumnRenamed(
+            "level", name
+        )
+    encoded = encoded.withColumn("model", F.coalesce("model", "brand")).fillna(
+        0.0, list(CATEGORIES)
+    )
     assembler = VectorAssembler(inputCols=[*NUMERIC_CONFOUNDERS, *CATEGORIES], outputCol="features")
     return assembler.transform(encoded).select(*ads.columns, "features")
 
@@ -71,7 +80,9 @@ def with_features(ads: DataFrame, training: DataFrame) -> DataFrame:
 def cross_fit(ads: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Add ``fold``, and ``expected_log_precio`` and ``propensity`` learned on the other folds."""
     spark = ads.sparkSession
-    ads = ads.select("id", "log_precio", "es_automotora", fold_of("id", folds).alias("fold"), *CONFOUNDERS)
+    ads = ads.select(
+        "id", "log_precio", "es_automotora", fold_of("id", folds).alias("fold"), *CONFOUNDERS
+    )
     ads, means = pin_and_measure(
         ads, expected_log_precio=F.avg("log_precio"), propensity=F.avg("es_automotora")
     )
@@ -88,9 +99,13 @@ def cross_fit(ads: DataFrame, folds: int = FOLDS) -> DataFrame:
         priced = price.predict(vectors.where(held_out), "expected_log_precio")
         return dealer.predict(priced, "propensity").drop("features")
 
-    predicted = reduce(DataFrame.union, concurrently(spark, *(lambda k=k: predict(k) for k in range(folds))))
+    predicted = reduce(
+        DataFrame.union, concurrently(spark, *(lambda k=k: predict(k) for k in range(folds)))
+    )
     # With so few ads that they all share one fold, their mean is the only prediction there is.
-    return predicted.withColumns({name: F.coalesce(name, F.lit(mean)) for name, mean in means.items()})
+    return predicted.withColumns(
+        {name: F.coalesce(name, F.lit(mean)) for name, mean in means.items()}
+    )
 
 
 def debiased_effect(predictions: DataFrame, by: str) -> DataFrame:

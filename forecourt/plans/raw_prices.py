@@ -58,7 +58,9 @@ def price_text_review(spark: SparkSession, data_dir: str) -> DataFrame:
         "too_high": amount > high,
         "too_low": amount < low,
     }
-    lists = F.array_compact(F.array(*(F.when(condition, name) for name, condition in belongs.items())))
+    lists = F.array_compact(
+        F.array(*(F.when(condition, name) for name, condition in belongs.items()))
+    )
     shown = F.when(F.col("list_name") == "common", trim(text)).otherwise(text)
     counts = pin(
         _text_counts(spark, data_dir)
@@ -81,7 +83,9 @@ def price_parser_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each generation of the price parser makes of the history, next to the current one."""
     prices = {parser: parse_price("price_text", parser) for parser in PRICE_PARSERS}
     texts = _text_counts(spark, data_dir).withColumn("today", prices["current"])
-    results = pin(stack_measures(texts, prices, ["n", "today"]).withColumnRenamed(MEASURE, "parser"))
+    results = pin(
+        stack_measures(texts, prices, ["n", "today"]).withColumnRenamed(MEASURE, "parser")
+    )
 
     price, (low, high) = F.col(VALUE), PLAUSIBLE["precio_clp"]
     conditions = {
@@ -92,7 +96,10 @@ def price_parser_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_differs": ~price.eqNullSafe(F.col("today")),
     }
     counts = results.groupBy("parser").agg(
-        *(F.sum(F.when(condition, F.col("n"))).alias(name) for name, condition in conditions.items())
+        *(
+            F.sum(F.when(condition, F.col("n"))).alias(name)
+            for name, condition in conditions.items()
+        )
     )
     medians = exact_median(results.withColumnRenamed(VALUE, "median"), "median", ["parser"], "n")
     parsers = spark.range(1).select(F.explode(F.lit(list(PRICE_PARSERS))).alias("parser"))

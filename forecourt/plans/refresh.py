@@ -20,7 +20,7 @@ from forecourt.operators.keyed import keep_first
 from forecourt.operators.lookup import Lookup
 from forecourt.operators.ordered import running_total, slice_by_range
 from forecourt.plans.tiles import FACTS, FETCH_ORDER, parse_search_pages, sightings_of
-from forecourt.scratch import pin
+from forecourt.scratch import pin, pin_table
 from forecourt.session import concurrently
 from forecourt.sources.lake import Lake
 
@@ -49,12 +49,14 @@ class Crawl:
         cls, pages: DataFrame, history: DataFrame, regions: DataFrame, last_page: int = LAST_PAGE
     ) -> "Crawl":
         walked = regions.select(F.col("slug").alias("region"), "crawl_order")
-        parsed = parse_search_pages(pages.where(F.col("page_no") <= last_page).join(walked, "region"))
+        parsed = parse_search_pages(
+            pages.where(F.col("page_no") <= last_page).join(walked, "region")
+        )
         tiles = sightings_of(parsed.withColumn("n_ads", F.size("accepted")), keep_empty_pages=True)
         tiles = tiles.withColumn("titulo", F.when(F.col("title_source") == "alt", F.col("titulo")))
         tiles, known = concurrently(
             pages.sparkSession,
-            lambda: pin(tiles.select(*LEG, *PAGE_ORDER, "n_ads", "slot", *NEW_AD_COLUMNS)),
+            lambda: pin_table(tiles.select(*LEG, *PAGE_ORDER, "n_ads", "slot", *NEW_AD_COLUMNS)),
             lambda: Lookup(history.select("id").distinct(), ["id"]),
         )
 
@@ -100,7 +102,9 @@ class Crawl:
                 raise DataCheckError("the stops do not settle: rows of one fetch_id must be equal")
             settled, judged = unsettled, judged.drop("stops")
         read = stops.attach(self.fetches).where(_is_read(F.col("crawl_order"), F.col("before") + 1))
-        return Walk(read.drop("stops"), judged.where(is_read & F.col("is_new")).drop("stops"), streak)
+        return Walk(
+            read.drop("stops"), judged.where(is_read & F.col("is_new")).drop("stops"), streak
+        )
 
     def _stops(self, new: DataFrame, streak: int) -> DataFrame:
         """Per run, a map from each leg that stops to the last position it reads."""
@@ -110,7 +114,7 @@ class Crawl:
             *LEG, F.explode(F.sequence("through", reach)).alias("through")
         )
         return (
-            self.fetches.where(F.col("through") >= streak)
+            self.fetches.where((F.col("through") >= streak) & (F.col("n_ads") > 0))
             .join(shielded, [*LEG, "through"], "left_anti")
             .groupBy(*LEG)
             .agg(F.min("through").alias("stop"))

@@ -36,7 +36,9 @@ def spec_fills(erase_ungrouped_power: bool) -> list[list[Fill]]:
     model = (brand, "modelo_norm")
     return [
         [
-            Fill("potencia_hp", median, (brand, body, engine), erase_ungrouped=erase_ungrouped_power),
+            Fill(
+                "potencia_hp", median, (brand, body, engine), erase_ungrouped=erase_ungrouped_power
+            ),
             Fill("potencia_hp", median, (brand, body)),
             Fill("potencia_hp", median),
         ],
@@ -93,7 +95,9 @@ def imputed_specs(vehicles: DataFrame, erase_ungrouped_power: bool = True) -> Da
 def join_catalog_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ad with the specifications of its catalog match; nothing is imputed."""
     matching = Matching.read(spark, data_dir)
-    return matching.per_ad(matched_specs(matching, CATALOG_COLUMNS), ["llave_catalogo", *CATALOG_COLUMNS])
+    return matching.per_ad(
+        matched_specs(matching, CATALOG_COLUMNS), ["llave_catalogo", *CATALOG_COLUMNS]
+    )
 
 
 def impute_specs(spark: SparkSession, data_dir: str) -> DataFrame:

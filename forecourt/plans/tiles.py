@@ -34,20 +34,24 @@ SIGHTING_ORDER = [*FETCH_ORDER, "tile_no"]
 
 
 def parse_search_pages(pages: DataFrame) -> DataFrame:
-    """Replace each ``body`` by whether it is ``readable``, its ``n_tiles`` and the ``accepted`` ones.
+    """Replace each ``body`` by ``readable``, its ``n_tiles`` and the ``accepted`` ones.
 
     A tile is accepted if its link ends in an ad id.
     """
     body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
     opened = with_text_member(pages, body, "listing")
     found = opened.withColumn("tiles", select_elements(F.col("listing"), tiles=TILE).tiles)
-    numbered = F.transform("tiles", lambda tile, i: F.struct((i + 1).alias("no"), tile.alias("tile")))
+    numbered = F.transform(
+        "tiles", lambda tile, i: F.struct((i + 1).alias("no"), tile.alias("tile"))
+    )
     has_ad_id = r"\A[0-9]{1,18}\z"
     return found.withColumns(
         {
             "readable": F.isnotnull("listing"),
             "n_tiles": F.size("tiles"),
-            "accepted": F.filter(numbered, lambda entry: url_tail(_href(entry.tile)).rlike(has_ad_id)),
+            "accepted": F.filter(
+                numbered, lambda entry: url_tail(_href(entry.tile)).rlike(has_ad_id)
+            ),
         }
     ).drop("body", "listing", "tiles")
 

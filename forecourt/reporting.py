@@ -7,7 +7,7 @@ logger = logging.getLogger("forecourt")
 
 
 def report(event: str, **figures) -> None:
-    """Log one line of figures; handlers also find them on the record as ``event`` and ``figures``."""
+    """Log one line of figures; the log record also carries ``event`` and ``figures``."""
     text = json.dumps(figures, default=str, ensure_ascii=False)
     logger.info("%s %s", event, text, extra={"event": event, "figures": figures})
 

@@ -41,10 +41,11 @@ def pin_and_measure(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]
     return pin(observed), observation.get
 
 
-def pin_partitioned(df: DataFrame, column: str) -> DataFrame:
-    """Like :func:`pin`, stored so that a filter on ``column`` reads only the matching rows."""
-    path = scratch_path(df.sparkSession, f"by-{column}")
-    df.hint("rebalance", column).write.partitionBy(column).parquet(path)
+def pin_table(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Like :func:`pin` for many wide rows: Parquet is smaller, and readers skip what they can."""
+    path = scratch_path(df.sparkSession, "table")
+    clustered = df.hint("rebalance", partition_by) if partition_by else df
+    clustered.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -16,7 +16,6 @@ from forecourt.operators.keyed import keep_last
 from forecourt.scratch import scratch_path
 from forecourt.sources import schemas
 from forecourt.sources.csv_files import CsvTable
-from forecourt.sources.folders import Folder
 from forecourt.sources.tables import KeyedTable, Table
 
 # Below this many stored bytes per core, a scan has too few splits to keep the cores busy.
@@ -73,7 +72,11 @@ class Lake:
         return Table(self.spark, f"{self.root}/{name}", schema, origin and self.input_path(origin))
 
     def keyed_table(
-        self, name: str, schema: StructType, key: list[str], combine: Callable[[DataFrame], DataFrame]
+        self,
+        name: str,
+        schema: StructType,
+        key: list[str],
+        combine: Callable[[DataFrame], DataFrame],
     ) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.root}/{name}", schema, key=key, combine=combine)
 

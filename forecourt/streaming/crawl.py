@@ -11,7 +11,13 @@ from forecourt.functions.markup import select_elements
 from forecourt.operators.keyed import keep_first, keep_last
 from forecourt.operators.lookup import Lookup
 from forecourt.plans.details import EXPIRY_NOTICE, details_of_fetches, first_fetches, http_error
-from forecourt.plans.tiles import FETCH_ORDER, HTTP_OK, SIGHTING_ORDER, parse_search_pages, sightings_of
+from forecourt.plans.tiles import (
+    FETCH_ORDER,
+    HTTP_OK,
+    SIGHTING_ORDER,
+    parse_search_pages,
+    sightings_of,
+)
 from forecourt.sources import schemas
 from forecourt.sources.lake import Lake
 from forecourt.streaming.landing import maintain
@@ -29,7 +35,9 @@ HOURLY_OUTCOMES = schemas.schema(
 )
 
 
-def track_first_sightings(search_pages: DataFrame, lake: Lake, every: str | None = None) -> DataFrame:
+def track_first_sightings(
+    search_pages: DataFrame, lake: Lake, every: str | None = None
+) -> DataFrame:
     """Keep each ad's earliest sighting; a late page replaces a sighting fetched after it."""
     table = lake.keyed_table(
         "raw/first_sightings",
@@ -37,7 +45,11 @@ def track_first_sightings(search_pages: DataFrame, lake: Lake, every: str | None
         key=["id"],
         combine=lambda sightings: keep_first(sightings, ["id"], SIGHTING_ORDER),
     )
-    stored = maintain(table, sightings_of(parse_search_pages(search_pages)).select(*table.schema.names), every=every)
+    stored = maintain(
+        table,
+        sightings_of(parse_search_pages(search_pages)).select(*table.schema.names),
+        every=every,
+    )
     return stored.withColumnRenamed("fetched_at", "first_seen").drop("tile_no")
 
 

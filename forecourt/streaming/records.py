@@ -11,7 +11,9 @@ from forecourt.sources.lake import Lake
 from forecourt.streaming.landing import maintain
 
 LISTING_HALF = schemas.pick(schemas.INTERIM, "line_no", "precio_clp", "anio", "region")
-DETAIL_HALF = schemas.pick(schemas.INTERIM, "detail_line_no", "marca", "modelo", "tipo_vendedor", "error")
+DETAIL_HALF = schemas.pick(
+    schemas.INTERIM, "detail_line_no", "marca", "modelo", "tipo_vendedor", "error"
+)
 PAIRED_RECORDS = schemas.schema(id=schemas.BIGINT, listing=LISTING_HALF, detail=DETAIL_HALF)
 
 
@@ -26,13 +28,21 @@ def pair_listings_with_details(
 
     def earliest_halves(records: DataFrame) -> DataFrame:
         # Each half starts with its line number, so the smallest is the earliest.
-        return records.groupBy("id").agg(F.min("listing").alias("listing"), F.min("detail").alias("detail"))
+        return records.groupBy("id").agg(
+            F.min("listing").alias("listing"), F.min("detail").alias("detail")
+        )
 
-    table = lake.keyed_table("interim/paired_records", PAIRED_RECORDS, key=["id"], combine=earliest_halves)
+    table = lake.keyed_table(
+        "interim/paired_records", PAIRED_RECORDS, key=["id"], combine=earliest_halves
+    )
     details = blank_missing(details).withColumnRenamed("line_no", "detail_line_no")
-    listing_halves = blank_missing(listings).select("id", F.struct(*LISTING_HALF.names).alias("listing"))
+    listing_halves = blank_missing(listings).select(
+        "id", F.struct(*LISTING_HALF.names).alias("listing")
+    )
     detail_halves = details.select("id", F.struct(*DETAIL_HALF.names).alias("detail"))
-    stored = maintain(table, listing_halves.unionByName(detail_halves, allowMissingColumns=True), every=every)
+    stored = maintain(
+        table, listing_halves.unionByName(detail_halves, allowMissingColumns=True), every=every
+    )
     return stored.where(F.isnotnull("listing")).select("id", "listing.*", "detail.*")
 
 
@@ -47,7 +57,9 @@ def upsert_clean_listings(listings: DataFrame, lake: Lake, every: str | None = N
 
     def clean(batch: DataFrame) -> DataFrame:
         # Without a detail there is no brand, so an inner join loses no record that could pass.
-        return as_stored(plausible_ads(parse_records(join_histories(batch, details, "inner")), regions))
+        return as_stored(
+            plausible_ads(parse_records(join_histories(batch, details, "inner")), regions)
+        )
 
     stored = maintain(lake.warehouse, listings, clean, every).select(*schemas.AD.names)
     report("warehouse_loaded", load="stream", rows=stored.count())

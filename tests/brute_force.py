@@ -64,10 +64,14 @@ class _TreeBuilder(HTMLParser):
     def handle_comment(self, data):
         self.open[-1].children.append("")
 
+    handle_decl = handle_comment
+
     def handle_data(self, data):
         children = self.open[-1].children
         if self.open[-1].tag not in ("script", "style"):
-            children.append((children.pop() if children and isinstance(children[-1], str) else "") + data)
+            children.append(
+                (children.pop() if children and isinstance(children[-1], str) else "") + data
+            )
 
 
 def parse(html: str | None) -> Element:
@@ -131,7 +135,9 @@ def tiles_of(page: dict) -> list[dict]:
                 "titulo": title[0],
                 "title_source": title[1],
                 "precio_clp": text_of(tile.first("d3-ad-tile__price")),
-                "vendedor": text_of((tile.first("d3-ad-tile__seller", "div") or Element()).first(tag="span")),
+                "vendedor": text_of(
+                    (tile.first("d3-ad-tile__seller", "div") or Element()).first(tag="span")
+                ),
                 "destacado": "d3-ad-tile--feat-plat" in tile.classes,
             }
         )
@@ -178,7 +184,9 @@ def detail_of(fetch: dict, honour_expiry: bool = True) -> dict:
         pieces = map(str.strip, "|".join(header.nodes).split("|"))
         record |= dict(zip(("comuna", "fecha_publicacion"), pieces))
     for pair in pairs_of(page):
-        for name in [name for name in ("marca", "modelo") if name in pair["label_text"].lower()][:1]:
+        for name in [
+            name for name in ("marca", "modelo") if name in pair["label_text"].lower()
+        ][:1]:
             record[name] = pair["value_text"]
     record["descripcion"] = text_of(page.first("d3-property-about__text"))
     return only([record | seller_of(page)], *DETAIL.names)[0]
@@ -191,10 +199,16 @@ class Crawler:
         def distinct_fetches(table: str) -> list[dict]:
             return list({row["fetch_id"]: row for row in read_input(data_dir, table)}.values())
 
-        self.search_pages, self.ad_pages = distinct_fetches("search_pages"), distinct_fetches("ad_pages")
-        self.listings, self.details = read_input(data_dir, "listing_raw"), read_input(data_dir, "detail_raw")
+        self.search_pages, self.ad_pages = (
+            distinct_fetches("search_pages"), distinct_fetches("ad_pages")
+        )
+        self.listings, self.details = (
+            read_input(data_dir, "listing_raw"), read_input(data_dir, "detail_raw")
+        )
         self.regions = sorted(read_input(data_dir, "crawl_regions"), key=itemgetter("crawl_order"))
-        self.listed, self.detailed = ({row["id"] for row in rows} for rows in (self.listings, self.details))
+        self.listed, self.detailed = (
+            {row["id"] for row in rows} for rows in (self.listings, self.details)
+        )
 
     @cached_property
     def tiles(self) -> dict[int, list[dict]]:
@@ -207,7 +221,9 @@ class Crawler:
 
     @cached_property
     def runs(self) -> list[list[dict]]:
-        ordered = sorted(self.search_pages, key=itemgetter("run_id", "page_no", "fetched_at", "fetch_id"))
+        ordered = sorted(
+            self.search_pages, key=itemgetter("run_id", "page_no", "fetched_at", "fetch_id")
+        )
         return [list(pages) for _, pages in groupby(ordered, itemgetter("run_id"))]
 
     def walk(self, run: list[dict], known: set[int]) -> tuple[list[dict], list[dict]]:
@@ -247,7 +263,9 @@ class Crawler:
         for page in self.search_pages:
             leg, elements = (page["run_id"], page["region"]), tile_elements(page)
             accepted, seen = self.tiles[page["fetch_id"]], len(elements or [])
-            failure = {None: "n_no_answer", 200: "n_bad_body"}.get(page["http_status"], "n_http_error")
+            failure = {None: "n_no_answer", 200: "n_bad_body"}.get(
+                page["http_status"], "n_http_error"
+            )
             counts[leg].update(["n_fetches", failure if elements is None else "n_ok"])
             counts[leg].update(n_tiles=seen, n_rejected=seen - len(accepted))
             ads[leg] |= {tile["id"] for tile in accepted}
@@ -272,7 +290,10 @@ class Crawler:
             tokens = [token for element in page.all() for token in set(element.classes)]
             elements.update(tokens)
             pages.update(set(tokens))
-        hints = "detail|info|data|date|time|price|feature|spec|attr|param|prop|field|region|location|seller"
+        hints = (
+            "detail|info|data|date|time|price|feature|spec|attr|param|prop|field|region|location"
+            "|seller"
+        )
         return [
             {"class_token": token, "n_elements": elements[token], "n_pages": pages[token]}
             for token in elements
@@ -283,13 +304,19 @@ class Crawler:
         hits = []
         for fetch, page in self.answered:
             for number, element in enumerate(page.all(), 1):
-                text, status = element.text, "publicad|hace|expirado|disponible|desactivado|eliminado|pausado"
+                text, status = (
+                    element.text, "publicad|hace|expirado|disponible|desactivado|eliminado|pausado"
+                )
                 flags = {
                     "has_date": bool(re.search(r"\d\d?[/-]\d\d?[/-]\d\d", text, re.ASCII)),
                     "has_status": bool(re.search(status, text.lower())),
-                    "price_class": bool(re.search("price|precio", " ".join(element.classes).lower())),
+                    "price_class": bool(
+                        re.search("price|precio", " ".join(element.classes).lower())
+                    ),
+                }
+                place = {
+                    "fetch_id": fetch["fetch_id"], "element_no": number, "tag_name": element.tag
                 }
-                place = {"fetch_id": fetch["fetch_id"], "element_no": number, "tag_name": element.tag}
                 hits += [place | flags | {"snippet": text[:80]}] if any(flags.values()) else []
         return hits
 
@@ -301,7 +328,9 @@ class Crawler:
 
     def detail_retry_errors(self) -> list[dict]:
         good = first_per_ad([fetch for fetch in self.ad_pages if fetch["http_status"] == 200])
-        harmless = {None, "", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None", "anuncio_expirado"}
+        harmless = {
+            None, "", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None", "anuncio_expirado"
+        }
         return [
             detail_of(good[ad]) | {"retried": True}
             if row["error"] not in harmless and ad in good
@@ -314,11 +343,17 @@ class Crawler:
 
     def refresh_new_ads(self) -> list[dict]:
         ads = first_per_ad([tile for run in self.runs for tile in self.walk(run, self.listed)[1]])
-        titled = (tile if tile["title_source"] == "alt" else tile | {"titulo": None} for tile in ads.values())
+        titled = (
+            tile if tile["title_source"] == "alt" else tile | {"titulo": None}
+            for tile in ads.values()
+        )
         return only(map(_dated, titled), *(set(LISTING.names) - {"vendedor", "destacado"}))
 
     def refresh_listing_history(self) -> list[dict]:
-        return only([*first_per_ad(self.listings, BY_LINE).values(), *self.refresh_new_ads()], *LISTING.names)
+        return only(
+            [*first_per_ad(self.listings, BY_LINE).values(), *self.refresh_new_ads()],
+            *LISTING.names,
+        )
 
     def refresh_detail_history(self) -> list[dict]:
         fetches = first_per_ad(self.ad_pages)
@@ -339,10 +374,14 @@ class Crawler:
 
     def stream_first_seen_ads(self) -> list[dict]:
         sightings = (tile | {"first_seen": tile["fetched_at"]} for tile in self.first_sightings())
-        return only(sightings, "id", "first_seen", "fetch_id", "region", "url", "titulo", "precio_clp")
+        return only(
+            sightings, "id", "first_seen", "fetch_id", "region", "url", "titulo", "precio_clp"
+        )
 
     def stream_detail_history(self) -> list[dict]:
-        fetches = [fetch for ad, fetch in first_per_ad(self.ad_pages).items() if ad not in self.detailed]
+        fetches = [
+            fetch for ad, fetch in first_per_ad(self.ad_pages).items() if ad not in self.detailed
+        ]
         return [{"fetch_id": fetch["fetch_id"]} | detail_of(fetch) for fetch in fetches]
 
     def stream_fetch_outcomes(self) -> list[dict]:
@@ -351,9 +390,15 @@ class Crawler:
                 return "expired" if parse(fetch["html"]).all("exp") else "ok"
             return "no_answer" if fetch["http_status"] is None else f"HTTP {fetch['http_status']}"
 
-        hours = (fetch["fetched_at"].replace(minute=0, second=0, microsecond=0) for fetch in self.ad_pages)
+        hours = (
+            fetch["fetched_at"].replace(minute=0, second=0, microsecond=0)
+            for fetch in self.ad_pages
+        )
         counts = Counter(zip(hours, map(outcome, self.ad_pages)))
-        return [{"hour_start": hour, "outcome": kind, "n_fetches": n} for (hour, kind), n in counts.items()]
+        return [
+            {"hour_start": hour, "outcome": kind, "n_fetches": n}
+            for (hour, kind), n in counts.items()
+        ]
 
 
 def _dated(tile: dict) -> dict:

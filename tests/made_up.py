@@ -16,8 +16,9 @@ def tile(ad: int | str, price: str = "$5.000.000", inside: str = "") -> str:
     facts = ("2018", "Bencina", "Manual", "40.000 km")
     items = "".join(f'<li class="d3-ad-tile__details-item"><i></i> {fact}</li>' for fact in facts)
     return (
-        f'<div class="d3-ad-tile">{inside}<a class="d3-ad-tile__description" href="/avisos/un-auto/{ad}">'
-        f'</a><div class="d3-ad-tile__price">{price}</div><ul>{items}</ul></div>'
+        f'<div class="d3-ad-tile">{inside}'
+        f'<a class="d3-ad-tile__description" href="/avisos/un-auto/{ad}"></a>'
+        f'<div class="d3-ad-tile__price">{price}</div><ul>{items}</ul></div>'
     )
 
 
@@ -36,7 +37,9 @@ def search_page(fetch_id: int, html: str, **columns) -> dict:
 def attribute(label: str | None, value: str | None) -> str:
     name = "d3-property-insight__attribute"
     halves = {"title": label, "value": value}
-    inner = "".join(f'<p class="{name}-{half}">{text}</p>' for half, text in halves.items() if text is not None)
+    inner = "".join(
+        f'<p class="{name}-{half}">{text}</p>' for half, text in halves.items() if text is not None
+    )
     return f'<dl class="{name}">{inner}</dl>'
 
 
@@ -44,7 +47,9 @@ def seller_block(inner: str) -> str:
     return f'<div class="d3-property-contact__address-details">{inner}</div>'
 
 
-def ad_page(fetch_id: int, ad: int, html: str | None = attribute("Marca", "Kyvo"), **columns) -> dict:
+def ad_page(
+    fetch_id: int, ad: int, html: str | None = attribute("Marca", "Kyvo"), **columns
+) -> dict:
     return {
         "fetch_id": fetch_id,
         "id": ad,
@@ -92,17 +97,29 @@ def stored_ad(ad: int, **columns) -> dict:
 
 ODD_TILES = [
     tile(1, inside="<IMG ALT='A &amp; B > C ' CLASS=d3-ad-tile__photo>"),
-    tile(2, inside='<img class="d3-ad-tile__photo" alt=""><h2 class="d3-ad-tile__title"> <b>Ñ</b> &#x41;</h2>'),
-    tile(3, inside='<h2 class="d3-ad-tile__title"></h2><div class="d3-ad-tile__seller">no span</div>'),
-    tile(4, "&nbsp;$1<span>-9%</span> 1 < 2", '<div class="d3-ad-tile__seller"><p><span>A<span>B</span></span></div>'),
+    tile(
+        2,
+        inside='<img class="d3-ad-tile__photo" alt="">'
+        '<h2 class="d3-ad-tile__title"> <b>Ñ</b> &#x41;</h2>',
+    ),
+    tile(
+        3, inside='<h2 class="d3-ad-tile__title"></h2><div class="d3-ad-tile__seller">no span</div>'
+    ),
+    tile(
+        4,
+        "&nbsp;$1<span>-9%</span> 1 < 2",
+        '<div class="d3-ad-tile__seller"><p><span>A<span>B</span></span></div>',
+    ),
     tile(5, inside=tile(6, "$6")),
     tile("007"),
     tile("7?ref=1"),
     tile("8/"),
     tile("9" * 19),
     '<div class="d3-ad-tile"><a class="d3-ad-tile__description">no address</a></div>',
-    '<div class="x d3-ad-tile--feat-plat\td3-ad-tile"><a href=10 class=d3-ad-tile__description></b></a></div>',
-    f'<span class="d3-ad-tile"></span><div class="D3-AD-TILE d3-ad-tile-x"></div><!-- {tile(11)} -->',
+    '<div class="x d3-ad-tile--feat-plat\td3-ad-tile">'
+    "<a href=10 class=d3-ad-tile__description></b></a></div>",
+    '<span class="d3-ad-tile"></span><div class="D3-AD-TILE d3-ad-tile-x"></div>',
+    f"<!-- {tile(11)} -->",
     f"<script>let a = '{tile(12)}';</script>",
     tile(13).removesuffix("</li></ul></div>"),
 ]
@@ -124,15 +141,25 @@ ODD_AD_PAGES = [
     None,
     "",
     '<p class="note exp">Aviso expirado</p>' + attribute("Marca", "Zumeda"),
-    '<div class="exp-banner">hace 2 días</div><!-- <p class="exp"> --><script>"<p class=exp>"</script>',
+    '<div class="exp-banner">hace 2 días</div>'
+    '<!-- <p class="exp"> --><script>"<p class=exp>"</script>',
     '<div class="d3-property-info__header-data"> <i>Ñiral |\t1/2/2026 </i><i>x</i></div>',
     '<div class="d3-property-info__header-data"></div><br class="Precio  Precio PROP"/>',
-    attribute("MARCA y modelo", "kyvo") + attribute("Año modelo", "2018") + attribute("Modelo", " z-trek 4x4"),
-    attribute("Marca", "Kyvo") + attribute("Marca", None) + attribute(None, "x") + attribute("Modelo", ""),
-    attribute("Marca", "N/A") + '<div class="d3-property-about__text">a<br>b<div>\r\n c &lt;d&gt;</div>e</div>f',
+    attribute("MARCA y modelo", "kyvo")
+    + attribute("Año modelo", "2018")
+    + attribute("Modelo", " z-trek 4x4"),
+    attribute("Marca", "Kyvo")
+    + attribute("Marca", None)
+    + attribute(None, "x")
+    + attribute("Modelo", ""),
+    attribute("Marca", "N/A")
+    + '<div class="d3-property-about__text">a<br>b<div>\r\n c &lt;d&gt;</div>e</div>f',
     f'<div class="d3-property-about__text">{"🚗 largo " * 4000} publicado el 3-4-26',
-    seller_block('<b class="contact_name"> Ana | Paz </b><p class="contact_address">- -&nbsp;Sur-</p>'),
-    seller_block('<p class="contact_address">Autos SpA</p><p class="contact_address">- Calle 1</p>') + seller_block(""),
+    seller_block(
+        '<b class="contact_name"> Ana | Paz </b><p class="contact_address">- -&nbsp;Sur-</p>'
+    ),
+    seller_block('<p class="contact_address">Autos SpA</p><p class="contact_address">- Calle 1</p>')
+    + seller_block(""),
     seller_block('<img title="profesional"><img title=Profesional><img title="Particular"><img>'),
     seller_block("") + '<img title="Profesional">',
 ]
@@ -144,7 +171,10 @@ def random_crawl(rng: random.Random, runs: int, ads: range, first_fetch: int = 1
     for run in range(runs):
         pool = rng.sample(ads, min(len(ads), rng.choice([12, 30, 60])))
         for _ in range(rng.randrange(8, 30)):
-            html = "".join(tile(ad, f"${rng.randrange(1, 9)}.000.000") for ad in rng.choices(pool, k=rng.randrange(20)))
+            html = "".join(
+                tile(ad, f"${rng.randrange(1, 9)}.000.000")
+                for ad in rng.choices(pool, k=rng.randrange(20))
+            )
             pages.append(
                 search_page(
                     first_fetch + len(pages),
@@ -166,11 +196,21 @@ def awkward_tables() -> dict[str, list[dict]]:
     def vary(**options: list) -> dict:
         return {name: rng.choice(values) for name, values in options.items()}
 
-    prices = ["$1.000.000", "$250.000.000", "$7.450.000 -7,5% oferta", "$7,450,000-9%", " $\xa03.300.000.- "]
-    bad_prices = [None, "", "N/A", "Consultar", "UF 740,50", "$999.999", "$" + "1" * 20, "$1 - $2\n", "-5%"]
+    prices = [
+        "$1.000.000",
+        "$250.000.000",
+        "$7.450.000 -7,5% oferta",
+        "$7,450,000-9%",
+        " $\xa03.300.000.- ",
+    ]
+    bad_prices = [
+        None, "", "N/A", "Consultar", "UF 740,50", "$999.999", "$" + "1" * 20, "$1 - $2\n", "-5%"
+    ]
     years = ["2018", "2018", "2018.0", "\t2019", "1990", "2026", "2004.5", "2.005e3"]
     mileages = ["81'000 KM", "0 km", "500.000", "3\xa0km", "4", "10", None, "81.000Kms", "nan"]
-    sellers = ["particular", "\xa0Particular", "profesional", "PROFESIONAL ", "sin_info", "expirado", None]
+    sellers = [
+        "particular", "\xa0Particular", "profesional", "PROFESIONAL ", "sin_info", "expirado", None
+    ]
     texts = [
         None,
         "",
@@ -196,7 +236,8 @@ def awkward_tables() -> dict[str, list[dict]]:
     details = [
         detail(line, rng.choice([20, *range(30, 140)]))
         | vary(
-            marca=[" kyvo", "KYVO\t", "kyvo"] * 3 + ["o'hara-ß", "CIRËON", "Cirëon", " ", "null", None],
+            marca=[" kyvo", "KYVO\t", "kyvo"] * 3
+            + ["o'hara-ß", "CIRËON", "Cirëon", " ", "null", None],
             modelo=["vx6abc gt", "Z–TREK ½", None],
             comuna=["\xa0ÑIRAL", "", "río alto"],
             fecha_publicacion=["1/2/2026", "31/02/2026", "01/02/26", "01/02/2026 10:30", None],
@@ -207,13 +248,19 @@ def awkward_tables() -> dict[str, list[dict]]:
         )
         for line in range(110)
     ] + [detail(110, 20)]
-    brands = ["Kyvo"] * 5 + ["Norvani"] * 3 + ["Zumeda", "Cirëon", "Weißkorn", "Peltran", "Otra", "東"]
-    models = ["Rimo"] * 5 + ["Rimo Cross", "Solvio 1.4", "Ximo", "4", "Z–Trek", "Z-Trek 7P 4X4", "Tavara Dc Gl"]
+    brands = (
+        ["Kyvo"] * 5 + ["Norvani"] * 3 + ["Zumeda", "Cirëon", "Weißkorn", "Peltran", "Otra", "東"]
+    )
+    models = ["Rimo"] * 5 + [
+        "Rimo Cross", "Solvio 1.4", "Ximo", "4", "Z–Trek", "Z-Trek 7P 4X4", "Tavara Dc Gl"
+    ]
     models += ["Tavara 2 3 Mt", "2008", "2018", "½ Ton", "", None, "Gran " * 40]
     ads = [
         stored_ad(ad)
         | vary(
-            precio_clp=[1_000_000, 4_100_000, 4_100_001, 5_300_000, 6_700_000, 50_000_000, 250_000_000],
+            precio_clp=[
+                1_000_000, 4_100_000, 4_100_001, 5_300_000, 6_700_000, 50_000_000, 250_000_000
+            ],
             anio=[2018] * 5 + [1990, 1999, 2004, 2005, 2008, 2019, 2026],
             kilometraje=[0, 1, 499, 500, 70_000, 300_000, 400_001],
             marca=brands,
@@ -230,7 +277,16 @@ def awkward_tables() -> dict[str, list[dict]]:
         vary(
             codigo=[None, *map(str, range(150))],
             anio=[2008, 2017, 2018, 2018, 2019, None],
-            marca=["KYVO MOTORS", "Kyvo Motors ", "NORVANI", "ZUMEDA", "CIRËON S.A.", "PELTRAN", "CO", None],
+            marca=[
+                "KYVO MOTORS",
+                "Kyvo Motors ",
+                "NORVANI",
+                "ZUMEDA",
+                "CIRËON S.A.",
+                "PELTRAN",
+                "CO",
+                None,
+            ],
             modelo=["RIMO", "RIMO CROSS", "Z-TREK", "TAVARA", "ZUMEDA4", "2008", "2018", None],
             tipo=["Suv", "Sedan", "sedan", None, None],
             puertas=[3.0, 4.0, None, None],
@@ -254,7 +310,12 @@ def awkward_tables() -> dict[str, list[dict]]:
     odd_pages += [search_page(3 + i, "", body=body) for i, body in enumerate(ODD_BODIES)]
     ad_pages = [ad_page(i, 1 + i, html) for i, html in enumerate(ODD_AD_PAGES)]
     ad_pages += [
-        ad_page(fetch, ad, rng.choice(ODD_AD_PAGES[:9]), fetched_at=START + timedelta(minutes=rng.choice([0, 59, 60])))
+        ad_page(
+            fetch,
+            ad,
+            rng.choice(ODD_AD_PAGES[:9]),
+            fetched_at=START + timedelta(minutes=rng.choice([0, 59, 60])),
+        )
         | vary(
             http_status=[200] * 5 + [404, None],
             failure=[None, "Read timed out"],
@@ -274,7 +335,9 @@ def awkward_tables() -> dict[str, list[dict]]:
         "crawl_regions": REGIONS,
         "stop_words": [
             {"word": word, "kind": kind}
-            for kind, words in {"base": "de la al al", "commercial": "crédito vendo la", "other": "auto"}.items()
+            for kind, words in {
+                "base": "de la al al", "commercial": "crédito vendo la", "other": "auto"
+            }.items()
             for word in words.split()
         ],
         "search_pages": odd_pages + odd_pages[:1] + random_crawl(rng, 9, range(20, 170), 100),

@@ -54,7 +54,9 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
     )
     for got, wanted in zip(actual, expected):
         assert got.keys() == wanted.keys()
-        differing = {name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])}
+        differing = {
+            name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])
+        }
         assert not differing, f"{differing} in {got}"
     assert len(actual) == len(expected)
 
@@ -79,7 +81,9 @@ class SqlAnswers:
         self.connection, self._built = duckdb.connect(), set()
         for name in INPUTS:
             path = Path(data_dir, f"{name}.parquet")
-            self.connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            self.connection.read_parquet(
+                str(path / "*.parquet" if path.is_dir() else path)
+            ).create_view(name)
 
     def rows(self, name: str) -> list[dict]:
         for step, query in self.definitions.steps(name).items():

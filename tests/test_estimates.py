@@ -1,4 +1,4 @@
-"""Results that are sampled, sketched or learned, against their error bounds and held-out accuracy."""
+"""Sampled, sketched and learned results, against their error bounds and held-out accuracy."""
 
 import math
 
@@ -30,7 +30,9 @@ def auc(labels: pd.Series, scores: pd.Series) -> float:
 
 def is_near_quantile(estimate: float, values: pd.Series, p: float) -> bool:
     ordered, last = np.sort(values), len(values) - 1
-    return ordered[math.floor((p - 0.01) * last)] <= estimate <= ordered[math.ceil((p + 0.01) * last)]
+    return (
+        ordered[math.floor((p - 0.01) * last)] <= estimate <= ordered[math.ceil((p + 0.01) * last)]
+    )
 
 
 @both_tables
@@ -46,7 +48,9 @@ def test_sketched_price_quartiles(spark, folders, tables):
 
 @both_tables
 def test_sketched_cardinalities(spark, folders, sql_answers, tables):
-    exact = {row["column_name"]: row for row in sql_answers(folders[tables]).rows("warehouse_profile")}
+    exact = {
+        row["column_name"]: row for row in sql_answers(folders[tables]).rows("warehouse_profile")
+    }
     for name, nulls, distinct in market.approx_column_cardinality(spark, folders[tables]).collect():
         wanted = exact.pop(name)
         assert nulls == wanted["n_null"] and (distinct == 0) == (wanted["n_distinct"] == 0)
@@ -59,9 +63,13 @@ def test_sketched_mileage(spark, folders, sql_answers, tables):
     def by_lines(rows: list[dict]) -> pd.DataFrame:
         return pd.DataFrame(rows).sort_values(["line_no", "detail_line_no"], ignore_index=True)
 
-    parsed, exact = (by_lines(sql_answers(folders[tables]).rows(n)) for n in ("parsed_records", "impute_mileage"))
+    parsed, exact = (
+        by_lines(sql_answers(folders[tables]).rows(n)) for n in ("parsed_records", "impute_mileage")
+    )
     found = by_lines(rows_of(approx_mileage_impute(spark, folders[tables])))
-    pd.testing.assert_frame_equal(found.drop(columns="kilometraje"), exact.drop(columns="kilometraje"))
+    pd.testing.assert_frame_equal(
+        found.drop(columns="kilometraje"), exact.drop(columns="kilometraje")
+    )
     km, source = found.kilometraje, found.filled_from
     assert km[source == "own"].equals(parsed.kilometraje[source == "own"])
     for row in parsed[source == "group"].itertuples():
@@ -73,8 +81,12 @@ def test_sketched_mileage(spark, folders, sql_answers, tables):
 
 @both_tables
 def test_the_quick_match_reports_true_scores_and_misses_few(spark, folders, sql_answers, tables):
-    exact = pd.DataFrame(sql_answers(folders[tables]).rows("fuzzy_catalog_match")).groupby("llave_aviso")
-    rows, best = approx_catalog_match(spark, folders[tables]).collect(), exact.score_match.max().fillna(0)
+    exact = pd.DataFrame(sql_answers(folders[tables]).rows("fuzzy_catalog_match")).groupby(
+        "llave_aviso"
+    )
+    rows, best = (
+        approx_catalog_match(spark, folders[tables]).collect(), exact.score_match.max().fillna(0)
+    )
     assert sorted((row.llave_aviso, row.n_ads) for row in rows) == sorted(exact.size().items())
     for key, _, match, score in rows:
         assert score == (match and similarity(key, match)) and (score is None or score >= 82)
@@ -88,19 +100,28 @@ def test_the_spot_check_is_a_fair_repeatable_sample(spark, folders, crawler, tmp
     population = sorted(crawl.listed & fetches.keys())
     sample = rows_of(extraction_spot_check(spark, folders["medium"]))
     ids = sorted(row["id"] for row in sample)
-    assert len(set(ids)) == 30 and 0.25 < np.mean([*map(population.index, ids)]) / len(population) < 0.75
+    assert (
+        len(set(ids)) == 30
+        and 0.25 < np.mean([*map(population.index, ids)]) / len(population) < 0.75
+    )
     details = [detail_of(fetches[ad]) | {"place": place} for place, ad in enumerate(ids, 1)]
-    assert_same_rows(sample, [d | {"descripcion": d["descripcion"] and d["descripcion"][:80]} for d in details])
+    assert_same_rows(
+        sample, [d | {"descripcion": d["descripcion"] and d["descripcion"][:80]} for d in details]
+    )
     assert reported("spot_check")[0]["nulls"]["error"] == sum(d["error"] is None for d in details)
 
-    reordered = write_inputs(tmp_path, listing_raw=crawl.listings[::-1], ad_pages=crawl.ad_pages[::-1] * 2)
+    reordered = write_inputs(
+        tmp_path, listing_raw=crawl.listings[::-1], ad_pages=crawl.ad_pages[::-1] * 2
+    )
     assert_same_rows(extraction_spot_check(spark, reordered), sample)
 
 
 def test_the_holdout_is_a_fifth_of_any_part(spark, folders):
     split = descriptions.holdout_split(spark, folders["medium"]).toPandas()
     early = split.id <= split.id.median()
-    for part in (split, split[early], split[~early], split[split.label == 0], split[split.label == 1]):
+    for part in (
+        split, split[early], split[~early], split[split.label == 0], split[split.label == 1]
+    ):
         assert abs((part.subset == "test").sum() - 0.2 * len(part)) <= 2 * math.sqrt(len(part))
 
 
@@ -113,7 +134,9 @@ def text_models(spark, folders) -> TextModels:
 def test_the_text_forest_keeps_up_with_a_linear_score(text_models, folders, sql_answers, stop_list):
     ads = text_models.documents.select("id", "label", "subset").toPandas().set_index("id")
     weights = pd.DataFrame(sql_answers(folders["medium"]).rows("description_tfidf"))
-    weights = weights[weights.stop_list == stop_list].pivot(index="id", columns="term", values="weight")
+    weights = weights[weights.stop_list == stop_list].pivot(
+        index="id", columns="term", values="weight"
+    )
     weights = weights.reindex(ads.index).fillna(0)
     training, dealers = ads.subset == "train", ads.label == 1
 
@@ -123,12 +146,22 @@ def test_the_text_forest_keeps_up_with_a_linear_score(text_models, folders, sql_
     assert set(scores.id) == set(ads.index[~training]) and scores.score.between(0, 1).all()
     assert auc(scores.label, scores.score) >= auc(ads.label[~training], baseline[~training]) - 0.05
     verdict = text_models.verdicts(held_out).where(F.col("stop_list") == stop_list).first()
-    assert verdict[1:5] == (len(ads), dealers.sum(), len(scores), pytest.approx(auc(scores.label, scores.score)))
-    assert verdict.verdict == ("alert" if verdict.auc > 0.9 else "overlap" if verdict.auc < 0.85 else "undecided")
+    assert verdict[1:5] == (
+        len(ads), dealers.sum(), len(scores), pytest.approx(auc(scores.label, scores.score))
+    )
+    assert verdict.verdict == (
+        "alert" if verdict.auc > 0.9 else "overlap" if verdict.auc < 0.85 else "undecided"
+    )
 
     contrast = ((weights[dealers] > 0).mean() - (weights[~dealers] > 0).mean()).abs()
-    terms = {row.term for row in text_models.telltale_terms().collect() if row.stop_list == stop_list}
-    assert len(terms) == 20 and terms <= set(weights) and len(terms & set(contrast.nlargest(10).index)) >= 6
+    terms = {
+        row.term for row in text_models.telltale_terms().collect() if row.stop_list == stop_list
+    }
+    assert (
+        len(terms) == 20
+        and terms <= set(weights)
+        and len(terms & set(contrast.nlargest(10).index)) >= 6
+    )
 
 
 def test_score_distributions_equal_numpy(text_models):
@@ -141,71 +174,130 @@ def test_score_distributions_equal_numpy(text_models):
         distances = np.subtract.outer((edges[:-1] + edges[1:]) / 2, values) / width
         smooth = np.exp(-(distances**2) / 2).mean(axis=1) / width / math.sqrt(2 * math.pi)
         wanted = np.array([edges[:-1], edges[1:], density, smooth]).T
-        assert found[["bin_low", "bin_high", "density", "smooth_density"]].to_numpy() == pytest.approx(wanted)
+        assert (
+            found[["bin_low", "bin_high", "density", "smooth_density"]].to_numpy()
+            == pytest.approx(wanted)
+        )
         assert found.n.sum() == len(values)
 
 
 def test_text_scores_ignore_test_labels_and_row_order(spark, folders, text_models):
     seller = F.when(train_or_test("id") == "train", F.col("tipo_vendedor"))
     ads = read_table(spark, folders["medium"], "warehouse_ads").withColumn("tipo_vendedor", seller)
-    again = TextModels.train(ads.repartition(5, "precio_clp"), read_table(spark, folders["medium"], "stop_words"))
+    again = TextModels.train(
+        ads.repartition(5, "precio_clp"), read_table(spark, folders["medium"], "stop_words")
+    )
     assert_same_rows(again.test_scores().drop("label"), text_models.test_scores().drop("label"))
 
 
 def test_text_models_with_one_label_and_no_words(spark, tmp_path, reported):
-    data_dir = write_inputs(tmp_path, warehouse_ads=[stored_ad(i, tipo_vendedor="profesional") for i in range(40)])
+    data_dir = write_inputs(
+        tmp_path, warehouse_ads=[stored_ad(i, tipo_vendedor="profesional") for i in range(40)]
+    )
     scores = descriptions.dealer_text_scores(spark, data_dir).collect()
-    assert len(scores) == 80 and {(row.subset, row.score) for row in scores} == {("test", 1), ("train", None)}
-    assert descriptions.dealer_term_importance(spark, data_dir).collect() == [("base", 1, "sin_descripcion", 0)]
-    assert {row.smooth_density for row in descriptions.propensity_overlap(spark, data_dir).collect()} == {None}
-    assert text_positivity_audit(spark, data_dir).select("auc", "verdict").collect() == [(None, "undecided")] * 2
-    assert [list(figures["terms"]) for figures in reported("text_audit")] == [["sin_descripcion"], []]
+    assert (
+        len(scores) == 80
+        and {(row.subset, row.score) for row in scores} == {("test", 1), ("train", None)}
+    )
+    assert descriptions.dealer_term_importance(spark, data_dir).collect() == [
+        ("base", 1, "sin_descripcion", 0)
+    ]
+    assert (
+        {row.smooth_density for row in descriptions.propensity_overlap(spark, data_dir).collect()}
+        == {None}
+    )
+    assert (
+        text_positivity_audit(spark, data_dir).select("auc", "verdict").collect()
+        == [(None, "undecided")] * 2
+    )
+    assert [list(figures["terms"]) for figures in reported("text_audit")] == [
+        ["sin_descripcion"], []
+    ]
 
 
 @both_tables
 def test_the_adjusted_premium_equals_a_dense_fit(spark, folders, tables):
     ads = study_population(read_table(spark, folders[tables], "warehouse_ads")).toPandas()
-    factors = ads[["anio", "combustible", "transmision", "region"]].assign(model=[*zip(ads.marca, ads.modelo)])
+    factors = ads[["anio", "combustible", "transmision", "region"]].assign(
+        model=[*zip(ads.marca, ads.modelo)]
+    )
     design = np.c_[ads.es_automotora, ads.kilometraje / 1e5, pd.get_dummies(factors.map(repr))]
     coefficient = np.linalg.lstsq(design, ads.log_precio)[0][0]
     wanted = (len(ads), ads.es_automotora.sum(), coefficient, 100 * math.expm1(coefficient))
-    assert tuple(premium.adjusted_dealer_premium(spark, folders[tables]).first()) == pytest.approx(wanted, rel=1e-8)
+    assert tuple(premium.adjusted_dealer_premium(spark, folders[tables]).first()) == pytest.approx(
+        wanted, rel=1e-8
+    )
 
 
 @pytest.fixture(scope="module")
 def cross_fitted(spark, folders) -> pd.DataFrame:
-    return premium.cross_fitted_price_models(spark, folders["medium"]).toPandas().set_index("id").sort_index()
+    return (
+        premium.cross_fitted_price_models(spark, folders["medium"])
+        .toPandas()
+        .set_index("id")
+        .sort_index()
+    )
 
 
 def test_cross_fitted_models_beat_the_model_year_alone(folders, cross_fitted):
     years = pd.DataFrame(read_input(folders["medium"], "warehouse_ads")).set_index("id").anio
-    price, dealer, year = cross_fitted.log_precio, cross_fitted.es_automotora, years[years >= 2005].sort_index()
-    assert year.index.equals(cross_fitted.index) and cross_fitted.fold.value_counts(normalize=True).min() > 0.45
+    price, dealer, year = (
+        cross_fitted.log_precio, cross_fitted.es_automotora, years[years >= 2005].sort_index()
+    )
+    assert (
+        year.index.equals(cross_fitted.index)
+        and cross_fitted.fold.value_counts(normalize=True).min() > 0.45
+    )
     by_year = price.groupby(year).transform("mean")
-    assert ((price - cross_fitted.expected_log_precio) ** 2).mean() < ((price - by_year) ** 2).mean()
+    assert ((price - cross_fitted.expected_log_precio) ** 2).mean() < (
+        (price - by_year) ** 2
+    ).mean()
     assert cross_fitted.propensity.between(0, 1).all()
     assert abs(cross_fitted.propensity.mean() - dealer.mean()) < 0.03
     assert auc(dealer, cross_fitted.propensity) >= auc(dealer, year) - 0.07
 
 
 def test_a_fold_is_predicted_without_its_own_outcomes(spark, folders, cross_fitted):
-    ads = study_population(read_table(spark, folders["medium"], "warehouse_ads")).repartition(3, "anio")
-    scrambled = {"log_precio": 30 - F.col("log_precio"), "es_automotora": 1 - F.col("es_automotora")}
+    ads = study_population(read_table(spark, folders["medium"], "warehouse_ads")).repartition(
+        3, "anio"
+    )
+    scrambled = {
+        "log_precio": 30 - F.col("log_precio"), "es_automotora": 1 - F.col("es_automotora")
+    }
     first_fold = fold_of("id", premium.FOLDS) == 0
-    ads = ads.withColumns({name: F.when(first_fold, value).otherwise(F.col(name)) for name, value in scrambled.items()})
+    ads = ads.withColumns(
+        {
+            name: F.when(first_fold, value).otherwise(F.col(name))
+            for name, value in scrambled.items()
+        }
+    )
     again = premium.cross_fit(ads).where("fold = 0").toPandas().set_index("id").sort_index()
     predictions = ["expected_log_precio", "propensity"]
     assert again[predictions].equals(cross_fitted[cross_fitted.fold == 0][predictions])
 
 
 def test_the_debiased_premium(spark, folders, sql_answers, cross_fitted):
-    matched = [row["id"] for row in sql_answers(folders["medium"]).rows("alias_rescue_match") if row["score_match"]]
-    found = {row.population: row for row in premium.debiased_dealer_premium(spark, folders["medium"]).collect()}
+    matched = [
+        row["id"]
+        for row in sql_answers(folders["medium"]).rows("alias_rescue_match")
+        if row["score_match"]
+    ]
+    found = {
+        row.population: row
+        for row in premium.debiased_dealer_premium(spark, folders["medium"]).collect()
+    }
     for population, ads in {"all": cross_fitted, "matched": cross_fitted.loc[matched]}.items():
         u, v = ads.log_precio - ads.expected_log_precio, ads.es_automotora - ads.propensity
         theta = (u @ v) / (v @ v)
         error = np.linalg.norm(v * (u - theta * v)) / (v @ v)
-        wanted = (len(ads), theta, error, theta - 1.96 * error, theta + 1.96 * error, 100 * math.expm1(theta))
+        wanted = (
+            len(ads),
+            theta,
+            error,
+            theta - 1.96 * error,
+            theta + 1.96 * error,
+            100 * math.expm1(theta),
+        )
         assert found[population][1:] == pytest.approx(wanted, rel=1e-9)
     adjusted = premium.adjusted_dealer_premium(spark, folders["medium"]).first()
     assert abs(found["all"].theta - adjusted.coefficient) < 0.05

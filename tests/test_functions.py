@@ -112,7 +112,9 @@ def test_dealer_rules(apply, rule, flags):
 
 @pytest.mark.parametrize("fold_accents", [False, True])
 def test_accents_hide_a_signal_unless_folded(apply, fold_accents):
-    found = apply(lambda cell: description_signals(cell, fold_accents)["unico_dueno"], ["Único dueño", None])
+    found = apply(
+        lambda cell: description_signals(cell, fold_accents)["unico_dueno"], ["Único dueño", None]
+    )
     assert found == {"Único dueño": int(fold_accents), None: 0}
 
 
@@ -132,8 +134,12 @@ def test_similarity_equals_the_textbook_recurrence(spark):
     def words() -> str:
         return "".join(rng.choices("abcñ🚗 ", k=rng.choice([0, 1, 7, 31, 32, 33, 64, 65, 150])))
 
-    pairs = [(words(), words()) for _ in range(300)] + [("kyvo rimo 2018", "rimo  2018 kyvo"), ("a", None)]
-    scores = spark.createDataFrame(pairs, "a string, b string").select("*", token_sort_ratio("a", "b"))
+    pairs = [(words(), words()) for _ in range(300)] + [
+        ("kyvo rimo 2018", "rimo  2018 kyvo"), ("a", None)
+    ]
+    scores = spark.createDataFrame(pairs, "a string, b string").select(
+        "*", token_sort_ratio("a", "b")
+    )
     for a, b, score in scores.collect():
         assert score == (None if b is None else brute_force.similarity(a, b))
 
@@ -142,19 +148,40 @@ def test_elements_equal_those_of_a_parsed_tree(spark):
     """Random tag soup, both well nested and not."""
     rng = random.Random(2)
     tags = ['<div class="a b">', "<P CLASS=a>", "<i title='x > \"y\"' class='b&#32;a'>", "<b>"]
-    loose = ["</div>", "</p >", "</I>", "</b>", "<br>", "<img class=a/>", "<b/>", "<!-- <p> -->", "<!DOCTYPE x>"]
-    texts = ["x", " y&amp;z ", "&nbsp;", "1 < 2", "\n", "<script>'<p>'</script>", "<style>b{}</style>"]
+    loose = [
+        "</div>",
+        "</p >",
+        "</I>",
+        "</b>",
+        "<br>",
+        "<img class=a/>",
+        "<b/>",
+        "<!-- <p> -->",
+        "<!DOCTYPE x>",
+    ]
+    texts = [
+        "x", " y&amp;z ", "&nbsp;", "1 < 2", "\n", "<script>'<p>'</script>", "<style>b{}</style>"
+    ]
 
     def tidy(depth: int) -> str:
         kind = rng.randrange(len(tags))
-        inner = "".join(tidy(depth - 1) if depth and rng.random() < 0.6 else rng.choice(texts) for _ in range(3))
+        inner = "".join(
+            tidy(depth - 1) if depth and rng.random() < 0.6 else rng.choice(texts) for _ in range(3)
+        )
         return tags[kind] + inner + loose[kind]
 
-    pages = {tidy(3) for _ in range(300)} | {"".join(rng.choices(tags + loose + texts, k=25)) for _ in range(500)}
-    wanted = Select(attributes=(TAG_NAME, "title"), text=True, inside={"a": Select(css_class="a", text=True)})
+    pages = {tidy(3) for _ in range(300)} | {
+        "".join(rng.choices(tags + loose + texts, k=25)) for _ in range(500)
+    }
+    wanted = Select(
+        attributes=(TAG_NAME, "title"), text=True, inside={"a": Select(css_class="a", text=True)}
+    )
     df = spark.createDataFrame([(page,) for page in pages], "html string").coalesce(1)
-    for html, found in df.select("html", select_elements(F.col("html"), all=wanted)["all"]).collect():
-        assert [(tag, title, nodes, [a.nodes for a in inner]) for tag, title, nodes, inner in found] == [
-            (e.tag, e.attributes.get("title"), e.nodes, [a.nodes for a in e.all("a")])
+    for html, found in df.select(
+        "html", select_elements(F.col("html"), all=wanted)["all"]
+    ).collect():
+        expected = [
+            (e.tag, e.attributes.get("title"), e.nodes, [(a.nodes,) for a in e.all("a")])
             for e in brute_force.parse(html).all()
-        ], html
+        ]
+        assert found == expected, html

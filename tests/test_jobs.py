@@ -18,7 +18,14 @@ from forecourt.sources.lake import Lake, read_table
 from forecourt.sources.tables import Table
 from tests import made_up
 from tests.made_up import ad_page, detail, listing, search_page, stored_ad, tile
-from tests.support import SqlAnswers, assert_same_rows, column_of, read_input, write_inputs, write_table
+from tests.support import (
+    SqlAnswers,
+    assert_same_rows,
+    column_of,
+    read_input,
+    write_inputs,
+    write_table,
+)
 
 
 class PowerCut(Exception):
@@ -43,7 +50,9 @@ def cut_power(monkeypatch):
     return arm
 
 
-def test_the_daily_run_survives_a_stop_in_every_stage(spark, folders, crawler, tmp_path, cut_power, reported):
+def test_the_daily_run_survives_a_stop_in_every_stage(
+    spark, folders, crawler, tmp_path, cut_power, reported
+):
     data_dir, lake_dir = folders["awkward"], str(tmp_path / "lake")
     crawl = crawler(data_dir)
     refreshed = write_inputs(
@@ -53,7 +62,12 @@ def test_the_daily_run_survives_a_stop_in_every_stage(spark, folders, crawler, t
         crawl_regions=crawl.regions,
         warehouse_ads=read_input(data_dir, "warehouse_ads"),
     )
-    stops = {"refresh": "raw/listings", "join": "listing_details", "clean": "clean_listings", "load": "ads"}
+    stops = {
+        "refresh": "raw/listings",
+        "join": "listing_details",
+        "clean": "clean_listings",
+        "load": "ads",
+    }
     for stage, table in stops.items():
         cut_power(table)
         with pytest.raises(StageFailed, match=f"the {stage} stage"):
@@ -65,7 +79,9 @@ def test_the_daily_run_survives_a_stop_in_every_stage(spark, folders, crawler, t
     for _ in range(2):
         assert_same_rows(daily_update(spark, data_dir, lake_dir), expected)
     first, *later = reported("listings_refreshed")
-    assert first == {"new": len(crawl.refresh_new_ads()), "total": len(crawl.refresh_listing_history())}
+    assert first == {
+        "new": len(crawl.refresh_new_ads()), "total": len(crawl.refresh_listing_history())
+    }
     assert all(figures == first | {"new": 0} for figures in later)
     cleaned = reported("cleaned")[-1]
     assert cleaned["initial_rows"] == reported("joined")[-1]["rows"] == first["total"]
@@ -83,30 +99,40 @@ def test_the_next_days_refresh_only_appends(spark, tmp_path):
     )
     lake = Lake.open(spark, data_dir, data_dir)
     refresh_histories(lake)
-    write_table(tmp_path / "search_pages.parquet", "search_pages", [search_page(2, tile(3) + tile(2, "$9"))])
+    write_table(
+        tmp_path / "search_pages.parquet", "search_pages", [search_page(2, tile(3) + tile(2, "$9"))]
+    )
     refresh_histories(lake)
-    assert [(commit.snapshot, commit.rows) for commit in lake.listings.commits()] == [(True, 2), (False, 1)]
+    assert [(commit.snapshot, commit.rows) for commit in lake.listings.commits()] == [
+        (True, 2), (False, 1)
+    ]
     prices = column_of(read_table(spark, data_dir, "listing_raw"), "id", "precio_clp")
     assert prices == dict.fromkeys([1, 2, 3], "$5.000.000")
     assert column_of(lake.read("detail_raw"), "id", "marca") == {2: "Kyvo", 3: "Kyvo"}
 
 
 def test_a_stop_in_one_region_carries_through_all_later_ones(spark, tmp_path):
-    """Ad 7 lies beyond the first region's stop, so it is new in the second, which reads on to ad 8."""
+    """Ad 7 lies beyond the first stop, so it is new in the next region, which reads on to ad 8."""
     known = tile(1) * 14
     pages = {
         "north": [known + tile(1), tile(7)],
         "centre": [known + tile(7), tile(8)],
         "south": [known + tile(8), tile(9)],
     }
-    fetches = [(region, no, html) for region, htmls in pages.items() for no, html in enumerate(htmls, 1)]
+    fetches = [
+        (region, no, html) for region, htmls in pages.items() for no, html in enumerate(htmls, 1)
+    ]
     data_dir = write_inputs(
         tmp_path,
         crawl_regions=made_up.REGIONS,
         listing_raw=[listing(1, 1)],
-        search_pages=[search_page(i, html, region=r, page_no=no) for i, (r, no, html) in enumerate(fetches)],
+        search_pages=[
+            search_page(i, html, region=r, page_no=no) for i, (r, no, html) in enumerate(fetches)
+        ],
+    )
+    legs = refresh_stop_pages(spark, data_dir).select(
+        "region", "last_page", "n_new", "streak", "stopped"
     )
-    legs = refresh_stop_pages(spark, data_dir).select("region", "last_page", "n_new", "streak", "stopped")
     assert sorted(legs.collect()) == [
         ("centre", 2, 2, 0, False),
         ("north", 1, 0, 15, True),
@@ -114,19 +140,29 @@ def test_a_stop_in_one_region_carries_through_all_later_ones(spark, tmp_path):
     ]
 
 
-def test_a_replay_continues_after_its_last_completed_day(spark, crawler, tmp_path, cut_power, reported):
+def test_a_replay_continues_after_its_last_completed_day(
+    spark, crawler, tmp_path, cut_power, reported
+):
     days = [made_up.START + timedelta(days=n) for n in range(3)]
-    pages = [search_page(n, tile(n) + tile(n + 1), run_id=n, fetched_at=day) for n, day in enumerate(days)]
+    pages = [
+        search_page(n, tile(n) + tile(n + 1), run_id=n, fetched_at=day)
+        for n, day in enumerate(days)
+    ]
     data_dir = write_inputs(tmp_path, crawl_regions=made_up.REGIONS, search_pages=pages)
     cut_power("replayed_finds", write_no=2)
     with pytest.raises(PowerCut):
         refresh_replay_by_day(spark, data_dir, data_dir)
     for _ in range(2):
-        assert_same_rows(refresh_replay_by_day(spark, data_dir, data_dir), crawler(data_dir).refresh_replay_by_day())
+        assert_same_rows(
+            refresh_replay_by_day(spark, data_dir, data_dir),
+            crawler(data_dir).refresh_replay_by_day(),
+        )
     assert [figures["day"] for figures in reported("day_replayed")] == [day.date() for day in days]
 
 
-def test_a_detail_pass_resumes_without_redoing_saved_ads(spark, folders, crawler, tmp_path, cut_power, reported):
+def test_a_detail_pass_resumes_without_redoing_saved_ads(
+    spark, folders, crawler, tmp_path, cut_power, reported
+):
     def run():
         return detail_pass_resume(spark, folders["awkward"], str(tmp_path), ads_per_instalment=8)
 
@@ -138,7 +174,9 @@ def test_a_detail_pass_resumes_without_redoing_saved_ads(spark, folders, crawler
     assert_same_rows(run(), expected)
     assert_same_rows(run(), expected)
     first, second, third = reported("detail_pass_started")
-    assert saved["ads"] > 0 and second["done"] == first["done"] + saved["ads"] and third["landed"] == 0
+    assert (
+        saved["ads"] > 0 and second["done"] == first["done"] + saved["ads"] and third["landed"] == 0
+    )
     assert sum(figures["ads"] for figures in reported("detail_pass_saved")) == first["landed"]
 
 
@@ -146,7 +184,9 @@ def test_a_catalog_join_that_multiplies_ads_fails_with_both_counts(spark, tmp_pa
     catalog = [{"marca": "KYVO", "modelo": "RIMO", "anio": 2018}]
     data_dir = write_inputs(tmp_path, warehouse_ads=map(stored_ad, range(3)), spec_catalog=catalog)
     collapse = specifications.collapse_versions
-    monkeypatch.setattr(specifications, "collapse_versions", lambda *args: collapse(*args).union(collapse(*args)))
+    monkeypatch.setattr(
+        specifications, "collapse_versions", lambda *args: collapse(*args).union(collapse(*args))
+    )
     with pytest.raises(DataCheckError, match="from 3 to 6"):
         model_table_rescue(spark, data_dir, data_dir)
     assert not Lake.open(spark, data_dir, data_dir).model_table.is_written()
@@ -175,7 +215,9 @@ class TestCommandLine:
         for options in (["--full-reload"], []):
             assert main(["load", "--data", data_dir, *options], spark) == 0
             assert stored("destacado") == {1: True, 2: None}
-            assert ("destacado", "bigint") in stored_ads(Lake.open(spark, data_dir, data_dir)).dtypes
+            assert (
+                ("destacado", "bigint") in stored_ads(Lake.open(spark, data_dir, data_dir)).dtypes
+            )
         assert not list(Path(data_dir).rglob("_staged*"))
 
     def test_a_first_load_creates_the_warehouse(self, spark, tmp_path):
@@ -192,8 +234,15 @@ class TestCommandLine:
 
     def test_reports_queries_and_the_list(self, spark, data_dir, capsys):
         assert main(["report", "ads_per_year", "--data", data_dir], spark) == 0
-        assert main(["sql", "SELECT sum(id) * 111 AS s FROM {warehouse_ads}", "--data", data_dir], spark) == 0
+        assert (
+            main(
+                ["sql", "SELECT sum(id) * 111 AS s FROM {warehouse_ads}", "--data", data_dir], spark
+            )
+            == 0
+        )
         assert main(["list"]) == 0
         printed = capsys.readouterr().out
-        assert "|2018|  2|" in printed and "|444|" in printed and "report undervalued_ads:" in printed
+        assert (
+            "|2018|  2|" in printed and "|444|" in printed and "report undervalued_ads:" in printed
+        )
         assert list(Path(data_dir, "reports", "ads_per_year").glob("*/*.parquet"))

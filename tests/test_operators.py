@@ -14,7 +14,7 @@ from forecourt.operators.fuzzy_join import FuzzyIndex
 from forecourt.operators.impute import Fill, impute
 from forecourt.operators.keyed import keep_first, upsert
 from forecourt.operators.least_squares import treatment_coefficient
-from forecourt.operators.lookup import Lookup
+from forecourt.operators.lookup import Lookup, skew_join
 from forecourt.operators.ordered import rank_within
 from tests.brute_force import similarity
 from tests.support import assert_same_rows, column_of
@@ -24,24 +24,46 @@ from tests.support import assert_same_rows, column_of
 def test_a_salted_lookup_equals_a_plain_join(spark, as_if_large, how):
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 5 != 0, F.col("id") % 70)
     rows = spark.range(0, 600, 1, 6).withColumn("key", key)
-    table = spark.createDataFrame([(0, "a"), (0, "b"), (None, "c"), (1, "d"), (99, "e")], "key long, v string")
+    table = spark.createDataFrame(
+        [(0, "a"), (0, "b"), (None, "c"), (1, "d"), (99, "e")], "key long, v string"
+    )
     plain = rows.join(table, rows.key.eqNullSafe(table.key), how).drop(table.key)
     assert_same_rows(Lookup(table, ["key"]).attach(rows, how), plain)
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_keys_may_be_hot_on_either_side_of_a_join(spark, as_if_large, how):
+    def table(name: str, **rows_per_key: int):
+        return spark.createDataFrame(
+            list(enumerate(Counter(rows_per_key).elements())), [name, "key"]
+        )
+
+    left = table("a", hot_left=40, hot_right=2, hot_both=12, cold=1, unmatched=30)
+    right = table("b", hot_left=2, hot_right=40, hot_both=17, cold=3, orphan=30)
+    assert_same_rows(
+        skew_join(left, right, ["key"], how, split_right=True), left.join(right, "key", how)
+    )
+
+
 def test_copies_of_one_key_are_split_over_tasks(spark, as_if_large):
     copies = spark.range(0, 6400, 1, 32).select(F.lit("hot").alias("key"))
-    joined = Lookup(spark.createDataFrame([("hot", 1)], "key string, v int"), ["key"]).attach(copies)
+    joined = Lookup(spark.createDataFrame([("hot", 1)], "key string, v int"), ["key"]).attach(
+        copies
+    )
     per_task = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
     assert per_task.total() == 6400 and max(per_task.values()) < 2400
 
 
 def test_keep_first_takes_the_whole_earliest_row(spark):
-    rows = spark.createDataFrame([(1, 2, "late"), (1, 1, None), (2, 5, "only")], "id int, at int, v string")
+    rows = spark.createDataFrame(
+        [(1, 2, "late"), (1, 1, None), (2, 5, "only")], "id int, at int, v string"
+    )
     assert column_of(keep_first(rows, ["id"], ["at"]), "id", "v") == {1: None, 2: "only"}
 
 
-@pytest.mark.parametrize("update, matched", [(None, (2, None, "new")), (["price"], (2, None, "old"))])
+@pytest.mark.parametrize(
+    "update, matched", [(None, (2, None, "new")), (["price"], (2, None, "old"))]
+)
 def test_upsert(spark, update, matched):
     schema = "id int, price int, title string"
     target = spark.createDataFrame([(1, 10, "kept"), (2, 20, "old")], schema)
@@ -53,8 +75,12 @@ def test_upsert(spark, update, matched):
 
 def test_ranks_continue_across_slices(spark, as_if_large):
     rng = random.Random(3)
-    rows = [(i, rng.choice("aaaaaabc"), rng.choice([5, 5, 5, rng.randrange(99)])) for i in range(900)]
-    ranked = rank_within(spark.createDataFrame(rows, "id int, g string, v int"), ["g"], [-F.col("v"), "id"])
+    rows = [
+        (i, rng.choice("aaaaaabc"), rng.choice([5, 5, 5, rng.randrange(99)])) for i in range(900)
+    ]
+    ranked = rank_within(
+        spark.createDataFrame(rows, "id int, g string, v int"), ["g"], [-F.col("v"), "id"]
+    )
     seen, sizes, expected = Counter(), Counter(group for _, group, _ in rows), []
     for row in sorted(rows, key=lambda row: (-row[2], row[0])):
         seen[row[1]] += 1
@@ -74,7 +100,10 @@ def test_exact_quantiles_equal_numpy(spark, as_if_large):
     shares = {"least": 0, "q1": 0.25, "odd": 0.37, "median": 0.5, "most": 1}
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
     counts = value_counts(spark.createDataFrame(rows, "g string, v double"), "v", ["g"])
-    found = {name: rest for name, *rest in quantiles.exact_quantiles(counts, "v", ["g"], shares).collect()}
+    found = {
+        name: rest
+        for name, *rest in quantiles.exact_quantiles(counts, "v", ["g"], shares).collect()
+    }
     assert found == {
         name: pytest.approx(np.quantile(values, list(shares.values())).tolist(), rel=1e-12)
         for name, values in groups.items()
@@ -84,7 +113,9 @@ def test_exact_quantiles_equal_numpy(spark, as_if_large):
 @pytest.mark.parametrize("median", [quantiles.exact_median, quantiles.few_values_median])
 @pytest.mark.parametrize("erase, ungrouped", [(True, None), (False, 5)])
 def test_median_fill(spark, median, erase, ungrouped):
-    rows = [(1, "a", 1.0, 3), (2, "a", 2.0, 1), (3, "a", 8.0, 2), (4, "a", None, 9), (5, "b", None, 1)]
+    rows = [
+        (1, "a", 1.0, 3), (2, "a", 2.0, 1), (3, "a", 8.0, 2), (4, "a", None, 9), (5, "b", None, 1)
+    ]
     df = spark.createDataFrame([*rows, (6, None, 5.0, 1)], "id int, g string, v double, n long")
     filled = impute(df, [Fill("v", median, ("g",), erase_ungrouped=erase)], weight="n")
     assert column_of(filled, "id", "v") == {1: 1, 2: 2, 3: 8, 4: 1.5, 5: None, 6: ungrouped}
@@ -99,11 +130,15 @@ def test_mode_fill_takes_the_smallest_of_equals_or_the_default(spark):
 
 def test_rare_values_are_pooled(spark):
     df = spark.createDataFrame([(v,) for v in "aaabbc"], "v string")
-    assert Counter(v for (v,) in collapse_rare(df, "v", 3, "other").collect()) == {"a": 3, "other": 3}
+    assert Counter(v for (v,) in collapse_rare(df, "v", 3, "other").collect()) == {
+        "a": 3, "other": 3
+    }
 
 
 def test_a_constant_group_has_a_unit_histogram_and_no_curve(spark):
-    df = spark.createDataFrame([("flat", 3.0)] * 2 + [("wide", 0.0), ("wide", 2.0), ("wide", 4.0)], ["g", "v"])
+    df = spark.createDataFrame(
+        [("flat", 3.0)] * 2 + [("wide", 0.0), ("wide", 2.0), ("wide", 4.0)], ["g", "v"]
+    )
     assert sorted(histogram(df, "v", ["g"], 2).collect()) == [
         ("flat", 0, 2.5, 3, 0, 0),
         ("flat", 1, 3, 3.5, 2, 2),
@@ -153,8 +188,13 @@ def test_fuzzy_filters_lose_no_match(spark, cutoff):
 
 def test_a_score_exactly_on_the_cutoff_matches(spark):
     shared = "".join(map(chr, range(0x430, 0x430 + 41)))
-    scattered = ["".join(c + "xy"[side] * (i % 4 == 2 * side and i < 36) for i, c in enumerate(shared)) for side in (0, 1)]
-    keys, choices = (spark.createDataFrame([(text,)], [name]) for text, name in zip(scattered, ("key", "name")))
+    scattered = [
+        "".join(c + "xy"[side] * (i % 4 == 2 * side and i < 36) for i, c in enumerate(shared))
+        for side in (0, 1)
+    ]
+    keys, choices = (
+        spark.createDataFrame([(text,)], [name]) for text, name in zip(scattered, ("key", "name"))
+    )
     assert FuzzyIndex(choices, "name", 82).best_match(keys, "key").first().score == 82
 
 
@@ -165,8 +205,14 @@ class TestLeastSquares:
     @pytest.fixture
     def fit(self, spark, direct_levels):
         def coefficient(rows: list[tuple]) -> float | None:
-            df, factors = spark.createDataFrame(rows, self.SCHEMA), [["model"], ["year"], ["gearbox"]]
-            return treatment_coefficient(df, "price", "dealer", ["km"], factors, direct_levels).coefficient
+            df, factors = (
+                spark.createDataFrame(rows, self.SCHEMA), [["model"], ["year"], ["gearbox"]]
+            )
+            return (
+                treatment_coefficient(
+                    df, "price", "dealer", ["km"], factors, direct_levels
+                ).coefficient
+            )
 
         return coefficient
 
@@ -176,14 +222,20 @@ class TestLeastSquares:
             year, km = rng.randrange(2010, 2013), rng.uniform(0, 3e5)
             dealer = int(rng.random() < 0.2 * (year - 2009))
             price = 16 + 0.07 * dealer + 0.1 * (year - 2010) - km / 1e6 + rng.gauss(0, 0.1)
-            rows.append((rng.choice([None, *"abcdefg"]), year, rng.choice([None, "a"]), km, dealer, price))
-        indicators = [[row[f] == level for row in rows] for f in range(3) for level in {r[f] for r in rows}]
+            rows.append(
+                (rng.choice([None, *"abcdefg"]), year, rng.choice([None, "a"]), km, dealer, price)
+            )
+        indicators = [
+            [row[f] == level for row in rows] for f in range(3) for level in {r[f] for r in rows}
+        ]
         km, dealer, price = np.array([row[3:] for row in rows]).T
         dense = np.linalg.lstsq(np.array([dealer, km / 1e5, *indicators]).T, price)[0]
         assert fit(rows) == pytest.approx(dense[0], rel=1e-8)
 
     def test_a_determined_treatment_has_no_coefficient(self, fit):
-        rows = [("ab"[i % 2], 2010 + i % 3, None, 0.0, int(i % 3 == 1), 16 + i / 7) for i in range(30)]
+        rows = [
+            ("ab"[i % 2], 2010 + i % 3, None, 0.0, int(i % 3 == 1), 16 + i / 7) for i in range(30)
+        ]
         assert fit(rows) is None
 
 
@@ -196,6 +248,8 @@ def test_checks_name_what_is_wrong(spark):
 
 
 def test_numbers_are_coerced_whatever_their_type(spark):
-    df = spark.createDataFrame([("1.5", 2, float("nan")), ("x", None, 3.0)], "a string, b int, c double")
+    df = spark.createDataFrame(
+        [("1.5", 2, float("nan")), ("x", None, 3.0)], "a string, b int, c double"
+    )
     coerced = columns.blank_nans(columns.coerce_numbers(df, df.columns))
     assert coerced.collect() == [(1.5, 2.0, None), (None, None, 3.0)]

@@ -23,14 +23,17 @@ def plan_of(spark, folders, monkeypatch, capsys):
 
 
 @pytest.mark.parametrize(
-    "report", ["extract_tiles", "extract_details", "extract_sellers", "search_fetch_audit", "element_search"]
+    "report",
+    ["extract_tiles", "extract_details", "extract_sellers", "search_fetch_audit", "element_search"],
 )
 def test_pages_are_parsed_once_and_before_any_shuffle(plan_of, report):
     _, below_parser = plan_of(report).split("ArrowEvalPython")
     assert "Exchange" not in below_parser
 
 
-@pytest.mark.parametrize("report", ["parse_listing_fields", "fuzzy_catalog_match", "description_tfidf"])
+@pytest.mark.parametrize(
+    "report", ["parse_listing_fields", "fuzzy_catalog_match", "description_tfidf"]
+)
 def test_the_wide_rows_are_not_shuffled(plan_of, report):
     assert not re.search(r"\bExchange", plan_of(report))
 

@@ -50,7 +50,9 @@ EMPTINESS_SENSITIVE = [
 def check(spark, folders, sql_answers, crawler):
     def compare(name: str, tables: str) -> None:
         folder = folders[tables]
-        expected = sql_answers(folder).rows(name) if name in WITH_SQL else getattr(crawler(folder), name)()
+        expected = (
+            sql_answers(folder).rows(name) if name in WITH_SQL else getattr(crawler(folder), name)()
+        )
         assert_same_rows(QUERIES[name](spark, folder), expected)
 
     return compare

@@ -45,16 +45,22 @@ def test_a_failed_write_or_check_leaves_the_old_table(spark, tmp_path):
     table = Table(spark, str(tmp_path), NOTES)
     table.replace(spark.range(2))
     with pytest.raises(PySparkException, match="disk full"):
-        table.replace(spark.range(9).withColumn("note", F.when(F.col("id") == 8, F.raise_error("disk full"))))
+        table.replace(
+            spark.range(9).withColumn("note", F.when(F.col("id") == 8, F.raise_error("disk full")))
+        )
     with pytest.raises(DataCheckError):
-        table.replace(spark.range(5), check=lambda new: require_same_rows("copying", 2, new["rows"]))
+        table.replace(
+            spark.range(5), check=lambda new: require_same_rows("copying", 2, new["rows"])
+        )
     assert ids(table) == [0, 1]
     table.replace(spark.range(3))
     assert ids(table) == [0, 1, 2]
 
 
 def test_upserts_are_appended_until_they_outweigh_the_snapshot(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), NOTES, key=["id"], combine=lambda df: keep_last(df, ["id"], ["note"]))
+    table = KeyedTable(
+        spark, str(tmp_path), NOTES, key=["id"], combine=lambda df: keep_last(df, ["id"], ["note"])
+    )
     table.replace(spark.createDataFrame([(1, "m"), (2, "m"), (3, "m")], NOTES))
     batch = spark.createDataFrame([(1, "a"), (2, "x"), (2, "z"), (4, None)], NOTES)
     for commits in (2, 1):
@@ -64,7 +70,21 @@ def test_upserts_are_appended_until_they_outweigh_the_snapshot(spark, tmp_path):
 
 
 def test_csv_keeps_every_character(spark, tmp_path):
-    notes = ["a\r\nb", "a\rb", "\n", " x\t", '"', '""', 'a",\n"b', "a\\", '\\"', "#", "ñ🚗", "id,note", " NA"]
+    notes = [
+        "a\r\nb",
+        "a\rb",
+        "\n",
+        " x\t",
+        '"',
+        '""',
+        'a",\n"b',
+        "a\\",
+        '\\"',
+        "#",
+        "ñ🚗",
+        "id,note",
+        " NA",
+    ]
     rows = list(enumerate([*notes, "x" * 50_000]))
     table = CsvTable(spark, str(tmp_path), NOTES)
     table.replace(spark.createDataFrame([*rows, (-1, "NA"), (-2, ""), (-3, None)], NOTES))
@@ -85,7 +105,8 @@ def test_another_tools_csv_is_read_by_header(spark, tmp_path, row_end):
     source.write_bytes(row_end.join([*lines, ""]).encode("utf-8-sig"))
     landed = import_csv(spark, str(tmp_path), table="listing_raw", source=str(source))
     assert landed.schema == schemas.LISTING_HISTORY
-    assert landed.orderBy("line_no").select("id", "titulo", "anio", "destacado", "url").collect() == [
+    records = landed.orderBy("line_no").select("id", "titulo", "anio", "destacado", "url")
+    assert records.collect() == [
         (7, 'Dos\nlíneas, "raras"', "2018", True, None),
         (7, None, None, None, None),
     ]
@@ -94,11 +115,16 @@ def test_another_tools_csv_is_read_by_header(spark, tmp_path, row_end):
 def session_on(master: str, settings: dict) -> SimpleNamespace:
     """Just enough of a session to choose a checkpoint folder."""
     chosen = [None]
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    assert shared_folder(session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
+    assert (
+        shared_folder(session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared"}))
+        == "hdfs:///shared"
+    )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session_on("yarn", {}))

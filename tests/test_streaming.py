@@ -55,7 +55,9 @@ def test_an_hour_that_local_clocks_skip_keeps_its_fetches(folders, land_and_run,
     configure({"spark.sql.session.timeZone": "America/Santiago"})
     skipped = made_up.START.replace(month=9, day=6, hour=0)
     page = made_up.ad_page(1, 1, fetched_at=skipped.replace(minute=30))
-    assert land_and_run("fetch_outcomes", folders["empty"], ad_pages=[page]).collect() == [(skipped, "ok", 1)]
+    assert land_and_run("fetch_outcomes", folders["empty"], ad_pages=[page]).collect() == [
+        (skipped, "ok", 1)
+    ]
 
 
 def test_a_listing_is_stored_at_once_and_completed_later(folders, land_and_run):
@@ -63,9 +65,13 @@ def test_a_listing_is_stored_at_once_and_completed_later(folders, land_and_run):
         stored = land_and_run("listing_detail_join", folders["empty"], **arrivals)
         return sorted(stored.select("id", "line_no", "anio", "detail_line_no", "marca").collect())
 
-    assert run(listing_raw=[listing(5, 1)], detail_raw=[detail(5, 2), detail(6, 3)]) == [(1, 5, "2018", None, None)]
+    assert run(listing_raw=[listing(5, 1)], detail_raw=[detail(5, 2), detail(6, 3)]) == [
+        (1, 5, "2018", None, None)
+    ]
     assert run(detail_raw=[detail(7, 1)]) == [(1, 5, "2018", 7, "kyvo")]
-    late = run(listing_raw=[listing(4, 1, anio="NA"), listing(9, 2)], detail_raw=[detail(1, 1, marca="")])
+    late = run(
+        listing_raw=[listing(4, 1, anio="NA"), listing(9, 2)], detail_raw=[detail(1, 1, marca="")]
+    )
     assert late == [(1, 4, None, 1, None), (2, 9, "2018", 5, "kyvo")]
 
 
@@ -73,7 +79,9 @@ def test_the_latest_surviving_record_wins_whenever_it_arrives(tmp_path, land_and
     data_dir = write_inputs(
         tmp_path / "data",
         crawl_regions=made_up.REGIONS,
-        detail_raw=[detail(1, 1), detail(2, 1, marca="rara", descripcion=""), detail(3, 2), detail(4, 4)],
+        detail_raw=[
+            detail(1, 1), detail(2, 1, marca="rara", descripcion=""), detail(3, 2), detail(4, 4)
+        ],
         warehouse_ads=[stored_ad(ad, descripcion="Antes") for ad in (1, 2)],
     )
     first = [listing(8, 1, precio_clp="$8.000.000"), listing(2, 2, kilometraje=None), listing(3, 3)]
