@@ -13,7 +13,7 @@ from forecourt.registry import JOBS, REPORTS
 from forecourt.reporting import logger
 from forecourt.session import build_session
 from forecourt.sources.lake import Lake
-from forecourt.sources.schemas import INPUTS
+from forecourt.sources.schemas import INPUTS, schema
 from forecourt.streaming import crawl, records
 from forecourt.streaming.landing import landed_stream
 
@@ -65,6 +65,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
                 for table in tables
             ]
             job(*streams, lake, options.every)
+        case "superseded":
+            for path in lake.table(options.table, schema()).superseded():
+                print(path)
         case "export-csv":
             export_csv(spark, data_dir, lake_dir, table=options.table)
         case "import-csv":
@@ -117,6 +120,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
+    old = command("superseded", "print the folders of a stored table that are no longer read")
+    old.add_argument("table", help="its path in the lake, such as warehouse/ads")
+
     command("export-csv", "write a table as CSV files").add_argument("table", choices=INPUTS)
     importing = command("import-csv", "land CSV files as an input table", lake=False)
     importing.add_argument("table", choices=INPUTS)

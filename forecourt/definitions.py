@@ -15,9 +15,8 @@ class SqlDefinitions:
     """The package's definitions, and those in any further folders."""
 
     def __init__(self, *folders: Path):
-        files = (
-            file for folder in (Path(__file__).parent, *folders) for file in folder.rglob("*.sql")
-        )
+        package = Path(__file__).parent
+        files = (file for folder in (package, *folders) for file in folder.rglob("*.sql"))
         self._texts = {file.stem: file.read_text(encoding="utf-8") for file in files}
 
     def __contains__(self, name: str) -> bool:

@@ -140,22 +140,19 @@ class _Scan:
     def read(self, elements: np.ndarray, wanted: Select) -> pa.StructArray:
         """What a selection asks for, of the elements that start at these positions."""
         ends = self.ends[elements]
-        columns = [
-            pa.array([tag.attributes.get(name) for tag in self.tags], pa.string()).take(
-                self.tag_at[elements]
-            )
-            for name in wanted.attributes
-        ]
+        columns = [self._attribute(name).take(self.tag_at[elements]) for name in wanted.attributes]
         if wanted.text:
-            columns.append(
-                _slices(self.nodes, self.nodes_before[elements], self.nodes_before[ends])
-            )
+            first, last = self.nodes_before[elements], self.nodes_before[ends]
+            columns.append(_slices(self.nodes, first, last))
         for inner in wanted.inside.values():
             found = self._find(inner)
             first, last = found.searchsorted(elements + 1), found.searchsorted(ends)
             columns.append(_slices(self.read(found, inner), first, last))
         return pa.StructArray.from_arrays(columns, fields=list(wanted.struct_type()))
 
+    def _attribute(self, name: str) -> pa.Array:
+        return pa.array([tag.attributes.get(name) for tag in self.tags], pa.string())
+
     def _find(self, wanted: Select) -> np.ndarray:
         fits = [
             (wanted.css_class in tag.classes if wanted.css_class else TAG_NAME in tag.attributes)

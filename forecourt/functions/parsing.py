@@ -24,7 +24,9 @@ _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\
 
 def null_if_missing(text: Column, markers: tuple[str, ...] = MISSING_MARKERS) -> Column:
     """Null where the whole cell is a missing marker; case and white space matter."""
-    return F.when(~text.isin(*markers), text)
+    # Comparing with each marker rejects a long text by its length; a set would hash all of it.
+    known = F.split(F.lit("\n".join(markers)), "\n")
+    return F.when(~F.array_contains(known, text), text)
 
 
 def null_if_nan(number: Column) -> Column:

@@ -73,16 +73,14 @@ def _common_lengths(a: pa.Array, b: pa.Array) -> pa.Array:
     lengths = np.zeros(len(a), np.int64)
     for size in np.unique(words):
         rows, width = np.flatnonzero(words == size), size * _WORD_BITS
-        lengths[rows] = _count_common(
-            _code_points(a.take(rows), width, -1), _code_points(b.take(rows), width, -2)
-        )
+        left, right = _code_points(a.take(rows), width, -1), _code_points(b.take(rows), width, -2)
+        lengths[rows] = _count_common(left, right)
     return pa.array(lengths)
 
 
 def _code_points(texts: pa.Array, width: int, padding: int) -> np.ndarray:
-    codes = (
-        texts.to_numpy(zero_copy_only=False).astype(f"U{width}").view(np.int32).reshape(-1, width)
-    )
+    fixed_width = texts.to_numpy(zero_copy_only=False).astype(f"U{width}")
+    codes = fixed_width.view(np.int32).reshape(-1, width)
     codes[np.arange(width) >= pc.utf8_length(texts).to_numpy()[:, None]] = padding
     return codes
 
@@ -92,11 +90,9 @@ def _count_common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     ones = np.uint64((1 << _WORD_BITS) - 1)
     state = np.full((b.shape[1] // _WORD_BITS, len(b)), ones)
     for characters in a.T:
-        equal = (
-            np.packbits(b == characters[:, None], bitorder="little").view("<u4").reshape(len(b), -1)
-        )
+        equal = np.packbits(b == characters[:, None], bitorder="little").view("<u4")
         carry = np.uint64(0)
-        for word, positions in zip(state, equal.T):
+        for word, positions in zip(state, equal.reshape(len(b), -1).T):
             matched = word & positions
             total = word + matched + carry
             carry = total >> np.uint64(_WORD_BITS)

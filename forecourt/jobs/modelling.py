@@ -1,6 +1,6 @@
 """The stored inputs and audits of the price study."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.checks import require_same_rows
@@ -49,7 +49,7 @@ def model_table_rescue(
     matched = F.count_if(F.col("match_confirmado") == 1)
     rows, matched_before = table.agg(F.count("*"), matched).first()
     written = lake.rescued_model_table.replace(
-        rescue.apply(table),
+        rescue.apply(table, rescue.search(table)),
         check=lambda new: require_same_rows("the catalog join", rows, new["rows"]),
         matched=matched,
     )
@@ -65,15 +65,15 @@ def text_positivity_audit(
     lake = Lake.open(spark, data_dir, lake_dir)
     models = TextModels.train(lake.read_spread("warehouse_ads"), lake.read("stop_words"))
     scores = models.test_scores()
+
+    def published_rows(name: str, rows: DataFrame) -> list[Row]:
+        return sorted(lake.publish_report(name, rows).collect())
+
     verdicts, terms, bins = concurrently(
         spark,
         lambda: lake.publish_report("text_positivity_audit", models.verdicts(scores)),
-        lambda: sorted(
-            lake.publish_report("dealer_term_importance", models.telltale_terms()).collect()
-        ),
-        lambda: sorted(
-            lake.publish_report("propensity_overlap", score_distributions(scores)).collect()
-        ),
+        lambda: published_rows("dealer_term_importance", models.telltale_terms()),
+        lambda: published_rows("propensity_overlap", score_distributions(scores)),
     )
     for name in STOP_LISTS:
         report(

@@ -1,7 +1,7 @@
 """Building, repairing and exchanging the two raw histories."""
 
 import math
-from collections.abc import Iterator
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,6 @@ ADDED_LINE_NO = 0
 ONE_PER_AD = "one record per ad"
 
 ADS_PER_INSTALMENT = 50_000_000
-CSV_COLUMN_NAMES = {"año": "anio"}
 
 
 def as_added(records: DataFrame) -> DataFrame:
@@ -115,23 +114,18 @@ def export_csv(
 def import_csv(spark: SparkSession, data_dir: str, *, table: str, source: str) -> DataFrame:
     """Land another tool's CSV files as an input table that does not exist yet."""
     lake = Lake.open(spark, data_dir, data_dir)
-    rows = read_foreign_csv(spark, source, schemas.INPUTS[table], CSV_COLUMN_NAMES)
+    rows = read_foreign_csv(spark, source, schemas.INPUTS[table])
     rows.write.parquet(lake.input_path(table))
     landed = spark.read.parquet(lake.input_path(table))
     report("csv_import", table=table, rows=landed.count())
     return landed
 
 
-def _fetch_ranges(fetches: DataFrame, count: int) -> Iterator[Column]:
+def _fetch_ranges(fetches: DataFrame, count: int) -> list[Column]:
     """Conditions that cut all fetch ids into ranges of similar size, which a scan can prune by."""
-    if count == 0:
-        return
-    shares = [i / count for i in range(1, count)]
-    cuts = (
-        sorted({int(cut) for cut in fetches.approxQuantile("fetch_id", shares, 0.001)})
-        if shares
-        else []
-    )
-    for low, high in zip([None, *cuts], [*cuts, None]):
-        above = F.lit(True) if low is None else F.col("fetch_id") > low
-        yield above if high is None else above & (F.col("fetch_id") <= high)
+    if count <= 1:
+        return [F.lit(True)] * count
+    quantiles = fetches.approxQuantile("fetch_id", [i / count for i in range(1, count)], 0.001)
+    cuts, fetch = sorted(set(map(int, quantiles))), F.col("fetch_id")
+    inner = [(fetch > low) & (fetch <= high) for low, high in pairwise(cuts)]
+    return [fetch <= cuts[0], *inner, fetch > cuts[-1]]

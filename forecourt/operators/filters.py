@@ -21,9 +21,8 @@ def keep_passing(df: DataFrame, rules: Rules) -> DataFrame:
 
 def audit_filters(df: DataFrame, rules: Rules, weight: str | None = None) -> DataFrame:
     """For each rule in turn, the rows that reach it, that it removes and that remain; one pass."""
-    rows = df.select(
-        rules_passed(rules).alias("passed"), (df[weight] if weight else F.lit(1)).alias("n")
-    )
+    n = F.col(weight) if weight else F.lit(1)
+    rows = df.select(rules_passed(rules).alias("passed"), n.alias("n"))
     remaining = [
         F.coalesce(F.sum(F.when(F.col("passed") >= step, F.col("n"))), F.lit(0))
         for step in range(len(rules) + 1)

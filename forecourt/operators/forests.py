@@ -41,10 +41,9 @@ class Forest:
             math.ceil(count / MOST_ROWS_PER_TASK),
         )
         label = (F.rint(F.col(target) / TARGET_STEP) * TARGET_STEP).alias("label")
-        examples = (
-            rows.select(key, "features", label).repartition(tasks, key).sortWithinPartitions(key)
-        )
-        return cls(RandomForestRegressor(seed=SEED, **settings).fit(examples))
+        examples = rows.select(key, "features", label).repartition(tasks, key)
+        forest = RandomForestRegressor(seed=SEED, **settings)
+        return cls(forest.fit(examples.sortWithinPartitions(key)))
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the expected target, which for a 0/1 label is the probability of 1."""

@@ -65,9 +65,8 @@ class FuzzyIndex:
             required_common_length(F.length("key_words") + longest, self.cutoff) <= longest
         )
         partners = Lookup(self._similar_shapes(keys, max(sure_from, self.cutoff)), ["key_shape"])
-        pairs = self._entries.attach(
-            partners.attach(keys.repartition(self._tasks), "inner"), "inner"
-        )
+        pairs = partners.attach(keys.repartition(self._tasks), "inner")
+        pairs = self._entries.attach(pairs, "inner")
         for name in within:
             pairs = pairs.where(F.col(name) == F.col(f"choice_{name}"))
         best = F.min(F.struct((-F.col("score")).alias("loss"), "choice"))
@@ -83,24 +82,19 @@ class FuzzyIndex:
         key_length, choice_length = F.col("key_length"), F.col("choice_length")
         total_length = key_length + choice_length
         common = required_common_length(total_length, self.cutoff)
+        shared = self._shared_grams(common, total_length)
+        ceiling = ratio_ceiling(F.col("key_bits"), F.col("choice_bits"), total_length)
         drift = F.col("key_at") - F.col("choice_at")
         could_be_rarest_shared = (
             (common <= F.least(key_length, choice_length))
             & drift.between(common - choice_length, key_length - common)
-            & (
-                F.least("key_remaining", "choice_remaining")
-                >= self._shared_grams(common, total_length)
-            )
+            & (F.least("key_remaining", "choice_remaining") >= shared)
         )
         shapes = _shapes(keys, "key").repartition(self._tasks, "key_shape", "key_length")
+        probes = self._rarest(self._grams(shapes, "key"), "key", sure_from)
         return (
-            self._postings.attach(
-                self._rarest(self._grams(shapes, "key"), "key", sure_from), "inner"
-            )
-            .where(
-                ratio_ceiling(F.col("key_bits"), F.col("choice_bits"), total_length) >= self.cutoff
-            )
-            .where(could_be_rarest_shared)
+            self._postings.attach(probes, "inner")
+            .where((ceiling >= self.cutoff) & could_be_rarest_shared)
             .select("key_shape", "key_length", "choice_shape")
             .distinct()
             .where(subsequence_ratio("key_shape", "choice_shape") >= self.cutoff)
@@ -155,7 +149,6 @@ def _texts(rows: DataFrame, column: str, side: str, blocks: Sequence[str]) -> Da
 
 
 def _shapes(texts: DataFrame, side: str) -> DataFrame:
-    shapes = texts.select(f"{side}_shape").distinct()
-    return shapes.withColumn(f"{side}_length", F.length(f"{side}_shape")).where(
-        f"{side}_length > 0"
-    )
+    shape = F.col(f"{side}_shape")
+    shapes = texts.select(shape).where(shape != "").distinct()
+    return shapes.withColumn(f"{side}_length", F.length(shape))

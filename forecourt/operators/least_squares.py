@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.lookup import Lookup
 from forecourt.operators.ordered import top_rows
-from forecourt.scratch import pin_and_measure
-from forecourt.session import concurrently
+from forecourt.scratch import observe, pin_and_measure, pin_table
+from forecourt.session import map_concurrently
 
 MAX_DIRECT_LEVELS = 2048
 MAX_SWEEPS = 2000
@@ -26,7 +26,7 @@ MAX_SWEEPS = 2000
 # Shares of a variable's raw sum of squares below which what is left of it counts as nothing,
 # and below which conjugate gradients have nothing more to remove.
 NEGLIGIBLE = 1e-11
-CONVERGED = 1e-19
+CONVERGED = 1e-15
 
 Factor = Sequence[str]
 
@@ -77,12 +77,10 @@ def treatment_coefficient(
     within = _matrix(sums, "within", len(variables))
     scale = np.diag(within + _matrix(sums, "v", len(variables)))
     names = [f"f{i}" for i in range(len(factors))]
-    other_levels = cells.select(F.explode(_levels(names[1:])).alias("level")).distinct()
-    other_levels, counted = pin_and_measure(other_levels, levels=F.count("*"))
-    if counted["levels"] <= max_direct_levels:
-        between = _unexplained_directly(
-            cells, names, len(variables), other_levels, counted["levels"]
-        )
+    other_levels = F.explode(F.array(*names[1:]).cast("array<string>")).alias("level")
+    others, counted = pin_and_measure(cells.select(other_levels).distinct(), n=F.count("*"))
+    if counted["n"] <= max_direct_levels:
+        between = _unexplained_directly(cells, names, len(variables), others, counted["n"])
     else:
         between = _unexplained_iteratively(cells, names, scale)
     return Fit(sums["rows"], sums["treatment"], _last_coefficient(within + between, scale))
@@ -112,9 +110,11 @@ def _unexplained_directly(
         .agg(_weighted_sum(F.col("value")).alias("value"), F.sum("n").alias("n"))
         .groupBy(factors[0])
         .agg(
-            (-1 / F.max("n")).alias("n"), F.collect_list(F.struct("slot", "value")).alias("entries")
+            (-1 / F.max("n")).alias("n"),
+            F.collect_list(F.struct("slot", "value")).alias("entries"),
         )
     )
+    # These are products of regressors, of which a row has at most ``size``, never pairs of rows.
     products = (
         design.unionByName(group_sums)
         .select("n", "entries", F.explode("entries").alias("a"))
@@ -155,7 +155,7 @@ def _unexplained_iteratively(cells: DataFrame, factors: list[str], scale: np.nda
 
     previous = np.zeros(len(scale))
     for _ in range(MAX_SWEEPS):
-        means = concurrently(cells.sparkSession, *(lambda f=f: level_means(f) for f in factors))
+        means = map_concurrently(cells.sparkSession, level_means, factors)
         gradient = np.array([sum(m.figures[f"e{i}"] for m in means) for i in variables])
         gradient[gradient <= CONVERGED * scale] = 0
         if not gradient.any():
@@ -172,11 +172,12 @@ def _unexplained_iteratively(cells: DataFrame, factors: list[str], scale: np.nda
             for i in variables
         }
         turned = turned.withColumns(directions).select(*state.columns)
-        state, sums = pin_and_measure(turned, **_cross_products("d", len(scale)))
-        step = _ratio(gradient, np.diag(_matrix(sums, "d", len(scale))))
-        state = state.withColumns(
-            {f"v{i}": F.col(f"v{i}") - step[i] * F.col(f"d{i}") for i in variables}
-        )
+        turned, lengths = observe(turned, **_cross_products("d", len(scale)))
+        # Unlike a checkpoint, a table resets the size estimate, which these joins would compound.
+        turned = pin_table(turned)
+        step = _ratio(gradient, np.diag(_matrix(lengths.get, "d", len(scale))))
+        residuals = {f"v{i}": F.col(f"v{i}") - step[i] * F.col(f"d{i}") for i in variables}
+        state = turned.withColumns(residuals)
     raise ArithmeticError(f"least squares did not converge in {MAX_SWEEPS} sweeps")
 
 
@@ -191,10 +192,6 @@ def _last_coefficient(products: np.ndarray, scale: np.ndarray) -> float | None:
     return float(products[-2, -1] / products[-2, -2])
 
 
-def _levels(factors: list[str]) -> Column:
-    return F.array(*factors).cast("array<string>")
-
-
 def _weighted_sum(value: Column) -> Column:
     return F.sum(F.col("n") * value)
 

@@ -47,9 +47,8 @@ def running_total(
     slices = (
         sliced.groupBy(*groups, SLICE)
         .agg(F.sum(weight).alias("_size"))
-        .withColumns(
-            {"_end": F.sum("_size").over(in_group), "total": F.sum("_size").over(whole_group)}
-        )
+        .withColumn("total", F.sum("_size").over(whole_group))
+        .withColumn("_end", F.sum("_size").over(in_group))
         .withColumn("_start", F.col("_end") - F.col("_size"))
     )
     if only:

@@ -57,9 +57,8 @@ class Vocabulary:
 
     def weights(self, documents: DataFrame, terms: str, keep: Sequence[str]) -> DataFrame:
         """One row per document and vocabulary term in it, with its ``tf`` and ``weight``."""
-        vectors = self.vectorize(documents, terms).withColumn(
-            "counts", vector_to_array(F.col("counts"))
-        )
+        vectors = self.vectorize(documents, terms)
+        vectors = vectors.withColumn("counts", vector_to_array(F.col("counts")))
         entries = F.posexplode(vector_to_array(F.col("features"))).alias("_at", "weight")
         term = F.get(F.split(F.lit(" ".join(self.terms)), " "), "_at").alias("term")
         tf = F.get("counts", "_at").cast("bigint").alias("tf")

@@ -11,7 +11,7 @@ from forecourt.operators.columns import blank_nans, names_containing
 from forecourt.operators.frequencies import counts_for, value_counts
 from forecourt.operators.ordered import top_rows
 from forecourt.operators.profiling import exact_profile, key_review
-from forecourt.sources.lake import read_spread, read_table
+from forecourt.sources.lake import read_table
 
 # Parts of column names that mark a technical property, and that mark a money amount, which would
 # leak the price into a price model.
@@ -39,30 +39,29 @@ def collapse_versions(catalog: DataFrame, spell_brand: BrandSpelling = normalize
     def commonest(column: str) -> Column:
         return F.mode(column, deterministic=True)
 
-    return (
-        with_catalog_key(blank_nans(catalog), spell_brand)
-        .groupBy("llave_catalogo")
-        .agg(
-            commonest("tipo").alias("tipo_carroceria"),
-            F.median("cilindrada_cc").alias("cilindrada_cc"),
-            F.median("potencia_hp").alias("potencia_hp"),
-            commonest("traccion").alias("traccion"),
-            F.median("puertas").alias("puertas"),
-            commonest("combustible").alias("combustible_catalogo"),
-            commonest("transmision").alias("transmision_catalogo"),
-            F.count_distinct("codigo").alias("n_versiones"),
-        )
+    versions = with_catalog_key(blank_nans(catalog), spell_brand).groupBy("llave_catalogo")
+    typical = versions.agg(
+        commonest("tipo").alias("tipo_carroceria"),
+        F.median("cilindrada_cc").alias("cilindrada_cc"),
+        F.median("potencia_hp").alias("potencia_hp"),
+        commonest("traccion").alias("traccion"),
+        F.median("puertas").alias("puertas"),
+        commonest("combustible").alias("combustible_catalogo"),
+        commonest("transmision").alias("transmision_catalogo"),
     )
+    # Counted apart, because a distinct count would make Spark keep all those counters per code.
+    codes = versions.agg(F.count_distinct("codigo").alias("n_versiones"))
+    return typical.join(codes, "llave_catalogo", "left")
 
 
 def catalog_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of typical specifications per normalised brand, model and year."""
-    return collapse_versions(read_spread(spark, data_dir, "spec_catalog"))
+    return collapse_versions(read_table(spark, data_dir, "spec_catalog"))
 
 
 def catalog_collapse_bare_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like :func:`catalog_collapse`, with company words such as "motors" removed from brands."""
-    return collapse_versions(read_spread(spark, data_dir, "spec_catalog"), bare_brand)
+    return collapse_versions(read_table(spark, data_dir, "spec_catalog"), bare_brand)
 
 
 def catalog_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +98,6 @@ def catalog_brand_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     coverage = value_counts(brands("warehouse_ads", normalize_text), "marca_norm", weight="count")
     coverage = coverage.withColumnRenamed("n", "n_ads")
     for name, spelling in {"n_catalog_rows": normalize_text, "n_bare_rows": bare_brand}.items():
-        coverage = counts_for(
-            coverage, brands("spec_catalog", spelling), "marca_norm", name, "count"
-        )
+        catalogued = brands("spec_catalog", spelling)
+        coverage = counts_for(coverage, catalogued, "marca_norm", name, weight="count")
     return coverage

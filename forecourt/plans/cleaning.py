@@ -18,7 +18,7 @@ from forecourt.operators.frequencies import all_present, collapse_rare, value_co
 from forecourt.operators.impute import Fill, FittedFill, apply_fills, fit_fills
 from forecourt.operators.lookup import skew_join
 from forecourt.operators.quantiles import Statistic, exact_median, sketched_median
-from forecourt.scratch import pin
+from forecourt.scratch import pin, pin_table
 from forecourt.sources import schemas
 from forecourt.sources.lake import read_spread, read_table
 
@@ -121,9 +121,7 @@ class Cleaning:
 
     @classmethod
     def fit(cls, joined: DataFrame) -> "Cleaning":
-        alike = [
-            *MILEAGE_PEERS, "kilometraje", is_plausible("precio_clp").alias("price_is_plausible")
-        ]
+        alike = [*MILEAGE_PEERS, "kilometraje", is_plausible("precio_clp").alias("priced")]
         examples = F.min("precio_clp").alias("precio_clp"), F.count("*").alias("n")
         tally = pin(parse_records(joined).groupBy(*alike).agg(*examples))
         mileage = fit_fills(tally, mileage_fills(), weight="n")
@@ -165,22 +163,20 @@ def parse_detail_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_numeric_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of parsed price, mileage and year before any filter, to choose bounds by."""
     parsed = parse_listing_columns(blank_missing(read_spread(spark, data_dir, "listing_raw")))
-    return describe(
-        stack_measures(pin(parsed.select(*PLAUSIBLE)), list(PLAUSIBLE)), VALUE, [MEASURE]
-    )
+    numbers = pin_table(parsed.select(*PLAUSIBLE))
+    return describe(stack_measures(numbers, numbers.columns), VALUE, [MEASURE])
 
 
 def impute_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every joined record's mileage after imputation, and where it came from."""
-    parsed = parse_records(read_joined(spark, data_dir))
+    parsed = _mileages(spark, data_dir)
     tally = pin(parsed.groupBy(*MILEAGE_PEERS, "kilometraje").count())
     return _traced_mileage(parsed, *fit_fills(tally, mileage_fills(), weight="count"))
 
 
 def approx_mileage_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like :func:`impute_mileage` with sketched medians, which shuffle no values at all."""
-    parsed = parse_records(read_joined(spark, data_dir))
-    parsed = pin(parsed.select(*schemas.SOURCE_LINES.names, "id", *MILEAGE_PEERS, "kilometraje"))
+    parsed = pin_table(_mileages(spark, data_dir))
     return _traced_mileage(parsed, *fit_fills(parsed, mileage_fills(sketched_median)))
 
 
@@ -195,16 +191,18 @@ def rare_brand_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         Cleaning.fit(read_joined(spark, data_dir))
         .brand_counts()
-        .withColumns(
-            {"rare": rare, "marca_final": F.when(rare, OTHER_BRAND).otherwise(F.col("marca"))}
-        )
+        .withColumn("rare", rare)
+        .withColumn("marca_final", F.when(rare, OTHER_BRAND).otherwise(F.col("marca")))
     )
 
 
-def _traced_mileage(parsed: DataFrame, by_group: FittedFill, overall: FittedFill) -> DataFrame:
-    records = parsed.select(*schemas.SOURCE_LINES.names, "id", *MILEAGE_PEERS, "kilometraje")
+def _mileages(spark: SparkSession, data_dir: str) -> DataFrame:
+    parsed = parse_records(read_joined(spark, data_dir))
+    return parsed.select(*schemas.SOURCE_LINES.names, "id", *MILEAGE_PEERS, "kilometraje")
+
+
+def _traced_mileage(records: DataFrame, by_group: FittedFill, overall: FittedFill) -> DataFrame:
     grouped = by_group.apply(records.withColumn("had_own", F.isnotnull("kilometraje")))
-    source = (
-        F.when(F.isnull("kilometraje"), "overall").when(F.col("had_own"), "own").otherwise("group")
-    )
-    return overall.apply(grouped.withColumn("filled_from", source)).drop("had_own", *MILEAGE_PEERS)
+    source = F.when(F.isnull("kilometraje"), "overall").when(F.col("had_own"), "own")
+    traced = grouped.withColumn("filled_from", source.otherwise("group"))
+    return overall.apply(traced).drop("had_own", *MILEAGE_PEERS)

@@ -19,7 +19,7 @@ from forecourt.operators.sampling import train_or_test
 from forecourt.operators.tfidf import Vocabulary, term_counts, terms_of
 from forecourt.reporting import report
 from forecourt.scratch import pin, pin_and_measure
-from forecourt.session import concurrently
+from forecourt.session import concurrently, map_concurrently
 from forecourt.sources.lake import read_spread, read_table
 
 # The kinds of stop word that each list removes.
@@ -103,9 +103,7 @@ class TextModels:
             vectors = vocabularies[stop_list].vectorize(training, "terms")
             return Forest.train(vectors, "id", "label", **TEXT_FOREST)
 
-        forests = concurrently(
-            ads.sparkSession, *(lambda name=name: train(name) for name in STOP_LISTS)
-        )
+        forests = map_concurrently(ads.sparkSession, train, STOP_LISTS)
         return cls(documents, vocabularies, dict(zip(STOP_LISTS, forests)))
 
     @classmethod
@@ -144,14 +142,11 @@ class TextModels:
             F.count_if(F.col("label") == 1).alias("n_dealers"),
             F.count_if(F.col("subset") == "test").alias("n_test"),
         ).select(F.explode(F.lit(list(STOP_LISTS))).alias("stop_list"), "*")
-        separation = roc_auc(test_scores, "score", "label", ["stop_list"]).select(
-            "stop_list", "auc"
-        )
+        separation = roc_auc(test_scores, "score", "label", ["stop_list"])
         auc = F.col("auc")
         verdict = F.when(auc > ALERT_ABOVE, "alert").when(auc < OVERLAP_BELOW, "overlap")
-        return sizes.join(separation, "stop_list", "left").withColumn(
-            "verdict", verdict.otherwise("undecided")
-        )
+        audit = sizes.join(separation.select("stop_list", "auc"), "stop_list", "left")
+        return audit.withColumn("verdict", verdict.otherwise("undecided"))
 
 
 def score_distributions(test_scores: DataFrame) -> DataFrame:
@@ -179,9 +174,8 @@ def description_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad's label and its repeatable assignment to training or test."""
-    return documents_of(read_table(spark, data_dir, "warehouse_ads")).select(
-        "id", "label", "subset"
-    )
+    documents = documents_of(read_table(spark, data_dir, "warehouse_ads"))
+    return documents.select("id", "label", "subset")
 
 
 def description_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

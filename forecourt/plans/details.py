@@ -120,9 +120,7 @@ def details_of_fetches(
 def answered_pages(pages: DataFrame, **selections: Select) -> DataFrame:
     """One row per successful fetch, with the selected elements in place of its HTML."""
     answered = pages.where(F.col("http_status") == HTTP_OK)
-    found = answered.select(
-        "fetch_id", "id", select_elements(F.col("html"), **selections).alias("page")
-    )
+    found = answered.withColumn("page", select_elements(F.col("html"), **selections))
     return found.select("fetch_id", "id", "page.*").dropDuplicates(["fetch_id"])
 
 
@@ -152,9 +150,7 @@ def extraction_spot_check(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "ad_pages")
     listed = with_keys_in(first_fetches(pages), read_table(spark, data_dir, "listing_raw"), ["id"])
     details = details_of_fetches(pages, sample_rows(listed, "id", SPOT_CHECK_SIZE))
-    details = details.select(*schemas.DETAIL.names).withColumn(
-        "descripcion", preview("descripcion")
-    )
+    details = details.drop(*FETCH_ORDER).withColumn("descripcion", preview("descripcion"))
 
     seller_types = (PROFESSIONAL, PRIVATE, UNKNOWN_SELLER, EXPIRED_SELLER)
     sellers = {kind: F.count_if(F.col("tipo_vendedor") == kind) for kind in seller_types}

@@ -1,7 +1,5 @@
 """How complete the listing and detail histories are, and how well they cover each other."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +17,10 @@ RAW_DETAIL_CATEGORIES = ("marca", "comuna", "tipo_vendedor", "error")
 
 def records_per_ad(listings: DataFrame, details: DataFrame) -> DataFrame:
     """For each id in either history, its number of records in both: ``listed`` and ``detailed``."""
-    sides = [
-        df.select("id", F.lit(df is listings).alias("is_listing")) for df in (listings, details)
-    ]
     is_listing = F.col("is_listing")
     return (
-        reduce(DataFrame.union, sides)
+        listings.select("id", F.lit(True).alias("is_listing"))
+        .union(details.select("id", F.lit(False)))
         .groupBy("id")
         .agg(F.count_if(is_listing).alias("listed"), F.count_if(~is_listing).alias("detailed"))
     )

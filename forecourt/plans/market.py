@@ -46,9 +46,8 @@ def brand_region_overview(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(dealer_flag(DealerRule.KNOWN_NOT_PRIVATE)).alias("dealer_share"),
     )
     prices = value_counts(ads, "precio_clp", segment)
-    return supply.join(
-        exact_quantiles(prices, "precio_clp", segment, {"median_price": 0.5}), segment
-    )
+    medians = exact_quantiles(prices, "precio_clp", segment, {"median_price": 0.5})
+    return supply.join(medians, segment)
 
 
 def warehouse_profile(spark: SparkSession, data_dir: str) -> DataFrame:

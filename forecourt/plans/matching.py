@@ -30,7 +30,7 @@ from forecourt.session import concurrently
 from forecourt.sources.lake import Lake
 
 STRICT_CUTOFF, LENIENT_CUTOFF = 85, 82
-QUICK_MATCH_SURE_FROM = 88
+QUICK_MATCH_SURE_FROM = 94
 MATCH = ["llave_catalogo", "score_match"]
 
 
@@ -39,11 +39,9 @@ def with_match_keys(vehicles: DataFrame, rules: DataFrame) -> DataFrame:
     rule = F.struct("rule_no", "kind", "patron", "destino")
     per_brand = rules.groupBy("marca_norm").agg(F.sort_array(F.collect_list(rule)).alias("rules"))
     typed, brand_rules, year = F.col("typed_model"), F.col("rules"), F.col("anio")
-    names = {
-        "marca_norm": normalize_text("marca"), "typed_model": glue_numbers(normalize_text("modelo"))
-    }
     return (
-        vehicles.withColumns(names)
+        vehicles.withColumn("marca_norm", normalize_text("marca"))
+        .withColumn("typed_model", glue_numbers(normalize_text("modelo")))
         .join(per_brand, "marca_norm", "left")
         .withColumn("modelo_norm", respell_model(typed, brand_rules))
         .withColumn("llave_aviso", vehicle_key("marca_norm", "modelo_norm", year))
@@ -158,11 +156,11 @@ def alias_rescue_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def same_year_catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ad's best match within its own model year, and whether the restriction changed it."""
     matching = Matching.read(spark, data_dir)
-    free = matching.first_attempt.withColumnRenamed("llave_catalogo", "free_match").drop(
-        "score_match"
+    free = matching.first_attempt.select(
+        *VEHICLE, "llave_aviso", F.col("llave_catalogo").alias("free")
     )
     bound = with_best_match(free, "llave_aviso", matching.index, within=["anio"])
-    changed = ~F.col("llave_catalogo").eqNullSafe(F.col("free_match"))
+    changed = ~F.col("llave_catalogo").eqNullSafe(F.col("free"))
     return matching.per_ad(bound.withColumn("changed", changed), ["llave_aviso", *MATCH, "changed"])
 
 

@@ -10,7 +10,6 @@ from forecourt.operators.columns import (
     VALUE,
     add_suffix,
     fill_from_companions,
-    overwrite_from_companions,
     select_present,
     stack_measures,
 )
@@ -67,15 +66,16 @@ class Rescue:
             lambda: spec_lookup(catalog, SPECS, bare_brand, suffix="_catalog"),
         )
 
-    def apply(self, table: DataFrame) -> DataFrame:
-        """Rematch a model table's unmatched ads. Specifications that are already filled stay."""
-        unmatched = F.col("match_confirmado") == 0
-        vehicles = pin(
-            with_match_keys(table.where(unmatched).select(*VEHICLE).distinct(), self.rules)
-        )
-        found = with_best_match(vehicles, "retry_key", self.index).select(*VEHICLE, *MATCH)
-        tried = Lookup(add_suffix(found, "_retry", keep=VEHICLE), VEHICLE).attach(table)
-        rematched = overwrite_from_companions(tried, "_retry", where=unmatched)
+    def search(self, rows: DataFrame) -> Lookup:
+        """The second attempt's matches for the vehicles of those rows that have no match."""
+        unmatched = rows.where(~has_match()).select(*VEHICLE).distinct()
+        vehicles = pin(with_match_keys(unmatched, self.rules))
+        found = with_best_match(vehicles, "retry_key", self.index).where(has_match())
+        return Lookup(add_suffix(found.select(*VEHICLE, *MATCH), "_retry", keep=VEHICLE), VEHICLE)
+
+    def apply(self, table: DataFrame, found: Lookup) -> DataFrame:
+        """Give a model table what a search found. Specifications that are already filled stay."""
+        rematched = fill_from_companions(found.attach(table), "_retry")
         filled = fill_from_companions(self.specs.attach(rematched), "_catalog")
         return filled.withColumn("match_confirmado", has_match().cast("int"))
 
@@ -83,10 +83,13 @@ class Rescue:
 def both_versions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The model table as built and after the rescue, without storing either."""
     matching = Matching.read(spark, data_dir)
-    built, rescue = concurrently(
-        spark, lambda: build_model_table(matching), lambda: Rescue(matching.catalog, matching.rules)
+    vehicles, rescue = concurrently(
+        spark, lambda: matching.first_attempt, lambda: Rescue(matching.catalog, matching.rules)
+    )
+    built, found = concurrently(
+        spark, lambda: build_model_table(matching), lambda: rescue.search(vehicles)
     )
-    return built, rescue.apply(built)
+    return built, rescue.apply(built, found)
 
 
 def summarize(table: DataFrame) -> DataFrame:

@@ -60,9 +60,7 @@ def element_search(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     judged = F.transform(F.transform("elements", read), judge)
-    hits = F.filter(
-        judged, lambda element: element.has_date | element.has_status | element.price_class
-    )
+    hits = F.filter(judged, lambda found: found.has_date | found.has_status | found.price_class)
     per_page = pages.select("fetch_id", hits.alias("hits")).dropDuplicates(["fetch_id"])
     return per_page.select("fetch_id", F.inline("hits"))
 

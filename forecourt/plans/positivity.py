@@ -69,9 +69,8 @@ def year_cut_positivity(spark: SparkSession, data_dir: str) -> DataFrame:
 def dealer_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each seller type, its number of ads and what each definition of a dealer makes of it."""
     ads = read_table(spark, data_dir, "warehouse_ads")
-    types = ads.groupBy(lower_trim("tipo_vendedor").alias("seller_type")).agg(
-        F.count("*").alias("n")
-    )
+    seller_type = lower_trim("tipo_vendedor").alias("seller_type")
+    types = ads.groupBy(seller_type).agg(F.count("*").alias("n"))
     flags = {rule.value: dealer_flag(rule, "seller_type") for rule in DealerRule}
     return types.withColumns(flags).withColumn("rules_agree", F.least(*flags) == F.greatest(*flags))
 

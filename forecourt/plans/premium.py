@@ -18,7 +18,7 @@ from forecourt.plans.market import VEHICLE
 from forecourt.plans.matching import Matching, has_match
 from forecourt.plans.positivity import percent_change, study_population
 from forecourt.scratch import pin, pin_and_measure
-from forecourt.session import concurrently
+from forecourt.session import concurrently, map_concurrently
 from forecourt.sources.lake import read_table
 
 NUMERIC_CONFOUNDERS = ["anio", "kilometraje"]
@@ -34,7 +34,10 @@ CONFOUNDERS = [*VEHICLE, "kilometraje", "combustible", "transmision", "region"]
 FOLDS = 2
 MIN_ADS_PER_CATEGORY = 5
 PRICE_FOREST = {
-    "numTrees": 30, "maxDepth": 9, "minInstancesPerNode": 5, "featureSubsetStrategy": "0.7"
+    "numTrees": 30,
+    "maxDepth": 9,
+    "minInstancesPerNode": 5,
+    "featureSubsetStrategy": "0.7",
 }
 PROPENSITY_FOREST = {"numTrees": 30, "maxDepth": 5, "minInstancesPerNode": 40}
 Z_95 = 1.96
@@ -54,37 +57,32 @@ def with_features(ads: DataFrame, training: DataFrame) -> DataFrame:
         name: F.concat(F.lit(name), F.to_json(F.struct(*columns)))
         for name, columns in CATEGORIES.items()
     }
+    level = F.avg(price - F.col("year_mean")).cast("double")
     levels = Lookup(
         year_means.attach(training)
         .withColumn("category", F.explode(F.array(*categories.values())))
         .groupBy("category")
-        .agg(
-            F.avg(price - F.col("year_mean")).cast("double").alias("level"), F.count("*").alias("n")
-        )
+        .agg(level.alias("level"), F.count("*").alias("n"))
         .where(F.col("n") >= MIN_ADS_PER_CATEGORY)
         .drop("n"),
         ["category"],
     )
     encoded = ads
     for name, category in categories.items():
-        encoded = levels.attach(encoded.withColumn("category", category)).withColumnRenamed(
-            "level", name
-        )
-    encoded = encoded.withColumn("model", F.coalesce("model", "brand")).fillna(
-        0.0, list(CATEGORIES)
-    )
+        encoded = levels.attach(encoded.withColumn("category", category))
+        encoded = encoded.withColumnRenamed("level", name)
+    encoded = encoded.withColumn("model", F.coalesce("model", "brand"))
     assembler = VectorAssembler(inputCols=[*NUMERIC_CONFOUNDERS, *CATEGORIES], outputCol="features")
-    return assembler.transform(encoded).select(*ads.columns, "features")
+    return assembler.transform(encoded.fillna(0, list(CATEGORIES))).select(*ads.columns, "features")
 
 
 def cross_fit(ads: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Add ``fold``, and ``expected_log_precio`` and ``propensity`` learned on the other folds."""
-    spark = ads.sparkSession
-    ads = ads.select(
-        "id", "log_precio", "es_automotora", fold_of("id", folds).alias("fold"), *CONFOUNDERS
-    )
+    spark, fold_no = ads.sparkSession, fold_of("id", folds).alias("fold")
     ads, means = pin_and_measure(
-        ads, expected_log_precio=F.avg("log_precio"), propensity=F.avg("es_automotora")
+        ads.select("id", "log_precio", "es_automotora", fold_no, *CONFOUNDERS),
+        expected_log_precio=F.avg("log_precio"),
+        propensity=F.avg("es_automotora"),
     )
 
     def predict(fold: int) -> DataFrame:
@@ -99,13 +97,9 @@ def cross_fit(ads: DataFrame, folds: int = FOLDS) -> DataFrame:
         priced = price.predict(vectors.where(held_out), "expected_log_precio")
         return dealer.predict(priced, "propensity").drop("features")
 
-    predicted = reduce(
-        DataFrame.union, concurrently(spark, *(lambda k=k: predict(k) for k in range(folds)))
-    )
+    predicted = reduce(DataFrame.union, map_concurrently(spark, predict, range(folds)))
     # With so few ads that they all share one fold, their mean is the only prediction there is.
-    return predicted.withColumns(
-        {name: F.coalesce(name, F.lit(mean)) for name, mean in means.items()}
-    )
+    return predicted.fillna({name: mean or 0.0 for name, mean in means.items()})
 
 
 def debiased_effect(predictions: DataFrame, by: str) -> DataFrame:

@@ -58,9 +58,7 @@ def price_text_review(spark: SparkSession, data_dir: str) -> DataFrame:
         "too_high": amount > high,
         "too_low": amount < low,
     }
-    lists = F.array_compact(
-        F.array(*(F.when(condition, name) for name, condition in belongs.items()))
-    )
+    lists = F.array_compact(F.array(*(F.when(test, name) for name, test in belongs.items())))
     shown = F.when(F.col("list_name") == "common", trim(text)).otherwise(text)
     counts = pin(
         _text_counts(spark, data_dir)
@@ -96,10 +94,7 @@ def price_parser_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_differs": ~price.eqNullSafe(F.col("today")),
     }
     counts = results.groupBy("parser").agg(
-        *(
-            F.sum(F.when(condition, F.col("n"))).alias(name)
-            for name, condition in conditions.items()
-        )
+        *(F.sum(F.when(test, F.col("n"))).alias(name) for name, test in conditions.items())
     )
     medians = exact_median(results.withColumnRenamed(VALUE, "median"), "median", ["parser"], "n")
     parsers = spark.range(1).select(F.explode(F.lit(list(PRICE_PARSERS))).alias("parser"))

@@ -49,9 +49,8 @@ class Crawl:
         cls, pages: DataFrame, history: DataFrame, regions: DataFrame, last_page: int = LAST_PAGE
     ) -> "Crawl":
         walked = regions.select(F.col("slug").alias("region"), "crawl_order")
-        parsed = parse_search_pages(
-            pages.where(F.col("page_no") <= last_page).join(walked, "region")
-        )
+        in_reach = pages.where(F.col("page_no") <= last_page).join(walked, "region")
+        parsed = parse_search_pages(in_reach)
         tiles = sightings_of(parsed.withColumn("n_ads", F.size("accepted")), keep_empty_pages=True)
         tiles = tiles.withColumn("titulo", F.when(F.col("title_source") == "alt", F.col("titulo")))
         tiles, known = concurrently(
@@ -102,9 +101,8 @@ class Crawl:
                 raise DataCheckError("the stops do not settle: rows of one fetch_id must be equal")
             settled, judged = unsettled, judged.drop("stops")
         read = stops.attach(self.fetches).where(_is_read(F.col("crawl_order"), F.col("before") + 1))
-        return Walk(
-            read.drop("stops"), judged.where(is_read & F.col("is_new")).drop("stops"), streak
-        )
+        new = judged.where(is_read & F.col("is_new"))
+        return Walk(read.drop("stops"), new.drop("stops"), streak)
 
     def _stops(self, new: DataFrame, streak: int) -> DataFrame:
         """Per run, a map from each leg that stops to the last position it reads."""

@@ -3,6 +3,7 @@
 All values come from the catalog, so there are few distinct ones however many ads share them.
 """
 
+from functools import partial
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,7 @@ from forecourt.plans.catalog import BrandSpelling, collapse_versions
 from forecourt.plans.matching import Matching
 from forecourt.reporting import report, share
 from forecourt.scratch import pin, pin_and_measure
-from forecourt.session import concurrently
+from forecourt.session import concurrently, map_concurrently
 from forecourt.sources import schemas
 
 SPECS = schemas.SPECIFICATIONS.names
@@ -30,15 +31,13 @@ CATALOG_COLUMNS = [*SPECS, "combustible_catalogo", "transmision_catalogo", "n_ve
 DEFAULT_DRIVE, DEFAULT_BODY, DEFAULT_DOORS = "4x2 (2WD)", "Sedan", 4.0
 
 
-def spec_fills(erase_ungrouped_power: bool) -> list[list[Fill]]:
+def spec_fills(erase_power: bool) -> list[list[Fill]]:
     """Chains of fills, to be applied in this order. No chain reads what an earlier one writes."""
     brand, body, engine = "marca_norm", "tipo_carroceria", "cilindrada_cc"
     model = (brand, "modelo_norm")
     return [
         [
-            Fill(
-                "potencia_hp", median, (brand, body, engine), erase_ungrouped=erase_ungrouped_power
-            ),
+            Fill("potencia_hp", median, (brand, body, engine), erase_ungrouped=erase_power),
             Fill("potencia_hp", median, (brand, body)),
             Fill("potencia_hp", median),
         ],
@@ -76,13 +75,13 @@ def matched_specs(matching: Matching, columns: list[str]) -> DataFrame:
     return joined
 
 
-def imputed_specs(vehicles: DataFrame, erase_ungrouped_power: bool = True) -> DataFrame:
-    """Fill the vehicles' missing specifications from ever wider groups, weighted by their ads."""
-    chains = spec_fills(erase_ungrouped_power)
-    fitted = concurrently(
-        vehicles.sparkSession,
-        *(lambda fills=fills: fit_fills(vehicles, fills, weight="n_ads") for fills in chains),
-    )
+def imputed_specs(vehicles: DataFrame, erase_power: bool = True) -> DataFrame:
+    """Fill the vehicles' missing specifications from ever wider groups, weighted by their ads.
+
+    With ``erase_power``, a power that comes without body type or engine size is estimated anew.
+    """
+    fit = partial(fit_fills, vehicles, weight="n_ads")
+    fitted = map_concurrently(vehicles.sparkSession, fit, spec_fills(erase_power))
     filled, ads = pin_and_measure(apply_fills(vehicles, chain(*fitted)), **_ads_with_specs())
     report(
         "specs_after_imputation",
@@ -95,9 +94,8 @@ def imputed_specs(vehicles: DataFrame, erase_ungrouped_power: bool = True) -> Da
 def join_catalog_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ad with the specifications of its catalog match; nothing is imputed."""
     matching = Matching.read(spark, data_dir)
-    return matching.per_ad(
-        matched_specs(matching, CATALOG_COLUMNS), ["llave_catalogo", *CATALOG_COLUMNS]
-    )
+    vehicles = matched_specs(matching, CATALOG_COLUMNS)
+    return matching.per_ad(vehicles, ["llave_catalogo", *CATALOG_COLUMNS])
 
 
 def impute_specs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +116,7 @@ def impute_specs_after_rescue(spark: SparkSession, data_dir: str) -> DataFrame:
     rescued = F.col("outcome") == "rescued"
     known = specs.attach(vehicles.where(~rescued)).union(bare_specs.attach(vehicles.where(rescued)))
     known = pin(known.withColumn("n_imputed", sum(F.isnull(name).cast("int") for name in SPECS)))
-    return matching.per_ad(imputed_specs(known, erase_ungrouped_power=False), [*SPECS, "n_imputed"])
+    return matching.per_ad(imputed_specs(known, erase_power=False), [*SPECS, "n_imputed"])
 
 
 def _ads_with_specs() -> dict[str, Column]:

@@ -41,19 +41,19 @@ def parse_search_pages(pages: DataFrame) -> DataFrame:
     body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
     opened = with_text_member(pages, body, "listing")
     found = opened.withColumn("tiles", select_elements(F.col("listing"), tiles=TILE).tiles)
-    numbered = F.transform(
-        "tiles", lambda tile, i: F.struct((i + 1).alias("no"), tile.alias("tile"))
-    )
-    has_ad_id = r"\A[0-9]{1,18}\z"
-    return found.withColumns(
-        {
-            "readable": F.isnotnull("listing"),
-            "n_tiles": F.size("tiles"),
-            "accepted": F.filter(
-                numbered, lambda entry: url_tail(_href(entry.tile)).rlike(has_ad_id)
-            ),
-        }
-    ).drop("body", "listing", "tiles")
+
+    def numbered(tile: Column, index: Column) -> Column:
+        return F.struct((index + 1).alias("no"), tile.alias("tile"))
+
+    def has_ad_id(entry: Column) -> Column:
+        return url_tail(_href(entry.tile)).rlike(r"\A[0-9]{1,18}\z")
+
+    summary = {
+        "readable": F.isnotnull("listing"),
+        "n_tiles": F.size("tiles"),
+        "accepted": F.filter(F.transform("tiles", numbered), has_ad_id),
+    }
+    return found.withColumns(summary).drop("body", "listing", "tiles")
 
 
 def sightings_of(parsed_pages: DataFrame, keep_empty_pages: bool = False) -> DataFrame:

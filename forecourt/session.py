@@ -1,7 +1,8 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,6 +18,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -35,3 +39,8 @@ def concurrently(spark: SparkSession, *tasks: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(len(tasks)) as pool:
         running = [pool.submit(inherit_job_group(task)) for task in tasks]
         return [task.result() for task in running]
+
+
+def map_concurrently(spark: SparkSession, task: Callable[..., T], items: Iterable) -> list[T]:
+    """Run one task on each of a few items, as :func:`concurrently` does."""
+    return concurrently(spark, *(partial(task, item) for item in items))

@@ -4,7 +4,8 @@ A file with quoted line breaks cannot be split, so each is read by one task. CSV
 only an exchange format; the jobs themselves work on Parquet.
 """
 
-from collections.abc import Mapping
+import re
+import unicodedata
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,24 +39,39 @@ class CsvTable(Table):
         return blank_missing(reader.csv(paths, multiLine=True, mode="FAILFAST"))
 
 
-def read_foreign_csv(
-    spark: SparkSession, path: str, schema: StructType, renames: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Read another tool's CSV by header name into ``schema``.
+def read_foreign_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read another tool's CSV into ``schema``, finding the columns by their headings.
 
     Absent columns and unreadable cells are null. If the schema has a ``line_no`` and the files do
     not, each record gets a unique one that rises within its file.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
-    cells = blank_missing(reader.csv(path).withColumnsRenamed(dict(renames or {})))
-    decimals = [f.name for f in schema if f.dataType == DoubleType() and f.name in cells.columns]
-    cells = coerce_numbers(cells, decimals)
+    cells = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
+    cells = blank_missing(cells.toDF(*_column_names(cells.columns, schema.names)))
+    present = [field for field in schema if field.name in cells.columns]
+    cells = coerce_numbers(cells, [f.name for f in present if f.dataType == DoubleType()])
     typed = {"line_no": F.monotonically_increasing_id() + 1}
-    for field in schema:
-        if field.name in cells.columns:
-            cell = F.col(field.name)
-            if isinstance(field.dataType, IntegralType):
-                # Tools without nullable integers write 2018 as 2018.0.
-                cell = F.regexp_replace(cell, r"\.0+\z", "")
-            typed[field.name] = cell.try_cast(field.dataType)
+    for field in present:
+        cell = F.col(field.name)
+        if isinstance(field.dataType, IntegralType):
+            # Tools without nullable integers write 2018 as 2018.0.
+            cell = F.regexp_replace(cell, r"\.0+\z", "")
+        typed[field.name] = cell.try_cast(field.dataType)
     return conform(cells.withColumns(typed), schema)
+
+
+def _column_names(headings: list[str], wanted: list[str]) -> list[str]:
+    """Headings as column names: ``Potencia (HP)`` is ``potencia_hp`` and ``Año`` is ``anio``.
+
+    A wanted column that no heading spells takes the first heading that starts with its name.
+    """
+
+    def spelled(heading: str) -> str:
+        decomposed = unicodedata.normalize("NFKD", heading.lower().replace("año", "anio"))
+        return "_".join(re.findall("[a-z0-9]+", decomposed.encode("ascii", "ignore").decode()))
+
+    names = [spelled(heading) for heading in headings]
+    for name in wanted:
+        longer = [n for n in names if n.startswith(f"{name}_") and n not in wanted]
+        if longer and name not in names:
+            names[names.index(longer[0])] = name
+    return names

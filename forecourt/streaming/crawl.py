@@ -45,11 +45,8 @@ def track_first_sightings(
         key=["id"],
         combine=lambda sightings: keep_first(sightings, ["id"], SIGHTING_ORDER),
     )
-    stored = maintain(
-        table,
-        sightings_of(parse_search_pages(search_pages)).select(*table.schema.names),
-        every=every,
-    )
+    sightings = sightings_of(parse_search_pages(search_pages)).select(*table.schema.names)
+    stored = maintain(table, sightings, every=every)
     return stored.withColumnRenamed("fetched_at", "first_seen").drop("tile_no")
 
 

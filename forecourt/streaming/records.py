@@ -25,24 +25,12 @@ def pair_listings_with_details(
     A stream-to-stream outer join would hold a listing back until a watermark gives up on its
     detail. Here each half is stored as it comes, and a detail waits for its listing unseen.
     """
-
-    def earliest_halves(records: DataFrame) -> DataFrame:
-        # Each half starts with its line number, so the smallest is the earliest.
-        return records.groupBy("id").agg(
-            F.min("listing").alias("listing"), F.min("detail").alias("detail")
-        )
-
-    table = lake.keyed_table(
-        "interim/paired_records", PAIRED_RECORDS, key=["id"], combine=earliest_halves
-    )
-    details = blank_missing(details).withColumnRenamed("line_no", "detail_line_no")
-    listing_halves = blank_missing(listings).select(
-        "id", F.struct(*LISTING_HALF.names).alias("listing")
-    )
-    detail_halves = details.select("id", F.struct(*DETAIL_HALF.names).alias("detail"))
-    stored = maintain(
-        table, listing_halves.unionByName(detail_halves, allowMissingColumns=True), every=every
+    table = lake.keyed_table("interim/paired_records", PAIRED_RECORDS, ["id"], _earliest_halves)
+    details = details.withColumnRenamed("line_no", "detail_line_no")
+    halves = _half(listings, "listing").unionByName(
+        _half(details, "detail"), allowMissingColumns=True
     )
+    stored = maintain(table, halves, every=every)
     return stored.where(F.isnotnull("listing")).select("id", "listing.*", "detail.*")
 
 
@@ -64,3 +52,13 @@ def upsert_clean_listings(listings: DataFrame, lake: Lake, every: str | None = N
     stored = maintain(lake.warehouse, listings, clean, every).select(*schemas.AD.names)
     report("warehouse_loaded", load="stream", rows=stored.count())
     return stored
+
+
+def _half(records: DataFrame, name: str) -> DataFrame:
+    fields = PAIRED_RECORDS[name].dataType.names
+    return blank_missing(records).select("id", F.struct(*fields).alias(name))
+
+
+def _earliest_halves(records: DataFrame) -> DataFrame:
+    """Each half starts with its line number, so the smallest is the earliest."""
+    return records.groupBy("id").agg(*(F.min(half).alias(half) for half in ("listing", "detail")))

@@ -228,6 +228,12 @@ class TestCommandLine:
         assert main(["load", "--data", str(tmp_path), "--warehouse", warehouse_dir], spark) == 0
         assert stored_ads(Lake.open(spark, str(tmp_path), warehouse_dir=warehouse_dir)).count() == 1
 
+    def test_an_export_supersedes_the_one_before(self, spark, data_dir, capsys):
+        for _ in range(2):
+            assert main(["export-csv", "warehouse_ads", "--data", data_dir], spark) == 0
+        assert main(["superseded", "raw/csv/warehouse_ads", "--data", data_dir], spark) == 0
+        assert capsys.readouterr().out == f"{data_dir}/raw/csv/warehouse_ads/0000000001\n"
+
     def test_a_failed_stage_gives_a_failure_status(self, spark, tmp_path):
         assert main(["daily", "--data", str(tmp_path)], spark) == 1
         assert not list(tmp_path.iterdir())

@@ -1,11 +1,14 @@
 """Every job and report with one right answer, against SQL or a brute-force version."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+
 import pytest
 
 from forecourt.definitions import SqlDefinitions
 from forecourt.registry import JOBS, REPORTS
 from tests.brute_force import Crawler
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
 
 QUERIES = JOBS | REPORTS
 DEFINITIONS = SqlDefinitions()
@@ -47,31 +50,42 @@ EMPTINESS_SENSITIVE = [
 
 
 @pytest.fixture
-def check(spark, folders, sql_answers, crawler):
-    def compare(name: str, tables: str) -> None:
-        folder = folders[tables]
-        expected = (
-            sql_answers(folder).rows(name) if name in WITH_SQL else getattr(crawler(folder), name)()
-        )
-        assert_same_rows(QUERIES[name](spark, folder), expected)
+def expected(folders, sql_answers, crawler):
+    def rows(name: str, tables: str) -> list[dict]:
+        if name in WITH_SQL:
+            return sql_answers(folders[tables]).rows(name)
+        return getattr(crawler(folders[tables]), name)()
 
-    return compare
+    return rows
 
 
-@pytest.mark.parametrize("name", WITH_SQL + WITH_LOOP)
-@pytest.mark.parametrize("tables", ["awkward", "medium"])
-def test_result(check, name, tables):
-    check(name, tables)
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected cases' coming results. Small jobs leave cores idle, so several run at once."""
 
+    def run(name: str, tables: str) -> list[dict]:
+        return rows_of(QUERIES[name](spark, folders[tables]))
+
+    selected = [item for item in request.session.items if item.function is test_result]
+    pool = ThreadPoolExecutor(4)
+    yield {item: pool.submit(run, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", SIZE_SENSITIVE)
-def test_result_without_broadcasts(check, as_if_large, name):
-    check(name, "awkward")
 
+@pytest.mark.parametrize(
+    "name, tables",
+    [
+        *product(WITH_SQL + WITH_LOOP, ["awkward", "medium"]),
+        *product(EMPTINESS_SENSITIVE, ["empty"]),
+    ],
+)
+def test_result(request, results, expected, name, tables):
+    assert_same_rows(results[request.node].result(), expected(name, tables))
 
-@pytest.mark.parametrize("name", EMPTINESS_SENSITIVE)
-def test_result_on_empty_tables(check, name):
-    check(name, "empty")
+
+@pytest.mark.parametrize("name", SIZE_SENSITIVE)
+def test_result_without_broadcasts(spark, folders, expected, as_if_large, name):
+    assert_same_rows(QUERIES[name](spark, folders["awkward"]), expected(name, "awkward"))
 
 
 def test_a_definition_is_also_one_statement(folders, sql_answers):

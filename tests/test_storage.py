@@ -112,6 +112,17 @@ def test_another_tools_csv_is_read_by_header(spark, tmp_path, row_end):
     ]
 
 
+def test_spreadsheet_headings_find_their_columns(spark, tmp_path):
+    source = tmp_path / "catalog.csv"
+    source.write_text(
+        "Código oficial,Año,Potencia (HP),Tracción,Notas\nA1,2018,9d,4x4,x\n", "utf-8"
+    )
+    landed = import_csv(spark, str(tmp_path), table="spec_catalog", source=str(source))
+    assert landed.select("codigo", "anio", "potencia_hp", "traccion").first() == (
+        "A1", 2018, None, "4x4"
+    )
+
+
 def session_on(master: str, settings: dict) -> SimpleNamespace:
     """Just enough of a session to choose a checkpoint folder."""
     chosen = [None]
