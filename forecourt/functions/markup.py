@@ -37,12 +37,13 @@ _VOID_TAGS = frozenset(
 
 _REST_OF_TAG = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)[^>=]*+)*+(?:>|\Z)"""
 _MARKUP = re.compile(
-    rf"""(<(?:!--.*?(?:-->|\Z)
-            |script(?=[\s/>]){_REST_OF_TAG}.*?(?:</script(?=[\s/>])[^>]*+>|\Z)
-            |style(?=[\s/>]){_REST_OF_TAG}.*?(?:</style(?=[\s/>])[^>]*+>|\Z)
-            |[a-z]{_REST_OF_TAG}
-            |[/!?][^>]*+>?))""",
-    re.ASCII | re.IGNORECASE | re.DOTALL | re.VERBOSE,
+    rf"""(<(?:/[^>]*+>?
+            |(?i:script)(?=[\s/>]){_REST_OF_TAG}.*?(?:</(?i:script)(?=[\s/>])[^>]*+>|\Z)
+            |(?i:style)(?=[\s/>]){_REST_OF_TAG}.*?(?:</(?i:style)(?=[\s/>])[^>]*+>|\Z)
+            |[a-zA-Z]{_REST_OF_TAG}
+            |!--.*?(?:-->|\Z)
+            |[!?][^>]*+>?))""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)({_REST_OF_TAG})(?<=>)", re.ASCII)
 _ATTRIBUTE = re.compile(

@@ -1,5 +1,7 @@
 """Hand-typed text to typed values. Whatever cannot be read becomes null; nothing raises."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,11 +24,9 @@ PRICE_PARSERS = {
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
-def null_if_missing(text: Column, markers: tuple[str, ...] = MISSING_MARKERS) -> Column:
+def null_if_missing(text: Column, markers: Sequence[Column | str] = MISSING_MARKERS) -> Column:
     """Null where the whole cell is a missing marker; case and white space matter."""
-    # Comparing with each marker rejects a long text by its length; a set would hash all of it.
-    known = F.split(F.lit("\n".join(markers)), "\n")
-    return F.when(~F.array_contains(known, text), text)
+    return F.when(~text.isin(*markers), text)
 
 
 def null_if_nan(number: Column) -> Column:

@@ -43,7 +43,8 @@ def names_containing(df: DataFrame, keywords: Iterable[str]) -> list[str]:
 def blank_missing(df: DataFrame, markers: tuple[str, ...] = MISSING_MARKERS) -> DataFrame:
     """Turn missing markers into null in every text column."""
     texts = [name for name, kind in df.dtypes if kind == "string"]
-    return df.withColumns({name: null_if_missing(F.col(name), markers) for name in texts})
+    literals = [F.lit(marker) for marker in markers]
+    return df.withColumns({name: null_if_missing(F.col(name), literals) for name in texts})
 
 
 def blank_nans(df: DataFrame) -> DataFrame:

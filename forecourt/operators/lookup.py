@@ -1,8 +1,6 @@
 """Joins that hold up when a few keys have a large share of all rows."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,21 +54,23 @@ def skew_join(
         return _join(left, right, keys, how)
 
     def placed(df: DataFrame, own: str, other: str) -> DataFrame:
-        marked = _join(df, F.broadcast(hot), keys, "left").fillna(1, [own, other])
         # The input partition also separates exact copies, and a retried task repeats it whatever
         # order its rows arrive in.
-        return marked.withColumn(f"{own}_no", F.pmod(F.spark_partition_id(), own)).withColumn(
-            f"{other}_no", F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+        return (
+            _join(df, F.broadcast(hot), keys, "left")
+            .fillna(1, [own, other])
+            .withColumn(f"{own}_no", F.pmod(F.spark_partition_id(), own))
+            .withColumn(f"{other}_no", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .withColumn("_cell", F.col("_rows_no") * MOST_SPLITS + F.col("_columns_no"))
+            .drop("_rows", "_rows_no", "_columns_no")
         )
 
-    cell = ["_rows_no", "_columns_no"]
-    partners = placed(right, "_columns", "_rows").drop("_rows", "_columns")
-    partners = partners.withColumn("_found", F.lit(True)).hint("merge")
-    joined = _join(placed(left, "_rows", "_columns"), partners, [*keys, *cell], how)
+    partners = placed(right, "_columns", "_rows").drop("_columns").withColumn("_found", F.lit(True))
+    joined = _join(placed(left, "_rows", "_columns"), partners.hint("merge"), [*keys, "_cell"], how)
     if split_right:
         # A key with several columns has partners, even if some columns got none of them.
         joined = joined.where(F.col("_found") | (F.col("_columns") == 1))
-    return joined.drop("_rows", "_columns", "_found", *cell)
+    return joined.drop("_columns", "_found", "_cell")
 
 
 def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame | None:
@@ -96,16 +96,16 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame |
 
 def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
     aliases = {key: f"_right_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    same_key = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
 def _total_bytes(df: DataFrame) -> Column:
     """The rows' size in a hash table: a fixed part per row and field, and what their texts take."""
     texts = [field.name for field in df.schema if not isinstance(field.dataType, NumericType)]
-    sizes = (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in texts)
-    fixed = F.lit(48 + 8 * len(df.columns)).cast("bigint")
-    return F.coalesce(F.sum(reduce(add, sizes, fixed)), F.lit(0))
+    parts = [f"coalesce(octet_length(string(`{name}`)), 0)" for name in texts]
+    per_row = " + ".join([f"{48 + 8 * len(df.columns)}L", *parts])
+    return F.expr(f"coalesce(sum({per_row}), 0)")
 
 
 def _setting(df: DataFrame, name: str) -> int:

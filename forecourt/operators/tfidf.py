@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,10 +56,10 @@ class Vocabulary:
 
     def weights(self, documents: DataFrame, terms: str, keep: Sequence[str]) -> DataFrame:
         """One row per document and vocabulary term in it, with its ``tf`` and ``weight``."""
+        # Both vectors are sparse and have their entries at the same indices.
+        counts, features = F.unwrap_udt("counts"), F.unwrap_udt("features")
+        entries = F.arrays_zip(counts["indices"], counts["values"], features["values"])
         vectors = self.vectorize(documents, terms)
-        vectors = vectors.withColumn("counts", vector_to_array(F.col("counts")))
-        entries = F.posexplode(vector_to_array(F.col("features"))).alias("_at", "weight")
-        term = F.get(F.split(F.lit(" ".join(self.terms)), " "), "_at").alias("term")
-        tf = F.get("counts", "_at").cast("bigint").alias("tf")
-        cells = vectors.select(*keep, "counts", entries).where(F.col("weight") > 0)
-        return cells.select(*keep, term, tf, "weight")
+        cells = vectors.select(*keep, F.inline(entries).alias("index", "tf", "weight"))
+        term = F.get(F.split(F.lit(" ".join(self.terms)), " "), "index").alias("term")
+        return cells.select(*keep, term, F.col("tf").cast("bigint"), "weight")

@@ -38,10 +38,10 @@ WHOLE_NUMBERS = ("precio_clp", "kilometraje", "anio", "edad_auto")
 MILEAGE_PEERS = ("marca", "anio")
 
 
-def join_histories(listings: DataFrame, details: DataFrame, how: str = "left") -> DataFrame:
+def join_histories(listings: DataFrame, details: DataFrame) -> DataFrame:
     """Every listing record with each detail record of its ad; missing markers become null."""
     details = details.withColumnRenamed("line_no", "detail_line_no")
-    joined = skew_join(listings, details, ["id"], how, split_right=True)
+    joined = skew_join(listings, details, ["id"], "left", split_right=True)
     return blank_missing(joined).select(*schemas.INTERIM.names)
 
 

@@ -32,7 +32,7 @@ VOCABULARY_SIZE = 300
 TELLTALE_TERMS = 20
 SCORE_BINS = 30
 TEXT_FOREST = {
-    "numTrees": 100,
+    "trees": 100,
     "maxDepth": 10,
     "featureSubsetStrategy": "sqrt",
     "maxBins": 8,

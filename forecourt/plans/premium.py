@@ -34,12 +34,12 @@ CONFOUNDERS = [*VEHICLE, "kilometraje", "combustible", "transmision", "region"]
 FOLDS = 2
 MIN_ADS_PER_CATEGORY = 5
 PRICE_FOREST = {
-    "numTrees": 30,
+    "trees": 30,
     "maxDepth": 9,
     "minInstancesPerNode": 5,
     "featureSubsetStrategy": "0.7",
 }
-PROPENSITY_FOREST = {"numTrees": 30, "maxDepth": 5, "minInstancesPerNode": 40}
+PROPENSITY_FOREST = {"trees": 30, "maxDepth": 5, "minInstancesPerNode": 40}
 Z_95 = 1.96
 
 

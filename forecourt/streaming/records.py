@@ -4,7 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.columns import blank_missing
-from forecourt.plans.cleaning import as_stored, join_histories, parse_records, plausible_ads
+from forecourt.operators.filters import keep_passing
+from forecourt.operators.keyed import keep_last
+from forecourt.operators.lookup import Lookup
+from forecourt.plans.cleaning import (
+    PLAUSIBLE,
+    as_stored,
+    is_plausible,
+    parse_detail_columns,
+    parse_listing_columns,
+    plausible_ads,
+)
 from forecourt.reporting import report
 from forecourt.sources import schemas
 from forecourt.sources.lake import Lake
@@ -41,13 +51,16 @@ def upsert_clean_listings(listings: DataFrame, lake: Lake, every: str | None = N
     its rule, and rare brands keep their name. An ad ends with its record of the latest history
     lines, whichever arrives last.
     """
-    details, regions = lake.read("detail_raw"), lake.read("crawl_regions")
+    details = blank_missing(lake.read("detail_raw")).withColumnRenamed("line_no", "detail_line_no")
+    regions = lake.read("crawl_regions")
+    in_range = {name: is_plausible(name) for name in PLAUSIBLE}
 
     def clean(batch: DataFrame) -> DataFrame:
-        # Without a detail there is no brand, so an inner join loses no record that could pass.
-        return as_stored(
-            plausible_ads(parse_records(join_histories(batch, details, "inner")), regions)
-        )
+        survivors = keep_passing(parse_listing_columns(blank_missing(batch)), in_range)
+        # The batch is the small side, so the history is only scanned. An ad without a detail has
+        # no brand and could not pass, so the inner join loses nothing.
+        joined = Lookup(keep_last(survivors, ["id"], ["line_no"]), ["id"]).attach(details, "inner")
+        return as_stored(plausible_ads(parse_detail_columns(joined), regions))
 
     stored = maintain(lake.warehouse, listings, clean, every).select(*schemas.AD.names)
     report("warehouse_loaded", load="stream", rows=stored.count())

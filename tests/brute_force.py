@@ -9,6 +9,7 @@ from html.parser import HTMLParser
 from itertools import groupby
 from operator import itemgetter
 
+from forecourt.plans.page_layout import DATA_CLASS_HINTS
 from forecourt.sources.schemas import DETAIL, DETAIL_FIELDS, LISTING
 from tests.support import only, read_input
 
@@ -290,14 +291,10 @@ class Crawler:
             tokens = [token for element in page.all() for token in set(element.classes)]
             elements.update(tokens)
             pages.update(set(tokens))
-        hints = (
-            "detail|info|data|date|time|price|feature|spec|attr|param|prop|field|region|location"
-            "|seller"
-        )
         return [
             {"class_token": token, "n_elements": elements[token], "n_pages": pages[token]}
             for token in elements
-            if re.search(hints, token.lower())
+            if any(hint in token.lower() for hint in DATA_CLASS_HINTS)
         ]
 
     def element_search(self) -> list[dict]:

@@ -189,9 +189,9 @@ def random_crawl(rng: random.Random, runs: int, ads: range, first_fetch: int = 1
     return pages + rng.sample(pages, len(pages) // 10)
 
 
-def awkward_tables() -> dict[str, list[dict]]:
+def awkward_tables(seed: int = 5) -> dict[str, list[dict]]:
     """All input tables, small, with nulls, repeats, dominant keys and values on every boundary."""
-    rng = random.Random(5)
+    rng = random.Random(seed)
 
     def vary(**options: list) -> dict:
         return {name: rng.choice(values) for name, values in options.items()}

@@ -5,9 +5,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from forecourt.operators import checks, columns, quantiles
+from forecourt.operators import checks, columns, forests, quantiles
 from forecourt.operators.distributions import box_statistics, density_curve, histogram, roc_auc
 from forecourt.operators.frequencies import collapse_rare, value_counts
 from forecourt.operators.fuzzy_join import FuzzyIndex
@@ -239,6 +240,17 @@ class TestLeastSquares:
         assert fit(rows) is None
 
 
+def test_groves_share_out_the_rows_and_the_trees(spark, monkeypatch):
+    monkeypatch.setattr(forests, "FEWEST_ROWS_PER_GROVE", 500)
+    signal, noise = (F.col("id") % 10).alias("signal"), (F.col("id") % 7).alias("noise")
+    rows = spark.range(2600).select("id", signal, noise, (signal >= 4).cast("int").alias("high"))
+    rows = VectorAssembler(inputCols=["signal", "noise"], outputCol="features").transform(rows)
+    forest = forests.Forest.train(rows, "id", "high", trees=12, featureSubsetStrategy="all")
+    assert [len(grove.trees) for grove in forest.groves] == [3] * 4
+    assert forest.importances(2) == [1, 0]
+    assert forest.predict(rows, "score").where("score != high").count() == 0
+
+
 def test_checks_name_what_is_wrong(spark):
     df = spark.createDataFrame([(1, 0), (1, 2), (2, None)], "id int, flag int")
     with pytest.raises(checks.DataCheckError, match="2 rows have a flag outside"):
