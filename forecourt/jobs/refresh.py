@@ -11,7 +11,7 @@ from forecourt.operators.lookup import Lookup
 from forecourt.plans.details import details_of_fetches, first_fetches
 from forecourt.plans.refresh import Crawl
 from forecourt.reporting import report
-from forecourt.scratch import pin, pin_and_measure, pin_table
+from forecourt.scratch import observe, pin, pin_table
 from forecourt.session import concurrently
 from forecourt.sources import schemas
 from forecourt.sources.lake import Lake
@@ -99,10 +99,10 @@ def _add_details(lake: Lake, new_ads: DataFrame) -> None:
 
 def _add_records(history: Table, records: DataFrame, event: str) -> None:
     """Leave the history with one record per ad, rewriting it only if it may have repeats."""
-    records, added = pin_and_measure(as_added(records), rows=F.count("*"))
+    records, added = observe(as_added(records), rows=F.count("*"))
     if history.last_label() == ONE_PER_AD:
         history.append(records, ONE_PER_AD)
     else:
         stored = keep_first(history.read(), ["id"], ["line_no"])
         history.replace(stored.unionByName(records, allowMissingColumns=True), ONE_PER_AD)
-    report(event, new=added["rows"], total=sum(commit.rows for commit in history.commits()))
+    report(event, new=added.get["rows"], total=sum(commit.rows for commit in history.commits()))

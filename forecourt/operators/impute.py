@@ -1,7 +1,7 @@
 """Filling missing values from ever wider groups of similar rows.
 
-Fitting and applying are separate, so the statistics can be learned from a small weighted tally
-and then applied to the wide rows in a single pass.
+Fitting and applying are separate, so the statistics can be learned from a small weighted tally of
+the rows and then applied to the wide rows themselves in a single pass.
 """
 
 from collections.abc import Iterable
@@ -30,7 +30,11 @@ class Fill:
     erase_ungrouped: bool = False
 
     def fit(self, rows: DataFrame, weight: str | None = None) -> "FittedFill":
+        """Learn the values of the groups that have a null, which leaves out most small groups."""
         typical = self.statistic(rows, self.column, self.by, weight)
+        if self.by:
+            gaps = rows.where(F.isnull(self.column)).select(*self.by).distinct()
+            typical = typical.join(gaps, list(self.by))
         return FittedFill(self, Lookup(typical.withColumnRenamed(self.column, "_typical"), self.by))
 
 

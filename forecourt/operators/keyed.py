@@ -5,8 +5,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.lookup import Lookup
-
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's earliest row by ``order``, nulls first.
@@ -21,14 +19,14 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     return _keep(df, keys, order, F.max_by)
 
 
-def with_keys_in(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``other``. Keys may be very common on either side."""
-    return Lookup(other.select(*keys).distinct(), keys).attach(df, "left_semi")
+def has_repeats(df: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether any key is on more than one row. Only the key columns are read."""
+    return df.groupBy(*keys).count().where(F.col("count") > 1).count() > 0
 
 
 def without_keys_in(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``other``. Keys may be very common on either side."""
-    return Lookup(other.select(*keys).distinct(), keys).attach(df, "left_anti")
+    """The uniquely keyed rows whose key is not in ``other``, where keys may repeat any amount."""
+    return df.join(other.select(*keys).distinct(), list(keys), "left_anti")
 
 
 def upsert(

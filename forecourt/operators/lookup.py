@@ -14,6 +14,9 @@ HOT_KEY_ROWS = "spark.forecourt.hotKeyRows"
 DEFAULTS = {BROADCAST_BYTES: 32 << 20, HOT_KEY_ROWS: 50_000}
 MOST_SPLITS = 100_000
 
+# Fewer than this many keys can each have more than one in this many rows.
+HEAD_KEYS = 50_000
+
 
 class Lookup:
     """A table with few rows per key that is computed once, measured, and then joined to many rows.
@@ -29,17 +32,37 @@ class Lookup:
             measures["only_row"] = F.first(F.struct(*table.columns))
         self.table, self.figures = pin_and_measure(table, bytes=_total_bytes(table), **measures)
 
+    @property
+    def is_small(self) -> bool:
+        return self.figures["bytes"] <= _setting(self.table, BROADCAST_BYTES)
+
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Add the other columns to ``rows``; ``how`` is left, inner, left_semi or left_anti."""
         if not self.keys:
             values = self.figures["only_row"] or [None] * len(self.table.columns)
             fields = zip(self.table.schema, values)
             return rows.withColumns({f.name: F.lit(value).cast(f.dataType) for f, value in fields})
-        if self.figures["bytes"] <= _setting(rows, BROADCAST_BYTES):
+        if self.is_small:
             return _join(rows, F.broadcast(self.table), self.keys, how)
         return skew_join(rows, self.table.hint("merge"), self.keys, how)
 
 
+def attach_by_frequency(
+    rows: DataFrame, table: DataFrame, keys: list[str], count: str
+) -> DataFrame:
+    """Left-join a table that has one row per key and, in ``count``, how many of the rows have it.
+
+    If the table is too large to broadcast, its commonest keys still are broadcast. They usually
+    cover most rows, and only the long tail is shuffled.
+    """
+    whole = Lookup(table, keys, rows=F.sum(count))
+    if whole.is_small:
+        return whole.attach(rows).drop(count)
+    head = Lookup(whole.table.where(F.col(count) * HEAD_KEYS > whole.figures["rows"]), keys)
+    tail = whole.attach(head.attach(rows, "left_anti"))
+    return head.attach(rows, "inner").union(tail).drop(count)
+
+
 def skew_join(
     left: DataFrame, right: DataFrame, keys: list[str], how: str, split_right: bool = False
 ) -> DataFrame:

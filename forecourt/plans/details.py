@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from forecourt.functions.markup import Select, select_elements, text_at
 from forecourt.functions.sellers import PRIVATE, PROFESSIONAL
 from forecourt.functions.text import preview, split_nonblank, trim
-from forecourt.operators.keyed import keep_first, with_keys_in
+from forecourt.operators.keyed import keep_first
+from forecourt.operators.lookup import Lookup
 from forecourt.operators.ordered import top_rows
 from forecourt.operators.profiling import null_counts
 from forecourt.operators.sampling import sample_rows
@@ -94,7 +95,7 @@ def seller_fields(block: Column) -> dict[str, Column]:
     Dealers show their company on a line above the address; a seal overrides that guess.
     """
     is_company = F.size(block.lines) >= 2
-    only_line = trim(F.ltrim(text_at(block.lines), F.lit("- ")))
+    only_line = trim(F.regexp_replace(text_at(block.lines), r"\A[- ]+", ""))
     seal = F.get(F.filter(block.seals.title, lambda title: title.isin(*SEAL_TITLES)), 0)
     guess = F.when(block.isNull(), UNKNOWN_SELLER).when(is_company, PROFESSIONAL).otherwise(PRIVATE)
     return {
@@ -113,7 +114,7 @@ def details_of_fetches(
     pages: DataFrame, fetches: DataFrame, honour_expiry: bool = True
 ) -> DataFrame:
     """One detail record for each of the chosen fetches; no other page is parsed."""
-    chosen = with_keys_in(pages, fetches, ["fetch_id"])
+    chosen = Lookup(fetches.select("fetch_id"), ["fetch_id"]).attach(pages, "left_semi")
     return details_of(chosen, honour_expiry).dropDuplicates(["fetch_id"])
 
 
@@ -148,7 +149,8 @@ def ad_attribute_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def extraction_spot_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extracted details of a repeatable random sample of listed ads, for a person to read."""
     pages = read_table(spark, data_dir, "ad_pages")
-    listed = with_keys_in(first_fetches(pages), read_table(spark, data_dir, "listing_raw"), ["id"])
+    listed_ids = read_table(spark, data_dir, "listing_raw").select("id").distinct()
+    listed = first_fetches(pages).join(listed_ids, "id")
     details = details_of_fetches(pages, sample_rows(listed, "id", SPOT_CHECK_SIZE))
     details = details.drop(*FETCH_ORDER).withColumn("descripcion", preview("descripcion"))
 

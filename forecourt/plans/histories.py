@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.text import url_tail
 from forecourt.operators.columns import blank_missing
 from forecourt.operators.frequencies import frequency_tables
-from forecourt.operators.keyed import keep_first
+from forecourt.operators.keyed import keep_first, without_keys_in
 from forecourt.operators.lookup import Lookup
 from forecourt.sources import schemas
 from forecourt.sources.lake import read_table
@@ -30,7 +30,7 @@ def pending_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work list of the detail pass: listed ads without any detail record."""
     listings, details = _histories(spark, data_dir)
     ads = keep_first(listings.select("id", "line_no", "url"), ["id"], ["line_no"])
-    return ads.join(details.select("id").distinct(), "id", "left_anti")
+    return without_keys_in(ads, details, ["id"])
 
 
 def id_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from forecourt.functions.vehicle_keys import (
 from forecourt.operators.columns import add_suffix, overwrite_from_companions
 from forecourt.operators.frequencies import value_counts
 from forecourt.operators.fuzzy_join import FuzzyIndex
-from forecourt.operators.lookup import Lookup
+from forecourt.operators.lookup import Lookup, attach_by_frequency
 from forecourt.plans.catalog import BrandSpelling, with_catalog_key
 from forecourt.plans.market import VEHICLE
 from forecourt.plans.positivity import study_population
@@ -61,6 +61,11 @@ def with_best_match(vehicles: DataFrame, key: str, index: FuzzyIndex, **search)
     return Lookup(matches, [key, *search.get("within", ())]).attach(vehicles)
 
 
+def with_vehicle_columns(ads: DataFrame, vehicles: DataFrame, columns: list[str]) -> DataFrame:
+    """Add to each ad the named columns of its vehicle."""
+    return attach_by_frequency(ads, vehicles.select(*VEHICLE, "n_ads", *columns), VEHICLE, "n_ads")
+
+
 @dataclass
 class Matching:
     """The match of the ads in the study population; each stage is computed once, when needed."""
@@ -126,9 +131,8 @@ class Matching:
     ) -> DataFrame:
         """Every ad's ``keep`` columns, by default its id, and the named ones of its vehicle."""
         keep = keep or ["id"]
-        lookup = Lookup(vehicles.select(*VEHICLE, *columns), VEHICLE)
-        ads = self.ads.select(*dict.fromkeys([*keep, *VEHICLE]))
-        return lookup.attach(ads).select(*keep, *columns)
+        ads = self.ads.select(*keep, *VEHICLE)
+        return with_vehicle_columns(ads, vehicles, columns).select(*keep, *columns)
 
 
 def has_match() -> Column:
@@ -157,7 +161,7 @@ def same_year_catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ad's best match within its own model year, and whether the restriction changed it."""
     matching = Matching.read(spark, data_dir)
     free = matching.first_attempt.select(
-        *VEHICLE, "llave_aviso", F.col("llave_catalogo").alias("free")
+        *VEHICLE, "n_ads", "llave_aviso", F.col("llave_catalogo").alias("free")
     )
     bound = with_best_match(free, "llave_aviso", matching.index, within=["anio"])
     changed = ~F.col("llave_catalogo").eqNullSafe(F.col("free"))

@@ -24,6 +24,7 @@ from forecourt.plans.matching import (
     has_match,
     with_best_match,
     with_match_keys,
+    with_vehicle_columns,
 )
 from forecourt.plans.specifications import SPECS, imputed_specs, matched_specs, spec_lookup
 from forecourt.scratch import pin
@@ -44,12 +45,11 @@ NULL_COUNT_NAMES = {
 def build_model_table(matching: Matching) -> DataFrame:
     """One row per ad of the study: outcome, treatment, match, specifications and signals."""
     vehicles = imputed_specs(matched_specs(matching, [*SPECS, "n_versiones"]))
-    enrichment = [*SPECS, "n_versiones", "llave_aviso", *MATCH]
-    ads = matching.per_ad(vehicles, enrichment, keep=matching.ads.columns)
-    flagged = ads.withColumns(
-        {**description_signals(), "match_confirmado": has_match().cast("int")}
-    )
-    return select_present(flagged, schemas.MODEL_TABLE.names)
+    # The descriptions are read before the join, so that they never pass through it.
+    ads = select_present(matching.ads.withColumns(description_signals()), schemas.MODEL_TABLE.names)
+    enriched = with_vehicle_columns(ads, vehicles, [*SPECS, "n_versiones", "llave_aviso", *MATCH])
+    flagged = enriched.withColumn("match_confirmado", has_match().cast("int"))
+    return flagged.select(*schemas.MODEL_TABLE.names)
 
 
 class Rescue:

@@ -15,7 +15,7 @@ from forecourt.operators.least_squares import treatment_coefficient
 from forecourt.operators.lookup import Lookup
 from forecourt.operators.sampling import fold_of
 from forecourt.plans.market import VEHICLE
-from forecourt.plans.matching import Matching, has_match
+from forecourt.plans.matching import Matching, has_match, with_vehicle_columns
 from forecourt.plans.positivity import percent_change, study_population
 from forecourt.scratch import pin, pin_and_measure
 from forecourt.session import concurrently, map_concurrently
@@ -148,14 +148,13 @@ def cross_fitted_price_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def debiased_dealer_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """The double-machine-learning premium, on all ads and on those with a catalog match."""
     matching = Matching.read(spark, data_dir)
-    predictions, matches = concurrently(
-        spark,
-        lambda: cross_fit(matching.ads),
-        lambda: Lookup(matching.after_rescue.select(*VEHICLE, "llave_catalogo"), VEHICLE),
+    predictions, vehicles = concurrently(
+        spark, lambda: cross_fit(matching.ads), lambda: matching.after_rescue
     )
+    predictions = with_vehicle_columns(predictions, vehicles, ["llave_catalogo"])
     populations = F.lit(["all", "matched"])
     memberships = F.explode(F.when(has_match(), populations).otherwise(F.lit(["all"])))
-    members = matches.attach(predictions).withColumn("population", memberships)
+    members = predictions.withColumn("population", memberships)
     return (
         spark.range(1)
         .select(F.explode(populations).alias("population"))

@@ -1,6 +1,7 @@
 """Table operators against numpy and plain loops, mostly on the paths that large tables take."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from forecourt.operators import checks, columns, forests, quantiles
+from forecourt.operators import checks, columns, forests, lookup, quantiles
 from forecourt.operators.distributions import box_statistics, density_curve, histogram, roc_auc
 from forecourt.operators.frequencies import collapse_rare, value_counts
 from forecourt.operators.fuzzy_join import FuzzyIndex
@@ -46,6 +47,20 @@ def test_keys_may_be_hot_on_either_side_of_a_join(spark, as_if_large, how):
     )
 
 
+def test_only_the_tail_of_a_large_table_is_shuffled(spark, configure, monkeypatch, capsys):
+    configure({lookup.BROADCAST_BYTES: 1000})
+    monkeypatch.setattr(lookup, "HEAD_KEYS", 10)
+    key = F.when(F.col("id") % 4 == 0, F.col("id")).otherwise(-(F.col("id") % 4))
+    rows = spark.range(400).withColumn("key", key)
+    table = (
+        rows.where("key != 8").groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("v"))
+    )
+    joined = lookup.attach_by_frequency(rows, table, ["key"], "n")
+    joined.explain()
+    assert re.search(r"Union\n.*\n.*BroadcastHashJoin .* Inner", capsys.readouterr().out)
+    assert_same_rows(joined, rows.join(table.drop("n"), "key", "left"))
+
+
 def test_copies_of_one_key_are_split_over_tasks(spark, as_if_large):
     copies = spark.range(0, 6400, 1, 32).select(F.lit("hot").alias("key"))
     joined = Lookup(spark.createDataFrame([("hot", 1)], "key string, v int"), ["key"]).attach(
