@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -48,7 +49,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     lake = Lake.open(spark, data_dir, lake_dir, getattr(options, "warehouse", None))
     match options.command:
         case "daily":
-            daily_update(spark, data_dir, lake_dir, options.warehouse, options.load)
+            daily_update(spark, data_dir, lake_dir, options.warehouse, options.load, options.since)
         case "load":
             load_warehouse(lake, options.load)
         case "job":
@@ -94,6 +95,9 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     daily = command("daily", "refresh the histories, join and clean them, load the warehouse")
+    daily.add_argument(
+        "--since", type=date.fromisoformat, help="skip crawl runs that ended before this day"
+    )
     load = command("load", "load the clean table into the warehouse")
     for loading in (daily, load):
         loading.add_argument("--warehouse", help="folder of the warehouse (default: in the lake)")

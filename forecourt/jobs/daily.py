@@ -1,5 +1,8 @@
 """The daily run, from landed pages to the warehouse."""
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.jobs.cleaning import write_clean, write_interim
@@ -18,18 +21,20 @@ def daily_update(
     lake_dir: str | None = None,
     warehouse_dir: str | None = None,
     load: Load = Load.MERGE,
+    since: date | None = None,
 ) -> DataFrame:
     """Refresh both histories, join them, clean them and load the warehouse, which is returned.
 
     Each stage reads what the previous one committed and reports its row counts. All are idempotent,
-    so after a stop at any point the whole run is simply started again.
+    so after a stop at any point the whole run is simply started again. With ``since``, crawl runs
+    that ended before that day are taken as done and their pages are not read.
     """
     lake, load = Lake.open(spark, data_dir, lake_dir, warehouse_dir), Load(load)
     stages = {
-        "refresh": refresh_histories,
+        "refresh": partial(refresh_histories, since=since),
         "join": write_interim,
         "clean": write_clean,
-        "load": lambda lake: load_warehouse(lake, load),
+        "load": partial(load_warehouse, load=load),
     }
     for name, stage in stages.items():
         try:

@@ -64,7 +64,7 @@ def detail_pass_resume(
 
     fetches = work.where(is_pending & F.isnotnull("fetch_id"))
     for stretch in _fetch_ranges(fetches, math.ceil(counts["landed"] / ads_per_instalment)):
-        details = details_of_fetches(pages.where(stretch), fetches.where(stretch))
+        details = details_of_fetches(pages, fetches.where(stretch))
         saved = history.append(as_added(details).withColumn("origin", F.lit("fetched")))
         report("detail_pass_saved", ads=saved["rows"])
     written = history.replace(history.read().fillna({"origin": "checkpoint"}))

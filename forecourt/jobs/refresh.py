@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from forecourt.jobs.raw_zone import ONE_PER_AD, as_added
 from forecourt.operators.keyed import keep_first, without_keys_in
-from forecourt.operators.lookup import Lookup
 from forecourt.plans.details import details_of_fetches, first_fetches
-from forecourt.plans.refresh import Crawl
+from forecourt.plans.refresh import Crawl, crawl_runs, pages_of_runs
 from forecourt.reporting import report
 from forecourt.scratch import observe, pin, pin_table
 from forecourt.session import concurrently
@@ -27,13 +26,16 @@ REPLAYED_FINDS = schemas.schema(
 )
 
 
-def refresh_histories(lake: Lake) -> None:
-    """Add the new ads to both histories.
+def refresh_histories(lake: Lake, since: date | None = None) -> None:
+    """Add the new ads to both histories, from all landed runs or those active ``since`` a day.
 
     Details go first. An ad stops being new once it is listed, so in the other order a stop between
     the two writes would leave it without details for good.
     """
-    new_ads = pin(Crawl.read(lake).walk().new_ads())
+    pages = lake.read_spread("search_pages")
+    if since:
+        pages = pages_of_runs(pages, crawl_runs(pages, F.col("last_day") >= since))
+    new_ads = pin(Crawl.read(lake, pages).walk().new_ads())
     _add_details(lake, new_ads)
     _add_records(lake.listings, new_ads, "listings_refreshed")
 
@@ -66,14 +68,10 @@ def refresh_replay_by_day(
     """
     lake = Lake.open(spark, data_dir, lake_dir)
     finds = lake.table("raw/replayed_finds", REPLAYED_FINDS)
-    first_fetch = F.min("fetched_at").cast("date").alias("run_day")
-    runs = lake.read("search_pages").groupBy("run_id").agg(first_fetch)
-    if completed := finds.last_label():
-        runs = runs.where(F.col("run_day") > date.fromisoformat(completed))
-    runs = Lookup(runs, ["run_id"])
-
-    pages = runs.attach(lake.read_spread("search_pages"), "left_semi") if completed else None
-    crawl = Crawl.read(lake, pages)
+    pages, completed = lake.read_spread("search_pages"), finds.last_label()
+    is_open = F.col("run_day") > date.fromisoformat(completed) if completed else F.lit(True)
+    runs = crawl_runs(lake.read("search_pages"), is_open)
+    crawl = Crawl.read(lake, pages_of_runs(pages, runs) if completed else pages)
     fetches, candidates, days = concurrently(
         spark,
         lambda: pin_table(runs.attach(crawl.fetches), "run_day"),

@@ -113,8 +113,15 @@ def first_fetches(pages: DataFrame) -> DataFrame:
 def details_of_fetches(
     pages: DataFrame, fetches: DataFrame, honour_expiry: bool = True
 ) -> DataFrame:
-    """One detail record for each of the chosen fetches; no other page is parsed."""
-    chosen = Lookup(fetches.select("fetch_id"), ["fetch_id"]).attach(pages, "left_semi")
+    """One detail record for each of the chosen fetches.
+
+    No other page is parsed, and files outside their range of fetch ids are not even read.
+    """
+    ids = Lookup(
+        fetches.select("fetch_id"), ["fetch_id"], low=F.min("fetch_id"), high=F.max("fetch_id")
+    )
+    in_range = pages.where(F.col("fetch_id").between(ids.figures["low"], ids.figures["high"]))
+    chosen = ids.attach(in_range, "left_semi")
     return details_of(chosen, honour_expiry).dropDuplicates(["fetch_id"])
 
 

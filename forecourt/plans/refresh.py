@@ -32,6 +32,19 @@ PAGE_ORDER = ["page_no", *FETCH_ORDER]
 NEW_AD_COLUMNS = ["id", "titulo", "precio_clp", *FACTS, "region", "url", "fecha_scraping"]
 
 
+def crawl_runs(pages: DataFrame, wanted: Column) -> Lookup:
+    """The runs that meet a condition on their first day, ``run_day``, or their ``last_day``."""
+    day = F.col("fetched_at").cast("date")
+    runs = pages.groupBy("run_id").agg(F.min(day).alias("run_day"), F.max(day).alias("last_day"))
+    return Lookup(runs.where(wanted).drop("last_day"), ["run_id"], start=F.min("run_day"))
+
+
+def pages_of_runs(pages: DataFrame, runs: Lookup) -> DataFrame:
+    """All pages of these :func:`crawl_runs`; files from before the first of them are not read."""
+    start = F.lit(runs.figures["start"]).cast("timestamp_ntz")
+    return runs.attach(pages.where(F.col("fetched_at") >= start), "left_semi")
+
+
 @dataclass(frozen=True)
 class Crawl:
     """The landed runs, reduced to what the stop rule needs. A *leg* is one run in one region.

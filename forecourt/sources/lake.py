@@ -127,10 +127,7 @@ class Lake:
             key=["id"],
             combine=latest_per_ad,
         )
-        snapshots = [commit.path for commit in table.commits() if commit.snapshot]
-        if not snapshots:
-            return table
-        return replace(table, schema=self.spark.read.parquet(*snapshots).schema)
+        return replace(table, schema=table.snapshot_schema())
 
     def _holder(self, name: str) -> Table:
         """The table that continues a landed input; most inputs are never written to."""

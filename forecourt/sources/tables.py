@@ -1,8 +1,8 @@
 """Stored tables that a failed job can never leave half written.
 
-Every write goes to a new numbered subfolder and counts only once its marker file exists. Readers
-see the latest marked snapshot and the marked additions after it. Nothing is overwritten or
-deleted, so a job may read the table it is replacing.
+Every write goes to a new numbered subfolder and counts only once its marker file exists. The latest
+marker lists the subfolders that make up the table: a snapshot and the additions to it. Nothing is
+overwritten or deleted, so a job may read the table it is replacing.
 """
 
 import dataclasses
@@ -20,14 +20,14 @@ from forecourt.sources import schemas
 from forecourt.sources.folders import Folder
 
 MARKER = "_COMMITTED"
-MAX_ADDITIONS = 32
+MAX_PARTS = 32
 
 
 @dataclass(frozen=True)
 class Commit:
     """One finished write."""
 
-    path: str
+    version: str
     snapshot: bool
     rows: int
     label: str | None
@@ -53,13 +53,10 @@ class Table:
     def commits(self) -> list[Commit]:
         """The writes that make up the current table, oldest first."""
         folder = Folder(self.spark, self.path)
-        live = []
-        for name in reversed(self._versions()):
-            if marker := folder.read_text(f"{name}/{MARKER}"):
-                live.insert(0, Commit(f"{self.path}/{name}", **json.loads(marker)))
-                if live[0].snapshot:
-                    break
-        return live
+        for version in reversed(self._versions()):
+            if marker := folder.read_text(f"{version}/{MARKER}"):
+                return [Commit(**entry) for entry in json.loads(marker)]
+        return []
 
     def is_written(self) -> bool:
         return bool(self.commits())
@@ -70,12 +67,15 @@ class Table:
         return commits[-1].label if commits else None
 
     def superseded(self) -> list[str]:
-        """Folders older than the current snapshot, which a retention policy may expire."""
-        commits = self.commits()
-        if not commits or not commits[0].snapshot:
-            return []
-        paths = [f"{self.path}/{name}" for name in self._versions()]
-        return paths[: paths.index(commits[0].path)]
+        """The folders of earlier writes that are no longer read, which may be left to expire."""
+        live = [commit.version for commit in self.commits()]
+        earlier = [version for version in self._versions() if live and version < live[-1]]
+        return [f"{self.path}/{version}" for version in earlier if version not in live]
+
+    def snapshot_schema(self) -> StructType:
+        """The schema with which the snapshot was written, or the declared one if there is none."""
+        paths = self._paths([commit for commit in self.commits() if commit.snapshot])
+        return self.spark.read.parquet(*paths).schema if paths else self.schema
 
     def stored_bytes(self) -> int:
         base, additions = self._parts()
@@ -96,41 +96,59 @@ class Table:
 
         ``check`` sees these figures first and keeps the old table current by raising.
         """
-        return self._commit(df, True, label, check, measures)
+        return self._commit(df, None, label, check, measures)
 
     def append(self, df: DataFrame, label: str | None = None, **measures: Column) -> dict:
-        """Add ``df`` without rewriting the stored rows; returns figures like :meth:`replace`.
+        """Add ``df`` without rewriting the stored rows; returns figures like :meth:`replace`."""
+        figures = self._commit(df, self.commits(), label, measures=measures)
+        self._compact(label)
+        return figures
 
-        Additions are folded into a new snapshot once they are many or outweigh the last one.
-        """
-        figures = self._commit(df, False, label, None, measures)
-        first, *later = self.commits()
-        outweighed = first.snapshot and sum(commit.rows for commit in later) > first.rows
-        if outweighed or len(later) >= MAX_ADDITIONS:
+    def _compact(self, label: str | None) -> None:
+        """Keep the parts few. A part is rewritten only together with later ones as large as it."""
+        commits = self.commits()
+        later_rows = [sum(later.rows for later in commits[i + 1 :]) for i in range(len(commits))]
+        if commits[0].snapshot and later_rows[0] > commits[0].rows:
             self.replace(self.read(), label)
-        return figures
+        elif len(commits) > MAX_PARTS:
+            light = (i for i, c in enumerate(commits) if not c.snapshot and later_rows[i] >= c.rows)
+            start = next(light, len(commits) - 2)
+            self._commit(self._load(self._paths(commits[start:])), commits[:start], label)
 
-    def _commit(self, df, snapshot, label, check, measures) -> dict:
-        name = f"{int(max(self._versions(), default=0)) + 1:010d}"
-        observed, observation = observe(conform(df, self.schema), rows=F.count("*"), **measures)
-        self._save(observed, f"{self.path}/{name}")
+    def _commit(
+        self,
+        df: DataFrame,
+        on_top_of: list[Commit] | None,
+        label: str | None,
+        check: Callable[[dict], None] | None = None,
+        measures: dict[str, Column] | None = None,
+    ) -> dict:
+        """Write an addition to the given commits, or with None a snapshot."""
+        version = f"{int(max(self._versions(), default=0)) + 1:010d}"
+        measures = {"rows": F.count("*"), **(measures or {})}
+        observed, observation = observe(conform(df, self.schema), **measures)
+        self._save(observed, f"{self.path}/{version}")
         figures = observation.get
         if check:
             check(figures)
-        marker = json.dumps({"snapshot": snapshot, "rows": figures["rows"], "label": label})
-        Folder(self.spark, self.path).publish_text(f"{name}/{MARKER}", marker)
+        live = [*(on_top_of or []), Commit(version, on_top_of is None, figures["rows"], label)]
+        marker = json.dumps([dataclasses.asdict(commit) for commit in live])
+        Folder(self.spark, self.path).publish_text(f"{version}/{MARKER}", marker)
         return figures
 
     def _versions(self) -> list[str]:
         return [name for name in Folder(self.spark, self.path).names() if name.isdigit()]
 
+    def _paths(self, commits: list[Commit]) -> list[str]:
+        return [f"{self.path}/{commit.version}" for commit in commits]
+
     def _parts(self) -> tuple[list[str], list[str]]:
         """The paths of the base, if there is one, and of the additions to it."""
         commits = self.commits()
-        base = [commit.path for commit in commits if commit.snapshot]
+        base = self._paths([commit for commit in commits if commit.snapshot])
         if not base and self.origin and Folder(self.spark, self.origin).exists():
             base = [self.origin]
-        return base, [commit.path for commit in commits if not commit.snapshot]
+        return base, self._paths([commit for commit in commits if not commit.snapshot])
 
     def _save(self, df: DataFrame, path: str) -> None:
         df.write.parquet(path)

@@ -111,6 +111,21 @@ def test_the_next_days_refresh_only_appends(spark, tmp_path):
     assert column_of(lake.read("detail_raw"), "id", "marca") == {2: "Kyvo", 3: "Kyvo"}
 
 
+def test_a_refresh_since_a_day_takes_whole_runs(spark, tmp_path):
+    tomorrow = made_up.START + timedelta(days=1)
+    pages = [
+        search_page(1, tile(1), run_id=1),
+        search_page(2, tile(2), run_id=2),
+        search_page(3, tile(3), run_id=2, fetched_at=tomorrow),
+    ]
+    lake = Lake.open(
+        spark, write_inputs(tmp_path, crawl_regions=made_up.REGIONS, search_pages=pages)
+    )
+    for days_later in (0, 5):
+        refresh_histories(lake, since=tomorrow.date() + timedelta(days_later))
+        assert set(column_of(lake.listings.read(), "id", "url")) == {2, 3}
+
+
 def test_a_stop_in_one_region_carries_through_all_later_ones(spark, tmp_path):
     """Ad 7 lies beyond the first stop, so it is new in the next region, which reads on to ad 8."""
     known = tile(1) * 14

@@ -12,7 +12,7 @@ from forecourt.jobs.raw_zone import import_csv
 from forecourt.operators.checks import DataCheckError, require_same_rows
 from forecourt.operators.keyed import keep_last
 from forecourt.scratch import shared_folder
-from forecourt.sources import schemas
+from forecourt.sources import schemas, tables
 from forecourt.sources.csv_files import CsvTable
 from forecourt.sources.tables import KeyedTable, Table
 
@@ -69,6 +69,17 @@ def test_upserts_are_appended_until_they_outweigh_the_snapshot(spark, tmp_path):
         assert len(table.commits()) == commits
 
 
+def test_many_small_additions_are_merged_without_the_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 4)
+    table = Table(spark, str(tmp_path), NOTES)
+    table.replace(spark.range(100))
+    for start, end in [(100, 120), (120, 121), (121, 122), (122, 123)]:
+        table.append(spark.range(start, end), f"up to {end}")
+    assert [commit.rows for commit in table.commits()] == [100, 20, 3]
+    assert ids(table) == list(range(123)) and table.last_label() == "up to 123"
+    assert len(table.superseded()) == 3
+
+
 def test_csv_keeps_every_character(spark, tmp_path):
     notes = [
         "a\r\nb",
