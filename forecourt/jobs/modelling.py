@@ -14,7 +14,7 @@ from forecourt.sources.lake import Lake
 
 def write_model_table(lake: Lake) -> None:
     """Replace the model table, unless enriching the ads changed their number."""
-    matching = Matching.read(lake.spark, lake.data_dir, lake.root)
+    matching = Matching.of(lake.read_spread("warehouse_ads"), lake)
     table = build_model_table(matching)
     lake.model_table.replace(
         table, check=lambda new: require_same_rows("the catalog join", matching.n_ads, new["rows"])

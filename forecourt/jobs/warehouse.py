@@ -88,7 +88,7 @@ def warehouse_full_reload(
 def dealer_flag_table(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store a copy of the warehouse with the validated dealer flag."""
     lake = Lake.open(spark, data_dir, lake_dir)
-    flagged = with_dealer_flag(lake.read("warehouse_ads"))
+    flagged = with_dealer_flag(lake.read_spread("warehouse_ads"))
     require_domain(flagged, "es_automotora", (0, 1))
     table = lake.table("processed/flagged_ads", schemas.FLAGGED_AD)
     written = table.replace(flagged, dealers=F.count_if(F.col("es_automotora") == 1))

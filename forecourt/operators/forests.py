@@ -20,7 +20,7 @@ from forecourt.operators.sampling import SEED, lot
 from forecourt.scratch import pin_table
 from forecourt.session import map_concurrently
 
-FEWEST_ROWS_PER_GROVE = 50_000
+FEWEST_ROWS_PER_GROVE = 10_000
 MOST_GROVES = 10
 
 # Every task keeps statistics for all open tree nodes, so small inputs train fastest on few tasks.

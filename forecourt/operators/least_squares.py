@@ -77,15 +77,32 @@ def treatment_coefficient(
     within = _matrix(sums, "within", len(variables))
     scale = np.diag(within + _matrix(sums, "v", len(variables)))
     names = [f"f{i}" for i in range(len(factors))]
-    other_levels = F.explode(F.array(*names[1:]).cast("array<string>")).alias("level")
-    others, counted = pin_and_measure(cells.select(other_levels).distinct(), n=F.count("*"))
-    if counted["n"] <= max_direct_levels:
-        between = _unexplained_directly(cells, names, len(variables), others, counted["n"])
-    else:
+    levels, n_levels = _levels(cells, names[1:])
+    if n_levels > max_direct_levels:
+        cells = _without_lone_cells(cells, names)
+        levels, n_levels = _levels(cells, names[1:])
+    if n_levels > max_direct_levels:
         between = _unexplained_iteratively(cells, names, scale)
+    else:
+        between = _unexplained_directly(cells, names, len(variables), levels, n_levels)
     return Fit(sums["rows"], sums["treatment"], _last_coefficient(within + between, scale))
 
 
+def _levels(cells: DataFrame, factors: list[str]) -> tuple[DataFrame, int]:
+    """The distinct levels of these factors, and their number."""
+    level = F.explode(F.array(*factors).cast("array<string>")).alias("level")
+    levels, counted = pin_and_measure(cells.select(level).distinct(), n=F.count("*"))
+    return levels, counted["n"]
+
+
+def _without_lone_cells(cells: DataFrame, factors: list[str]) -> DataFrame:
+    """A cell with a level of its own, as after a typo, has no residual and affects no other."""
+    for factor in factors:
+        shared = cells.groupBy(factor).count().where(F.col("count") > 1).select(factor)
+        cells = Lookup(shared, [factor]).attach(cells, "left_semi")
+    return pin_table(cells)
+
+
 def _unexplained_directly(
     cells: DataFrame, factors: list[str], variables: int, levels: DataFrame, n_levels: int
 ) -> np.ndarray:

@@ -145,7 +145,7 @@ def read_joined(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_listing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed price, year, age, mileage, date, gearbox and region of every listing record."""
-    parsed = parse_listing_columns(blank_missing(read_table(spark, data_dir, "listing_raw")))
+    parsed = parse_listing_columns(blank_missing(read_spread(spark, data_dir, "listing_raw")))
     return name_regions(parsed, read_table(spark, data_dir, "crawl_regions")).select(
         *("line_no", "id", "precio_clp", "anio", "edad_auto", "kilometraje"),
         *("fecha_scraping", "transmision", "region"),
@@ -154,7 +154,7 @@ def parse_listing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_detail_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed date, standardised names and text defaults of every detail record."""
-    parsed = parse_detail_columns(blank_missing(read_table(spark, data_dir, "detail_raw")))
+    parsed = parse_detail_columns(blank_missing(read_spread(spark, data_dir, "detail_raw")))
     return parsed.select(
         "line_no", "id", "fecha_publicacion", "marca", "modelo", "comuna", "empresa", "descripcion"
     )

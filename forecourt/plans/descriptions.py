@@ -166,7 +166,8 @@ def score_distributions(test_scores: DataFrame) -> DataFrame:
 def description_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each description mentions a warranty, one owner, valid papers or top condition."""
     signals = description_signals()
-    flags = read_table(spark, data_dir, "warehouse_ads").withColumns(signals).select("id", *signals)
+    ads = read_spread(spark, data_dir, "warehouse_ads")
+    flags = ads.withColumns(signals).select("id", *signals)
     flags, shares = pin_and_measure(flags, **{name: F.avg(name) for name in signals})
     report("description_flags", **shares)
     return flags

@@ -21,7 +21,7 @@ from forecourt.operators.ordered import rank_within, top_rows
 from forecourt.operators.profiling import exact_profile, null_profile, sketched_profile
 from forecourt.operators.quantiles import QUARTILES, exact_quantiles, sketched_quantiles
 from forecourt.plans.cleaning import NO_COMPANY, OTHER_BRAND
-from forecourt.sources.lake import read_table
+from forecourt.sources.lake import read_spread, read_table
 
 CATEGORIES = ("combustible", "transmision", "region", "comuna", "marca", "tipo_vendedor")
 VEHICLE = ["marca", "modelo", "anio"]
@@ -52,7 +52,7 @@ def brand_region_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, nulls and exact number of distinct values of every column."""
-    return exact_profile(_ads(spark, data_dir))
+    return exact_profile(read_spread(spark, data_dir, "warehouse_ads"))
 
 
 def residual_nulls(spark: SparkSession, data_dir: str) -> DataFrame:

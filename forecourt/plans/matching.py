@@ -75,10 +75,13 @@ class Matching:
     rules: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> "Matching":
-        lake = Lake.open(spark, data_dir, lake_dir or data_dir)
-        ads = study_population(lake.read("warehouse_ads"))
-        return cls(ads, lake.read("spec_catalog"), lake.read("model_rules"))
+    def of(cls, ads: DataFrame, lake: Lake) -> "Matching":
+        return cls(study_population(ads), lake.read("spec_catalog"), lake.read("model_rules"))
+
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str) -> "Matching":
+        lake = Lake.open(spark, data_dir, data_dir)
+        return cls.of(lake.read("warehouse_ads"), lake)
 
     @cached_property
     def n_ads(self) -> int:
@@ -87,7 +90,8 @@ class Matching:
     @cached_property
     def vehicles(self) -> DataFrame:
         counts = self.ads.groupBy(*VEHICLE).agg(F.count("*").alias("n_ads"))
-        return pin(with_match_keys(counts, self.rules))
+        cores = self.ads.sparkSession.sparkContext.defaultParallelism
+        return pin(with_match_keys(counts.repartition(cores), self.rules))
 
     @cached_property
     def index(self) -> FuzzyIndex:

@@ -7,7 +7,7 @@ or was read earlier in the same run, so where one region stops changes what is n
 Instead of walking, the tiles of a run and region are numbered. Reading stops at the first page end
 that has no new ad among its last positions. That is evaluated for all runs and regions at once,
 first assuming that earlier regions are read to their end, and again with the stops found until
-nothing changes. Each sweep settles at least one more region, and two usually settle all.
+nothing changes. Each sweep settles at least one more region.
 """
 
 from dataclasses import dataclass
@@ -63,33 +63,14 @@ class Crawl:
     ) -> "Crawl":
         walked = regions.select(F.col("slug").alias("region"), "crawl_order")
         in_reach = pages.where(F.col("page_no") <= last_page).join(walked, "region")
-        parsed = parse_search_pages(in_reach)
-        tiles = sightings_of(parsed.withColumn("n_ads", F.size("accepted")), keep_empty_pages=True)
-        tiles = tiles.withColumn("titulo", F.when(F.col("title_source") == "alt", F.col("titulo")))
         tiles, known = concurrently(
             pages.sparkSession,
-            lambda: pin_table(tiles.select(*LEG, *PAGE_ORDER, "n_ads", "slot", *NEW_AD_COLUMNS)),
+            lambda: pin_table(_tiles(in_reach)),
             lambda: Lookup(history.select("id").distinct(), ["id"]),
         )
-
-        first_rows = tiles.where(F.coalesce("slot", F.lit(0)) == 0)
-        fetches = first_rows.select(*LEG, "region", *PAGE_ORDER, "n_ads").distinct()
-        sliced = slice_by_range(fetches, LEG, PAGE_ORDER)
-        fetches = running_total(sliced, LEG, PAGE_ORDER, F.col("n_ads"))
-        fetches = pin(fetches.withColumn("through", F.col("before") + F.col("n_ads")))
-
-        unknown = known.attach(tiles.where(F.isnotnull("id")).drop("n_ads"), "left_anti")
-        firsts = keep_first(unknown, [*LEG, "id"], [*PAGE_ORDER, "slot"])
-        earlier_legs = Window.partitionBy("run_id", "id").orderBy("crawl_order")
-        earlier = F.collect_list(F.struct("crawl_order", "position")).over(
-            earlier_legs.rowsBetween(Window.unboundedPreceding, -1)
-        )
-        candidates = (
-            firsts.join(fetches.select("fetch_id", "before", "through"), "fetch_id")
-            .withColumn("position", F.col("before") + F.col("slot") + 1)
-            .withColumn("earlier", earlier)
-        )
-        return cls(fetches, pin(candidates.drop("before", "slot")))
+        fetches = pin(_numbered_fetches(tiles))
+        unknown = known.attach(tiles.where(F.isnotnull("id")), "left_anti")
+        return cls(fetches, pin(_candidates(unknown, fetches)))
 
     @classmethod
     def read(cls, lake: Lake, pages: DataFrame | None = None) -> "Crawl":
@@ -120,6 +101,7 @@ class Crawl:
     def _stops(self, new: DataFrame, streak: int) -> DataFrame:
         """Per run, a map from each leg that stops to the last position it reads."""
         last_new = new.groupBy(*LEG, "through").agg(F.max("position").alias("position"))
+        # A fetch's last new ad shields every page end that comes before a full streak can follow.
         reach = F.col("position") + streak - 1
         shielded = last_new.where(reach >= F.col("through")).select(
             *LEG, F.explode(F.sequence("through", reach)).alias("through")
@@ -176,5 +158,35 @@ def refresh_new_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     return Crawl.read(Lake.open(spark, data_dir, data_dir)).walk().new_ads()
 
 
+def _tiles(pages: DataFrame) -> DataFrame:
+    """One row per accepted tile, and one without a tile for each page that has none."""
+    parsed = parse_search_pages(pages).withColumn("n_ads", F.size("accepted"))
+    caption = F.when(F.col("title_source") == "alt", F.col("titulo"))
+    tiles = sightings_of(parsed, keep_empty_pages=True).withColumn("titulo", caption)
+    return tiles.select(*LEG, *PAGE_ORDER, "n_ads", "slot", *NEW_AD_COLUMNS)
+
+
+def _numbered_fetches(tiles: DataFrame) -> DataFrame:
+    first_rows = tiles.where(F.coalesce("slot", F.lit(0)) == 0)
+    fetches = first_rows.select(*LEG, "region", *PAGE_ORDER, "n_ads").distinct()
+    sliced = slice_by_range(fetches, LEG, PAGE_ORDER)
+    counted = running_total(sliced, LEG, PAGE_ORDER, F.col("n_ads")).drop("total")
+    return counted.withColumn("through", F.col("before") + F.col("n_ads"))
+
+
+def _candidates(unknown_tiles: DataFrame, fetches: DataFrame) -> DataFrame:
+    firsts = keep_first(unknown_tiles.drop("n_ads"), [*LEG, "id"], [*PAGE_ORDER, "slot"])
+    # This window holds at most one row per region.
+    legs = Window.partitionBy("run_id", "id").orderBy("crawl_order")
+    sightings = F.collect_list(F.struct("crawl_order", "position"))
+    return (
+        firsts.join(fetches.select("fetch_id", "before", "through"), "fetch_id")
+        .withColumn("position", F.col("before") + F.col("slot") + 1)
+        .withColumn("earlier", sightings.over(legs.rowsBetween(Window.unboundedPreceding, -1)))
+        .drop("before", "slot")
+    )
+
+
 def _is_read(leg: Column, position: Column) -> Column:
+    """Whether a run gets as far as this position, given its ``stops``."""
     return F.coalesce(position <= F.try_element_at("stops", leg), F.lit(True))

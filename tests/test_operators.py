@@ -248,6 +248,10 @@ class TestLeastSquares:
         dense = np.linalg.lstsq(np.array([dealer, km / 1e5, *indicators]).T, price)[0]
         assert fit(rows) == pytest.approx(dense[0], rel=1e-8)
 
+    def test_cells_that_all_have_their_own_model(self, fit):
+        rows = [(f"m{i // 2}", 2010, None, 5.0, i % 2, i // 2 + 0.25 * (i % 2)) for i in range(12)]
+        assert fit(rows) == pytest.approx(0.25)
+
     def test_a_determined_treatment_has_no_coefficient(self, fit):
         rows = [
             ("ab"[i % 2], 2010 + i % 3, None, 0.0, int(i % 3 == 1), 16 + i / 7) for i in range(30)
