@@ -66,6 +66,7 @@ class Select:
     inside: dict[str, "Select"] = field(default_factory=dict)
 
     def struct_type(self) -> pa.StructType:
+        """The type of one match."""
         fields = [(name, pa.string()) for name in self.attributes]
         fields += [("nodes", pa.list_(pa.string()))] if self.text else []
         fields += [(name, pa.list_(inner.struct_type())) for name, inner in self.inside.items()]

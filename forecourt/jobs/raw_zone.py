@@ -27,6 +27,7 @@ ADS_PER_INSTALMENT = 50_000_000
 
 
 def as_added(records: DataFrame) -> DataFrame:
+    """Give new records the line number with which they enter a history."""
     return records.withColumn("line_no", F.lit(ADDED_LINE_NO).cast("bigint"))
 
 

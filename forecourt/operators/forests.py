@@ -58,7 +58,7 @@ class Forest:
 
         def grow(grove: int) -> RandomForestRegressionModel:
             # Bootstrap draws follow partitions and row order, so both derive from the rows alone.
-            tasks = math.ceil(_tasks_for(count) / groves)
+            tasks = max(math.ceil(_tasks_for(count) / groves), 2)
             share = examples.where(F.col("grove") == grove).repartition(tasks, key)
             forest = RandomForestRegressor(numTrees=trees // groves, seed=SEED + grove, **settings)
             return forest.fit(share.sortWithinPartitions(key))

@@ -46,6 +46,7 @@ class FittedFill:
     typical: Lookup
 
     def apply(self, rows: DataFrame) -> DataFrame:
+        """Fill the rows that it was fitted on, or those that they are a tally of."""
         filled = F.coalesce(self.fill.column, "_typical", F.lit(self.fill.default))
         if self.fill.erase_ungrouped:
             filled = F.when(all_present(self.fill.by), filled)

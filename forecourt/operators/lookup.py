@@ -34,6 +34,7 @@ class Lookup:
 
     @property
     def is_small(self) -> bool:
+        """Whether the measured size allows a broadcast."""
         return self.figures["bytes"] <= _setting(self.table, BROADCAST_BYTES)
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:

@@ -18,25 +18,35 @@ def null_profile(df: DataFrame, **measures: Callable[[Column], Column]) -> DataF
     """Each column's position, type and nulls, and any further aggregates of it, in one pass."""
     summaries = [
         F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(ordinal).alias("ordinal"),
-            F.lit(kind).alias("data_type"),
+            *description,
             F.count("*").alias("n_rows"),
-            (F.count("*") - F.count(name)).alias("n_null"),
+            F.count_if(F.isnull(name)).alias("n_null"),
             *(measure(F.col(name)).alias(label) for label, measure in measures.items()),
         )
-        for ordinal, (name, kind) in enumerate(df.dtypes, 1)
+        for name, description in _layout(df).items()
     ]
     columns = df.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
-    return columns.withColumn("pct_null", F.try_divide(100.0 * F.col("n_null"), "n_rows"))
+    return columns.select("*", _pct_null())
 
 
 def exact_profile(df: DataFrame) -> DataFrame:
     """:func:`null_profile` with the exact ``n_distinct`` of non-null values."""
     texts = df.select([F.col(name).cast("string") for name in df.columns])
-    cells = texts.unpivot([], df.columns, "column_name", "value").where(F.isnotnull("value"))
-    distinct = cells.distinct().groupBy("column_name").agg(F.count("*").alias("n_distinct"))
-    return null_profile(df).join(distinct, "column_name", "left").fillna(0, ["n_distinct"])
+    counts = (
+        texts.unpivot([], df.columns, "column_name", "value")
+        .groupBy("column_name", "value")
+        .count()
+        .groupBy("column_name")
+        .agg(
+            F.sum("count").alias("n_rows"),
+            F.sum(F.when(F.isnull("value"), F.col("count"))).alias("n_null"),
+            F.count("value").alias("n_distinct"),
+        )
+    )
+    layout = F.array(*(F.struct(*column) for column in _layout(df).values()))
+    columns = df.sparkSession.range(1).select(F.inline(layout))
+    profile = columns.join(counts, "column_name", "left").fillna(0)
+    return profile.select(*columns.columns, "n_rows", "n_null", _pct_null(), "n_distinct")
 
 
 def sketched_profile(df: DataFrame) -> DataFrame:
@@ -69,3 +79,15 @@ def key_review(df: DataFrame, key: str) -> DataFrame:
         F.count_if(known & (variants > 1)).alias("n_conflicting_codes"),
         (F.count_if(~known | (rows > 1)) == 0).alias("code_is_key"),
     )
+
+
+def _layout(df: DataFrame) -> dict[str, list[Column]]:
+    labels = ("column_name", "ordinal", "data_type")
+    return {
+        name: [F.lit(fact).alias(label) for label, fact in zip(labels, (name, ordinal, kind))]
+        for ordinal, (name, kind) in enumerate(df.dtypes, 1)
+    }
+
+
+def _pct_null() -> Column:
+    return F.try_divide(100.0 * F.col("n_null"), "n_rows").alias("pct_null")

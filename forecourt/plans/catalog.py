@@ -26,6 +26,7 @@ BrandSpelling = Callable[[str], Column]
 
 
 def with_catalog_key(catalog: DataFrame, spell_brand: BrandSpelling = normalize_text) -> DataFrame:
+    """Add ``llave_catalogo``: the normalised brand, model and year."""
     key = vehicle_key(spell_brand("marca"), normalize_text("modelo"), F.col("anio"))
     return catalog.withColumn("llave_catalogo", key)
 

@@ -65,6 +65,7 @@ def parse_detail_columns(records: DataFrame) -> DataFrame:
 
 
 def parse_records(joined: DataFrame) -> DataFrame:
+    """Type both halves of the joined records; no row is dropped."""
     return parse_detail_columns(parse_listing_columns(joined))
 
 
@@ -76,6 +77,7 @@ def name_regions(records: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def is_plausible(column: str) -> Column:
+    """Whether a parsed column is within its bounds; null for null."""
     return F.col(column).between(*PLAUSIBLE[column])
 
 
@@ -121,6 +123,7 @@ class Cleaning:
 
     @classmethod
     def fit(cls, joined: DataFrame) -> "Cleaning":
+        """Learn from all records, implausible ones included."""
         alike = [*MILEAGE_PEERS, "kilometraje", is_plausible("precio_clp").alias("priced")]
         examples = F.min("precio_clp").alias("precio_clp"), F.count("*").alias("n")
         tally = pin(parse_records(joined).groupBy(*alike).agg(*examples))
@@ -128,17 +131,21 @@ class Cleaning:
         return cls(mileage, apply_fills(tally, mileage))
 
     def audit(self) -> DataFrame:
+        """What each cleaning rule removes."""
         return audit_filters(self.tally, cleaning_rules(), weight="n")
 
     def brand_counts(self) -> DataFrame:
+        """The plausible records per brand."""
         return value_counts(keep_passing(self.tally, cleaning_rules()), "marca", weight="n")
 
     def apply(self, joined: DataFrame, regions: DataFrame) -> DataFrame:
+        """The clean ads of the records that this was fitted on."""
         ads = plausible_ads(apply_fills(parse_records(joined), self.mileage), regions)
         return collapse_rare(ads, "marca", MIN_BRAND_ADS, OTHER_BRAND, self.brand_counts())
 
 
 def read_joined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The join of a data folder's two histories."""
     listings = read_spread(spark, data_dir, "listing_raw")
     return join_histories(listings, read_table(spark, data_dir, "detail_raw"))
 

@@ -108,6 +108,7 @@ class TextModels:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "TextModels":
+        """Train on the warehouse of a data folder."""
         ads = read_spread(spark, data_dir, "warehouse_ads")
         return cls.train(ads, read_table(spark, data_dir, "stop_words"))
 

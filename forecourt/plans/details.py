@@ -86,6 +86,7 @@ def details_of(pages: DataFrame, honour_expiry: bool = True) -> DataFrame:
 
 
 def http_error(status: Column) -> Column:
+    """How a failed request is recorded, as in ``HTTP 503``."""
     return F.concat(F.lit("HTTP "), status.cast("string"))
 
 

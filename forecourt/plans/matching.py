@@ -51,6 +51,7 @@ def with_match_keys(vehicles: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def catalog_index(catalog: DataFrame, spell_brand: BrandSpelling = normalize_text) -> FuzzyIndex:
+    """The catalog's keys, ready to be searched freely or within a model year."""
     keys = with_catalog_key(catalog.select(*VEHICLE).distinct(), spell_brand)
     return FuzzyIndex(keys, "llave_catalogo", LENIENT_CUTOFF, blocks=["anio"])
 
@@ -76,10 +77,12 @@ class Matching:
 
     @classmethod
     def of(cls, ads: DataFrame, lake: Lake) -> "Matching":
+        """These ads against the lake's catalog and spelling rules."""
         return cls(study_population(ads), lake.read("spec_catalog"), lake.read("model_rules"))
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Matching":
+        """The warehouse of a data folder against its catalog."""
         lake = Lake.open(spark, data_dir, data_dir)
         return cls.of(lake.read("warehouse_ads"), lake)
 
@@ -89,6 +92,7 @@ class Matching:
 
     @cached_property
     def vehicles(self) -> DataFrame:
+        """The distinct vehicles with their ``n_ads`` and their keys."""
         counts = self.ads.groupBy(*VEHICLE).agg(F.count("*").alias("n_ads"))
         cores = self.ads.sparkSession.sparkContext.defaultParallelism
         return pin(with_match_keys(counts.repartition(cores), self.rules))
@@ -140,6 +144,7 @@ class Matching:
 
 
 def has_match() -> Column:
+    """Whether a row was given a catalog key."""
     return F.isnotnull("llave_catalogo")
 
 

@@ -21,6 +21,7 @@ OVERLAP_BINS, PRICE_BINS = 40, 50
 
 
 def with_dealer_flag(ads: DataFrame, rule: DealerRule = DealerRule.NOT_PRIVATE) -> DataFrame:
+    """Add or renew ``es_automotora``."""
     return ads.withColumn("es_automotora", dealer_flag(rule))
 
 
@@ -32,6 +33,7 @@ def study_population(ads: DataFrame) -> DataFrame:
 
 
 def percent_change(log_difference: Column) -> Column:
+    """The percentage that a difference of log prices stands for."""
     return 100 * F.expm1(log_difference)
 
 

@@ -61,6 +61,7 @@ class Crawl:
     def of(
         cls, pages: DataFrame, history: DataFrame, regions: DataFrame, last_page: int = LAST_PAGE
     ) -> "Crawl":
+        """Parse the pages that a refresh could reach, once."""
         walked = regions.select(F.col("slug").alias("region"), "crawl_order")
         in_reach = pages.where(F.col("page_no") <= last_page).join(walked, "region")
         tiles, known = concurrently(

@@ -36,9 +36,9 @@ def build_session(
 
 def concurrently(spark: SparkSession, *tasks: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
-    inherit_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(tasks)) as pool:
-        running = [pool.submit(inherit_job_group(task)) for task in tasks]
+        # Each wrapping copies the caller's job group and settings; threads must not share a copy.
+        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
         return [task.result() for task in running]
 
 

@@ -91,26 +91,32 @@ class Lake:
 
     @property
     def listings(self) -> Table:
+        """The history of ads as search pages showed them."""
         return self.table("raw/listings", schemas.LISTING_HISTORY, "listing_raw")
 
     @property
     def details(self) -> Table:
+        """The history of what each ad's own page said."""
         return self.table("raw/details", schemas.DETAIL_HISTORY, "detail_raw")
 
     @property
     def interim(self) -> Table:
+        """Both histories joined, still unparsed."""
         return self.table("interim/listing_details", schemas.INTERIM)
 
     @property
     def clean(self) -> Table:
+        """The typed, plausible records that the warehouse is loaded from."""
         return self.table("processed/clean_listings", schemas.CLEAN)
 
     @property
     def model_table(self) -> Table:
+        """The ads of the price study, enriched from the catalog."""
         return self.table("processed/model_table", schemas.MODEL_TABLE)
 
     @property
     def rescued_model_table(self) -> Table:
+        """The model table after unmatched ads were retried."""
         return self.table("processed/model_table_v2", schemas.MODEL_TABLE)
 
     @property

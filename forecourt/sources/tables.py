@@ -59,6 +59,7 @@ class Table:
         return []
 
     def is_written(self) -> bool:
+        """Whether any write has been committed."""
         return bool(self.commits())
 
     def last_label(self) -> str | None:
@@ -78,10 +79,12 @@ class Table:
         return self.spark.read.parquet(*paths).schema if paths else self.schema
 
     def stored_bytes(self) -> int:
+        """The size of the files that a reader would scan."""
         base, additions = self._parts()
         return sum(Folder(self.spark, path).size() for path in base + additions)
 
     def read(self) -> DataFrame:
+        """The current rows; later writes do not change what the returned frame holds."""
         base, additions = self._parts()
         return self._load(base + additions)
 
@@ -173,6 +176,7 @@ class KeyedTable(Table):
     combine: Callable[[DataFrame], DataFrame]
 
     def read(self) -> DataFrame:
+        """The current rows. Only the keys that an addition touches are combined."""
         base, additions = self._parts()
         if not additions:
             return self._load(base)

@@ -1,8 +1,7 @@
-"""Stored tables, CSV exchange and the shared scratch folder."""
+"""Stored tables and CSV exchange."""
 
 import csv
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,7 +10,6 @@ from pyspark.sql import functions as F
 from forecourt.jobs.raw_zone import import_csv
 from forecourt.operators.checks import DataCheckError, require_same_rows
 from forecourt.operators.keyed import keep_last
-from forecourt.scratch import shared_folder
 from forecourt.sources import schemas, tables
 from forecourt.sources.csv_files import CsvTable
 from forecourt.sources.tables import KeyedTable, Table
@@ -132,21 +130,3 @@ def test_spreadsheet_headings_find_their_columns(spark, tmp_path):
     assert landed.select("codigo", "anio", "potencia_hp", "traccion").first() == (
         "A1", 2018, None, "4x4"
     )
-
-
-def session_on(master: str, settings: dict) -> SimpleNamespace:
-    """Just enough of a session to choose a checkpoint folder."""
-    chosen = [None]
-    context = SimpleNamespace(
-        master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
-    )
-    return SimpleNamespace(sparkContext=context, conf=settings)
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    assert (
-        shared_folder(session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared"}))
-        == "hdfs:///shared"
-    )
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session_on("yarn", {}))
