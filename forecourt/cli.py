@@ -5,7 +5,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.jobs.daily import daily_update
 from forecourt.jobs.raw_zone import export_csv, import_csv
@@ -13,7 +13,7 @@ from forecourt.jobs.warehouse import Load, load_warehouse
 from forecourt.registry import JOBS, REPORTS
 from forecourt.reporting import logger
 from forecourt.session import build_session
-from forecourt.sources.lake import Lake
+from forecourt.sources.lake import LAKE_DIR, WAREHOUSE_DIR, Lake
 from forecourt.sources.schemas import INPUTS, schema
 from forecourt.streaming import crawl, records
 from forecourt.streaming.landing import landed_stream
@@ -55,8 +55,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         case "job":
             JOBS[options.name](spark, data_dir, lake_dir)
         case "report":
-            stored = lake.publish_report(options.name, REPORTS[options.name](spark, data_dir))
-            stored.show(options.show, truncate=40)
+            _publish(lake, options.name).show(options.show, truncate=40)
         case "sql":
             lake.sql(options.query).show(options.show, truncate=40)
         case "stream":
@@ -75,6 +74,17 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
             import_csv(spark, data_dir, table=options.table, source=options.source)
 
 
+def _publish(lake: Lake, name: str) -> DataFrame:
+    locations = {LAKE_DIR: lake.root, WAREHOUSE_DIR: lake.warehouse_dir}
+    for setting, path in locations.items():
+        lake.spark.conf.set(setting, path)
+    try:
+        return lake.publish_report(name, REPORTS[name](lake.spark, lake.data_dir))
+    finally:
+        for setting in locations:
+            lake.spark.conf.unset(setting)
+
+
 def _print_names() -> None:
     streams = {name: job for name, (job, _) in STREAMS.items()}
     for command, functions in {"job": JOBS, "report": REPORTS, "stream": streams}.items():
@@ -100,7 +110,6 @@ def _parser() -> argparse.ArgumentParser:
     )
     load = command("load", "load the clean table into the warehouse")
     for loading in (daily, load):
-        loading.add_argument("--warehouse", help="folder of the warehouse (default: in the lake)")
         modes = loading.add_mutually_exclusive_group()
         for flag, mode, purpose in (
             ("--all-columns", Load.UPSERT, "replace every column of stored ads"),
@@ -111,7 +120,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("job", "run one batch job").add_argument("name", choices=JOBS, metavar="NAME")
 
-    report = command("report", "store a report on the data folder in the lake, and show its start")
+    report = command("report", "store a report in the lake and show its first rows")
     report.add_argument("name", choices=REPORTS, metavar="NAME")
     sql = command("sql", "run a query that names tables in braces, as in {warehouse_ads}")
     sql.add_argument("query")
@@ -124,6 +133,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
+    for user in (daily, load, report, sql, stream):
+        user.add_argument("--warehouse", help="folder of the warehouse (default: in the lake)")
+
     old = command("superseded", "print the folders of a stored table that are no longer read")
     old.add_argument("table", help="its path in the lake, such as warehouse/ads")
 

@@ -53,24 +53,28 @@ def box_statistics(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     )
 
 
-def histogram(df: DataFrame, column: str, by: Sequence[str], bins: int | Column) -> DataFrame:
+def histogram(
+    df: DataFrame, column: str, by: Sequence[str], bins: int | Column, weight: str | None = None
+) -> DataFrame:
     """Equal bins from each group's minimum to its maximum, with ``n`` and ``density``.
 
     Empty bins are included and the last is closed. A constant group spans one unit. ``bins`` may
-    be one of the group columns.
+    be one of the group columns. A row counts ``weight`` times.
     """
     values, value, bins = df.where(all_present([*by, column])), F.col(column), F.lit(bins)
+    size = F.sum(weight) if weight else F.count("*")
     margin = F.when(F.min(value) == F.max(value), 0.5).otherwise(0.0)
     spans = values.groupBy(*by).agg(
         (F.min(value) - margin).alias("_low"),
         (F.max(value) + margin).alias("_high"),
-        F.count("*").alias("_size"),
+        size.alias("_size"),
     )
     spans = Lookup(spans.where(F.col("_size") > 0), by)
     low, span = F.col("_low"), F.col("_high") - F.col("_low")
 
     bin_of_value = F.least(F.floor(bins * (value - low) / span), bins - 1).cast("int")
-    counts = spans.attach(values).groupBy(*by, bin_of_value.alias("bin_no")).count()
+    binned = spans.attach(values).withColumn("bin_no", bin_of_value)
+    counts = binned.groupBy(*by, "bin_no").agg(size.alias("count"))
     all_bins = spans.table.withColumn("bin_no", F.explode(F.sequence(F.lit(0), bins - 1)))
     n = F.coalesce("count", F.lit(0))
     return all_bins.join(counts, [*by, "bin_no"], "left").select(

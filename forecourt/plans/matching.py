@@ -83,7 +83,7 @@ class Matching:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Matching":
         """The warehouse of a data folder against its catalog."""
-        lake = Lake.open(spark, data_dir, data_dir)
+        lake = Lake.for_reports(spark, data_dir)
         return cls.of(lake.read("warehouse_ads"), lake)
 
     @cached_property

@@ -42,9 +42,9 @@ def raw_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """A histogram of the believable prices, read as all their digits."""
     price, (low, high) = parse_price("price_text", "digits"), HISTOGRAM_RANGE
-    prices = _price_texts(spark, data_dir).select(price.alias("price"))
-    believable = pin(prices.where((F.col("price") > low) & (F.col("price") < high)))
-    return histogram(believable, "price", [], HISTOGRAM_BINS).drop("density")
+    prices = pin(_text_counts(spark, data_dir).select(price.alias("price"), "n"))
+    believable = prices.where((F.col("price") > low) & (F.col("price") < high))
+    return histogram(believable, "price", [], HISTOGRAM_BINS, weight="n").drop("density")
 
 
 def price_text_review(spark: SparkSession, data_dir: str) -> DataFrame:

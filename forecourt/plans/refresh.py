@@ -71,7 +71,7 @@ class Crawl:
         )
         fetches = pin(_numbered_fetches(tiles))
         unknown = known.attach(tiles.where(F.isnotnull("id")), "left_anti")
-        return cls(fetches, pin(_candidates(unknown, fetches)))
+        return cls(fetches, pin_table(_candidates(unknown, fetches)))
 
     @classmethod
     def read(cls, lake: Lake, pages: DataFrame | None = None) -> "Crawl":
@@ -151,12 +151,12 @@ class Walk:
 
 def refresh_stop_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each refresh run stops paging each region because it keeps meeting known ads."""
-    return Crawl.read(Lake.open(spark, data_dir, data_dir)).walk().legs()
+    return Crawl.read(Lake.for_reports(spark, data_dir)).walk().legs()
 
 
 def refresh_new_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ads that a refresh finds for the first time. Only a photo's caption gives a title."""
-    return Crawl.read(Lake.open(spark, data_dir, data_dir)).walk().new_ads()
+    return Crawl.read(Lake.for_reports(spark, data_dir)).walk().new_ads()
 
 
 def _tiles(pages: DataFrame) -> DataFrame:

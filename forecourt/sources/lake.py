@@ -1,8 +1,8 @@
 """Where everything lives.
 
 The data folder holds the landed inputs, each as ``<name>.parquet``. The lake folder holds what
-the jobs write, in raw, interim and processed zones and the warehouse. The two may be one folder;
-reports then see the histories and the warehouse as the latest job left them.
+the jobs write, in raw, interim and processed zones and the warehouse. The two may be one folder.
+Reports see the histories and the warehouse as the latest job left them.
 """
 
 from collections.abc import Callable
@@ -18,6 +18,10 @@ from forecourt.sources import schemas
 from forecourt.sources.csv_files import CsvTable
 from forecourt.sources.tables import KeyedTable, Table
 
+# Session settings that point reports to a lake or a warehouse outside the data folder.
+LAKE_DIR = "spark.forecourt.lakeDir"
+WAREHOUSE_DIR = "spark.forecourt.warehouseDir"
+
 # Below this many stored bytes per core, a scan has too few splits to keep the cores busy.
 SMALL_INPUT_BYTES_PER_CORE = 4 << 20
 
@@ -43,6 +47,12 @@ class Lake:
         root = lake_dir or scratch_path(spark, "lake")
         return cls(spark, data_dir, root, warehouse_dir or f"{root}/warehouse/ads")
 
+    @classmethod
+    def for_reports(cls, spark: SparkSession, data_dir: str) -> "Lake":
+        """The lake that the session's settings name, or else the one inside the data folder."""
+        lake_dir = spark.conf.get(LAKE_DIR, None) or data_dir
+        return cls.open(spark, data_dir, lake_dir, spark.conf.get(WAREHOUSE_DIR, None))
+
     def read(self, name: str) -> DataFrame:
         """The current rows of one of ``schemas.INPUTS``. Only the detail history may be absent."""
         schema, table = schemas.INPUTS[name], self._holder(name)
@@ -154,9 +164,9 @@ def latest_per_ad(records: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The current rows of a table in a data folder."""
-    return Lake.open(spark, data_dir, data_dir).read(name)
+    return Lake.for_reports(spark, data_dir).read(name)
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like :func:`read_table`, with a small table dealt out to all cores."""
-    return Lake.open(spark, data_dir, data_dir).read_spread(name)
+    return Lake.for_reports(spark, data_dir).read_spread(name)

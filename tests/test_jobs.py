@@ -235,13 +235,14 @@ class TestCommandLine:
             )
         assert not list(Path(data_dir).rglob("_staged*"))
 
-    def test_a_first_load_creates_the_warehouse(self, spark, tmp_path):
+    def test_a_first_load_creates_the_warehouse(self, spark, tmp_path, capsys):
         tables = {"crawl_regions": [], "listing_raw": [listing(1, 1)], "detail_raw": [detail(1, 1)]}
         for name, rows in tables.items():
             write_table(tmp_path / f"{name}.parquet", name, rows)
-        warehouse_dir = str(tmp_path / "elsewhere")
-        assert main(["load", "--data", str(tmp_path), "--warehouse", warehouse_dir], spark) == 0
-        assert stored_ads(Lake.open(spark, str(tmp_path), warehouse_dir=warehouse_dir)).count() == 1
+        folders = ["--data", str(tmp_path), "--warehouse", str(tmp_path / "elsewhere")]
+        assert main(["load", *folders], spark) == 0
+        assert main(["report", "ads_per_year", *folders], spark) == 0
+        assert "|2018|  1|" in capsys.readouterr().out
 
     def test_an_export_supersedes_the_one_before(self, spark, data_dir, capsys):
         for _ in range(2):
