@@ -62,30 +62,30 @@ def histogram(
     be one of the group columns. A row counts ``weight`` times.
     """
     values, value, bins = df.where(all_present([*by, column])), F.col(column), F.lit(bins)
-    size = F.sum(weight) if weight else F.count("*")
+    row_weight = F.col(weight) if weight else F.lit(1)
     margin = F.when(F.min(value) == F.max(value), 0.5).otherwise(0.0)
     spans = values.groupBy(*by).agg(
         (F.min(value) - margin).alias("_low"),
         (F.max(value) + margin).alias("_high"),
-        size.alias("_size"),
+        F.sum(row_weight).alias("_size"),
     )
     spans = Lookup(spans.where(F.col("_size") > 0), by)
     low, span = F.col("_low"), F.col("_high") - F.col("_low")
 
     bin_of_value = F.least(F.floor(bins * (value - low) / span), bins - 1).cast("int")
-    binned = spans.attach(values).withColumn("bin_no", bin_of_value)
-    counts = binned.groupBy(*by, "bin_no").agg(size.alias("count"))
-    all_bins = spans.table.withColumn("bin_no", F.explode(F.sequence(F.lit(0), bins - 1)))
-    n = F.coalesce("count", F.lit(0))
-    return all_bins.join(counts, [*by, "bin_no"], "left").select(
+    binned = spans.attach(values).withColumns({"bin_no": bin_of_value, "n": row_weight})
+    every_bin = F.explode(F.sequence(F.lit(0), bins - 1))
+    empty = spans.table.withColumn("bin_no", every_bin).withColumn("n", F.lit(0))
+    cells = empty.union(binned.select(*empty.columns)).groupBy(*spans.table.columns, "bin_no")
+    return cells.agg(F.sum("n").alias("n")).select(
         *by,
         "bin_no",
         (low + F.col("bin_no") * span / bins).alias("bin_low"),
         F.when(F.col("bin_no") == bins - 1, F.col("_high"))
         .otherwise(low + (F.col("bin_no") + 1) * span / bins)
         .alias("bin_high"),
-        n.alias("n"),
-        (n / F.col("_size") / (span / bins)).alias("density"),
+        "n",
+        (F.col("n") / F.col("_size") / (span / bins)).alias("density"),
     )
 
 

@@ -37,6 +37,7 @@ MATCH = ["llave_catalogo", "score_match"]
 def with_match_keys(vehicles: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``marca_norm``, ``modelo_norm``, ``llave_aviso`` and the alias-based ``retry_key``."""
     rule = F.struct("rule_no", "kind", "patron", "destino")
+    # The rules are kept by hand, so a brand has a handful.
     per_brand = rules.groupBy("marca_norm").agg(F.sort_array(F.collect_list(rule)).alias("rules"))
     typed, brand_rules, year = F.col("typed_model"), F.col("rules"), F.col("anio")
     return (

@@ -19,6 +19,8 @@ from tests.support import SqlAnswers, write_inputs
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # Makes any join that degenerates into a Cartesian product fail.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.driver.memory": "8g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }

@@ -62,7 +62,7 @@ def test_only_the_tail_of_a_large_table_is_shuffled(spark, configure, monkeypatc
 
 
 def test_copies_of_one_key_are_split_over_tasks(spark, as_if_large):
-    copies = spark.range(0, 6400, 1, 32).select(F.lit("hot").alias("key"))
+    copies = spark.createDataFrame([("hot",)] * 6400, ["key"]).repartition(32)
     joined = Lookup(spark.createDataFrame([("hot", 1)], "key string, v int"), ["key"]).attach(
         copies
     )
@@ -104,6 +104,14 @@ def test_ranks_continue_across_slices(spark, as_if_large):
     assert sorted(ranked.collect()) == sorted(expected)
 
 
+def test_ranks_survive_the_loss_of_all_shuffle_files(spark, as_if_large):
+    ranked = rank_within(spark.range(0, 5000, 1, 7).withColumn("g", F.lit("all")), ["g"], ["id"])
+    executor = spark.sparkContext._jsc.sc().env()
+    for _ in range(2):
+        assert sorted(ranked.collect()) == [(i, "all", i + 1, 5000) for i in range(5000)]
+        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+
+
 def test_exact_quantiles_equal_numpy(spark, as_if_large):
     rng = np.random.default_rng(4)
     groups = {
