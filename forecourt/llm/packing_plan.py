@@ -42,9 +42,11 @@ def solve_fractional(demand: np.ndarray) -> dict[Configuration, float]:
     capacity = len(demand) - 1
     lengths = np.flatnonzero(demand)
     prices = np.arange(capacity + 1) / capacity
+    # One configuration per length stays in the pool throughout and keeps its price within bounds.
+    uniform = {(length,) * (capacity // length) for length in lengths.tolist()}
     solution = {}
     for sharpness in SHARPNESS:
-        pool = sorted(solution.keys() | _most_valuable(prices, lengths))
+        pool = sorted(uniform | solution.keys() | _most_valuable(prices, lengths))
         solution, prices = _balance(pool, demand, prices, sharpness)
     return solution
 
@@ -59,14 +61,15 @@ def _balance(
     owner, first = np.repeat(np.arange(len(pool)), sizes), np.cumsum(sizes) - sizes
     scale = np.minimum.reduceat(demand[member], first)
 
+    def log_weights(prices: np.ndarray) -> np.ndarray:
+        return sharpness * (np.add.reduceat(prices[member], first) - 1)
+
+    # A very profitable newcomer enters with a handicap, or it would upset all prices at once.
+    handicap = np.maximum(log_weights(prices), 0)
+
     def use_at(prices: np.ndarray) -> np.ndarray:
-        profit = np.add.reduceat(prices[member], first) - 1
-        return scale * np.exp(np.clip(sharpness * profit, -600, 600))
+        return scale * np.exp(np.clip(log_weights(prices) - handicap, -600, 600))
 
-    # No configuration may start out worth more than the sequence that it fills.
-    worth = np.ones(len(prices))
-    np.maximum.at(worth, member, np.add.reduceat(prices[member], first)[owner])
-    prices = prices / worth
     use, step = use_at(prices), np.zeros(len(prices))
     for _ in range(UPDATES_PER_PRICING):
         covered = np.bincount(member, use[owner])[lengths]
