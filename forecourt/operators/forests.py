@@ -2,26 +2,16 @@
 
 One kind of forest serves for numbers and for 0/1 labels: the variance of such a label is half its
 Gini impurity, so a regression forest makes a classifier's splits and predicts its probability.
-
-A shallow tree gains nothing from ever more rows. A large training set is therefore dealt out among
-several *groves* that each grow their share of the trees (Chawla et al., JMLR 2004). Every row is
-still learned from, but by fewer trees, which divides the cost by the number of groves.
 """
 
 import math
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.sampling import SEED, lot
-from forecourt.scratch import pin_table
-from forecourt.session import map_concurrently
-
-FEWEST_ROWS_PER_GROVE = 10_000
-MOST_GROVES = 10
+from forecourt.operators.sampling import SEED
 
 # Every task keeps statistics for all open tree nodes, so small inputs train fastest on few tasks.
 FEWEST_ROWS_PER_TASK = 6_000
@@ -34,53 +24,36 @@ TARGET_STEP = 2.0**-8
 
 @dataclass(frozen=True)
 class Forest:
-    """Groves of equally many trees, or just the ``constant`` target if training had no other."""
+    """A fitted ``model``, or just the ``constant`` target if training had no other."""
 
-    groves: list[RandomForestRegressionModel]
+    model: RandomForestRegressionModel | None
     constant: float | None = None
 
     @classmethod
     def train(cls, rows: DataFrame, key: str, target: str, trees: int, **settings) -> "Forest":
-        """Learn the target from the ``features`` of uniquely keyed rows, with MLlib settings."""
+        """Learn the target from the features of all the uniquely keyed rows, with MLlib settings."""
         count, lowest, highest = rows.agg(F.count("*"), F.min(target), F.max(target)).first()
         if lowest == highest:
-            return cls([], lowest)
-        affordable = min(max(count // FEWEST_ROWS_PER_GROVE, 1), MOST_GROVES)
-        groves = max(n for n in range(1, affordable + 1) if trees % n == 0)
-        examples = rows.select(
-            key,
-            "features",
-            (F.rint(F.col(target) / TARGET_STEP) * TARGET_STEP).alias("label"),
-            F.floor(lot(key, "grove") * groves).alias("grove"),
-        )
-        if groves > 1:
-            examples = pin_table(examples, "grove")
-
-        def grow(grove: int) -> RandomForestRegressionModel:
-            # Bootstrap draws follow partitions and row order, so both derive from the rows alone.
-            tasks = max(math.ceil(_tasks_for(count) / groves), 2)
-            share = examples.where(F.col("grove") == grove).repartition(tasks, key)
-            forest = RandomForestRegressor(numTrees=trees // groves, seed=SEED + grove, **settings)
-            return forest.fit(share.sortWithinPartitions(key))
-
-        return cls(map_concurrently(rows.sparkSession, grow, range(groves)))
+            return cls(None, lowest)
+        forest = RandomForestRegressor(numTrees=trees, seed=SEED, **settings)
+        label = F.rint(F.col(target) / TARGET_STEP) * TARGET_STEP
+        examples = rows.select(key, forest.getFeaturesCol(), label.alias("label"))
+        # Bootstrap draws follow partitions and row order, so both derive from the rows alone.
+        return cls(forest.fit(examples.repartition(_tasks_for(count), key).sortWithinPartitions(key)))
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the expected target, which for a 0/1 label is the probability of 1."""
-        if not self.groves:
+        if self.model is None:
             return rows.withColumn(output, F.lit(self.constant).cast("double"))
-        votes = [f"_vote_{n}" for n in range(len(self.groves))]
-        for vote, grove in zip(votes, self.groves):
-            rows = grove.transform(rows).withColumnRenamed("prediction", vote)
-        return rows.withColumn(output, sum(map(F.col, votes)) / len(votes)).drop(*votes)
+        return self.model.transform(rows).withColumnRenamed("prediction", output)
 
     def importances(self, features: int) -> list[float]:
         """Each feature's share of the impurity decrease; all 0 if no tree splits."""
-        shares = (grove.featureImportances.toArray()[:features] for grove in self.groves)
-        total = sum(shares, np.zeros(features))
-        return (total / (total.sum() or 1)).tolist()
+        if self.model is None:
+            return [0.0] * features
+        return self.model.featureImportances.toArray()[:features].tolist()
 
 
 def _tasks_for(rows: int) -> int:
     few = min(math.ceil(rows / FEWEST_ROWS_PER_TASK), TASKS_FOR_MEDIUM_INPUT)
-    return max(few, math.ceil(rows / MOST_ROWS_PER_TASK))
+    return max(2, few, math.ceil(rows / MOST_ROWS_PER_TASK))

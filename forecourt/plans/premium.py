@@ -6,10 +6,11 @@ Two estimates hold the observed confounders fixed: least squares, and double mac
 
 from functools import reduce
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.operators.columns import drop_suffixed
 from forecourt.operators.forests import Forest
 from forecourt.operators.least_squares import treatment_coefficient
 from forecourt.operators.lookup import Lookup
@@ -40,29 +41,34 @@ PRICE_FOREST = {
     "featureSubsetStrategy": "0.7",
 }
 PROPENSITY_FOREST = {"trees": 30, "maxDepth": 5, "minInstancesPerNode": 40}
+FORESTS = {"log_precio": PRICE_FOREST, "es_automotora": PROPENSITY_FOREST}
 Z_95 = 1.96
 
 
 def with_features(ads: DataFrame, training: DataFrame) -> DataFrame:
-    """Add the confounders as a ``features`` vector.
+    """Add the confounders as one vector per target, named ``<target>_features``.
 
-    A tree cannot split on thousands of models, so each category is stood in for by how much dearer
-    than their model year its training ads are. Rare and unseen models take their brand's level,
-    and any other rare category is average.
+    A tree cannot split on thousands of models, so each category is stood in for by how far the
+    target of its training ads lies above that of their model year. Rare and unseen models take
+    their brand's level, and any other rare category is average.
     """
     # Decimal sums are exact, so the levels do not depend on the order in which tasks finish.
-    price = F.col("log_precio").cast("decimal(12, 6)")
-    year_means = Lookup(training.groupBy("anio").agg(F.avg(price).alias("year_mean")), ["anio"])
+    exact = {target: F.col(target).cast("decimal(12, 6)") for target in FORESTS}
+    year_means = [F.avg(value).alias(f"year_{target}") for target, value in exact.items()]
     categories = {
         name: F.concat(F.lit(name), F.to_json(F.struct(*columns)))
         for name, columns in CATEGORIES.items()
     }
-    level = F.avg(price - F.col("year_mean")).cast("double")
+    level = [
+        F.avg(value - F.col(f"year_{target}")).cast("double").alias(target)
+        for target, value in exact.items()
+    ]
     levels = Lookup(
-        year_means.attach(training)
+        Lookup(training.groupBy("anio").agg(*year_means), ["anio"])
+        .attach(training)
         .withColumn("category", F.explode(F.array(*categories.values())))
         .groupBy("category")
-        .agg(level.alias("level"), F.count("*").alias("n"))
+        .agg(F.struct(*level).alias("level"), F.count("*").alias("n"))
         .where(F.col("n") >= MIN_ADS_PER_CATEGORY)
         .drop("n"),
         ["category"],
@@ -71,9 +77,13 @@ def with_features(ads: DataFrame, training: DataFrame) -> DataFrame:
     for name, category in categories.items():
         encoded = levels.attach(encoded.withColumn("category", category))
         encoded = encoded.withColumnRenamed("level", name)
+
+    def features(target: str) -> Column:
+        stand_ins = [F.coalesce(f"{name}.{target}", F.lit(0.0)) for name in CATEGORIES]
+        return array_to_vector(F.array(*NUMERIC_CONFOUNDERS, *stand_ins)).alias(f"{target}_features")
+
     encoded = encoded.withColumn("model", F.coalesce("model", "brand"))
-    assembler = VectorAssembler(inputCols=[*NUMERIC_CONFOUNDERS, *CATEGORIES], outputCol="features")
-    return assembler.transform(encoded.fillna(0, list(CATEGORIES))).select(*ads.columns, "features")
+    return encoded.select(*ads.columns, *map(features, FORESTS))
 
 
 def cross_fit(ads: DataFrame, folds: int = FOLDS) -> DataFrame:
@@ -88,14 +98,14 @@ def cross_fit(ads: DataFrame, folds: int = FOLDS) -> DataFrame:
     def predict(fold: int) -> DataFrame:
         held_out = F.col("fold") == fold
         vectors = pin(with_features(ads, ads.where(~held_out)))
-        training = vectors.where(~held_out)
-        price, dealer = concurrently(
-            spark,
-            lambda: Forest.train(training, "id", "log_precio", **PRICE_FOREST),
-            lambda: Forest.train(training, "id", "es_automotora", **PROPENSITY_FOREST),
-        )
+
+        def train(target: str) -> Forest:
+            settings = FORESTS[target] | {"featuresCol": f"{target}_features"}
+            return Forest.train(vectors.where(~held_out), "id", target, **settings)
+
+        price, dealer = map_concurrently(spark, train, FORESTS)
         priced = price.predict(vectors.where(held_out), "expected_log_precio")
-        return dealer.predict(priced, "propensity").drop("features")
+        return drop_suffixed(dealer.predict(priced, "propensity"), "_features")
 
     predicted = reduce(DataFrame.union, map_concurrently(spark, predict, range(folds)))
     # With so few ads that they all share one fold, their mean is the only prediction there is.
