@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.frequencies import all_present, value_counts
 from forecourt.operators.lookup import Lookup
-from forecourt.operators.ordered import running_total, slice_by_magnitude
+from forecourt.operators.ordered import running_total, slice_by_range
 from forecourt.operators.quantiles import QUARTILES, exact_quantiles
 from forecourt.scratch import pin
 
@@ -134,7 +134,7 @@ def roc_auc(df: DataFrame, score: str, label: str, by: Sequence[str]) -> DataFra
         F.count_if(F.col(label) == 1).alias("_positives"),
         F.count_if(F.col(label) == 0).alias("_negatives"),
     )
-    ranked = running_total(slice_by_magnitude(levels, score), by, [score], negatives)
+    ranked = running_total(slice_by_range(levels, by, [score]), by, [score], negatives)
     pairs_won = F.sum(positives * (F.col("before") + negatives / 2))
     return ranked.groupBy(*by).agg(
         F.sum(positives).alias("n_positive"),

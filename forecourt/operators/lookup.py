@@ -1,5 +1,6 @@
 """Joins that hold up when a few keys have a large share of all rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,14 +24,15 @@ class Lookup:
 
     While its measured size allows, it is broadcast and the rows stay where they are. Beyond that
     it takes a :func:`skew_join`. Null keys match each other. A lookup without keys has at most one
-    row, which applies to all.
+    row, which is fetched at once and applies to all.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], **measures: Column):
         self.keys = list(keys)
-        if not keys:
-            measures["only_row"] = F.first(F.struct(*table.columns))
-        self.table, self.figures = pin_and_measure(table, bytes=_total_bytes(table), **measures)
+        if keys:
+            self.table, self.figures = pin_and_measure(table, bytes=_total_bytes(table), **measures)
+        else:
+            self.table, self.figures = table, {"bytes": 0, "only_row": table.first()}
 
     @property
     def is_small(self) -> bool:
@@ -65,56 +67,67 @@ def attach_by_frequency(
 
 
 def skew_join(
-    left: DataFrame, right: DataFrame, keys: list[str], how: str, split_right: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    how: str,
+    identities: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Join on equal keys, null included, with each hot key split over as many tasks as it needs.
 
-    Keys are counted on the left, and with ``split_right`` (inner and left joins) on both sides.
     A hot key becomes a grid: each left row goes to one row of it, each right row to one column.
-    Other keys are joined as they are.
+    Other keys are joined as they are. With ``identities``, a column of each side that tells its rows
+    apart, both sides are counted and split (inner and left joins). Without, the right side must
+    have few rows per key, and left rows are told apart by their input partition.
     """
-    hot = _hot_keys(left, right if split_right else right.limit(0), keys)
+    hot = _hot_keys(left, right if identities else right.limit(0), keys)
     if hot is None:
         return _join(left, right, keys, how)
+    # A retried task repeats either salt, whatever order its rows arrive in.
+    salts = list(map(F.xxhash64, identities)) if identities else [F.spark_partition_id(), F.lit(0)]
 
-    def placed(df: DataFrame, own: str, other: str) -> DataFrame:
-        # The input partition also separates exact copies, and a retried task repeats it whatever
-        # order its rows arrive in.
+    def placed(df: DataFrame, salt: Column, own: str, other: str) -> DataFrame:
         return (
             _join(df, F.broadcast(hot), keys, "left")
             .fillna(1, [own, other])
-            .withColumn(f"{own}_no", F.pmod(F.spark_partition_id(), own))
+            .withColumn(f"{own}_no", F.pmod(salt, own))
             .withColumn(f"{other}_no", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
             .withColumn("_cell", F.col("_rows_no") * MOST_SPLITS + F.col("_columns_no"))
             .drop("_rows", "_rows_no", "_columns_no")
         )
 
-    partners = placed(right, "_columns", "_rows").drop("_columns").withColumn("_found", F.lit(True))
-    joined = _join(placed(left, "_rows", "_columns"), partners.hint("merge"), [*keys, "_cell"], how)
-    if split_right:
+    rows = placed(left, salts[0], "_rows", "_columns")
+    partners = placed(right, salts[1], "_columns", "_rows").drop("_columns")
+    partners = partners.withColumn("_found", F.lit(True)).hint("merge")
+    joined = _join(rows, partners, [*keys, "_cell"], how)
+    if identities:
         # A key with several columns has partners, even if some columns got none of them.
         joined = joined.where(F.col("_found") | (F.col("_columns") == 1))
     return joined.drop("_columns", "_found", "_cell")
 
 
 def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The keys that need a grid and its size, in a table small enough to broadcast, or None."""
+    """The keys that need a grid and its size, in a table small enough to broadcast, or None.
+
+    The work on a key is the product of its two sides, and no cell gets more than the limit of it.
+    """
     sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
     counts = sides.groupBy(*keys).agg(
-        F.count_if("_left").alias("_rows"), F.count_if(~F.col("_left")).alias("_columns")
+        F.greatest(F.count_if("_left"), F.lit(1.0)).alias("_rows"),
+        F.greatest(F.count_if(~F.col("_left")), F.lit(1.0)).alias("_columns"),
     )
-    limit = _setting(left, HOT_KEY_ROWS)
+    n_left, n_right, limit = F.col("_rows"), F.col("_columns"), _setting(left, HOT_KEY_ROWS)
     while True:
-        over_limit = counts.where(F.greatest("_rows", "_columns") > limit)
+        over_limit = counts.where(n_left * n_right > limit)
         counts, size = pin_and_measure(over_limit, bytes=_total_bytes(counts))
         if size["bytes"] <= DEFAULTS[BROADCAST_BYTES]:
             break
-        # Few enough keys remain in the end, as each must hold that many of the rows.
+        # Few enough keys remain in the end, as each must hold that much of the work.
         limit *= 4
-    splits = {
-        side: F.least(F.greatest(F.ceil(F.col(side) / limit), F.lit(1)), F.lit(MOST_SPLITS))
-        for side in ("_rows", "_columns")
-    }
+    # Square cells copy the fewest rows; beside a short left side they are wider.
+    columns = F.ceil(n_right / F.greatest(F.lit(math.sqrt(limit)), limit / n_left))
+    splits = {"_rows": F.ceil(n_left * n_right / columns / limit), "_columns": columns}
+    splits = {side: F.least(count, F.lit(MOST_SPLITS)) for side, count in splits.items()}
     return counts.withColumns(splits) if size["bytes"] else None
 
 

@@ -8,6 +8,7 @@ Orders are ascending; negate a number to rank it from the top. Group columns mus
 """
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,6 +70,18 @@ def rank_within(df: DataFrame, groups: Sequence[str], order: Order) -> DataFrame
     return counted.select(*df.columns, place, size)
 
 
+def number_rows(df: DataFrame, order: Order) -> DataFrame:
+    """Add each row's ``place`` among all rows, from 1. Only one count per slice is collected."""
+    # This id is the slice's number followed by 33 bits for the row's position in the slice.
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = pin(ordered.withColumn("place", F.monotonically_increasing_id()))
+    slice_no, position = F.shiftright("place", 33).cast("int"), F.col("place") % (1 << 33)
+    sizes = dict(rows.groupBy(slice_no).count().collect())
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
+    first_places = F.from_json(F.lit(str(list(starts))), "array<bigint>")
+    return rows.withColumn("place", first_places[slice_no] + position)
+
+
 def top_rows(df: DataFrame, k: int, order: Order, groups: Sequence[str] = ()) -> DataFrame:
     """The first ``k`` rows, of each group if there are groups, with their ``place`` from 1.
 

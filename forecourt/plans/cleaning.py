@@ -38,10 +38,16 @@ WHOLE_NUMBERS = ("precio_clp", "kilometraje", "anio", "edad_auto")
 MILEAGE_PEERS = ("marca", "anio")
 
 
-def join_histories(listings: DataFrame, details: DataFrame) -> DataFrame:
-    """Every listing record with each detail record of its ad; missing markers become null."""
+def join_histories(listings: DataFrame, details: DataFrame, one_per_ad: bool = False) -> DataFrame:
+    """Every listing record with each detail record of its ad; missing markers become null.
+
+    Histories that are known to have ``one_per_ad`` are not searched for hot ids.
+    """
     details = details.withColumnRenamed("line_no", "detail_line_no")
-    joined = skew_join(listings, details, ["id"], "left", split_right=True)
+    if one_per_ad:
+        joined = listings.join(details, "id", "left")
+    else:
+        joined = skew_join(listings, details, ["id"], "left", ("line_no", "detail_line_no"))
     return blank_missing(joined).select(*schemas.INTERIM.names)
 
 
