@@ -5,9 +5,11 @@ step runs in Python over Arrow batches. It only locates elements; what they mean
 ordinary column expressions on its result.
 """
 
+import json
 import re
 import sys
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
@@ -76,15 +78,25 @@ class Select:
 def select_elements(html: Column, **selections: Select) -> Column:
     """A struct of each selection's matches in document order; null HTML is an empty page."""
     document = Select(inside=selections)
-    result_type = document.struct_type()
+    return _in_steps(html, document.struct_type(), lambda pages: _select(pages, document))
 
-    def select(pages: pa.Array) -> pa.Array:
-        steps = range(0, len(pages) or 1, _PAGES_PER_STEP)
-        scans = (_Scan(pages.slice(start, _PAGES_PER_STEP).to_pylist()) for start in steps)
-        return pa.concat_arrays([scan.read(scan.page_starts, document) for scan in scans])
 
-    # Marked so that Catalyst never copies the call into a pushed-down filter and parses twice.
-    return F.arrow_udf(select, from_arrow_type(result_type)).asNondeterministic()(html)
+def select_in_json(body: Column, member: str, **selections: Select) -> Column:
+    """Like :func:`select_elements`, for HTML that is a text member of a JSON object.
+
+    Returns a struct of the ``page`` and whether the body was ``readable``. Spark's JSON readers
+    overlook trailing text, or refuse repeated keys and long strings, so the body is decoded in the
+    step that it enters anyway.
+    """
+    document = Select(inside=selections)
+    fields = [pa.field("readable", pa.bool_()), pa.field("page", document.struct_type())]
+
+    def read(bodies: list[str | None]) -> pa.Array:
+        pages = [_text_member(body, member) for body in bodies]
+        readable = pa.array([page is not None for page in pages], pa.bool_())
+        return pa.StructArray.from_arrays([readable, _select(pages, document)], fields=fields)
+
+    return _in_steps(body, pa.struct(fields), read)
 
 
 def text_at(matches: Column, position: int = 0, separator: str = "") -> Column:
@@ -92,6 +104,33 @@ def text_at(matches: Column, position: int = 0, separator: str = "") -> Column:
     return F.array_join(F.get(matches, position).nodes, separator)
 
 
+def _in_steps(texts: Column, result_type: pa.DataType, read: Callable[[list], pa.Array]) -> Column:
+    def read_batch(batch: pa.Array) -> pa.Array:
+        steps = range(0, len(batch) or 1, _PAGES_PER_STEP)
+        return pa.concat_arrays([read(batch.slice(at, _PAGES_PER_STEP).to_pylist()) for at in steps])
+
+    # Marked so that Catalyst never copies the call into a pushed-down filter and parses twice.
+    return F.arrow_udf(read_batch, from_arrow_type(result_type)).asNondeterministic()(texts)
+
+
+def _select(pages: list[str | None], document: Select) -> pa.StructArray:
+    scan = _Scan(pages)
+    return scan.read(scan.page_starts, document)
+
+
+def _text_member(body: str | None, member: str) -> str | None:
+    """The member's text, or None. JSON has numbers of any length, but no NaN and no Infinity."""
+    try:
+        # int() refuses the names of those constants, and float() takes any run of digits.
+        text = json.loads(body, parse_constant=int, parse_int=float)[member]
+    except (ValueError, TypeError, KeyError, RecursionError):
+        return None
+    if not isinstance(text, str):
+        return None
+    # An escape may name half a surrogate pair, which no stored text can hold.
+    return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
 class _Tag(NamedTuple):
     """Markup and the ``step`` by which it changes the depth. Only start tags have attributes."""
 

@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.markup import Select, select_elements, text_at
+from forecourt.functions.markup import Select, select_in_json, text_at
 from forecourt.functions.text import has_word, title_case, url_tail
-from forecourt.operators.json_fields import with_text_member
 from forecourt.operators.keyed import keep_first
 from forecourt.sources.lake import read_spread
 
@@ -39,8 +38,7 @@ def parse_search_pages(pages: DataFrame) -> DataFrame:
     A tile is accepted if its link ends in an ad id.
     """
     body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
-    opened = with_text_member(pages, body, "listing")
-    found = opened.withColumn("tiles", select_elements(F.col("listing"), tiles=TILE).tiles)
+    found = pages.withColumn("answer", select_in_json(body, "listing", tiles=TILE))
 
     def numbered(tile: Column, index: Column) -> Column:
         return F.struct((index + 1).alias("no"), tile.alias("tile"))
@@ -49,11 +47,11 @@ def parse_search_pages(pages: DataFrame) -> DataFrame:
         return url_tail(_href(entry.tile)).rlike(r"\A[0-9]{1,18}\z")
 
     summary = {
-        "readable": F.isnotnull("listing"),
-        "n_tiles": F.size("tiles"),
-        "accepted": F.filter(F.transform("tiles", numbered), has_ad_id),
+        "readable": F.col("answer.readable"),
+        "n_tiles": F.size("answer.page.tiles"),
+        "accepted": F.filter(F.transform("answer.page.tiles", numbered), has_ad_id),
     }
-    return found.withColumns(summary).drop("body", "listing", "tiles")
+    return found.withColumns(summary).drop("body", "answer")
 
 
 def sightings_of(parsed_pages: DataFrame, keep_empty_pages: bool = False) -> DataFrame:
