@@ -160,20 +160,21 @@ def _unexplained_iteratively(cells: DataFrame, factors: list[str], scale: np.nda
     state = cells.select(*factors, "n", *(f"v{i}" for i in variables))
     state = state.withColumns({f"d{i}": F.lit(0.0) for i in variables})
 
-    def level_means(factor: str) -> Lookup:
-        means = [
-            (_weighted_sum(F.col(f"v{i}")) / F.sum("n")).alias(f"{factor}_{i}") for i in variables
-        ]
-        table = state.groupBy(factor).agg(F.sum("n").alias(f"{factor}_n"), *means)
-        explained = {
-            f"e{i}": F.sum(F.col(f"{factor}_n") * F.col(f"{factor}_{i}") ** 2) for i in variables
-        }
-        return Lookup(table, [factor], **explained)
+    def level_means() -> Lookup:
+        """The means of all factors' levels, from one aggregate."""
+        means = [(_weighted_sum(F.col(f"v{i}")) / F.sum("n")).alias(f"v{i}") for i in variables]
+        table = (
+            state.withColumn("level", F.explode(F.array(*factors)))
+            .groupBy("level")
+            .agg(F.struct(F.sum("n").alias("n"), *means).alias("mean"))
+        )
+        explained = {f"e{i}": F.sum(F.col("mean.n") * F.col(f"mean.v{i}") ** 2) for i in variables}
+        return Lookup(table, ["level"], **explained)
 
     previous = np.zeros(len(scale))
     for _ in range(MAX_SWEEPS):
-        means = map_concurrently(cells.sparkSession, level_means, factors)
-        gradient = np.array([sum(m.figures[f"e{i}"] for m in means) for i in variables])
+        means = level_means()
+        gradient = np.array([means.figures[f"e{i}"] for i in variables])
         gradient[gradient <= CONVERGED * scale] = 0
         if not gradient.any():
             products = _cross_products("v", len(scale))
@@ -182,10 +183,11 @@ def _unexplained_iteratively(cells: DataFrame, factors: list[str], scale: np.nda
 
         momentum, previous = _ratio(gradient, previous), gradient
         turned = state
-        for lookup in means:
-            turned = lookup.attach(turned)
+        for factor in factors:
+            turned = means.attach(turned.withColumn("level", F.col(factor)))
+            turned = turned.withColumnRenamed("mean", f"mean_{factor}")
         directions = {
-            f"d{i}": sum(F.col(f"{f}_{i}") for f in factors) + momentum[i] * F.col(f"d{i}")
+            f"d{i}": sum(F.col(f"mean_{f}.v{i}") for f in factors) + momentum[i] * F.col(f"d{i}")
             for i in variables
         }
         turned = turned.withColumns(directions).select(*state.columns)

@@ -95,7 +95,7 @@ class TextModels:
     @classmethod
     def train(cls, ads: DataFrame, stop_words: DataFrame) -> "TextModels":
         """Learn from the labels of the training ads only."""
-        documents = documents_of(ads)
+        documents = pin_table(documents_of(ads))
         vocabularies = fit_vocabularies(documents, stop_words)
 
         def train(stop_list: str) -> Forest:
@@ -188,7 +188,7 @@ def description_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def description_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normalised TF-IDF weight of every vocabulary term in every description."""
-    documents = documents_of(read_spread(spark, data_dir, "warehouse_ads"))
+    documents = pin_table(documents_of(read_spread(spark, data_dir, "warehouse_ads")))
     vocabularies = fit_vocabularies(documents, read_table(spark, data_dir, "stop_words"))
     return _for_each_list(
         {
