@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 # Results never depend on these; they only affect speed and housekeeping.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -19,9 +21,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

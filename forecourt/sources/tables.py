@@ -20,7 +20,7 @@ from forecourt.sources import schemas
 from forecourt.sources.folders import Folder
 
 MARKER = "_COMMITTED"
-MAX_PARTS = 32
+MAX_ADDITIONS = 64
 
 
 @dataclass(frozen=True)
@@ -78,6 +78,12 @@ class Table:
         paths = self._paths([commit for commit in self.commits() if commit.snapshot])
         return self.spark.read.parquet(*paths).schema if paths else self.schema
 
+    def stored_rows(self) -> int:
+        """The number of rows that a reader would scan."""
+        base, _ = self._parts()
+        in_origin = self._load(base).count() if base == [self.origin] else 0
+        return in_origin + sum(commit.rows for commit in self.commits())
+
     def stored_bytes(self) -> int:
         """The size of the files that a reader would scan."""
         base, additions = self._parts()
@@ -88,6 +94,10 @@ class Table:
         base, additions = self._parts()
         return self._load(base + additions)
 
+    def read_origin(self) -> DataFrame:
+        """The rows that the table started from."""
+        return self._load(self._origin_paths())
+
     def replace(
         self,
         df: DataFrame,
@@ -102,21 +112,17 @@ class Table:
         return self._commit(df, None, label, check, measures)
 
     def append(self, df: DataFrame, label: str | None = None, **measures: Column) -> dict:
-        """Add ``df`` without rewriting the stored rows; returns figures like :meth:`replace`."""
-        figures = self._commit(df, self.commits(), label, measures=measures)
-        self._compact(label)
-        return figures
+        """Add ``df``; returns figures like :meth:`replace`.
 
-    def _compact(self, label: str | None) -> None:
-        """Keep the parts few. A part is rewritten only together with later ones as large as it."""
-        commits = self.commits()
-        later_rows = [sum(later.rows for later in commits[i + 1 :]) for i in range(len(commits))]
-        if commits[0].snapshot and later_rows[0] > commits[0].rows:
+        The table is rewritten once its additions are too many or have more rows than its base.
+        """
+        if not any(self._parts()):
+            return self.replace(df, label, **measures)
+        figures = self._commit(df, self.commits(), label, measures=measures)
+        added = [commit.rows for commit in self.commits() if not commit.snapshot]
+        if len(added) > MAX_ADDITIONS or 2 * sum(added) > self.stored_rows():
             self.replace(self.read(), label)
-        elif len(commits) > MAX_PARTS:
-            light = (i for i, c in enumerate(commits) if not c.snapshot and later_rows[i] >= c.rows)
-            start = next(light, len(commits) - 2)
-            self._commit(self._load(self._paths(commits[start:])), commits[:start], label)
+        return figures
 
     def _commit(
         self,
@@ -148,11 +154,12 @@ class Table:
     def _parts(self) -> tuple[list[str], list[str]]:
         """The paths of the base, if there is one, and of the additions to it."""
         commits = self.commits()
-        base = self._paths([commit for commit in commits if commit.snapshot])
-        if not base and self.origin and Folder(self.spark, self.origin).exists():
-            base = [self.origin]
+        base = self._paths([commit for commit in commits if commit.snapshot]) or self._origin_paths()
         return base, self._paths([commit for commit in commits if not commit.snapshot])
 
+    def _origin_paths(self) -> list[str]:
+        return [self.origin] if self.origin and Folder(self.spark, self.origin).exists() else []
+
     def _save(self, df: DataFrame, path: str) -> None:
         df.write.parquet(path)
 
@@ -160,7 +167,7 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else self._empty()
 
     def _empty(self) -> DataFrame:
-        return conform(self.spark.range(0).drop("id"), self.schema)
+        return conform(self.spark.range(0).drop("id"), self.schema).limit(0)
 
 
 @dataclass(kw_only=True)
@@ -169,7 +176,7 @@ class KeyedTable(Table):
 
     ``combine`` reduces any rows to one per key and must not depend on their order or on repeats,
     which makes upserts safe to replay. Batches are appended and combined with the stored rows on
-    reading.
+    reading, until a rewrite sheds the superseded rows. So it stores at most twice its keys.
     """
 
     key: list[str]
@@ -180,10 +187,8 @@ class KeyedTable(Table):
         base, additions = self._parts()
         if not additions:
             return self._load(base)
-        changes = self._load(additions)
-        if not base:
-            return self.combine(changes)
-        stored, changed_keys = self._load(base), changes.select(*self.key)
+        stored, changes = self._load(base), self._load(additions)
+        changed_keys = changes.select(*self.key)
         touched = stored.join(changed_keys, self.key, "left_semi").unionByName(changes)
         untouched = stored.join(changed_keys, self.key, "left_anti")
         return untouched.unionByName(self.combine(touched)).select(*self.schema.names)

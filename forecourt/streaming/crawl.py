@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.markup import select_elements
+from forecourt.operators.clustered import Clustered
 from forecourt.operators.keyed import keep_first, keep_last
-from forecourt.operators.lookup import Lookup
 from forecourt.plans.details import EXPIRY_NOTICE, details_of_fetches, first_fetches, http_error
 from forecourt.plans.tiles import (
     FETCH_ORDER,
@@ -18,6 +18,7 @@ from forecourt.plans.tiles import (
     parse_search_pages,
     sightings_of,
 )
+from forecourt.session import SETTINGS, STATE_STORE
 from forecourt.sources import schemas
 from forecourt.sources.lake import Lake
 from forecourt.streaming.landing import maintain
@@ -58,10 +59,11 @@ def track_details(ad_pages: DataFrame, lake: Lake, every: str | None = None) ->
         key=["id"],
         combine=lambda details: keep_first(details, ["id"], FETCH_ORDER),
     )
-    done = Lookup(lake.read("detail_raw").select("id").distinct(), ["id"])
+    done = Clustered(lake.read("detail_raw").select("id").distinct(), "id")
 
     def extract(batch: DataFrame) -> DataFrame:
-        return details_of_fetches(batch, done.attach(first_fetches(batch), "left_anti"))
+        pending = first_fetches(batch).join(done.matching(batch), "id", "left_anti")
+        return details_of_fetches(batch, pending)
 
     return maintain(table, ad_pages, extract, every).drop("fetched_at")
 
@@ -69,9 +71,10 @@ def track_details(ad_pages: DataFrame, lake: Lake, every: str | None = None) ->
 def track_fetch_outcomes(ad_pages: DataFrame, lake: Lake, every: str | None = None) -> DataFrame:
     """Keep hourly counts of good, expired and failed fetches, each fetch counted once.
 
-    Spark's state store remembers the fetch ids and the running counts. Counts only grow, so the
-    table keeps the highest it has been given.
+    Spark's state store remembers the running counts and every fetch id, so it is kept on disk in
+    any session. Counts only grow, so the table keeps the highest it has been given.
     """
+    lake.spark.conf.set(STATE_STORE, SETTINGS[STATE_STORE])
     key = ["hour_start", "outcome"]
     table = lake.keyed_table(
         "reports/fetch_outcomes",

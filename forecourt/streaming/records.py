@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.clustered import Clustered
 from forecourt.operators.columns import blank_missing
 from forecourt.operators.filters import keep_passing
 from forecourt.operators.keyed import keep_last
@@ -51,15 +52,15 @@ def upsert_clean_listings(listings: DataFrame, lake: Lake, every: str | None = N
     its rule, and rare brands keep their name. An ad ends with its record of the latest history
     lines, whichever arrives last.
     """
-    details = blank_missing(lake.read("detail_raw")).withColumnRenamed("line_no", "detail_line_no")
+    history = Clustered(lake.read("detail_raw").withColumnRenamed("line_no", "detail_line_no"), "id")
     regions = lake.read("crawl_regions")
     in_range = {name: is_plausible(name) for name in PLAUSIBLE}
 
     def clean(batch: DataFrame) -> DataFrame:
         survivors = keep_passing(parse_listing_columns(blank_missing(batch)), in_range)
-        # The batch is the small side, so the history is only scanned. An ad without a detail has
-        # no brand and could not pass, so the inner join loses nothing.
-        joined = Lookup(keep_last(survivors, ["id"], ["line_no"]), ["id"]).attach(details, "inner")
+        latest = Lookup(keep_last(survivors, ["id"], ["line_no"]), ["id"])
+        # An ad without a detail has no brand and could not pass, so the inner join loses nothing.
+        joined = latest.attach(blank_missing(history.matching(latest.table)), "inner")
         return as_stored(plausible_ads(parse_detail_columns(joined), regions))
 
     stored = maintain(lake.warehouse, listings, clean, every).select(*schemas.AD.names)
