@@ -3,12 +3,12 @@
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.jobs.daily import daily_update
-from forecourt.jobs.raw_zone import export_csv, import_csv
+from forecourt.jobs.daily import daily_update, initial_load
+from forecourt.jobs.imports import land_csv
+from forecourt.jobs.raw_zone import detail_pass_resume, export_csv
 from forecourt.jobs.warehouse import Load, load_warehouse
 from forecourt.registry import JOBS, REPORTS
 from forecourt.reporting import logger
@@ -49,7 +49,11 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     lake = Lake.open(spark, data_dir, lake_dir, getattr(options, "warehouse", None))
     match options.command:
         case "daily":
-            daily_update(spark, data_dir, lake_dir, options.warehouse, options.load, options.since)
+            daily_update(spark, data_dir, lake_dir, options.warehouse, options.load, options.next)
+        case "init":
+            initial_load(spark, data_dir, lake_dir, options.warehouse, options.instalment)
+        case "details":
+            detail_pass_resume(spark, data_dir, lake_dir, options.instalment)
         case "load":
             load_warehouse(lake, options.load)
         case "job":
@@ -70,8 +74,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
                 print(path)
         case "export-csv":
             export_csv(spark, data_dir, lake_dir, table=options.table)
-        case "import-csv":
-            import_csv(spark, data_dir, table=options.table, source=options.source)
+        case "land-csv":
+            land_csv(spark, data_dir, table=options.table, source=options.source)
 
 
 def _publish(lake: Lake, name: str) -> DataFrame:
@@ -104,10 +108,13 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--lake", help="folder of the zones (default: the data folder)")
         return added
 
+    init = command("init", "build the histories and the warehouse from landed pages alone")
+    details = command("details", "extract the details of all listed ads that have none")
+    for saving in (init, details):
+        saving.add_argument("--instalment", type=int, help="ads to extract between two saves")
+
     daily = command("daily", "refresh the histories, join and clean them, load the warehouse")
-    daily.add_argument(
-        "--since", type=date.fromisoformat, help="skip crawl runs that ended before this day"
-    )
+    daily.add_argument("--next", action="store_true", help="also take in the *_next page tables")
     load = command("load", "load the clean table into the warehouse")
     for loading in (daily, load):
         modes = loading.add_mutually_exclusive_group()
@@ -133,14 +140,14 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
-    for user in (daily, load, report, sql, stream):
+    for user in (init, daily, load, report, sql, stream):
         user.add_argument("--warehouse", help="folder of the warehouse (default: in the lake)")
 
     old = command("superseded", "print the folders of a stored table that are no longer read")
     old.add_argument("table", help="its path in the lake, such as warehouse/ads")
 
     command("export-csv", "write a table as CSV files").add_argument("table", choices=INPUTS)
-    importing = command("import-csv", "land CSV files as an input table", lake=False)
-    importing.add_argument("table", choices=INPUTS)
-    importing.add_argument("source", help="a CSV file or a folder of them")
+    landing = command("land-csv", "land CSV files as an input table", lake=False)
+    landing.add_argument("table", choices=INPUTS)
+    landing.add_argument("source", help="a CSV file or a folder of them")
     return parser

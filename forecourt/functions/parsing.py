@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from forecourt.functions.text import trim
 
@@ -39,6 +40,20 @@ def to_number(text: Column | str) -> Column:
     return _to_double(F.regexp_extract(trim(text), _DECIMAL_NUMBER, 0))
 
 
+def to_finite_number(text: Column | str) -> Column:
+    """Like :func:`to_number`, and null for a number too large for a double."""
+    number = to_number(text)
+    return F.when(F.abs(number) < float("inf"), number)
+
+
+def to_exact_integer(text: Column | str, kind: DataType) -> Column:
+    """Read a number that is whole and within the type's range, such as ``2018.0`` or ``16E2``."""
+    number = to_finite_number(text)
+    # A double would round the last digits of a long number, so its text is read as a decimal.
+    exact = F.when(number == 0, 0).when(F.abs(number) >= 1, trim(text).try_cast("decimal(38, 18)"))
+    return F.when(exact % 1 == 0, exact.try_cast(kind))
+
+
 def parse_price(text: Column | str, parser: str = "current") -> Column:
     """Read a price, ignoring separators and a discount tail: ``$7.450.000-9%`` gives 7450000."""
     return _to_double(F.regexp_replace(text, PRICE_PARSERS[parser], ""))

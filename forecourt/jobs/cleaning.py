@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.jobs.raw_zone import ONE_PER_AD
 from forecourt.operators.profiling import null_counts
 from forecourt.plans.cleaning import Cleaning, join_histories
 from forecourt.reporting import report
@@ -11,13 +12,14 @@ from forecourt.sources.lake import Lake
 
 def write_interim(lake: Lake) -> None:
     """Replace the interim table by the join of the current histories."""
-    listings, details = lake.read("listing_raw"), lake.read("detail_raw")
-    joined = join_histories(lake.read_spread("listing_raw"), details)
+    one_per_ad = lake.listings.last_label() == lake.details.last_label() == ONE_PER_AD
+    joined = join_histories(lake.read_spread("listing_raw"), lake.read("detail_raw"), one_per_ad)
+    label = ONE_PER_AD if one_per_ad else None
     nulls, n_listings, n_details = concurrently(
         lake.spark,
-        lambda: lake.interim.replace(joined, **null_counts(joined)),
-        listings.count,
-        details.count,
+        lambda: lake.interim.replace(joined, label, **null_counts(joined)),
+        lake.listings.stored_rows,
+        lake.details.stored_rows,
     )
     report("joined", listings=n_listings, details=n_details, rows=nulls.pop("rows"), nulls=nulls)
 
@@ -26,11 +28,11 @@ def write_clean(lake: Lake) -> None:
     """Replace the clean table from the interim table, which is built first if there is none."""
     if not lake.interim.is_written():
         write_interim(lake)
-    joined = lake.interim.read()
+    joined, label = lake.interim.read(), lake.interim.last_label()
     cleaning = Cleaning.fit(joined)
     written, steps = concurrently(
         lake.spark,
-        lambda: lake.clean.replace(cleaning.apply(joined, lake.read("crawl_regions"))),
+        lambda: lake.clean.replace(cleaning.apply(joined, lake.read("crawl_regions")), label),
         cleaning.audit().collect,
     )
     removed = {step.rule_name: step.rows_removed for step in steps}

@@ -1,18 +1,51 @@
-"""The daily run, from landed pages to the warehouse."""
+"""The first load and the daily run, from landed pages to the warehouse.
 
-from datetime import date
+Each stage reads what the previous one committed and reports its row counts. All are idempotent, so
+after a stop at any point the whole run is simply started again.
+"""
+
+from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.jobs.cleaning import write_clean, write_interim
-from forecourt.jobs.refresh import refresh_histories
+from forecourt.jobs.raw_zone import write_all_listings, write_pending_details
+from forecourt.jobs.refresh import mark_as_judged, refresh_histories
 from forecourt.jobs.warehouse import Load, load_warehouse, stored_ads
+from forecourt.operators.keyed import without_keys_in
+from forecourt.operators.ordered import number_rows
+from forecourt.reporting import report
+from forecourt.session import map_concurrently
 from forecourt.sources.lake import Lake
 
 
 class StageFailed(RuntimeError):
-    """A stage of the daily run failed, and the later ones were not started."""
+    """A stage of a run failed, and the later ones were not started."""
+
+
+def initial_load(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    warehouse_dir: str | None = None,
+    ads_per_instalment: int | None = None,
+) -> DataFrame:
+    """Build both histories and the warehouse from the landed pages alone; return the warehouse.
+
+    Every page counts, without a stop rule. The daily run can continue from the lake that is left.
+    """
+    lake = replace(Lake.open(spark, data_dir, lake_dir, warehouse_dir), from_nothing=True)
+
+    def list_ads(lake: Lake) -> None:
+        landed = lake.read("search_pages")
+        write_all_listings(lake)
+        mark_as_judged(lake, landed)
+
+    details = partial(write_pending_details, ads_per_instalment=ads_per_instalment)
+    return _run(lake, Load.MERGE, listing=list_ads, detail=details)
 
 
 def daily_update(
@@ -21,22 +54,55 @@ def daily_update(
     lake_dir: str | None = None,
     warehouse_dir: str | None = None,
     load: Load = Load.MERGE,
-    since: date | None = None,
+    next_landing: bool = False,
 ) -> DataFrame:
     """Refresh both histories, join them, clean them and load the warehouse, which is returned.
 
-    Each stage reads what the previous one committed and reports its row counts. All are idempotent,
-    so after a stop at any point the whole run is simply started again. With ``since``, crawl runs
-    that ended before that day are taken as done and their pages are not read.
+    Only crawl runs that are new or have gained a fetch are parsed. Pages may land in the page
+    tables themselves or, with ``next_landing``, beside them in ``<name>_next``.
     """
-    lake, load = Lake.open(spark, data_dir, lake_dir, warehouse_dir), Load(load)
-    stages = {
-        "refresh": partial(refresh_histories, since=since),
-        "join": write_interim,
-        "clean": write_clean,
-        "load": partial(load_warehouse, load=load),
-    }
-    for name, stage in stages.items():
+    lake = replace(Lake.open(spark, data_dir, lake_dir, warehouse_dir), next_landing=next_landing)
+    return _run(lake, Load(load), refresh=refresh_histories)
+
+
+def daily_update_second_day(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Catch up on two landings: one daily run for each, the second on the lake that the first left."""
+    lake_dir = Lake.open(spark, data_dir, lake_dir).root
+    for day_no in (1, 2):
+        report("day_started", day=day_no)
+        warehouse = daily_update(spark, data_dir, lake_dir, next_landing=day_no == 2)
+    return warehouse
+
+
+def history_arrival_order(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Refresh from both landings, then list each stored record's day and place in its history.
+
+    Records that no refresh added have day 0.
+    """
+    lake = Lake.open(spark, data_dir, lake_dir)
+    for next_landing in (False, True):
+        refresh_histories(replace(lake, next_landing=next_landing))
+    days = lake.finds.read().groupBy("id").agg(F.max("day_no").alias("day_no"))
+    histories = {"listing": lake.listings, "detail": lake.details}
+
+    def audit(name: str) -> DataFrame:
+        history = histories[name]
+        # A found ad may have had its detail record from the start.
+        added = without_keys_in(days, history.read_origin(), ["id"])
+        records = history.read().select("id", "line_no").join(added, "id", "left")
+        numbered = number_rows(records.fillna({"day_no": 0}), ["line_no"])
+        return numbered.select(F.lit(name).alias("history"), "id", "day_no", "place", "line_no")
+
+    return DataFrame.union(*map_concurrently(spark, audit, histories))
+
+
+def _run(lake: Lake, load: Load, **raw_stages: Callable[[Lake], object]) -> DataFrame:
+    later = {"join": write_interim, "clean": write_clean, "load": partial(load_warehouse, load=load)}
+    for name, stage in (raw_stages | later).items():
         try:
             stage(lake)
         except Exception as error:

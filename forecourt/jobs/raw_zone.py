@@ -1,56 +1,41 @@
-"""Building, repairing and exchanging the two raw histories."""
+"""Building, repairing and exporting the two raw histories."""
 
-import math
-from itertools import pairwise
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.parsing import null_if_missing
 from forecourt.operators.keyed import keep_first, upsert
+from forecourt.operators.ordered import number_rows
 from forecourt.plans.details import EXPIRED_ERROR, details_of_fetches, first_fetches
 from forecourt.plans.histories import records_per_ad
-from forecourt.plans.tiles import HTTP_OK, first_sightings
+from forecourt.plans.tiles import HTTP_OK, SIGHTING_ORDER, first_sightings
 from forecourt.reporting import report
 from forecourt.scratch import pin_and_measure
 from forecourt.sources import schemas
-from forecourt.sources.csv_files import read_foreign_csv
 from forecourt.sources.lake import Lake
+from forecourt.sources.tables import Table
 
-# A job adds a record only for an ad that has none, so its records need no order among themselves.
-ADDED_LINE_NO = 0
-
-# Label of a write after which a history is known to hold a single record per ad.
+# Label of a write after which a table is known to hold a single record per ad.
 ONE_PER_AD = "one record per ad"
 
-ADS_PER_INSTALMENT = 50_000_000
+# An instalment of the detail pass gives each core a few tasks' worth of pages.
+INSTALMENT_ADS_PER_CORE = 25_000
 
 
-def as_added(records: DataFrame) -> DataFrame:
-    """Give new records the line number with which they enter a history."""
-    return records.withColumn("line_no", F.lit(ADDED_LINE_NO).cast("bigint"))
+def last_line(history: Table) -> int:
+    """The highest line number in use; new records are numbered above it."""
+    return history.read().agg(F.max("line_no")).first()[0] or 0
 
 
-def listing_full_pass(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Replace the listing history by the first sighting of every ad on all landed search pages."""
-    lake = Lake.open(spark, data_dir, lake_dir)
+def write_all_listings(lake: Lake) -> None:
+    """Replace the listing history by each ad's first sighting, numbered in the order of those."""
     ads = first_sightings(lake.read_spread("search_pages"), schemas.LISTING.names)
-    report("listing_full_pass", ads=lake.listings.replace(as_added(ads), ONE_PER_AD)["rows"])
-    return lake.listings.read().drop("line_no")
-
+    numbered = number_rows(ads, SIGHTING_ORDER).withColumnRenamed("place", "line_no")
+    report("listing_full_pass", ads=lake.listings.replace(numbered, ONE_PER_AD)["rows"])
 
-def detail_pass_resume(
-    spark: SparkSession,
-    data_dir: str,
-    lake_dir: str | None = None,
-    ads_per_instalment: int = ADS_PER_INSTALMENT,
-) -> DataFrame:
-    """Add the first fetch of every listed ad that has no detail record, not even a failed one.
 
-    Records are committed in instalments, so a stopped pass resumes after the last one. Their
-    ``origin`` is ``fetched``; that of the records the pass started from is ``checkpoint``.
-    """
-    lake = Lake.open(spark, data_dir, lake_dir)
+def write_pending_details(lake: Lake, ads_per_instalment: int | None = None) -> Table:
+    """Add the details of the listed ads that have none, and return the history with ``origin``."""
     history, pages = lake.details.with_columns(origin=schemas.TEXT), lake.read_spread("ad_pages")
     is_pending = F.col("detailed") == 0
     work, counts = pin_and_measure(
@@ -63,18 +48,45 @@ def detail_pass_resume(
     )
     report("detail_pass_started", **counts)
 
-    fetches = work.where(is_pending & F.isnotnull("fetch_id"))
-    for stretch in _fetch_ranges(fetches, math.ceil(counts["landed"] / ads_per_instalment)):
-        details = details_of_fetches(pages, fetches.where(stretch))
-        saved = history.append(as_added(details).withColumn("origin", F.lit("fetched")))
-        report("detail_pass_saved", ads=saved["rows"])
+    # Instalments are ranges of fetch ids, which the scan of the pages can prune by.
+    fetches = number_rows(work.where(is_pending).select("fetch_id").dropna(), ["fetch_id"])
+    fetches = fetches.withColumn("line_no", F.col("place") + last_line(history))
+    size = ads_per_instalment or INSTALMENT_ADS_PER_CORE * lake.spark.sparkContext.defaultParallelism
+    for done in range(0, counts["landed"], size):
+        instalment = fetches.where(F.col("place").between(done + 1, done + size))
+        details = details_of_fetches(pages, instalment).withColumn("origin", F.lit("fetched"))
+        report("detail_pass_saved", ads=history.append(details)["rows"])
     written = history.replace(history.read().fillna({"origin": "checkpoint"}))
     report(
         "detail_pass_finished",
         records=written["rows"],
         pending=counts["pending"] - counts["landed"],
     )
-    return history.read().select("id", "line_no", "origin", *schemas.DETAIL_FIELDS.names)
+    return history
+
+
+def listing_full_pass(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Replace the listing history by the first sighting of every ad on all landed search pages."""
+    lake = Lake.open(spark, data_dir, lake_dir)
+    write_all_listings(lake)
+    return lake.listings.read().drop("line_no")
+
+
+def detail_pass_resume(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    ads_per_instalment: int | None = None,
+) -> DataFrame:
+    """Add the first fetch of every listed ad that has no detail record, not even a failed one.
+
+    Records are committed in instalments, so a stopped pass resumes after the last one. Their
+    ``origin`` is ``fetched``; that of the records the pass started from is ``checkpoint``. The
+    returned ``line_no`` is the line in that checkpoint, and 0 for the fetched records.
+    """
+    history = write_pending_details(Lake.open(spark, data_dir, lake_dir), ads_per_instalment)
+    line = F.when(F.col("origin") == "checkpoint", F.col("line_no")).otherwise(0).alias("line_no")
+    return history.read().select("id", line, "origin", *schemas.DETAIL_FIELDS.names)
 
 
 def detail_retry_errors(
@@ -88,8 +100,8 @@ def detail_retry_errors(
 
     outcomes = keep_first(records.select("id", "line_no", "error"), ["id"], ["line_no"])
     failed = outcomes.where(null_if_missing(F.col("error")) != EXPIRED_ERROR)
-    repairs = details_of_fetches(answered, first_fetches(answered).join(failed, "id", "left_semi"))
-    repairs = as_added(repairs).withColumn("retried", F.lit(True))
+    repairs = details_of_fetches(answered, first_fetches(answered).join(failed, "id"))
+    repairs = repairs.withColumn("retried", F.lit(True))
     repaired = upsert(keep_first(records, ["id"], ["line_no"]), repairs, ["id"])
     report("detail_retry", **history.replace(repaired, ONE_PER_AD, retried=F.count_if("retried")))
     return history.read().drop("line_no")
@@ -110,23 +122,3 @@ def export_csv(
     files = lake.csv_table(f"raw/csv/{table}", schemas.INPUTS[table])
     report("csv_export", table=table, **files.replace(lake.read(table)))
     return files.read()
-
-
-def import_csv(spark: SparkSession, data_dir: str, *, table: str, source: str) -> DataFrame:
-    """Land another tool's CSV files as an input table that does not exist yet."""
-    lake = Lake.open(spark, data_dir, data_dir)
-    rows = read_foreign_csv(spark, source, schemas.INPUTS[table])
-    rows.write.parquet(lake.input_path(table))
-    landed = spark.read.parquet(lake.input_path(table))
-    report("csv_import", table=table, rows=landed.count())
-    return landed
-
-
-def _fetch_ranges(fetches: DataFrame, count: int) -> list[Column]:
-    """Conditions that cut all fetch ids into ranges of similar size, which a scan can prune by."""
-    if count <= 1:
-        return [F.lit(True)] * count
-    quantiles = fetches.approxQuantile("fetch_id", [i / count for i in range(1, count)], 0.001)
-    cuts, fetch = sorted(set(map(int, quantiles))), F.col("fetch_id")
-    inner = [(fetch > low) & (fetch <= high) for low, high in pairwise(cuts)]
-    return [fetch <= cuts[0], *inner, fetch > cuts[-1]]

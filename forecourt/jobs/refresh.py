@@ -1,18 +1,28 @@
-"""Adding newly posted ads to the raw histories."""
+"""Adding newly posted ads to the raw histories.
 
+A refresh first stores the ads that it finds. Each history then takes in the finds that it has not
+seen yet, so the two can be refreshed in either order, apart or together, and again after a stop.
+"""
+
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.jobs.raw_zone import ONE_PER_AD, as_added
+from forecourt.jobs.raw_zone import ONE_PER_AD, last_line
+from forecourt.operators.columns import conform
 from forecourt.operators.keyed import keep_first, without_keys_in
+from forecourt.operators.ordered import number_rows
 from forecourt.plans.details import details_of_fetches, first_fetches
-from forecourt.plans.refresh import Crawl, crawl_runs, pages_of_runs
+from forecourt.plans.refresh import NEW_AD_COLUMNS, Crawl, crawl_runs, pages_of_runs
+from forecourt.plans.tiles import SIGHTING_ORDER
 from forecourt.reporting import report
-from forecourt.scratch import observe, pin, pin_table
+from forecourt.scratch import pin, pin_table
 from forecourt.session import concurrently
 from forecourt.sources import schemas
+from forecourt.sources.folders import Folder
 from forecourt.sources.lake import Lake
 from forecourt.sources.tables import Table
 
@@ -26,18 +36,45 @@ REPLAYED_FINDS = schemas.schema(
 )
 
 
-def refresh_histories(lake: Lake, since: date | None = None) -> None:
-    """Add the new ads to both histories, from all landed runs or those active ``since`` a day.
+def refresh_histories(lake: Lake) -> None:
+    """Add the ads that the newly landed pages show to both histories."""
+    store_finds(lake)
+    concurrently(lake.spark, partial(_refresh_details, lake), partial(_refresh_listings, lake))
+
+
+def store_finds(lake: Lake) -> None:
+    """Judge each run that is new or has gained a fetch, whole and however old, and store its finds.
 
-    Details go first. An ad stops being new once it is listed, so in the other order a stop between
-    the two writes would leave it without details for good.
+    Other runs are not parsed again: with their finds known, they could only stop earlier. Each
+    refresh that has runs to judge is the next *day*.
     """
-    pages = lake.read_spread("search_pages")
-    if since:
-        pages = pages_of_runs(pages, crawl_runs(pages, F.col("last_day") >= since))
-    new_ads = pin(Crawl.read(lake, pages).walk().new_ads())
-    _add_details(lake, new_ads)
-    _add_records(lake.listings, new_ads, "listings_refreshed")
+    judged, pages = lake.judged_fetches, lake.read_spread("search_pages")
+    day_no = int(judged.last_label() or 0) + 1
+    if judged.is_written():
+        fetches = lake.read("search_pages").join(
+            judged.read().select("fetch_id", F.lit(True).alias("judged")), "fetch_id", "left"
+        )
+        runs = crawl_runs(fetches, F.col("is_open"), is_open=F.bool_or(F.isnull("judged")))
+        if not runs.figures["runs"]:
+            return
+        pages = pages_of_runs(pages, runs)
+
+    earlier, listed = lake.finds.stored_rows(), _finds_taken(lake.listings)
+    known = lake.read("listing_raw").select("id")
+    known = known.union(lake.finds.read().where(F.col("find_no") > listed).select("id"))
+    walk = Crawl.of(pages, known, lake.read("crawl_regions")).walk()
+    finds = number_rows(walk.new_ads([*NEW_AD_COLUMNS, *SIGHTING_ORDER]), SIGHTING_ORDER)
+    finds = finds.withColumns({"find_no": F.col("place") + earlier, "day_no": F.lit(day_no)})
+    found = lake.finds.append(finds)["rows"]
+    report("runs_judged", day=day_no, new_fetches=mark_as_judged(lake, pages, day_no), new_ads=found)
+
+
+def mark_as_judged(lake: Lake, pages: DataFrame, day_no: int | None = None) -> int:
+    """Record and count these pages' new fetches. Files that landed meanwhile are not among them."""
+    judged = lake.judged_fetches
+    fetches = pages.select(*judged.schema.names).distinct().join(judged.read(), "fetch_id", "anti")
+    label = str(day_no) if day_no else judged.last_label()
+    return judged.append(fetches, label)["rows"]
 
 
 def refresh_listing_history(
@@ -45,16 +82,18 @@ def refresh_listing_history(
 ) -> DataFrame:
     """The listing half of a refresh: add the new ads and keep each known one's first record."""
     lake = Lake.open(spark, data_dir, lake_dir)
-    _add_records(lake.listings, Crawl.read(lake).walk().new_ads(), "listings_refreshed")
+    store_finds(lake)
+    _refresh_listings(lake)
     return lake.listings.read().drop("line_no")
 
 
 def refresh_detail_history(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """The detail half of a refresh, to be run first: add the first fetch of each new ad."""
+    """The detail half of a refresh: add the first fetch of each new ad."""
     lake = Lake.open(spark, data_dir, lake_dir)
-    _add_details(lake, Crawl.read(lake).walk().new_ads(["id"]))
+    store_finds(lake)
+    _refresh_details(lake)
     return lake.details.read().drop("line_no")
 
 
@@ -86,21 +125,46 @@ def refresh_replay_by_day(
     return finds.read()
 
 
-def _add_details(lake: Lake, new_ads: DataFrame) -> None:
-    pages = lake.read_spread("ad_pages")
-    wanted = without_keys_in(new_ads.select("id"), lake.details.read(), ["id"])
-    fetches = first_fetches(pages).join(wanted, "id", "left_semi")
-    # An ad that a search page has only just shown is live, whatever notice its page carries.
-    details = details_of_fetches(pages, fetches, honour_expiry=False)
-    _add_records(lake.details, details.select(*schemas.DETAIL.names), "details_refreshed")
-
-
-def _add_records(history: Table, records: DataFrame, event: str) -> None:
-    """Leave the history with one record per ad, rewriting it only if it may have repeats."""
-    records, added = observe(as_added(records), rows=F.count("*"))
-    if history.last_label() == ONE_PER_AD:
-        history.append(records, ONE_PER_AD)
-    else:
-        stored = keep_first(history.read(), ["id"], ["line_no"])
-        history.replace(stored.unionByName(records, allowMissingColumns=True), ONE_PER_AD)
-    report(event, new=added.get["rows"], total=sum(commit.rows for commit in history.commits()))
+def _refresh_listings(lake: Lake) -> None:
+    _take_finds(lake, lake.listings, lambda ads: ads, "listings_refreshed")
+
+
+def _refresh_details(lake: Lake) -> None:
+    def details_of(ads: DataFrame) -> DataFrame:
+        fetches = first_fetches(lake.read("ad_pages")).join(ads.select("id", "line_no"), "id")
+        # An ad that a search page has only just shown is live, whatever notice its page carries.
+        return details_of_fetches(lake.read_spread("ad_pages"), fetches, honour_expiry=False)
+
+    _take_finds(lake, lake.details, details_of, "details_refreshed")
+
+
+def _take_finds(
+    lake: Lake, history: Table, records_of: Callable[[DataFrame], DataFrame], event: str
+) -> None:
+    """Add records for the finds that are new to the history, after its last line and in order.
+
+    It is left with one record per ad, and is rewritten only if it may have repeats.
+    """
+    taken, found, added = _finds_taken(history), lake.finds.stored_rows(), 0
+    is_tidy = history.last_label() == ONE_PER_AD
+    if found > taken or not is_tidy:
+        stored, last = history.read(), last_line(history)
+        ads = without_keys_in(lake.finds.read().where(F.col("find_no") > taken), stored, ["id"])
+        records = records_of(ads.withColumn("line_no", F.col("find_no") - taken + last))
+        records = conform(records, history.schema)
+        if not is_tidy:
+            records = keep_first(stored, ["id"], ["line_no"]).union(records)
+        write = history.append if is_tidy else history.replace
+        added = write(records, ONE_PER_AD, added=F.count_if(F.col("line_no") > last))["added"]
+    if found > taken:
+        _progress(history).publish_text(str(found), "")
+    report(event, new=added, total=history.stored_rows())
+
+
+def _finds_taken(history: Table) -> int:
+    return max((int(name) for name in _progress(history).names() if name.isdigit()), default=0)
+
+
+def _progress(history: Table) -> Folder:
+    """Holds an empty file for each number of finds that the history has taken in."""
+    return Folder(history.spark, f"{history.path}/_finds_taken")

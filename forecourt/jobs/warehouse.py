@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.jobs.cleaning import write_clean
+from forecourt.jobs.raw_zone import ONE_PER_AD
 from forecourt.operators.checks import require_domain
 from forecourt.operators.columns import conform, mapped_schema
-from forecourt.operators.keyed import has_repeats, upsert
+from forecourt.operators.keyed import upsert
 from forecourt.plans.cleaning import as_stored
 from forecourt.plans.market import BOX_PLOT_FROM_YEAR, brand_price_boxes
 from forecourt.plans.positivity import with_dealer_flag
@@ -53,8 +54,7 @@ def load_warehouse(lake: Lake, load: Load = Load.MERGE) -> None:
     if not lake.clean.is_written():
         write_clean(lake)
     clean, warehouse = lake.clean.read(), lake.warehouse
-    # After a refresh no ad repeats, and a look at the ids saves shuffling the whole rows.
-    batch = as_stored(latest_per_ad(clean) if has_repeats(clean, ["id"]) else clean)
+    batch = as_stored(clean if lake.clean.last_label() == ONE_PER_AD else latest_per_ad(clean))
     if load == Load.FULL_RELOAD:
         retyped = dataclasses.replace(warehouse, schema=mapped_schema(batch.columns, RELOAD_TYPES))
         stored = retyped.replace(batch)

@@ -4,9 +4,22 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
-
-from forecourt.functions.parsing import MISSING_MARKERS, null_if_missing, null_if_nan, to_number
+from pyspark.sql.types import (
+    DataType,
+    IntegralType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from forecourt.functions.parsing import (
+    MISSING_MARKERS,
+    null_if_missing,
+    null_if_nan,
+    to_exact_integer,
+    to_finite_number,
+)
 
 MEASURE, VALUE = "measure_name", "value"
 
@@ -53,12 +66,15 @@ def blank_nans(df: DataFrame) -> DataFrame:
     return df.withColumns({name: null_if_nan(F.col(name)) for name in numbers})
 
 
-def coerce_numbers(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Make the columns doubles, whatever they were; text that is no number becomes null."""
-    kinds = dict(df.dtypes)
-    return df.withColumns(
-        {c: to_number(c) if kinds[c] == "string" else F.col(c).cast("double") for c in columns}
-    )
+def coerce_numbers(df: DataFrame, schema: StructType) -> DataFrame:
+    """Give the schema's numeric columns their types; a value that is no such number becomes null."""
+
+    def coerced(field: StructField) -> Column:
+        text, is_whole = F.col(field.name).cast("string"), isinstance(field.dataType, IntegralType)
+        return to_exact_integer(text, field.dataType) if is_whole else to_finite_number(text)
+
+    numeric = [f for f in schema if isinstance(f.dataType, NumericType) and f.name in df.columns]
+    return df.withColumns({field.name: coerced(field) for field in numeric})
 
 
 def add_suffix(df: DataFrame, suffix: str, keep: Iterable[str] = ()) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.lookup import Lookup
+
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's earliest row by ``order``, nulls first.
@@ -19,11 +21,6 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     return _keep(df, keys, order, F.max_by)
 
 
-def has_repeats(df: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether any key is on more than one row. Only the key columns are read."""
-    return df.groupBy(*keys).count().where(F.col("count") > 1).count() > 0
-
-
 def without_keys_in(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The uniquely keyed rows whose key is not in ``other``, where keys may repeat any amount."""
     return df.join(other.select(*keys).distinct(), list(keys), "left_anti")
@@ -35,15 +32,23 @@ def upsert(
     """Insert the batch's new keys and update its stored ones; both have one row per key.
 
     A stored row takes the batch's values, even null, in the ``update`` columns, by default all.
+    Only those columns are compared, so while few rows differ, no whole row is shuffled.
     """
-    others = [name for name in target.columns if name not in keys]
-    stored = target.select(*keys, F.struct(*others).alias("_stored"))
-    arrived = batch.select(*keys, F.struct(*others).alias("_arrived"))
-    newest, oldest = F.coalesce("_arrived", "_stored"), F.coalesce("_stored", "_arrived")
-    merged = {
-        name: (newest if update is None or name in update else oldest)[name] for name in others
-    }
-    return stored.join(arrived, list(keys), "full").withColumns(merged).select(*target.columns)
+    keys, batch = list(keys), batch.select(*target.columns)
+    if update is None:
+        return target.join(batch, keys, "left_anti").select(*target.columns).union(batch)
+    stored = target.select(*keys, F.struct(*update).alias("_stored"))
+    changes = Lookup(
+        batch.select(*keys, F.struct(*update).alias("_arrived"))
+        .join(stored, keys, "left")
+        .where(~F.col("_arrived").eqNullSafe(F.col("_stored")))
+        .select(*keys, F.when(F.isnotnull("_stored"), F.col("_arrived")).alias("_update")),
+        keys,
+    )
+    newest = F.coalesce("_update", F.struct(*update))
+    updated = changes.attach(target).withColumns({name: newest[name] for name in update})
+    inserted = changes.attach(batch, "inner").where(F.isnull("_update"))
+    return updated.union(inserted).drop("_update")
 
 
 def _keep(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.markup import Select, select_elements, text_at
 from forecourt.functions.sellers import PRIVATE, PROFESSIONAL
 from forecourt.functions.text import preview, split_nonblank, trim
+from forecourt.operators.columns import select_present
 from forecourt.operators.keyed import keep_first
 from forecourt.operators.lookup import Lookup
 from forecourt.operators.ordered import top_rows
@@ -82,7 +83,7 @@ def details_of(pages: DataFrame, honour_expiry: bool = True) -> DataFrame:
         .when(status != HTTP_OK, http_error(status))
         .when(expired, EXPIRED_ERROR)
     )
-    return parts.withColumns(fields).select(*FETCH_ORDER, *schemas.DETAIL.names)
+    return select_present(parts.withColumns(fields), [*FETCH_ORDER, *schemas.DETAIL_HISTORY.names])
 
 
 def http_error(status: Column) -> Column:
@@ -114,15 +115,14 @@ def first_fetches(pages: DataFrame) -> DataFrame:
 def details_of_fetches(
     pages: DataFrame, fetches: DataFrame, honour_expiry: bool = True
 ) -> DataFrame:
-    """One detail record for each of the chosen fetches.
+    """One detail record for each of the chosen fetches, with its ``line_no`` if it has one.
 
     No other page is parsed, and files outside their range of fetch ids are not even read.
     """
-    ids = Lookup(
-        fetches.select("fetch_id"), ["fetch_id"], low=F.min("fetch_id"), high=F.max("fetch_id")
-    )
+    wanted = select_present(fetches, ["fetch_id", "line_no"])
+    ids = Lookup(wanted, ["fetch_id"], low=F.min("fetch_id"), high=F.max("fetch_id"))
     in_range = pages.where(F.col("fetch_id").between(ids.figures["low"], ids.figures["high"]))
-    chosen = ids.attach(in_range, "left_semi")
+    chosen = ids.attach(in_range, "inner")
     return details_of(chosen, honour_expiry).dropDuplicates(["fetch_id"])
 
 

@@ -32,11 +32,12 @@ PAGE_ORDER = ["page_no", *FETCH_ORDER]
 NEW_AD_COLUMNS = ["id", "titulo", "precio_clp", *FACTS, "region", "url", "fecha_scraping"]
 
 
-def crawl_runs(pages: DataFrame, wanted: Column) -> Lookup:
-    """The runs that meet a condition on their first day, ``run_day``, or their ``last_day``."""
-    day = F.col("fetched_at").cast("date")
-    runs = pages.groupBy("run_id").agg(F.min(day).alias("run_day"), F.max(day).alias("last_day"))
-    return Lookup(runs.where(wanted).drop("last_day"), ["run_id"], start=F.min("run_day"))
+def crawl_runs(fetches: DataFrame, wanted: Column, **facts: Column) -> Lookup:
+    """The runs that meet a condition on their first day, ``run_day``, or on further aggregates."""
+    facts["run_day"] = F.min(F.col("fetched_at").cast("date"))
+    runs = fetches.groupBy("run_id").agg(*(fact.alias(name) for name, fact in facts.items()))
+    chosen = runs.where(wanted).select("run_id", "run_day")
+    return Lookup(chosen, ["run_id"], start=F.min("run_day"), runs=F.count("*"))
 
 
 def pages_of_runs(pages: DataFrame, runs: Lookup) -> DataFrame:
@@ -127,7 +128,7 @@ class Walk:
 
     def new_ads(self, columns: list[str] = NEW_AD_COLUMNS) -> DataFrame:
         """One row per new ad, from the run that saw it first."""
-        sightings = self.new_sightings.select(*columns, *FETCH_ORDER)
+        sightings = self.new_sightings.select(*dict.fromkeys([*columns, *FETCH_ORDER]))
         return keep_first(sightings, ["id"], FETCH_ORDER).select(*columns)
 
     def legs(self) -> DataFrame:
@@ -164,7 +165,7 @@ def _tiles(pages: DataFrame) -> DataFrame:
     parsed = parse_search_pages(pages).withColumn("n_ads", F.size("accepted"))
     caption = F.when(F.col("title_source") == "alt", F.col("titulo"))
     tiles = sightings_of(parsed, keep_empty_pages=True).withColumn("titulo", caption)
-    return tiles.select(*LEG, *PAGE_ORDER, "n_ads", "slot", *NEW_AD_COLUMNS)
+    return tiles.select(*LEG, *PAGE_ORDER, "tile_no", "n_ads", "slot", *NEW_AD_COLUMNS)
 
 
 def _numbered_fetches(tiles: DataFrame) -> DataFrame:

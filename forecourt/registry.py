@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from forecourt.jobs import cleaning as cleaning_jobs
-from forecourt.jobs import daily, modelling, raw_zone, warehouse
+from forecourt.jobs import daily, imports, modelling, raw_zone, warehouse
 from forecourt.jobs import refresh as refresh_jobs
 from forecourt.plans import (
     catalog,
@@ -20,6 +20,7 @@ from forecourt.plans import (
     page_layout,
     positivity,
     premium,
+    price_history,
     raw_prices,
     refresh,
     specifications,
@@ -33,7 +34,12 @@ def _by_name(*functions: Callable[..., DataFrame]) -> dict[str, Callable[..., Da
 
 # Each takes (spark, data_dir, lake_dir), writes the lake and returns what it stored.
 JOBS = _by_name(
+    daily.initial_load,
     daily.daily_update,
+    daily.daily_update_second_day,
+    daily.history_arrival_order,
+    imports.import_csv,
+    imports.import_catalog,
     raw_zone.listing_full_pass,
     raw_zone.detail_pass_resume,
     raw_zone.detail_retry_errors,
@@ -74,6 +80,7 @@ REPORTS = _by_name(
     raw_prices.raw_price_histogram,
     raw_prices.price_text_review,
     raw_prices.price_parser_comparison,
+    price_history.ad_price_history,
     cleaning.parse_listing_fields,
     cleaning.parse_detail_fields,
     cleaning.raw_numeric_describe,

@@ -9,7 +9,7 @@ import unicodedata
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegralType, StructType
+from pyspark.sql.types import StructType
 
 from forecourt.operators.columns import blank_missing, coerce_numbers, conform
 from forecourt.sources.tables import Table
@@ -47,15 +47,9 @@ def read_foreign_csv(spark: SparkSession, path: str, schema: StructType) -> Data
     """
     cells = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
     cells = blank_missing(cells.toDF(*_column_names(cells.columns, schema.names)))
-    present = [field for field in schema if field.name in cells.columns]
-    cells = coerce_numbers(cells, [f.name for f in present if f.dataType == DoubleType()])
-    typed = {"line_no": F.monotonically_increasing_id() + 1}
-    for field in present:
-        cell = F.col(field.name)
-        if isinstance(field.dataType, IntegralType):
-            # Tools without nullable integers write 2018 as 2018.0.
-            cell = F.regexp_replace(cell, r"\.0+\z", "")
-        typed[field.name] = cell.try_cast(field.dataType)
+    cells = coerce_numbers(cells, schema)
+    typed = {f.name: F.col(f.name).try_cast(f.dataType) for f in schema if f.name in cells.columns}
+    typed.setdefault("line_no", F.monotonically_increasing_id() + 1)
     return conform(cells.withColumns(typed), schema)
 
 

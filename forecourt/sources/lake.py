@@ -28,12 +28,18 @@ SMALL_INPUT_BYTES_PER_CORE = 4 << 20
 
 @dataclass(frozen=True)
 class Lake:
-    """The stored tables of one deployment."""
+    """The stored tables of one deployment.
+
+    With ``from_nothing``, the histories and the warehouse start empty and not from the data folder.
+    With ``next_landing``, the page tables also hold the pages in ``<name>_next``.
+    """
 
     spark: SparkSession
     data_dir: str
     root: str
     warehouse_dir: str
+    from_nothing: bool = False
+    next_landing: bool = False
 
     @classmethod
     def open(
@@ -58,7 +64,11 @@ class Lake:
         schema, table = schemas.INPUTS[name], self._holder(name)
         if name == "detail_raw" or table.is_written():
             return conform(table.read(), schema)
-        return self.spark.read.schema(schema).parquet(table.origin)
+        rows = self.spark.read.schema(schema).parquet(self.input_path(name))
+        if self.next_landing and f"{name}_next" in schemas.INPUTS:
+            # A fetch that lands again may differ from its first copy, which is the one that counts.
+            return rows.union(self.read(f"{name}_next").join(rows, "fetch_id", "left_anti"))
+        return rows
 
     def read_spread(self, name: str) -> DataFrame:
         """Like :meth:`read`, for costly work per row: a small table is dealt out to all cores.
@@ -78,8 +88,8 @@ class Lake:
         return f"{self.data_dir}/{name}.parquet"
 
     def table(self, name: str, schema: StructType, origin: str | None = None) -> Table:
-        """The table at ``name`` below the lake, optionally starting from a landed input."""
-        return Table(self.spark, f"{self.root}/{name}", schema, origin and self.input_path(origin))
+        """The table at ``name`` below the lake, optionally starting from the files at ``origin``."""
+        return Table(self.spark, f"{self.root}/{name}", schema, origin)
 
     def keyed_table(
         self,
@@ -102,12 +112,27 @@ class Lake:
     @property
     def listings(self) -> Table:
         """The history of ads as search pages showed them."""
-        return self.table("raw/listings", schemas.LISTING_HISTORY, "listing_raw")
+        return self.table("raw/listings", schemas.LISTING_HISTORY, self._start_of("listing_raw"))
 
     @property
     def details(self) -> Table:
         """The history of what each ad's own page said."""
-        return self.table("raw/details", schemas.DETAIL_HISTORY, "detail_raw")
+        return self.table("raw/details", schemas.DETAIL_HISTORY, self._start_of("detail_raw"))
+
+    @property
+    def judged_fetches(self) -> Table:
+        """The search fetches that need not be read again unless their run gains another."""
+        return self.table("raw/judged_fetches", schemas.JUDGED_FETCHES)
+
+    @property
+    def finds(self) -> Table:
+        """The ads that refreshes found, from which both histories take their new records."""
+        return self.table("raw/finds", schemas.FINDS)
+
+    @property
+    def catalog(self) -> Table:
+        """The vehicle catalog: the latest imported edition, or else the landed one."""
+        return self._holder("spec_catalog")
 
     @property
     def interim(self) -> Table:
@@ -139,7 +164,7 @@ class Lake:
             self.spark,
             self.warehouse_dir,
             schemas.CLEAN,
-            self.input_path("warehouse_ads"),
+            self._start_of("warehouse_ads"),
             key=["id"],
             combine=latest_per_ad,
         )
@@ -154,7 +179,10 @@ class Lake:
                 return self.details
             case "warehouse_ads":
                 return self.warehouse
-        return self.table(f"raw/{name}", schemas.INPUTS[name], name)
+        return self.table(f"raw/{name}", schemas.INPUTS[name], self.input_path(name))
+
+    def _start_of(self, name: str) -> str | None:
+        return None if self.from_nothing else self.input_path(name)
 
 
 def latest_per_ad(records: DataFrame) -> DataFrame:

@@ -74,12 +74,16 @@ DETAIL_FIELDS = schema(
 )
 DETAIL = schema(schema(id=BIGINT), DETAIL_FIELDS)
 
-# line_no orders the records that one ad has in a history; lower is earlier.
+# line_no is unique within a history and follows arrival; lower is earlier.
 LISTING_HISTORY = schema(schema(line_no=BIGINT), LISTING)
 DETAIL_HISTORY = schema(schema(line_no=BIGINT), DETAIL)
 SOURCE_LINES = schema(line_no=BIGINT, detail_line_no=BIGINT)
 INTERIM = schema(SOURCE_LINES, LISTING, DETAIL_FIELDS)
 
+# The search fetches that refreshes have judged, and the ads that they found, numbered throughout.
+JUDGED_FETCHES = pick(SEARCH_PAGES, "run_id", "fetch_id")
+FINDS = schema(schema(find_no=BIGINT, day_no=INT), LISTING)
+
 AD = schema(
     id=BIGINT,
     titulo=TEXT,
@@ -145,6 +149,7 @@ SPEC_CATALOG = schema(
 MODEL_RULES = schema(rule_no=BIGINT, kind=TEXT, marca_norm=TEXT, patron=TEXT, destino=TEXT)
 CRAWL_REGIONS = schema(slug=TEXT, crawl_order=INT, nombre=TEXT)
 STOP_WORDS = schema(word=TEXT, kind=TEXT)
+CSV_FILES = schema(file_id=BIGINT, kind=TEXT, content=TEXT)
 
 INPUTS = {
     "search_pages": SEARCH_PAGES,
@@ -156,4 +161,7 @@ INPUTS = {
     "model_rules": MODEL_RULES,
     "crawl_regions": CRAWL_REGIONS,
     "stop_words": STOP_WORDS,
+    "search_pages_next": SEARCH_PAGES,
+    "ad_pages_next": AD_PAGES,
+    "csv_files": CSV_FILES,
 }

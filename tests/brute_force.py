@@ -3,7 +3,9 @@
 import json
 import re
 from collections import Counter, defaultdict
+from contextlib import suppress
 from dataclasses import dataclass, field
+from datetime import date
 from functools import cached_property
 from html.parser import HTMLParser
 from itertools import groupby
@@ -106,7 +108,7 @@ def similarity(a: str, b: str) -> float:
 
 def tile_elements(page: dict) -> list[Element] | None:
     try:
-        listing = json.loads(page["body"])["listing"]
+        listing = json.loads(page["body"], parse_constant={}.__getitem__)["listing"]
     except (ValueError, TypeError, KeyError):
         return None
     is_usable = page["http_status"] == 200 and isinstance(listing, str)
@@ -369,6 +371,27 @@ class Crawler:
             finds += [tile | {"run_day": day} for tile in found.values()]
         return only(finds, "id", "run_day", "run_id", "region", "page_no", "precio_clp")
 
+    def ad_price_history(self) -> list[dict]:
+        seen = [(row, (0, row["line_no"])) for row in self.listings]
+        seen += [(_dated(tile), (1, *IN_TIME(tile), tile["tile_no"])) for tile in self.extract_tiles()]
+        sightings = []
+        for row, order in seen:
+            digits = re.sub("[^0-9]", "", re.split("-[0-9,.]+%", row["precio_clp"] or "")[0])
+            with suppress(ValueError):
+                day = date.fromisoformat(row["fecha_scraping"])
+                if str(day) == row["fecha_scraping"] and 10**6 <= int(digits) <= 250 * 10**6:
+                    sightings.append((row["id"], day, order, int(digits)))
+        spells = []
+        for (ad, price), stretch in groupby(sorted(sightings), itemgetter(0, 3)):
+            days = [day for _, day, _, _ in stretch]
+            before = spells[-1] if spells and spells[-1]["id"] == ad else None
+            spells.append(
+                {"id": ad, "spell_no": before["spell_no"] + 1 if before else 1, "precio_clp": price}
+                | {"first_seen": days[0], "last_seen": days[-1], "n_sightings": len(days)}
+                | {"change_clp": before and price - before["precio_clp"]}
+            )
+        return spells
+
     def stream_first_seen_ads(self) -> list[dict]:
         sightings = (tile | {"first_seen": tile["fetched_at"]} for tile in self.first_sightings())
         return only(

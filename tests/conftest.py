@@ -29,16 +29,24 @@ def spark(tmp_path_factory):
     return session
 
 
+class Folders(dict):
+    """Data folders by name. The generated ones are looked for only when a test asks for them."""
+
+    GENERATED = {"small": "sf0.001", "medium": "sf0.01", "large": "sf0.1"}
+
+    def __missing__(self, name: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+        return str(Path(os.environ["TEST_DATA_DIR"], self.GENERATED[name]))
+
+
 @pytest.fixture(scope="session")
-def folders(tmp_path_factory) -> dict[str, str]:
-    """The generated tables at two sizes, a small set of awkward rows, and empty tables."""
-    generated = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "small": str(generated / "sf0.001"),
-        "medium": str(generated / "sf0.01"),
-        "awkward": write_inputs(tmp_path_factory.mktemp("awkward"), **made_up.awkward_tables()),
-        "empty": write_inputs(tmp_path_factory.mktemp("empty")),
-    }
+def folders(tmp_path_factory) -> Folders:
+    """The generated tables at three sizes, a small set of awkward rows, and empty tables."""
+    return Folders(
+        awkward=write_inputs(tmp_path_factory.mktemp("awkward"), **made_up.awkward_tables()),
+        empty=write_inputs(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture(scope="session")

@@ -136,6 +136,9 @@ ODD_BODIES = [
     json.dumps({"listing": tile(16)}) + " trailing",
     json.dumps({"listing": tile(17)}) + ", {}",
     json.dumps({"inner": {"listing": tile(18)}}),
+    json.dumps({"listing": tile(171)}) + "] junk",
+    json.dumps({"listing": tile(172), "n": float("nan")}),
+    json.dumps({"listing": tile(173)})[:-1] + ', "m": {"a": 1, "a": 2}}',
 ]
 ODD_AD_PAGES = [
     None,
@@ -163,6 +166,19 @@ ODD_AD_PAGES = [
     seller_block('<img title="profesional"><img title=Profesional><img title="Particular"><img>'),
     seller_block("") + '<img title="Profesional">',
 ]
+ODD_CSV_FILES = [
+    ("listing", '\N{BYTE ORDER MARK}"titulo",id,año,,line_no,destacado\r\n"a,""b""\r\n\r\nc\\",007, 2018 ,x,9,TRUE'),
+    ("listing", 'id,destacado,marca\n\n1,yes,Kyvo\n1,false,\n""\n2,true,x,\n3\nid,destacado\n4.0\n 5\n'),
+    ("listing", f"id,url\n{'9' * 18},a\rb\n{'9' * 19},c\n6,\"N/A\"\n"),
+    ("listing", "<html>\n<p>Access denied</p>"),
+    ("Listing", "id\n7"),
+    ("detail", None),
+    ("detail", ""),
+    ("detail", "\n\r\nid,marca\r\n"),
+    ("detail", '\ndescripcion,id,año\n"' + '🚗 "" ,' * 20_000 + '",8,2018\n NA,8\n'),
+    ("catalog", "Año,Puertas,Tasación,marca\n2018.0,16000E-1, +9007199254740993\xa0,x\n1,2,3,4,5"),
+    ("catalog", 'Año,Puertas,Tasación\n3e9,"115,5",1e19\n20.5,4d,1e-30\n-0,inf,.5e1\ns/i,1e999\n'),
+]
 
 
 def random_crawl(rng: random.Random, runs: int, ads: range, first_fetch: int = 1) -> list[dict]:
@@ -342,4 +358,15 @@ def awkward_tables(seed: int = 5) -> dict[str, list[dict]]:
         ],
         "search_pages": odd_pages + odd_pages[:1] + random_crawl(rng, 9, range(20, 170), 100),
         "ad_pages": ad_pages + ad_pages[::7],
+        # Further fetches of three known runs, a run made days before, and a fetch that lands again.
+        "search_pages_next": [
+            *random_crawl(rng, 3, range(120, 220), 1000),
+            search_page(2000, tile(300), run_id=2, fetched_at=START - timedelta(days=9)),
+            search_page(1, tile(301)),
+        ],
+        "ad_pages_next": [ad_page(0, 300, None), *(ad_page(ad + 900, ad) for ad in range(130, 302))],
+        "csv_files": [
+            {"file_id": -number, "kind": kind, "content": content}
+            for number, (kind, content) in enumerate(ODD_CSV_FILES * 2)
+        ],
     }

@@ -9,11 +9,17 @@ from forecourt.cli import main
 from forecourt.jobs.daily import StageFailed, daily_update
 from forecourt.jobs.modelling import model_table_rescue
 from forecourt.jobs.raw_zone import detail_pass_resume
-from forecourt.jobs.refresh import refresh_histories, refresh_replay_by_day
+from forecourt.jobs.refresh import (
+    refresh_detail_history,
+    refresh_histories,
+    refresh_listing_history,
+    refresh_replay_by_day,
+)
 from forecourt.jobs.warehouse import stored_ads
 from forecourt.operators.checks import DataCheckError
 from forecourt.plans import specifications
 from forecourt.plans.refresh import refresh_stop_pages
+from forecourt.plans.tiles import extract_tiles, search_fetch_audit
 from forecourt.sources.lake import Lake, read_table
 from forecourt.sources.tables import Table
 from tests import made_up
@@ -111,19 +117,35 @@ def test_the_next_days_refresh_only_appends(spark, tmp_path):
     assert column_of(lake.read("detail_raw"), "id", "marca") == {2: "Kyvo", 3: "Kyvo"}
 
 
-def test_a_refresh_since_a_day_takes_whole_runs(spark, tmp_path):
-    tomorrow = made_up.START + timedelta(days=1)
-    pages = [
-        search_page(1, tile(1), run_id=1),
-        search_page(2, tile(2), run_id=2),
-        search_page(3, tile(3), run_id=2, fetched_at=tomorrow),
-    ]
-    lake = Lake.open(
-        spark, write_inputs(tmp_path, crawl_regions=made_up.REGIONS, search_pages=pages)
-    )
-    for days_later in (0, 5):
-        refresh_histories(lake, since=tomorrow.date() + timedelta(days_later))
-        assert set(column_of(lake.listings.read(), "id", "url")) == {2, 3}
+def test_a_refresh_parses_only_new_or_changed_runs_however_old(spark, tmp_path):
+    def land(*pages: dict) -> set[int]:
+        write_inputs(tmp_path, crawl_regions=made_up.REGIONS, search_pages=pages)
+        refresh_histories(lake)
+        return set(column_of(lake.listings.read(), "id", "url"))
+
+    lake = Lake.open(spark, str(tmp_path))
+    assert land(search_page(1, tile(1), run_id=1), search_page(2, tile(2), run_id=2)) == {1, 2}
+    # The judged pages now show other ads, which gives away whether they are parsed again.
+    assert land(
+        search_page(1, tile(11), run_id=1),
+        search_page(2, tile(12), run_id=2),
+        search_page(3, tile(3), run_id=2, fetched_at=made_up.START + timedelta(days=1)),
+        search_page(4, tile(4), run_id=3, fetched_at=made_up.START - timedelta(days=9)),
+    ) == {1, 2, 3, 4, 12}
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_the_two_halves_of_a_refresh_in_either_order(spark, folders, crawler, tmp_path, order):
+    for job in (refresh_listing_history, refresh_detail_history)[::order]:
+        expected = getattr(crawler(folders["awkward"]), job.__name__)()
+        assert_same_rows(job(spark, folders["awkward"], str(tmp_path)), expected)
+
+
+def test_a_body_of_any_length_is_read(spark, tmp_path):
+    halved_pair = search_page(2, tile(2, "$1 \ud83d"))
+    data_dir = write_inputs(tmp_path, search_pages=[search_page(1, " " * 20_100_000 + tile(1)), halved_pair])
+    assert column_of(extract_tiles(spark, data_dir), "id", "precio_clp") == {1: "$5.000.000", 2: "$1 \ufffd"}
+    assert search_fetch_audit(spark, data_dir).select("n_bad_body", "n_ok").first() == (0, 2)
 
 
 def test_a_stop_in_one_region_carries_through_all_later_ones(spark, tmp_path):
@@ -244,6 +266,21 @@ class TestCommandLine:
         assert main(["report", "ads_per_year", *folders], spark) == 0
         assert "|2018|  1|" in capsys.readouterr().out
 
+    def test_a_daily_run_continues_from_the_first_load(self, spark, tmp_path, reported):
+        def land(ads: range) -> None:
+            pages = [search_page(ad, tile(ad), run_id=ad) for ad in ads]
+            write_table(tmp_path / "search_pages.parquet", "search_pages", pages)
+            write_table(tmp_path / "ad_pages.parquet", "ad_pages", [ad_page(ad, ad) for ad in ads])
+
+        write_table(tmp_path / "crawl_regions.parquet", "crawl_regions", made_up.REGIONS)
+        land(range(3))
+        assert main(["init", "--data", str(tmp_path), "--instalment", "2"], spark) == 0
+        assert reported("detail_pass_saved") == [{"ads": 2}, {"ads": 1}]
+        land(range(4))
+        assert main(["daily", "--data", str(tmp_path)], spark) == 0
+        assert reported("runs_judged") == [{"day": 1, "new_fetches": 1, "new_ads": 1}]
+        assert read_table(spark, str(tmp_path), "warehouse_ads").count() == 4
+
     def test_an_export_supersedes_the_one_before(self, spark, data_dir, capsys):
         for _ in range(2):
             assert main(["export-csv", "warehouse_ads", "--data", data_dir], spark) == 0

@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from forecourt.operators import checks, columns, forests, lookup, quantiles
+from forecourt.operators import checks, columns, distributions, forests, lookup, quantiles
 from forecourt.operators.distributions import box_statistics, density_curve, histogram, roc_auc
 from forecourt.operators.frequencies import collapse_rare, value_counts
 from forecourt.operators.fuzzy_join import FuzzyIndex
@@ -17,7 +18,8 @@ from forecourt.operators.impute import Fill, impute
 from forecourt.operators.keyed import keep_first, upsert
 from forecourt.operators.least_squares import treatment_coefficient
 from forecourt.operators.lookup import Lookup, skew_join
-from forecourt.operators.ordered import rank_within
+from forecourt.operators.ordered import SLICE, number_rows, rank_within, running_total
+from forecourt.plans.descriptions import TEXT_FOREST
 from tests.brute_force import similarity
 from tests.support import assert_same_rows, column_of
 
@@ -43,10 +45,28 @@ def test_keys_may_be_hot_on_either_side_of_a_join(spark, as_if_large, how):
     left = table("a", hot_left=40, hot_right=2, hot_both=12, cold=1, unmatched=30)
     right = table("b", hot_left=2, hot_right=40, hot_both=17, cold=3, orphan=30)
     assert_same_rows(
-        skew_join(left, right, ["key"], how, split_right=True), left.join(right, "key", how)
+        skew_join(left, right, ["key"], how, identities=("a", "b")), left.join(right, "key", how)
     )
 
 
+@pytest.mark.parametrize("n_left, n_right", [(3_000, 3_000), (300_000, 5), (5, 300_000)])
+def test_one_id_stored_in_one_file_is_joined_by_many_tasks(spark, configure, n_left, n_right):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": 32,
+        }
+    )
+    left, right = (
+        spark.range(0, rows, 1, 1).select(F.col("id").alias(name), F.signum(F.col("id") + 1).alias("key"))
+        for name, rows in (("a", n_left), ("b", n_right))
+    )
+    joined = skew_join(left, right, ["key"], "left", identities=("a", "b"))
+    per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == n_left * n_right and max(per_task) < sum(per_task) / 6
+
+
 def test_only_the_tail_of_a_large_table_is_shuffled(spark, configure, monkeypatch, capsys):
     configure({lookup.BROADCAST_BYTES: 1000})
     monkeypatch.setattr(lookup, "HEAD_KEYS", 10)
@@ -104,6 +124,12 @@ def test_ranks_continue_across_slices(spark, as_if_large):
     assert sorted(ranked.collect()) == sorted(expected)
 
 
+def test_rows_are_numbered_without_gaps(spark, as_if_large):
+    numbered = number_rows(spark.range(0, 5000, 1, 7), [-F.col("id")])
+    assert sorted(numbered.collect()) == [(i, 5000 - i) for i in range(5000)]
+    assert number_rows(spark.range(0), ["id"]).collect() == []
+
+
 def test_ranks_survive_the_loss_of_all_shuffle_files(spark, as_if_large):
     ranked = rank_within(spark.range(0, 5000, 1, 7).withColumn("g", F.lit("all")), ["g"], ["id"])
     executor = spark.sparkContext._jsc.sc().env()
@@ -186,6 +212,19 @@ def test_auc_counts_pairs(spark, as_if_large):
     assert found == {"g": pytest.approx(np.mean(wins), rel=1e-12), "no negatives": None}
 
 
+def test_crowded_scores_are_ranked_in_many_slices(spark, as_if_large, monkeypatch):
+    slice_sizes = []
+
+    def measured(sliced, *arguments):
+        slice_sizes.extend(n for _, n in sliced.groupBy(SLICE).count().collect())
+        return running_total(sliced, *arguments)
+
+    monkeypatch.setattr(distributions, "running_total", measured)
+    scores = spark.range(20_000).selectExpr("'g' AS g", "0.05D + id / 4e6 AS score", "id % 2 AS label")
+    assert roc_auc(scores, "score", "label", ["g"]).first().auc == pytest.approx(0.50005)
+    assert max(slice_sizes) < 5_000
+
+
 @pytest.mark.parametrize("cutoff", [40, 67, 82, 100])
 def test_fuzzy_filters_lose_no_match(spark, cutoff):
     rng, alphabet = random.Random(cutoff), "aabcdeñ012  "
@@ -267,15 +306,19 @@ class TestLeastSquares:
         assert fit(rows) is None
 
 
-def test_groves_share_out_the_rows_and_the_trees(spark, monkeypatch):
-    monkeypatch.setattr(forests, "FEWEST_ROWS_PER_GROVE", 500)
+def test_a_large_training_set_grows_one_forest_on_all_its_rows(spark):
     signal, noise = (F.col("id") % 10).alias("signal"), (F.col("id") % 7).alias("noise")
-    rows = spark.range(2600).select("id", signal, noise, (signal >= 4).cast("int").alias("high"))
+    high = (F.pmod(F.xxhash64("id"), 10) < signal).cast("int").alias("high")
+    rows = spark.range(30_000).select("id", signal, noise, high, F.lit("all").alias("g"))
     rows = VectorAssembler(inputCols=["signal", "noise"], outputCol="features").transform(rows)
-    forest = forests.Forest.train(rows, "id", "high", trees=12, featureSubsetStrategy="all")
-    assert [len(grove.trees) for grove in forest.groves] == [3] * 4
-    assert forest.importances(2) == [1, 0]
-    assert forest.predict(rows, "score").where("score != high").count() == 0
+    forest = forests.Forest.train(rows.where("id < 25000"), "id", "high", **TEXT_FOREST)
+    assert len(forest.model.trees) == 100 and forest.model.getSeed() == 42
+    for tree in forest.model.trees:
+        assert tree._java_obj.rootNode().impurityStats().count() == pytest.approx(25_000, rel=0.05)
+    assert forest.importances(2)[0] > 0.9
+    held_out = forest.predict(rows.where("id >= 25000"), "score")
+    learned, best = (roc_auc(held_out, by, "high", ["g"]).first().auc for by in ("score", "signal"))
+    assert learned > best - 0.01
 
 
 def test_checks_name_what_is_wrong(spark):
@@ -290,5 +333,5 @@ def test_numbers_are_coerced_whatever_their_type(spark):
     df = spark.createDataFrame(
         [("1.5", 2, float("nan")), ("x", None, 3.0)], "a string, b int, c double"
     )
-    coerced = columns.blank_nans(columns.coerce_numbers(df, df.columns))
+    coerced = columns.coerce_numbers(df, StructType.fromDDL("a double, b double, c double"))
     assert coerced.collect() == [(1.5, 2.0, None), (None, None, 3.0)]

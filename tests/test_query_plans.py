@@ -5,6 +5,8 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from forecourt.operators.clustered import Clustered
+from forecourt.operators.keyed import upsert
 from forecourt.operators.lookup import BROADCAST_BYTES, Lookup
 from forecourt.registry import REPORTS
 from forecourt.sources import lake
@@ -47,6 +49,20 @@ def test_top_terms_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* 300, Partial", plan_of("description_vocabulary"))
 
 
+def test_a_batch_reads_only_its_own_ranges_of_a_clustered_table(spark, plan_of):
+    history = Clustered(spark.range(100_000).selectExpr("id", "string(id) AS note"), "id")
+    matching = history.matching(spark.createDataFrame([(7,), (7,), (90_000,), (-1,)], "id long"))
+    plan = plan_of(matching)
+    assert "Or(" in plan and "LessThanOrEqual(id," in plan and not re.search(r"\bExchange", plan)
+    assert sorted(matching.collect()) == [(7, "7"), (90_000, "90000")]
+
+
+def test_a_merge_of_few_changes_shuffles_no_whole_row(spark, plan_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    target, batch = (spark.range(n).selectExpr("id", "id AS price", "'' AS text") for n in (900, 999))
+    assert not re.search(r"\bExchange", plan_of(upsert(target, batch, ["id"], ["price"])))
+
+
 def test_a_lookup_is_broadcast_only_within_its_measured_size(spark, plan_of, configure):
     lookup, rows = Lookup(spark.range(1000), ["id"]), spark.range(5000)
     configure({BROADCAST_BYTES: lookup.figures["bytes"]})

@@ -1,13 +1,14 @@
 """Stored tables and CSV exchange."""
 
 import csv
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from forecourt.jobs.raw_zone import import_csv
+from forecourt.jobs.imports import land_csv
 from forecourt.operators.checks import DataCheckError, require_same_rows
 from forecourt.operators.keyed import keep_last
 from forecourt.sources import schemas, tables
@@ -67,15 +68,28 @@ def test_upserts_are_appended_until_they_outweigh_the_snapshot(spark, tmp_path):
         assert len(table.commits()) == commits
 
 
-def test_many_small_additions_are_merged_without_the_snapshot(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PARTS", 4)
+def test_many_small_additions_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_ADDITIONS", 3)
     table = Table(spark, str(tmp_path), NOTES)
     table.replace(spark.range(100))
     for start, end in [(100, 120), (120, 121), (121, 122), (122, 123)]:
         table.append(spark.range(start, end), f"up to {end}")
-    assert [commit.rows for commit in table.commits()] == [100, 20, 3]
+    assert [commit.rows for commit in table.commits()] == [123]
     assert ids(table) == list(range(123)) and table.last_label() == "up to 123"
-    assert len(table.superseded()) == 3
+    assert len(table.superseded()) == 5
+
+
+@pytest.mark.parametrize("has_origin", [False, True])
+def test_upserts_of_the_same_keys_do_not_pile_up(spark, tmp_path, has_origin):
+    keys, origin = spark.range(0, 100, 1, 1), str(tmp_path / "origin")
+    if has_origin:
+        keys.write.parquet(origin)
+    latest = partial(keep_last, keys=["id"], order=["note"])
+    table = KeyedTable(spark, str(tmp_path / "table"), NOTES, origin, key=["id"], combine=latest)
+    for batch in range(40):
+        table.upsert(keys.withColumn("note", F.lit(f"{batch:02d}")))
+        assert table.stored_rows() <= 200
+    assert sorted(table.read().collect()) == [(key, "39") for key in range(100)]
 
 
 def test_csv_keeps_every_character(spark, tmp_path):
@@ -112,7 +126,7 @@ def test_another_tools_csv_is_read_by_header(spark, tmp_path, row_end):
     lines = ["titulo,id,año,destacado", '"Dos\nlíneas, ""raras""",7.0,2018,True', "N/A,7,,"]
     source = tmp_path / "listings.csv"
     source.write_bytes(row_end.join([*lines, ""]).encode("utf-8-sig"))
-    landed = import_csv(spark, str(tmp_path), table="listing_raw", source=str(source))
+    landed = land_csv(spark, str(tmp_path), table="listing_raw", source=str(source))
     assert landed.schema == schemas.LISTING_HISTORY
     records = landed.orderBy("line_no").select("id", "titulo", "anio", "destacado", "url")
     assert records.collect() == [
@@ -126,7 +140,7 @@ def test_spreadsheet_headings_find_their_columns(spark, tmp_path):
     source.write_text(
         "Código oficial,Año,Potencia (HP),Tracción,Notas\nA1,2018,9d,4x4,x\n", "utf-8"
     )
-    landed = import_csv(spark, str(tmp_path), table="spec_catalog", source=str(source))
+    landed = land_csv(spark, str(tmp_path), table="spec_catalog", source=str(source))
     assert landed.select("codigo", "anio", "potencia_hp", "traccion").first() == (
         "A1", 2018, None, "4x4"
     )
