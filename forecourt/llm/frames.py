@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.ordered import Order, rank_within
 from forecourt.sources.lake import SMALL_INPUT_BYTES_PER_CORE
 
 
@@ -30,12 +29,6 @@ def bucket(count: Column | int, *keys: Column | str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.greatest(F.lit(count), F.lit(1)))
 
 
-def rank_overall(df: DataFrame, order: Order) -> DataFrame:
-    """Add each row's ``place`` among all rows, from 1, without sorting them in one task."""
-    ranked = rank_within(df.withColumn("everything", F.lit(0)), ["everything"], order)
-    return ranked.select(*df.columns, "place")
-
-
 def finite_vectors(embeddings: DataFrame) -> DataFrame:
     """One row per ``vec_id`` with its ``vector``, which is null unless all components are finite.
 

@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import mix, small_batches
-from forecourt.llm.frames import bucket, id_and_text, rank_overall, spread
+from forecourt.llm.frames import bucket, id_and_text, spread
 from forecourt.llm.words import Words
 from forecourt.operators.lookup import Lookup
+from forecourt.operators.ordered import number_rows
 from forecourt.scratch import pin
 
 # Words and word pairs have this many buckets; word shapes and their pairs have as many again.
@@ -60,7 +61,7 @@ def resample_by_importance(
     drawable = weighed.where(F.col("n_words") > 0)
     if k is None:
         k = _calibrated_count(verdicts.attach(drawable), held_out)
-    ranked = rank_overall(drawable, [-F.col("sampling_key"), "doc_id"])
+    ranked = number_rows(drawable, [-F.col("sampling_key"), "doc_id"])
     return (
         ranked.withColumnRenamed("place", "rank")
         .unionByName(weighed.where(F.col("n_words") == 0), allowMissingColumns=True)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from forecourt.llm.arrays import binary_column, offsets_of, ranges, small_batches
 from forecourt.llm.byte_bpe import encode, share_vocabulary
 from forecourt.llm.frames import id_and_text, spread
-from forecourt.llm.packing_plan import Configuration, plan_sequences
-from forecourt.operators.ordered import rank_within
+from forecourt.llm.packing_plan import plan_sequences
+from forecourt.operators.ordered import number_rows
 from forecourt.scratch import pin, pin_table
 
 SEQUENCE_TOKENS = 1024
@@ -61,7 +61,7 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
 
     Only the histogram of lengths is collected. The plan made from it numbers the slots for each
     length, and the n-th piece of a length takes the n-th slot. The commonest length, usually the
-    full one, is ranked in slices. Sequences are numbered from 0 and have no gaps.
+    full one, is numbered by many tasks. Sequences are numbered from 0 and have no gaps.
     """
     pieces = pin(pieces.select(*PIECE))
     demand = np.zeros(capacity + 1, np.int64)
@@ -70,12 +70,12 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
             raise ValueError(f"a piece of {length} tokens does not fit a sequence of {capacity}")
         demand[length] = count
     # The plan's size is bounded by its pool of configurations, and so by the capacity.
-    slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(plan_sequences(demand))))
+    slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(demand)))
     nth = F.col("place") - F.col("first_place")
     sequence = F.col("first_sequence") + F.call_function("div", nth, F.col("per_sequence"))
     offset = F.col("first_offset") + nth % F.col("per_sequence") * F.col("length")
     return (
-        rank_within(pieces, ["length"], ["ids_crc32", "doc_id", "piece"])
+        number_rows(pieces, ["length", "ids_crc32", "doc_id", "piece"])
         .join(slots, "length")
         .where(nth.between(0, F.col("places") - 1))
         .select(*PIECE, sequence.alias("sequence_id"), offset.alias("offset"))
@@ -120,10 +120,10 @@ def _cut(
         )
 
 
-def _slots(plan: dict[Configuration, int]) -> pa.Table:
-    """For each length of each configuration, which of the pieces of that length go there."""
-    rows, taken, sequence = [], Counter(), 0
-    for configuration, copies in plan.items():
+def _slots(demand: np.ndarray) -> pa.Table:
+    """For each length of each configuration, which pieces go there by their place in length order."""
+    rows, taken, sequence = [], offsets_of(demand), 0
+    for configuration, copies in plan_sequences(demand).items():
         offset = 0
         for length, count in Counter(configuration).items():
             rows.append((length, taken[length] + 1, copies * count, count, sequence, offset))

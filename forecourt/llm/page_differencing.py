@@ -11,7 +11,9 @@ Only URLs and line hashes are sorted. The sorted order is cut into equal stretch
 most of the pages is spread like any other.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -21,9 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import small_batches
-from forecourt.llm.frames import rank_overall, spread
-from forecourt.llm.page_lines import Line, read_lines
+from forecourt.llm.frames import spread
+from forecourt.llm.page_lines import Element, Line, read_lines
 from forecourt.operators.lookup import Lookup
+from forecourt.operators.ordered import number_rows
 from forecourt.scratch import pin
 
 PARTNERS = 6
@@ -131,7 +134,7 @@ def _headline(lines: list[Line]) -> str:
 
 def _shared_lines(outlines: DataFrame, partners: int, pages_per_stretch: int) -> DataFrame:
     """For pages that share any line: their ``n_partners``, and per line the ``votes`` against it."""
-    ranked = rank_overall(outlines, ["host", "path", "page_key"])
+    ranked = number_rows(outlines, ["host", "path", "page_key"])
 
     def stretch(shift: int) -> Column:
         return F.floor((F.col("place") + shift) / pages_per_stretch)
@@ -211,7 +214,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _unshared(lines: list[Line], votes: list[int], n_partners: int) -> list[Line]:
     def is_template(line: Line) -> bool:
-        if line.element.article and line.element.article.tag == "article":
+        if line.element.region == "article":
             return votes[line.number] >= max(n_partners, PARTNERS_AGAINST_ARTICLE)
         return 2 * votes[line.number] > n_partners
 
@@ -219,27 +222,51 @@ def _unshared(lines: list[Line], votes: list[int], n_partners: int) -> list[Line
 
 
 def _article(lines: list[Line]) -> list[Line]:
-    """The lines of the declared articles, or else of the element around the headline."""
-    declared = [line for line in lines if line.element.article]
-    articles = [line for line in declared if line.element.article.tag == "article"]
-    if articles:
-        return _around_headline(articles, lambda element: element.tag == "article")
+    """The lines of the declared article, or else the prose around the headline."""
+    declared = [line for line in lines if line.element.region == "article"]
+    headings = [line for line in declared if line.element.tag == "h1"]
+    if headings:
+        return _around(headings, declared, share=1)
+    if 3 * _chars(declared) > _chars(lines):
+        before = declared[0].number - 1
+        return [x for x in lines if x.number == before and x.element.tag == "h1"] + declared
+    in_main = [line for line in lines if line.element.region == "main"]
     prose = [
         line
-        for line in declared or lines
+        for line in in_main or lines
         if line.element.tag == "h1" or 3 * line.link_chars < 2 * len(line.text)
     ]
-    body = [line for line in prose if line.element.tag != "h1"]
-    needed = sum(len(line.text) for line in body) / 3
-    return _around_headline(
-        prose, lambda element: sum(len(line.text) for line in body if element.holds(line)) > needed
-    )
+    for tag in ("h1", "h2"):
+        if headings := [line for line in prose if line.element.tag == tag]:
+            return _around(headings, prose, share=1 / 3)
+    return prose
+
+
+def _around(headings: list[Line], lines: list[Line], share: float) -> list[Line]:
+    """The lines of the smallest article, or element with this share of the text, around the headings.
+
+    Further parts of a split text, in elements of the same name beside it, are taken too.
+    """
+    numbers = [line.number for line in lines]
+    body = (len(line.text) * (line.element.tag != headings[0].element.tag) for line in lines)
+    chars_before = list(accumulate(body, initial=0))
+
+    def span(element: Element) -> slice:
+        return slice(bisect_left(numbers, element.first), bisect_left(numbers, element.stop))
+
+    def suffices(element: Element) -> bool:
+        chars = chars_before[span(element).stop] - chars_before[span(element).start]
+        is_large = element.tag == "article" or chars > share * chars_before[-1]
+        return is_large and element.stop > headings[-1].number
+
+    chosen = headings[0].element
+    while chosen.parent and not suffices(chosen):
+        chosen = chosen.parent
+    parts = [chosen]
+    if chosen.parent and chosen.tag != "article" and (chosen.names or chosen.tag == "section"):
+        parts = [x for x in chosen.parent.children if (x.tag, x.names) == (chosen.tag, chosen.names)]
+    return [line for part in parts for line in lines[span(part)]]
 
 
-def _around_headline(lines: list[Line], is_article) -> list[Line]:
-    """The lines of the smallest element that holds all main headings and passes as an article."""
-    headings = [line for line in lines if line.element.tag == "h1"]
-    element = headings[0].element if headings else None
-    while element and not (element.holds(headings[-1]) and is_article(element)):
-        element = element.parent
-    return [line for line in lines if element.holds(line)] if element else lines
+def _chars(lines: list[Line]) -> int:
+    return sum(len(line.text) for line in lines)

@@ -1,5 +1,6 @@
 """The visible text lines of one page, with where in the page each one stands."""
 
+import math
 import re
 from html import unescape
 from typing import NamedTuple
@@ -49,19 +50,21 @@ _MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 
 
 class Element:
-    """An element and the numbers of its lines. Its flags are inherited by all that it holds."""
+    """An element that holds the lines ``first:stop``. All inside it inherit its flags.
+
+    Its ``region`` is the innermost ``article`` or ``main`` that it lies in, if any.
+    """
 
     def __init__(self, tag: str, parent: "Element | None", first: int):
-        self.tag, self.parent = tag, parent
+        self.tag, self.parent, self.children, self.names = tag, parent, [], set()
         self.block = self if parent is None or tag in BLOCK_TAGS else parent.block
-        self.article = parent and parent.article
+        self.region = parent and parent.region
         self.furniture = parent and parent.furniture
         self.doubtful = parent and parent.doubtful
         self.in_link = tag == "a" or bool(parent and parent.in_link)
-        self.first, self.stop = first, None
-
-    def holds(self, line: "Line") -> bool:
-        return self.first <= line.number and (self.stop is None or line.number < self.stop)
+        self.first, self.stop = first, math.inf
+        if parent:
+            parent.children.append(self)
 
 
 class Line(NamedTuple):
@@ -148,12 +151,12 @@ def _classify(element: Element, attributes: str) -> None:
     if attributes and tag not in ("a", "body", "html"):
         values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
         names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-        words = set(re.findall("[a-z0-9]+", _MODIFIER.sub("", names)))
+        words = element.names = set(re.findall("[a-z0-9]+", _MODIFIER.sub("", names)))
     is_main = tag == "main" or values.get("role") == "main"
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     hints = words & FURNITURE_WORDS
     if is_main or tag == "article" and not hints - WRAPPER_WORDS:
-        element.article = element
+        element.region = "article" if tag == "article" else "main"
     elif tag in FURNITURE_TAGS or hints - WRAPPER_WORDS or is_hidden or _heads_page(element, words):
         element.furniture = True
     elif tag == "form" or hints:
@@ -164,7 +167,7 @@ def _classify(element: Element, attributes: str) -> None:
 
 def _heads_page(element: Element, words: set[str]) -> bool:
     is_top = element.tag == "header" and element.parent.tag in ("body", "html", "")
-    return not element.article and (is_top or words in ({"header"}, {"site", "header"}))
+    return not element.region and (is_top or words in ({"header"}, {"site", "header"}))
 
 
 def _decoded(text: str) -> str:

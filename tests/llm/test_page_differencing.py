@@ -90,6 +90,18 @@ def test_each_section_of_each_host_loses_its_own_template(spark, pages_per_stret
     assert dict(extracted.select("page_id", "text").collect()) == expected
 
 
+def test_a_lone_page_is_judged_by_its_markup(spark):
+    first, second = "The first half of the text.", "Its second half, a little longer."
+    markups = [
+        f"<main><h1>Title</h1><article><p>{first}<p>{second}</article><p>Teaser</main>",
+        f"<div><h1>Title</h1><p>{first}<p>{second}</div><article>Teaser</article>",
+        f"<div class=part><h1>Title</h1>{first}</div><div>Buy</div><div class=part>{second}</div>",
+        f"<a href=/>Home</a><td><h2>Title</h2>{first}<br><br>{second}<td>Weather",
+    ]
+    extracted = extract_main_text(pages(spark, [(n, None, x) for n, x in enumerate(markups)]))
+    assert tally(extracted, "text") == {(f"Title\n{first}\n{second}",): len(markups)}
+
+
 def test_odd_rows(spark):
     long = "<p>" + "<p>".join(map(str, range(30_000)))
     rows = [(1, None, "<p>no url"), (2, "nonsense", "plain 🙂"), (3, "http://a.example/1", None)]
