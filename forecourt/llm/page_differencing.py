@@ -179,13 +179,13 @@ def _vote(pages: list[_Outline], partners: int) -> pa.Table:
 
 
 def _in_nearest_folders(page: _Outline, others: list[_Outline]) -> list[_Outline]:
-    """The pages below the deepest folder of the page's path that has three of them, or else all."""
+    """The pages in the deepest folder of the page's path that has two, and a third to break ties."""
 
     def depth(other: _Outline) -> int:
         return commonprefix([page.path, other.path]).count("/")
 
     ordered = sorted(others, key=depth, reverse=True)
-    return ordered[:3] + [other for other in ordered[3:] if depth(other) == depth(ordered[2])]
+    return ordered[:3] + [other for other in ordered[3:] if depth(other) == depth(ordered[1])]
 
 
 def _other_articles(page: _Outline, nearby: list[_Outline]) -> list[_Outline]:
