@@ -30,6 +30,8 @@ from forecourt.operators.ordered import number_rows
 from forecourt.scratch import pin
 
 PARTNERS = 6
+# Partners are sought this many pages to each side, as the nearest may be copies.
+REACH = 16
 # Articles quote and repeat each other. A line inside a declared article goes only if all partners
 # share it, and there are at least this many.
 PARTNERS_AGAINST_ARTICLE = 4
@@ -144,7 +146,7 @@ def _shared_lines(outlines: DataFrame, partners: int, pages_per_stretch: int) ->
         return _vote(list(map(_Outline, *columns.values())), partners)
 
     # Pages near the edge of a stretch are also lent to the next one, as partners only.
-    lent = ranked.withColumn("stretch", F.explode(F.sequence(stretch(-partners), stretch(partners))))
+    lent = ranked.withColumn("stretch", F.explode(F.sequence(stretch(-REACH), stretch(REACH))))
     return (
         lent.withColumn("is_own", F.col("stretch") == stretch(0))
         .groupBy("stretch")
@@ -153,7 +155,7 @@ def _shared_lines(outlines: DataFrame, partners: int, pages_per_stretch: int) ->
 
 
 def _vote(pages: list[_Outline], partners: int) -> pa.Table:
-    nearest_first = [side * step for step in range(1, partners + 1) for side in (-1, 1)]
+    nearest_first = [side * step for step in range(1, REACH + 1) for side in (-1, 1)]
     keys, counts, tallies = [], [], []
     for place, page in enumerate(pages):
         if not page.is_own:
