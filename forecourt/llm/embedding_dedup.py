@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from forecourt.llm.arrays import list_column, matrix_of
 from forecourt.llm.components import connected_components, smallest_reachable, with_components
-from forecourt.llm.frames import bucket, finite_vectors
+from forecourt.llm.frames import finite_vectors, in_tile_pairs
 from forecourt.llm.spill_trees import SpillForest, rescaled_rows, unit_rows
 from forecourt.operators.lookup import Lookup
 from forecourt.scratch import pin, pin_and_measure
@@ -128,28 +128,11 @@ def _cells(routed: DataFrame, tile_vectors: int) -> DataFrame:
             "leaf",
             F.col("largest.clique").alias("largest"),
             F.ceil((F.col("size") - inside) / tile_vectors).alias("open_tiles"),
-            F.ceil(inside / tile_vectors).alias("clique_tiles"),
-        )
-    )
-    open_tiles, clique_tiles = F.col("open_tiles"), F.col("clique_tiles")
-    is_inside = F.col("clique") == F.col("largest")
-    tile = F.when(is_inside, open_tiles + bucket(clique_tiles, "first_id"))
-    partners = F.when(is_inside, open_tiles).otherwise(open_tiles + clique_tiles)
-    return (
-        Lookup(large, ["leaf"])
-        .attach(visits)
-        .fillna({"open_tiles": 1, "clique_tiles": 0})
-        .where(open_tiles > 0)
-        .withColumn("tile", tile.otherwise(bucket(open_tiles, "first_id")))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .select(
-            *routed.columns,
-            "leaf",
-            "tile",
-            F.least("tile", "partner").alias("low_tile"),
-            F.greatest("tile", "partner").alias("high_tile"),
+            F.ceil(inside / tile_vectors).alias("settled_tiles"),
         )
     )
+    visits = Lookup(large, ["leaf"]).attach(visits).fillna({"open_tiles": 1, "settled_tiles": 0})
+    return in_tile_pairs(visits, "first_id", F.col("clique") == F.col("largest"))
 
 
 def _compare(cell: pa.Table, threshold: float) -> pa.Table:

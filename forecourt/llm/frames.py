@@ -29,6 +29,27 @@ def bucket(count: Column | int, *keys: Column | str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.greatest(F.lit(count), F.lit(1)))
 
 
+def in_tile_pairs(rows: DataFrame, key: str, is_settled: Column) -> DataFrame:
+    """Cut each group into tiles, and repeat each row for every pair of tiles that it is part of.
+
+    Rows carry their group's ``open_tiles`` and ``settled_tiles``. Settled rows are known to belong
+    together, so their tiles meet the open ones but not each other. Adds the row's own ``tile`` and
+    the pair's ``low_tile`` and ``high_tile``.
+    """
+    open_tiles, settled_tiles = F.col("open_tiles"), F.col("settled_tiles")
+    is_apart = is_settled & (settled_tiles > 0)
+    tile = F.when(is_apart, open_tiles + bucket(settled_tiles, key)).otherwise(bucket(open_tiles, key))
+    partners = F.when(is_apart, open_tiles).otherwise(open_tiles + settled_tiles)
+    pair = {"low_tile": F.least("tile", "partner"), "high_tile": F.greatest("tile", "partner")}
+    return (
+        rows.where(open_tiles > 0)
+        .withColumn("tile", tile)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumns(pair)
+        .drop("partner", "open_tiles", "settled_tiles")
+    )
+
+
 def finite_vectors(embeddings: DataFrame) -> DataFrame:
     """One row per ``vec_id`` with its ``vector``, which is null unless all components are finite.
 
