@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from forecourt.operators.lookup import Lookup
 from forecourt.operators.ordered import top_rows
 from forecourt.scratch import observe, pin_and_measure, pin_table
-from forecourt.session import map_concurrently
 
 MAX_DIRECT_LEVELS = 2048
 MAX_SWEEPS = 2000
