@@ -68,7 +68,8 @@ class LanguageModel:
             return pa.StructArray.from_arrays([names, shares.max(axis=1)], ["lang_pred", "score"])
 
         # Marked so that Catalyst evaluates it once, however many of its fields are used.
-        return F.arrow_udf(predict_batch, "lang_pred string, score double").asNondeterministic()(text)
+        function = F.arrow_udf(predict_batch, "lang_pred string, score double").asNondeterministic()
+        return function(text)
 
     def shares(self, texts: pa.Array) -> np.ndarray:
         """The softmax of the regressions' outputs, one row per text."""
@@ -100,14 +101,15 @@ def fit_language_model(
     spark = labelled.sparkSession
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     usable = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
-    draws = pin(top_rows(usable.drop("text").distinct(), training_rows, ["draw"], ["lang"]))
-    languages = sorted(row.lang for row in draws.where("place = 1").take(MOST_LANGUAGES + 1))
+    draws = pin(usable.drop("text").distinct())
+    counts = dict(draws.groupBy("lang").count().take(MOST_LANGUAGES + 1))
+    languages = sorted(counts)
     if len(languages) > MOST_LANGUAGES:
         raise ValueError(f"lang has more than {MOST_LANGUAGES} different values")
     if not languages:
         return LanguageModel([], np.zeros(0, np.int32), np.zeros((0, 0), np.float32))
 
-    drawn = draws.where(F.col("place") <= max(training_rows // len(languages), 1))
+    drawn = _lowest_draws(draws, counts, quota=max(training_rows // len(languages), 1))
     sample = usable.join(F.broadcast(drawn), ["lang", "draw"]).distinct()
     tasks = min(spark.sparkContext.defaultParallelism, 16)
     sample = pin(sample.repartition(tasks))
@@ -116,14 +118,15 @@ def fit_language_model(
     ngrams, marks = _landmark_matrix(spectra.sort_by("draw")["ngrams"].combine_chunks())
 
     shared = spark.sparkContext.broadcast((ngrams, np.packbits(marks, axis=1), marks.shape[1]))
-    sums = sample.mapInArrow(partial(_kernel_sums, shared=shared, languages=languages), "sums binary")
+    sum_up = partial(_kernel_sums, shared=shared, languages=languages)
+    sums = sample.mapInArrow(sum_up, "sums binary")
     totals = sum(np.frombuffer(row.sums) for row in sums.collect()).reshape(marks.shape[1], -1)
     shared.unpersist()
     return LanguageModel(languages, ngrams, _solve(marks, *np.hsplit(totals, [marks.shape[1]])))
 
 
 def spectrum(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text number and hash of each distinct n-gram of each of at most 4,096 lower-cased texts."""
+    """The text number and hash of each distinct lower-cased n-gram of at most 4,096 texts."""
     padded = [f" {text} " for text in pc.utf8_lower(texts.fill_null("")).to_pylist()]
     points = np.maximum(np.frombuffer("".join(padded).encode("utf-32-le"), "<u4"), ord(" "))
     lengths = [len(text) for text in padded]
@@ -145,6 +148,13 @@ def spectrum(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys >> NGRAM_BITS, keys & (1 << NGRAM_BITS) - 1
 
 
+def _lowest_draws(draws: DataFrame, counts: dict[str, int], quota: int) -> DataFrame:
+    """Each language's ``quota`` lowest draws. Only about twice as many are ranked to find them."""
+    shares = [(2 * quota + 100) / count for count in counts.values()]
+    share = F.map_from_arrays(F.lit(list(counts)), F.lit(shares))[F.col("lang")]
+    return top_rows(draws.where(F.col("draw") / 2.0**64 + 0.5 <= share), quota, ["draw"], ["lang"])
+
+
 def _positions(ngrams: np.ndarray) -> np.ndarray:
     """For every possible hash, its index among ``ngrams``, or one past the last."""
     row_of = np.full(1 << NGRAM_BITS, len(ngrams), np.int32)
