@@ -1,8 +1,8 @@
 """Near-duplicate embeddings: compare vectors within the leaves of a forest, verify, and union.
 
 Pairs never leave the task that finds them. A leaf returns each vector's number of links and one
-link to its local component. Each vector carries the list of all its leaves, so a pair that meets
-in several is counted only in the first.
+link to its local component. A pair that meets in several leaves is counted only in the first, which
+a leaf tells by routing its linked vectors through the forest once more.
 """
 
 from collections.abc import Iterator
@@ -10,7 +10,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -68,7 +67,7 @@ def near_duplicate_vectors(
         found = pin(_search(distinct, forest, tile_vectors))
 
     components = connected_components(
-        found.where("first_id != linked_to").select("first_id", "linked_to").distinct().toDF("a", "b")
+        found.select("first_id", "linked_to").toDF("a", "b").where("a != b").distinct()
     )
     links = found.groupBy("first_id").agg(F.sum("links").alias("links"))
     classes = with_components(distinct.join(links, "first_id", "left"), "first_id", components)
@@ -97,14 +96,13 @@ def _search(distinct: DataFrame, forest: SpillForest, tile_vectors: int) -> Data
         .attach(routed, "inner")
         .select("first_id", F.col("members") - F.col("copies"), "linked_to")
     )
-    threshold = forest.threshold
     cells = _cells(routed, tile_vectors).groupBy("width", "leaf", "low_tile", "high_tile")
-    return cells.applyInArrow(lambda cell: _compare(cell, threshold), _FOUND).union(within_cliques)
+    return cells.applyInArrow(lambda cell: _compare(cell, forest), _FOUND).union(within_cliques)
 
 
 def _route(batches: Iterator[pa.RecordBatch], forest: SpillForest) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        units = unit_rows(matrix_of(batch["vector"], forest.centres.shape[1]))
+        units = unit_rows(matrix_of(batch["vector"], forest.width))
         batch = batch.append_column("clique", pa.array(forest.cliques(units)))
         yield batch.append_column("leaves", list_column(*forest.leaves(units)))
 
@@ -115,7 +113,7 @@ def _cells(routed: DataFrame, tile_vectors: int) -> DataFrame:
     Most leaves are one tile. In a larger one, the members of its largest clique get tiles of their
     own, which are compared with the other tiles but not with each other.
     """
-    visits = routed.withColumn("leaf", F.explode("leaves"))
+    visits = routed.withColumn("leaf", F.explode("leaves")).drop("leaves")
     in_clique = F.when(F.col("clique") >= 0, F.struct("count", "clique"))
     inside = F.coalesce("largest.count", F.lit(0))
     large = (
@@ -135,25 +133,24 @@ def _cells(routed: DataFrame, tile_vectors: int) -> DataFrame:
     return in_tile_pairs(visits, "first_id", F.col("clique") == F.col("largest"))
 
 
-def _compare(cell: pa.Table, threshold: float) -> pa.Table:
+def _compare(cell: pa.Table, forest: SpillForest) -> pa.Table:
     """The links between two tiles of a leaf, or within one, that no earlier leaf has found."""
-    width, leaf, low, high = (
-        cell[name][0].as_py() for name in ("width", "leaf", "low_tile", "high_tile")
-    )
+    leaf, low, high = (cell[name][0].as_py() for name in ("leaf", "low_tile", "high_tile"))
     ids, copies, clique, tile = (
         cell[name].to_numpy() for name in ("first_id", "copies", "clique", "tile")
     )
-    vectors = rescaled_rows(matrix_of(cell["vector"], width))
+    vectors = rescaled_rows(matrix_of(cell["vector"], forest.width))
     squares = np.einsum("ij,ij->i", vectors, vectors)
     left, right = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
     cosines = vectors[left] @ vectors[right].T
     cosines /= np.sqrt(np.outer(squares[left], squares[right]))
-    i, j = np.nonzero(cosines >= threshold)
+    i, j = np.nonzero(cosines >= forest.threshold)
     a, b = left[i], right[j]
     counted = ((low != high) | (a < b)) & ((clique[a] != clique[b]) | (clique[a] < 0))
     a, b = a[counted], b[counted]
-    fresh = ~_met_before(cell["leaves"].combine_chunks(), leaf, a, b)
-    a, b = a[fresh], b[fresh]
+    if len(a):
+        fresh = ~forest.meet_before(leaf, vectors, a, b)
+        a, b = a[fresh], b[fresh]
 
     links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
     by_id = np.argsort(ids)
@@ -161,16 +158,3 @@ def _compare(cell: pa.Table, threshold: float) -> pa.Table:
     linked_to = ids[by_id][smallest_reachable(rank[a], rank[b], len(ids))][rank]
     found = pa.table({"first_id": ids, "links": links.astype(np.int64), "linked_to": linked_to})
     return found.filter(links > 0)
-
-
-def _met_before(leaves: pa.Array, leaf: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether rows ``a[i]`` and ``b[i]`` share a leaf with a number below ``leaf``."""
-    rows, numbers = pc.list_parent_indices(leaves).to_numpy(), leaves.flatten().to_numpy()
-    earlier = (numbers < leaf) & np.isin(rows, np.concatenate([a, b]))
-    _, bit = np.unique(numbers[earlier], return_inverse=True)
-    masks = np.zeros((bit.max(initial=0) // 64 + 1, len(leaves)), np.int64)
-    np.bitwise_or.at(masks, (bit // 64, rows[earlier]), 1 << bit % 64)
-    met = np.zeros(len(a), bool)
-    for mask in masks:
-        met |= mask[a] & mask[b] != 0
-    return met

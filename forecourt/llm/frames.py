@@ -38,7 +38,8 @@ def in_tile_pairs(rows: DataFrame, key: str, is_settled: Column) -> DataFrame:
     """
     open_tiles, settled_tiles = F.col("open_tiles"), F.col("settled_tiles")
     is_apart = is_settled & (settled_tiles > 0)
-    tile = F.when(is_apart, open_tiles + bucket(settled_tiles, key)).otherwise(bucket(open_tiles, key))
+    settled_tile = open_tiles + bucket(settled_tiles, key)
+    tile = F.when(is_apart, settled_tile).otherwise(bucket(open_tiles, key))
     partners = F.when(is_apart, open_tiles).otherwise(open_tiles + settled_tiles)
     pair = {"low_tile": F.least("tile", "partner"), "high_tile": F.greatest("tile", "partner")}
     return (

@@ -42,7 +42,9 @@ class SpillTree:
         groups, bands = [sample @ directions], []
         for level in range(depth):
             quantiles = [(1 - SPILL) / 2, (1 + SPILL) / 2]
-            bands.append(np.array([np.quantile(group[:, level], quantiles) for group in groups]))
+            edges = np.array([np.quantile(group[:, level], quantiles) for group in groups])
+            # An edge must not lie exactly on a vector, where rounding would decide its side.
+            bands.append(edges + [-1e-9, 1e-9])
             if len(groups) == 1 << level and len(sample) >> level + 1 >= VECTORS_PER_SPLIT:
                 ordered = (group[np.argsort(group[:, level])] for group in groups)
                 groups = [half for group in ordered for half in np.array_split(group, 2)]
@@ -89,7 +91,7 @@ class SpillForest:
     ) -> "SpillForest":
         """Add trees until pairs planted exactly at the threshold are missed at ``miss_rate``."""
         random, sample = np.random.default_rng(seed), unit_rows(sample)
-        # A group of near copies counts once, or every median would fall into it and all would spill.
+        # Near copies count once, or every median would fall among them and all would spill.
         distinct, centres = _thin(sample, threshold)
         leaves_needed = max(n_vectors * len(distinct) / len(sample) / leaf_vectors, 1)
         depth = math.ceil(math.log(leaves_needed, 2 / (1 + SPILL)))
@@ -103,6 +105,10 @@ class SpillForest:
             missed *= 1 - trees[-1].meeting_rate(probes, partners)
         return cls(trees, centres, threshold)
 
+    @property
+    def width(self) -> int:
+        return self.centres.shape[1]
+
     def leaves(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each row's leaves, numbered across the forest and end to end, and the rows' offsets."""
         routes = [tree.route(units) for tree in self.trees]
@@ -111,10 +117,23 @@ class SpillForest:
         leaves = np.concatenate([tree << depth | nodes for tree, (_, nodes) in enumerate(routes)])
         return leaves[np.argsort(rows, kind="stable")], offsets_of(np.bincount(rows))
 
+    def meet_before(self, leaf: int, rows: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether ``rows[a[i]]`` and ``rows[b[i]]`` share a leaf with a number below ``leaf``."""
+        involved = np.flatnonzero(np.bincount(np.concatenate([a, b])))
+        leaves, offsets = self.leaves(unit_rows(rows[involved]))
+        owners = np.repeat(involved, np.diff(offsets))[leaves < leaf]
+        _, bit = np.unique(leaves[leaves < leaf], return_inverse=True)
+        masks = np.zeros((bit.max(initial=0) // 64 + 1, len(rows)), np.int64)
+        np.bitwise_or.at(masks, (bit // 64, owners), 1 << bit % 64)
+        met = np.zeros(len(a), bool)
+        for mask in masks:
+            met |= mask[a] & mask[b] != 0
+        return met
+
     def cliques(self, units: np.ndarray) -> np.ndarray:
         """Each row's clique, or -1."""
         half_angle_cosine = math.sqrt((1 + self.threshold) / 2) + 1e-9
-        closeness = np.column_stack([np.full(len(units), half_angle_cosine), units @ self.centres.T])
+        closeness = np.insert(units @ self.centres.T, 0, half_angle_cosine, axis=1)
         return closeness.argmax(axis=1) - 1
 
 
