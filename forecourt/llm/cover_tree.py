@@ -100,7 +100,10 @@ class DualTreeSearch:
                 children = self.query_tree.children(group)
                 pending.extend((child, nodes, worst) for child in children[:, None])
             else:
-                found.append(self._scan(self.query_tree.members(group), nodes, bounds))
+                # Only a leaf of equal queries can be larger than one part.
+                rows = self.query_tree.members(group)
+                parts = np.array_split(rows, math.ceil(len(rows) / LEAF_POINTS))
+                found.extend(self._scan(part, nodes, bounds) for part in parts)
         return tuple(np.concatenate(column) for column in zip(*found))
 
     def _descend(
@@ -128,7 +131,7 @@ class DualTreeSearch:
     def _scan(
         self, rows: np.ndarray, leaves: np.ndarray, bounds: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Score a leaf of queries against data leaves, the most promising first, while any can win."""
+        """Score queries against data leaves, the most promising first, while any can still win."""
         promise = np.argsort(-bounds)
         candidates = self.data_tree.members(leaves[promise])
         ceilings = np.repeat(bounds[promise], self.data_tree.size[leaves[promise]])
@@ -152,7 +155,8 @@ class DualTreeSearch:
         if self.largest_score < 2.0**52:
             return rounded.astype(np.int64)
         exact = np.maximum(self.queries[rows] @ self.data[columns].T, -_HIGHEST)
-        return np.where(np.abs(rounded) < 2.0**63, exact, np.where(rounded > 0, _HIGHEST, -_HIGHEST))
+        nearest_limit = np.where(rounded > 0, _HIGHEST, -_HIGHEST)
+        return np.where(np.abs(rounded) < 2.0**63, exact, nearest_limit)
 
 
 def _leaders(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

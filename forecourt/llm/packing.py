@@ -91,7 +91,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("parts.piece").alias("pieces"),
         )
     )
@@ -121,7 +121,7 @@ def _cut(
 
 
 def _slots(demand: np.ndarray) -> pa.Table:
-    """For each length of each configuration, which pieces go there by their place in length order."""
+    """For each length of each configuration, its pieces by their places in order of length."""
     rows, taken, sequence = [], offsets_of(demand), 0
     for configuration, copies in plan_sequences(demand).items():
         offset = 0

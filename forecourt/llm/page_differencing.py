@@ -135,7 +135,7 @@ def _headline(lines: list[Line]) -> str:
 
 
 def _shared_lines(outlines: DataFrame, partners: int, pages_per_stretch: int) -> DataFrame:
-    """For pages that share any line: their ``n_partners``, and per line the ``votes`` against it."""
+    """For pages that share any line: ``n_partners``, and per line the ``votes`` against it."""
     ranked = number_rows(outlines, ["host", "path", "page_key"])
 
     def stretch(shift: int) -> Column:
@@ -158,7 +158,8 @@ def _vote(pages: list[_Outline], partners: int) -> pa.Table:
     nearest_first = [side * step for step in range(1, REACH + 1) for side in (-1, 1)]
     keys, counts, tallies = [], [], []
     for place, page in enumerate(pages):
-        if not page.is_own:
+        # Equal pages sort together, and the first one's votes serve them all.
+        if not page.is_own or place and pages[place - 1].page_key == page.page_key:
             continue
         nearby = (pages[place + step] for step in nearest_first if 0 <= place + step < len(pages))
         others = _other_articles(page, [other for other in nearby if other.host == page.host])
@@ -181,7 +182,7 @@ def _vote(pages: list[_Outline], partners: int) -> pa.Table:
 
 
 def _in_nearest_folders(page: _Outline, others: list[_Outline]) -> list[_Outline]:
-    """The pages in the deepest folder of the page's path that has two, and a third to break ties."""
+    """The pages in the deepest folder of its path that has two, and a third to break ties."""
 
     def depth(other: _Outline) -> int:
         return commonprefix([page.path, other.path]).count("/")
@@ -197,7 +198,7 @@ def _other_articles(page: _Outline, nearby: list[_Outline]) -> list[_Outline]:
         articles.setdefault(other.headline, other)
     if len(articles) > 1:
         return list(articles.values())[1:]
-    # Headings and the longest line may all be the template's. Copies then show by their few changes.
+    # Headings and the longest line may be the template's. Copies then show by their few changes.
     own = set(page.lines)
     return [other for other in nearby if 5 * len(own.difference(other.lines)) >= len(own)]
 
@@ -210,7 +211,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = _unshared(lines, page["votes"], page["n_partners"]) if page["votes"] else lines
             texts.append("\n".join(line.text for line in _article(own)))
             deleted.append(len(lines) - len(own))
-        result = batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+        result = batch.select(["page_id", "url"]).append_column("text", pa.array(texts))
         yield result.append_column("n_shared_lines", pa.array(deleted, pa.int64()))
 
 
@@ -245,7 +246,7 @@ def _article(lines: list[Line]) -> list[Line]:
 
 
 def _around(headings: list[Line], lines: list[Line], share: float) -> list[Line]:
-    """The lines of the smallest article, or element with this share of the text, around the headings.
+    """The lines of the least element around the headings that is an article or has this share.
 
     Further parts of a split text, in elements of the same name beside it, are taken too.
     """
@@ -266,7 +267,8 @@ def _around(headings: list[Line], lines: list[Line], share: float) -> list[Line]
         chosen = chosen.parent
     parts = [chosen]
     if chosen.parent and chosen.tag != "article" and (chosen.names or chosen.tag == "section"):
-        parts = [x for x in chosen.parent.children if (x.tag, x.names) == (chosen.tag, chosen.names)]
+        kind = chosen.tag, chosen.names
+        parts = [part for part in chosen.parent.children if (part.tag, part.names) == kind]
     return [line for part in parts for line in lines[span(part)]]
 
 

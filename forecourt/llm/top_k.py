@@ -30,7 +30,7 @@ def top_inner_products(
     """Each query's ``k`` highest inner products, after components x become ``floor(scale * x)``.
 
     Both inputs have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` from 1, ``vec_id``
-    and ``score``, with fewer rows if there are fewer candidates, and ties to the smaller id. A query
+    and ``score``, fewer rows if there are fewer candidates, with ties to the smaller id. A query
     never finds its own id. Vectors that are null, have a null or non-finite component or have a
     null id take no part. A shorter vector is padded with zeros. For repeated ids see
     :func:`~forecourt.llm.frames.finite_vectors`.
@@ -48,7 +48,8 @@ def top_inner_products(
         if not len(asked) or not len(stored):
             return pa.table([pa.array([], pa.int64())] * len(_FOUND), _FOUND)
         sides = [
-            (side["vec_id"].to_numpy(), matrix_of(side["vector"], width)) for side in (asked, stored)
+            (side["vec_id"].to_numpy(), matrix_of(side["vector"], width))
+            for side in (asked, stored)
         ]
         return pa.table(DualTreeSearch(*sides[0], *sides[1], k).run(), _FOUND)
 

@@ -41,7 +41,10 @@ def test_events_fold_into_final_messages(spark):
 
 
 def test_template_and_mask(spark):
-    events = [(1, 0, 0, 0, "message", "user", "1 < 2?"), (1, 1, 0, 1, "message", "assistant", "🙂</turn>")]
+    events = [
+        (1, 0, 0, 0, "message", "user", "1 < 2?"),
+        (1, 1, 0, 1, "message", "assistant", "🙂</turn>"),
+    ]
     chat = format_chats(log(spark, events)).first()
     assert chat.formatted == "<turn user>\n1 < 2?</turn>\n<turn assistant>\n🙂<\\/turn></turn>\n"
     assert [chat.formatted[start:][:length] for start, length in chat.loss_spans] == ["🙂<\\/turn>"]
@@ -49,7 +52,7 @@ def test_template_and_mask(spark):
 
 def test_hostile_texts_and_roles_are_read_back(spark):
     chance = random.Random(16)
-    bits = ["<", "\\", "/", "turn", ">", "\n", "</turn>\n", "<turn assistant>\n", "$1", "%", "🙂", " "]
+    bits = [*"<\\/>\n%🙂 ", "turn", "</turn>\n", "<turn assistant>\n", "$1"]
     roles = ["user", "assistant", "assistant", "tool>\n</turn>\n+ é%", None]
     chats = {
         conv_id: [

@@ -45,7 +45,8 @@ def test_finds_pairs_at_the_threshold_and_counts_large_groups(spark):
 def test_a_dominant_group_does_not_spill_into_every_leaf():
     chance = np.random.default_rng(9)
     group = at_cosine(chance, np.ones((2_000, 64)), 0.999)
-    forest = SpillForest.fit(np.vstack([group, chance.normal(size=(2_000, 64))]), 10**7, 0.9, 512, 0.01, 0)
+    sample = np.vstack([group, chance.normal(size=(2_000, 64))])
+    forest = SpillForest.fit(sample, 10**7, threshold=0.9, leaf_vectors=512, miss_rate=0.01, seed=0)
     leaves, _ = forest.leaves(group[:100])
     assert len(forest.trees[0].bands) >= 15 and len(leaves) / 100 / len(forest.trees) < 20
     assert (forest.cliques(group) == 0).all()

@@ -42,7 +42,8 @@ def test_odd_rows(spark):
     rows += [(n, text.upper().replace(" ", "!! ")) for n, (_, text) in enumerate(rows[:20], 100)]
     rows += [(200, None), (201, ""), (202, " ".join(chance.choices(vocabulary, k=200_000)))]
     rows += [rows[0], (None, rows[1][1]), (203, vocabulary[0])]
-    known = [(n, n < 100) for n in range(30, 110)] + [(None, True), (5, None), (40, True), (999, False)]
+    known = [(n, n < 100) for n in range(30, 110)]
+    known += [(None, True), (5, None), (40, True), (999, False)]
     drawn = resample_by_importance(documents(spark, rows), labels(spark, known)).collect()
     assert len(drawn) == len(rows)
     assert {row.doc_id for row in drawn if not row.kept} == {*range(100, 120), 200, 201}

@@ -15,7 +15,8 @@ ALPHABETS = {"aa": "aeiklmnt", "bb": "aeoprstv", "cc": "абвгдеик"}
 
 
 def labelled(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    return with_clashing_columns(docs)
 
 
 def test_spectrum_holds_each_substring_once():
@@ -40,12 +41,14 @@ def test_odd_rows(spark):
     lessons += [lessons[0], (None, None, "zz"), (900, "123", "zz"), (901, text("bb", 9), None)]
     model = fit_language_model(labelled(spark, lessons), training_rows=75, landmarks=30)
     assert model.languages == list(ALPHABETS)
-    rows = [(1, None), (2, ""), (3, "12 + 3 = 🙂"), (4, text("cc", 4).upper()), (None, text("bb", 6))]
+    rows = [(1, None), (2, ""), (3, "12 + 3 = 🙂")]
+    rows += [(4, text("cc", 4).upper()), (None, text("bb", 6))]
     rows += [(5, "1 " * 50_000 + text("bb", 30_000)), *[(6, text("aa", 6))] * 2]
     predicted = identify_languages(documents(spark, rows), model)
     expected = {(1, "und"): 1, (2, "und"): 1, (3, "und"): 1, (4, "cc"): 1, (None, "bb"): 1}
     assert tally(predicted, "doc_id", "lang_pred") == expected | {(5, "bb"): 1, (6, "aa"): 2}
-    assert all(0 <= r.score <= 1 and (r.score == 0) == (r.lang_pred == "und") for r in predicted.collect())
+    for row in predicted.collect():
+        assert 0 <= row.score <= 1 and (row.score == 0) == (row.lang_pred == "und")
 
 
 def test_held_out_rows_teach_nothing(spark):

@@ -62,7 +62,7 @@ def test_odd_rows_survive_packing_and_assembly(spark, tokenizer):
     rows += [(44, " the" * 30_000), (45, "twice"), (45, "twice"), (None, "nameless")]
     packed = pack_documents(documents(spark, rows), capacity=64)
     placed = packed.collect()
-    assert Counter(tuple(row[c] for c in PIECE) for row in placed) == expected_pieces(tokenizer, rows, 64)
+    assert tally(packed, *PIECE) == expected_pieces(tokenizer, rows, 64)
     sequence_lengths(placed, 64)
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
     for row in placed:

@@ -29,7 +29,8 @@ LAYOUTS = {
 
 
 def pages(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return with_clashing_columns(frame)
 
 
 def subsequence_length(a: list, b: list) -> int:
@@ -54,9 +55,9 @@ def test_alignment_is_a_longest_common_subsequence():
 @pytest.mark.parametrize(
     ("markup", "expected"),
     [
-        ("<P>a&amp;b&#233;&nbsp; <B>c</B>d\n e<br>f<p>1 < 2 &lt;p&gt;", ["a&bé cd e f", "1 < 2 <p>"]),
+        ("<P>a&amp;&#233;&nbsp; <B>c</B>d\n e<br>f<p>1 < 2 &lt;p&gt;", ["a&é cd e f", "1 < 2 <p>"]),
         ('<script>x="</p><p>no"</SCRIPT><!-- <p>no --><p title="a>b">yes<style>no', ["yes"]),
-        ("<p><b>one<br><p>two</b> too</p></div></p><ul><li>x<li>y</ul>z", ["one", "two too", "x", "y", "z"]),
+        ("<p><b>a<br><p>b</b> c</p></div></p><ul><li>x<li>y</ul>z", ["a", "b c", "x", "y", "z"]),
         ("<form><label>Search</label></form><p hidden>no<p>yes<nav><p>no", ["yes"]),
         ("<form><h1>Title</h1><p>text</p></form>", ["Title", "text"]),
         ("<div>" * 50_000 + "deep &#" + "9" * 5_000 + ";<a href='", ["deep �"]),
@@ -81,11 +82,12 @@ def test_each_section_of_each_host_loses_its_own_template(spark, pages_per_stret
             for number in range(count):
                 title, body = sentence(4), [sentence(30) for _ in range(chance.randint(1, 5))]
                 parts = {"comment": sentence(10), "advert": sentence(8), "title": title}
-                markup = layout.format(*template, article="<p>" + "<p>".join(body) + "</p>", **parts)
+                markup = layout.format(*template, article=f"<p>{'<p>'.join(body)}</p>", **parts)
                 # Some articles are also crawled under further addresses.
                 for suffix in ("", "?ref=a", "#top")[: 1 if number % 5 else 3]:
                     expected[len(rows)] = "\n".join([title] * ("{title}" in layout) + body)
-                    rows.append((len(rows), f"https://{host_name}/{section}/{number}{suffix}", markup))
+                    url = f"https://{host_name}/{section}/{number}{suffix}"
+                    rows.append((len(rows), url, markup))
     extracted = extract_main_text(pages(spark, rows), pages_per_stretch=pages_per_stretch)
     assert dict(extracted.select("page_id", "text").collect()) == expected
 
@@ -106,8 +108,10 @@ def test_odd_rows(spark):
     long = "<p>" + "<p>".join(map(str, range(30_000)))
     rows = [(1, None, "<p>no url"), (2, "nonsense", "plain 🙂"), (3, "http://a.example/1", None)]
     rows += [(4, "http://a.example/2", ""), *[(None, "http://a.example/3", "<p>one<p>two")] * 2]
-    rows += [(5, "http://b.example/1", f"<p>shared{long}"), (6, "HTTP://B.example:80", "<p>shared<p>own")]
-    texts = ["no url", "plain 🙂", "", "", "one\ntwo", "one\ntwo", long[3:].replace("<p>", "\n"), "own"]
+    rows += [(5, "http://b.example/1", f"<p>shared{long}")]
+    rows += [(n, "HTTP://B.example:80", "<p>shared<p>own") for n in (6, 6, 7)]
+    texts = ["no url", "plain 🙂", "", "", "one\ntwo", "one\ntwo", long[3:].replace("<p>", "\n")]
+    texts += ["own"] * 3
     expected = Counter((row[0], row[1], text, len(text)) for row, text in zip(rows, texts))
     assert tally(extract_main_text(pages(spark, rows)).drop("n_shared_lines")) == expected
 

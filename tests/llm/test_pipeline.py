@@ -30,7 +30,7 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
     texts |= {200: None, 201: "", 202: "12 345", 203: texts[1], 204: f"{texts[2]} {prose(3)}"}
     texts |= {205: f"{prose(90)}\n{passage}", 206: f"{passage} {prose(90)}", 207: passage}
     texts |= {208: prose(50_000), None: prose(100)}
-    rows = [(n, text, "aa" if n else None, None, text and len(text) or 0) for n, text in texts.items()]
+    rows = [(n, text, "aa" if n else None, None, len(text or "")) for n, text in texts.items()]
     docs = with_clashing_columns(spark.createDataFrame(rows + rows[3:4], DOCUMENT))
     labels = [(n, int(n < 100), None) for n in range(20, 108)] + [(None, 1, 0), (4, None, None)]
     folder, schema = folder_with_labels(spark, tmp_path, labels), docs.dtypes

@@ -44,7 +44,8 @@ def test_nodes_cover_their_points_and_children_are_separated():
 def test_most_pairs_are_pruned_on_clustered_data():
     chance = np.random.default_rng(11)
     centres = 1_000 * np.linalg.qr(chance.normal(size=(64, 64)))[0]
-    data = (centres[chance.integers(64, size=30_000)] + chance.normal(0, 8, (30_000, 64))).astype(int)
+    noise = chance.normal(0, 8, (30_000, 64))
+    data = (centres[chance.integers(64, size=30_000)] + noise).astype(int)
     ids = np.arange(len(data))
     search = DualTreeSearch(ids[::20], data[::20], ids, data, 10)
     query_ids, found_ids, _ = search.run()
@@ -60,7 +61,7 @@ def test_ties_copies_and_odd_rows(spark, block_values):
     chance = np.random.default_rng(12)
     vectors = [*chance.integers(-2, 3, (900, 4)).astype(float).tolist(), *[[2.0] * 4] * 300]
     vectors += (chance.normal(size=(300, 4)) * chance.lognormal(size=(300, 1))).tolist()
-    odd = [None, [], [0.0] * 4, [1.0, None], [np.nan] * 4, [-np.inf] * 4, [9.0], [1e11, 3.0, 0.1, 1.0]]
+    odd = [None, [], [0.0] * 4, [1.0, None], [np.nan] * 4, [-np.inf] * 4, [9.0], [1e11, 3.0, 0.1]]
     rows = [*enumerate(vectors, -50), *zip(range(2_100, 3_000, 7), odd), (None, [50.0] * 4)]
     table = embeddings(spark, rows + rows[:30])
     found = top_inner_products(table.where("vec_id % 7 = 0"), table, block_values=block_values)
