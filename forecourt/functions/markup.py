@@ -107,7 +107,8 @@ def text_at(matches: Column, position: int = 0, separator: str = "") -> Column:
 def _in_steps(texts: Column, result_type: pa.DataType, read: Callable[[list], pa.Array]) -> Column:
     def read_batch(batch: pa.Array) -> pa.Array:
         steps = range(0, len(batch) or 1, _PAGES_PER_STEP)
-        return pa.concat_arrays([read(batch.slice(at, _PAGES_PER_STEP).to_pylist()) for at in steps])
+        parts = (batch.slice(start, _PAGES_PER_STEP).to_pylist() for start in steps)
+        return pa.concat_arrays([read(part) for part in parts])
 
     # Marked so that Catalyst never copies the call into a pushed-down filter and parses twice.
     return F.arrow_udf(read_batch, from_arrow_type(result_type)).asNondeterministic()(texts)

@@ -68,7 +68,7 @@ def daily_update(
 def daily_update_second_day(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Catch up on two landings: one daily run for each, the second on the lake that the first left."""
+    """Catch up on two landings with one daily run each, the second on the lake the first left."""
     lake_dir = Lake.open(spark, data_dir, lake_dir).root
     for day_no in (1, 2):
         report("day_started", day=day_no)
@@ -101,7 +101,8 @@ def history_arrival_order(
 
 
 def _run(lake: Lake, load: Load, **raw_stages: Callable[[Lake], object]) -> DataFrame:
-    later = {"join": write_interim, "clean": write_clean, "load": partial(load_warehouse, load=load)}
+    loading = partial(load_warehouse, load=load)
+    later = {"join": write_interim, "clean": write_clean, "load": loading}
     for name, stage in (raw_stages | later).items():
         try:
             stage(lake)

@@ -78,7 +78,7 @@ def import_catalog(spark: SparkSession, data_dir: str, lake_dir: str | None = No
 
 
 def land_csv(spark: SparkSession, data_dir: str, *, table: str, source: str) -> DataFrame:
-    """Land CSV files of any size, which share one header, as an input table that is not there yet."""
+    """Land CSV files of any size that share one header, as an input table that is not there yet."""
     lake = Lake.open(spark, data_dir, data_dir)
     rows = read_foreign_csv(spark, source, schemas.INPUTS[table])
     rows.write.parquet(lake.input_path(table))

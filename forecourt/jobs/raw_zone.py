@@ -51,7 +51,8 @@ def write_pending_details(lake: Lake, ads_per_instalment: int | None = None) ->
     # Instalments are ranges of fetch ids, which the scan of the pages can prune by.
     fetches = number_rows(work.where(is_pending).select("fetch_id").dropna(), ["fetch_id"])
     fetches = fetches.withColumn("line_no", F.col("place") + last_line(history))
-    size = ads_per_instalment or INSTALMENT_ADS_PER_CORE * lake.spark.sparkContext.defaultParallelism
+    cores = lake.spark.sparkContext.defaultParallelism
+    size = ads_per_instalment or INSTALMENT_ADS_PER_CORE * cores
     for done in range(0, counts["landed"], size):
         instalment = fetches.where(F.col("place").between(done + 1, done + size))
         details = details_of_fetches(pages, instalment).withColumn("origin", F.lit("fetched"))

@@ -66,7 +66,8 @@ def store_finds(lake: Lake) -> None:
     finds = number_rows(walk.new_ads([*NEW_AD_COLUMNS, *SIGHTING_ORDER]), SIGHTING_ORDER)
     finds = finds.withColumns({"find_no": F.col("place") + earlier, "day_no": F.lit(day_no)})
     found = lake.finds.append(finds)["rows"]
-    report("runs_judged", day=day_no, new_fetches=mark_as_judged(lake, pages, day_no), new_ads=found)
+    new_fetches = mark_as_judged(lake, pages, day_no)
+    report("runs_judged", day=day_no, new_fetches=new_fetches, new_ads=found)
 
 
 def mark_as_judged(lake: Lake, pages: DataFrame, day_no: int | None = None) -> int:

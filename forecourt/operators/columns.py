@@ -67,7 +67,7 @@ def blank_nans(df: DataFrame) -> DataFrame:
 
 
 def coerce_numbers(df: DataFrame, schema: StructType) -> DataFrame:
-    """Give the schema's numeric columns their types; a value that is no such number becomes null."""
+    """Give the schema's numeric columns their types; what is no such number becomes null."""
 
     def coerced(field: StructField) -> Column:
         text, is_whole = F.col(field.name).cast("string"), isinstance(field.dataType, IntegralType)

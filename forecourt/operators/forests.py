@@ -31,7 +31,7 @@ class Forest:
 
     @classmethod
     def train(cls, rows: DataFrame, key: str, target: str, trees: int, **settings) -> "Forest":
-        """Learn the target from the features of all the uniquely keyed rows, with MLlib settings."""
+        """Learn the target from the features of all uniquely keyed rows, with MLlib settings."""
         count, lowest, highest = rows.agg(F.count("*"), F.min(target), F.max(target)).first()
         if lowest == highest:
             return cls(None, lowest)
@@ -39,7 +39,8 @@ class Forest:
         label = F.rint(F.col(target) / TARGET_STEP) * TARGET_STEP
         examples = rows.select(key, forest.getFeaturesCol(), label.alias("label"))
         # Bootstrap draws follow partitions and row order, so both derive from the rows alone.
-        return cls(forest.fit(examples.repartition(_tasks_for(count), key).sortWithinPartitions(key)))
+        examples = examples.repartition(_tasks_for(count), key).sortWithinPartitions(key)
+        return cls(forest.fit(examples))
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the expected target, which for a 0/1 label is the probability of 1."""

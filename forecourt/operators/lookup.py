@@ -76,7 +76,7 @@ def skew_join(
     """Join on equal keys, null included, with each hot key split over as many tasks as it needs.
 
     A hot key becomes a grid: each left row goes to one row of it, each right row to one column.
-    Other keys are joined as they are. With ``identities``, a column of each side that tells its rows
+    Other keys are joined as they are. With ``identities``, a column per side that tells its rows
     apart, both sides are counted and split (inner and left joins). Without, the right side must
     have few rows per key, and left rows are told apart by their input partition.
     """

@@ -80,7 +80,8 @@ def with_features(ads: DataFrame, training: DataFrame) -> DataFrame:
 
     def features(target: str) -> Column:
         stand_ins = [F.coalesce(f"{name}.{target}", F.lit(0.0)) for name in CATEGORIES]
-        return array_to_vector(F.array(*NUMERIC_CONFOUNDERS, *stand_ins)).alias(f"{target}_features")
+        vector = array_to_vector(F.array(*NUMERIC_CONFOUNDERS, *stand_ins))
+        return vector.alias(f"{target}_features")
 
     encoded = encoded.withColumn("model", F.coalesce("model", "brand"))
     return encoded.select(*ads.columns, *map(features, FORESTS))

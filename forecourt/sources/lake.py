@@ -88,7 +88,7 @@ class Lake:
         return f"{self.data_dir}/{name}.parquet"
 
     def table(self, name: str, schema: StructType, origin: str | None = None) -> Table:
-        """The table at ``name`` below the lake, optionally starting from the files at ``origin``."""
+        """The table at ``name`` below the lake, which may start from the files at ``origin``."""
         return Table(self.spark, f"{self.root}/{name}", schema, origin)
 
     def keyed_table(

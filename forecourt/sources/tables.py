@@ -154,7 +154,8 @@ class Table:
     def _parts(self) -> tuple[list[str], list[str]]:
         """The paths of the base, if there is one, and of the additions to it."""
         commits = self.commits()
-        base = self._paths([commit for commit in commits if commit.snapshot]) or self._origin_paths()
+        snapshots = [commit for commit in commits if commit.snapshot]
+        base = self._paths(snapshots) or self._origin_paths()
         return base, self._paths([commit for commit in commits if not commit.snapshot])
 
     def _origin_paths(self) -> list[str]:

@@ -52,7 +52,8 @@ def upsert_clean_listings(listings: DataFrame, lake: Lake, every: str | None = N
     its rule, and rare brands keep their name. An ad ends with its record of the latest history
     lines, whichever arrives last.
     """
-    history = Clustered(lake.read("detail_raw").withColumnRenamed("line_no", "detail_line_no"), "id")
+    details = lake.read("detail_raw").withColumnRenamed("line_no", "detail_line_no")
+    history = Clustered(details, "id")
     regions = lake.read("crawl_regions")
     in_range = {name: is_plausible(name) for name in PLAUSIBLE}
 

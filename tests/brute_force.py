@@ -373,7 +373,7 @@ class Crawler:
 
     def ad_price_history(self) -> list[dict]:
         seen = [(row, (0, row["line_no"])) for row in self.listings]
-        seen += [(_dated(tile), (1, *IN_TIME(tile), tile["tile_no"])) for tile in self.extract_tiles()]
+        seen += [(_dated(t), (1, *IN_TIME(t), t["tile_no"])) for t in self.extract_tiles()]
         sightings = []
         for row, order in seen:
             digits = re.sub("[^0-9]", "", re.split("-[0-9,.]+%", row["precio_clp"] or "")[0])

@@ -167,8 +167,8 @@ ODD_AD_PAGES = [
     seller_block("") + '<img title="Profesional">',
 ]
 ODD_CSV_FILES = [
-    ("listing", '\N{BYTE ORDER MARK}"titulo",id,año,,line_no,destacado\r\n"a,""b""\r\n\r\nc\\",007, 2018 ,x,9,TRUE'),
-    ("listing", 'id,destacado,marca\n\n1,yes,Kyvo\n1,false,\n""\n2,true,x,\n3\nid,destacado\n4.0\n 5\n'),
+    ("listing", '\ufeff"titulo",id,año,,line_no,destacado\r\n",""b""\r\n\r\n\\",007, 18 ,x,9,TRUE'),
+    ("listing", 'id,destacado,marca\n\n1,yes,Kyvo\n1,false,\n""\n2,true,x,\n3\nid\n4.0\n 5\n'),
     ("listing", f"id,url\n{'9' * 18},a\rb\n{'9' * 19},c\n6,\"N/A\"\n"),
     ("listing", "<html>\n<p>Access denied</p>"),
     ("Listing", "id\n7"),
@@ -364,7 +364,7 @@ def awkward_tables(seed: int = 5) -> dict[str, list[dict]]:
             search_page(2000, tile(300), run_id=2, fetched_at=START - timedelta(days=9)),
             search_page(1, tile(301)),
         ],
-        "ad_pages_next": [ad_page(0, 300, None), *(ad_page(ad + 900, ad) for ad in range(130, 302))],
+        "ad_pages_next": [ad_page(0, 300, None), *(ad_page(n + 900, n) for n in range(130, 302))],
         "csv_files": [
             {"file_id": -number, "kind": kind, "content": content}
             for number, (kind, content) in enumerate(ODD_CSV_FILES * 2)

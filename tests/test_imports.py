@@ -17,15 +17,16 @@ from forecourt.sources.lake import Lake
 from tests.support import assert_same_rows, only, read_input
 
 # Python's reader ends a row at a lone carriage return, so this stands in for one meanwhile.
-LONE_RETURN = ""
+LONE_RETURN = "\ue000"
 
 
 def delivered(data_dir: str, kind: str) -> Iterator[dict | None]:
     """Each record by heading, or None if it is longer than its header."""
     csv.field_size_limit(1 << 30)
     for file in sorted(read_input(data_dir, "csv_files"), key=itemgetter("file_id")):
-        text = (file["content"] or "").removeprefix("﻿") if file["kind"] == kind else ""
-        rows = filter(None, csv.reader(io.StringIO(re.sub("\r(?!\n)", LONE_RETURN, text), newline="")))
+        text = (file["content"] or "").removeprefix("\N{BYTE ORDER MARK}") if file["kind"] == kind else ""
+        lines = io.StringIO(re.sub("\r(?!\n)", LONE_RETURN, text), newline="")
+        rows = filter(None, csv.reader(lines))
         header = next(rows, [])
         for number, row in enumerate(rows, 1):
             cells = (None if c in MISSING_MARKERS else c.replace(LONE_RETURN, "\r") for c in row)
@@ -51,10 +52,12 @@ def test_histories(spark, folders, tmp_path, reported, tables):
         usable = [r for r in records if r and re.fullmatch("[0-9]{1,18}", r.get("id") or "")]
         for line, record in enumerate(usable, 1):
             record["anio"] = record.get("anio") or record.get("año")
-            record["destacado"] = {"true": True, "false": False}.get(str(record.get("destacado")).lower())
+            flag = str(record.get("destacado")).lower()
+            record["destacado"] = {"true": True, "false": False}.get(flag)
             (own,) = only([record], "file_id", "record_no", *layout.names)
             expected.append(own | {"kind": kind, "line_no": line, "id": int(own["id"])})
-        figures.append({"history": kind, "imported": len(usable), "rejected": len(records) - len(usable)})
+        rejected = len(records) - len(usable)
+        figures.append({"history": kind, "imported": len(usable), "rejected": rejected})
     for _ in range(2 if tables == "awkward" else 1):
         imported = import_csv(spark, folders[tables], str(tmp_path))
         assert_same_rows(imported, only(expected, *IMPORTED_RECORD.names))

@@ -143,8 +143,10 @@ def test_the_two_halves_of_a_refresh_in_either_order(spark, folders, crawler, tm
 
 def test_a_body_of_any_length_is_read(spark, tmp_path):
     halved_pair = search_page(2, tile(2, "$1 \ud83d"))
-    data_dir = write_inputs(tmp_path, search_pages=[search_page(1, " " * 20_100_000 + tile(1)), halved_pair])
-    assert column_of(extract_tiles(spark, data_dir), "id", "precio_clp") == {1: "$5.000.000", 2: "$1 \ufffd"}
+    pages = [search_page(1, " " * 20_100_000 + tile(1)), halved_pair]
+    data_dir = write_inputs(tmp_path, search_pages=pages)
+    prices = column_of(extract_tiles(spark, data_dir), "id", "precio_clp")
+    assert prices == {1: "$5.000.000", 2: "$1 \ufffd"}
     assert search_fetch_audit(spark, data_dir).select("n_bad_body", "n_ok").first() == (0, 2)
 
 

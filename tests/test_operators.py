@@ -59,7 +59,7 @@ def test_one_id_stored_in_one_file_is_joined_by_many_tasks(spark, configure, n_l
         }
     )
     left, right = (
-        spark.range(0, rows, 1, 1).select(F.col("id").alias(name), F.signum(F.col("id") + 1).alias("key"))
+        spark.range(0, rows, 1, 1).selectExpr(f"id AS {name}", "sign(id + 1) AS key")
         for name, rows in (("a", n_left), ("b", n_right))
     )
     joined = skew_join(left, right, ["key"], "left", identities=("a", "b"))
@@ -220,7 +220,7 @@ def test_crowded_scores_are_ranked_in_many_slices(spark, as_if_large, monkeypatc
         return running_total(sliced, *arguments)
 
     monkeypatch.setattr(distributions, "running_total", measured)
-    scores = spark.range(20_000).selectExpr("'g' AS g", "0.05D + id / 4e6 AS score", "id % 2 AS label")
+    scores = spark.range(20_000).selectExpr("'g' g", "0.05D + id / 4e6 score", "id % 2 label")
     assert roc_auc(scores, "score", "label", ["g"]).first().auc == pytest.approx(0.50005)
     assert max(slice_sizes) < 5_000
 

@@ -59,7 +59,7 @@ def test_a_batch_reads_only_its_own_ranges_of_a_clustered_table(spark, plan_of):
 
 def test_a_merge_of_few_changes_shuffles_no_whole_row(spark, plan_of, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
-    target, batch = (spark.range(n).selectExpr("id", "id AS price", "'' AS text") for n in (900, 999))
+    target, batch = (spark.range(n).selectExpr("id", "id price", "'' text") for n in (900, 999))
     assert not re.search(r"\bExchange", plan_of(upsert(target, batch, ["id"], ["price"])))
 
 

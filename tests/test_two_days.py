@@ -21,20 +21,24 @@ def two_days(data_dir: str, scratch: Path) -> tuple[list[dict], dict[str, list[t
     Every day judges all pages landed so far.
     """
     names = ("listing_raw", "detail_raw", "warehouse_ads", "crawl_regions")
-    tables = {name: read_input(data_dir, name) for name in names} | {"search_pages": [], "ad_pages": []}
+    tables = {name: read_input(data_dir, name) for name in names}
+    tables |= {"search_pages": [], "ad_pages": []}
     arrivals = {
-        history: dict.fromkeys((row["id"] for row in sorted(tables[f"{history}_raw"], key=BY_LINE)), 0)
+        history: {row["id"]: 0 for row in sorted(tables[f"{history}_raw"], key=BY_LINE)}
         for history in ("listing", "detail")
     }
     for day, suffix in ((1, ""), (2, "_next")):
         for name in ("search_pages", "ad_pages"):
             landed = {row["fetch_id"] for row in tables[name]}
-            tables[name] += [r for r in read_input(data_dir, name + suffix) if r["fetch_id"] not in landed]
+            rows = read_input(data_dir, name + suffix)
+            tables[name] += [row for row in rows if row["fetch_id"] not in landed]
         crawl = Crawler(write_inputs(scratch / f"before-{day}", **tables))
-        finds = first_per_ad([tile for run in crawl.runs for tile in crawl.walk(run, crawl.listed)[1]])
+        walks = (crawl.walk(run, crawl.listed) for run in crawl.runs)
+        finds = first_per_ad([tile for _, found in walks for tile in found])
         finds = sorted(finds.values(), key=itemgetter("fetched_at", "fetch_id", "tile_no"))
         for history, arrived in arrivals.items():
-            rows = tables[f"{history}_raw"] = numbered(getattr(crawl, f"refresh_{history}_history")())
+            rows = getattr(crawl, f"refresh_{history}_history")()
+            tables[f"{history}_raw"] = numbered(rows)
             added = {row["id"] for row in rows} - arrived.keys()
             arrived |= {find["id"]: day for find in finds if find["id"] in added}
         refreshed = write_inputs(scratch / f"after-{day}", **tables)
@@ -49,7 +53,7 @@ def test_the_second_day(spark, folders, tmp_path, reported, tables):
     assert_same_rows(daily_update_second_day(spark, data_dir, lake_dir), warehouse)
 
     # On the same lake, this refreshes from both landings again and must find nothing to do.
-    audit = sorted(rows_of(history_arrival_order(spark, data_dir, lake_dir)), key=itemgetter("place"))
+    audit = rows_of(history_arrival_order(spark, data_dir, lake_dir).orderBy("place"))
     assert [figures["day"] for figures in reported("runs_judged")] == [1, 2]
     for history, arrived in arrivals.items():
         records = [row for row in audit if row["history"] == history]
@@ -67,5 +71,7 @@ def test_the_first_load_uses_the_pages_alone(spark, folders, crawler, tmp_path,
     crawl = crawler(folders[tables])
     inputs = {"listing_raw": numbered(crawl.listing_full_pass()), "crawl_regions": crawl.regions}
     listed = Crawler(write_inputs(tmp_path / "listed", **inputs, ad_pages=crawl.ad_pages))
-    detailed = write_inputs(tmp_path / "detailed", **inputs, detail_raw=numbered(listed.detail_pass_resume()))
-    assert_same_rows(initial_load(spark, folders[tables]), SqlAnswers(detailed).rows("warehouse_merge"))
+    details = numbered(listed.detail_pass_resume())
+    detailed = write_inputs(tmp_path / "detailed", **inputs, detail_raw=details)
+    expected = SqlAnswers(detailed).rows("warehouse_merge")
+    assert_same_rows(initial_load(spark, folders[tables]), expected)
