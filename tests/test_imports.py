@@ -24,7 +24,9 @@ def delivered(data_dir: str, kind: str) -> Iterator[dict | None]:
     """Each record by heading, or None if it is longer than its header."""
     csv.field_size_limit(1 << 30)
     for file in sorted(read_input(data_dir, "csv_files"), key=itemgetter("file_id")):
-        text = (file["content"] or "").removeprefix("\N{BYTE ORDER MARK}") if file["kind"] == kind else ""
+        if file["kind"] != kind:
+            continue
+        text = (file["content"] or "").removeprefix("\N{BYTE ORDER MARK}")
         lines = io.StringIO(re.sub("\r(?!\n)", LONE_RETURN, text), newline="")
         rows = filter(None, csv.reader(lines))
         header = next(rows, [])
