@@ -38,36 +38,7 @@ REPLAYED_FINDS = schemas.schema(
 
 def refresh_histories(lake: Lake) -> None:
     """Add the ads that the newly landed pages show to both histories."""
-    store_finds(lake)
-    concurrently(lake.spark, partial(_refresh_details, lake), partial(_refresh_listings, lake))
-
-
-def store_finds(lake: Lake) -> None:
-    """Judge each run that is new or has gained a fetch, whole and however old, and store its finds.
-
-    Other runs are not parsed again: with their finds known, they could only stop earlier. Each
-    refresh that has runs to judge is the next *day*.
-    """
-    judged, pages = lake.judged_fetches, lake.read_spread("search_pages")
-    day_no = int(judged.last_label() or 0) + 1
-    if judged.is_written():
-        fetches = lake.read("search_pages").join(
-            judged.read().select("fetch_id", F.lit(True).alias("judged")), "fetch_id", "left"
-        )
-        runs = crawl_runs(fetches, F.col("is_open"), is_open=F.bool_or(F.isnull("judged")))
-        if not runs.figures["runs"]:
-            return
-        pages = pages_of_runs(pages, runs)
-
-    earlier, listed = lake.finds.stored_rows(), _finds_taken(lake.listings)
-    known = lake.read("listing_raw").select("id")
-    known = known.union(lake.finds.read().where(F.col("find_no") > listed).select("id"))
-    walk = Crawl.of(pages, known, lake.read("crawl_regions")).walk()
-    finds = number_rows(walk.new_ads([*NEW_AD_COLUMNS, *SIGHTING_ORDER]), SIGHTING_ORDER)
-    finds = finds.withColumns({"find_no": F.col("place") + earlier, "day_no": F.lit(day_no)})
-    found = lake.finds.append(finds)["rows"]
-    new_fetches = mark_as_judged(lake, pages, day_no)
-    report("runs_judged", day=day_no, new_fetches=new_fetches, new_ads=found)
+    _refresh(lake, _refresh_details, _refresh_listings)
 
 
 def mark_as_judged(lake: Lake, pages: DataFrame, day_no: int | None = None) -> int:
@@ -83,8 +54,7 @@ def refresh_listing_history(
 ) -> DataFrame:
     """The listing half of a refresh: add the new ads and keep each known one's first record."""
     lake = Lake.open(spark, data_dir, lake_dir)
-    store_finds(lake)
-    _refresh_listings(lake)
+    _refresh(lake, _refresh_listings)
     return lake.listings.read().drop("line_no")
 
 
@@ -93,8 +63,7 @@ def refresh_detail_history(
 ) -> DataFrame:
     """The detail half of a refresh: add the first fetch of each new ad."""
     lake = Lake.open(spark, data_dir, lake_dir)
-    store_finds(lake)
-    _refresh_details(lake)
+    _refresh(lake, _refresh_details)
     return lake.details.read().drop("line_no")
 
 
@@ -126,6 +95,42 @@ def refresh_replay_by_day(
     return finds.read()
 
 
+def _refresh(lake: Lake, *halves: Callable[[Lake], None]) -> None:
+    """Judge the open runs and update these histories. A refresh with open runs is the next day."""
+    tasks, pages = [partial(half, lake) for half in halves], _pages_of_open_runs(lake)
+    if pages is None:
+        concurrently(lake.spark, *tasks)
+        return
+    day_no = int(lake.judged_fetches.last_label() or 0) + 1
+    found = _store_finds(lake, pages, day_no)
+    new_fetches, *_ = concurrently(lake.spark, partial(mark_as_judged, lake, pages, day_no), *tasks)
+    report("runs_judged", day=day_no, new_fetches=new_fetches, new_ads=found)
+
+
+def _pages_of_open_runs(lake: Lake) -> DataFrame | None:
+    """All pages of each run that is new or has gained a fetch, however old it is; None if none has.
+
+    Other runs need not be parsed again: with their finds known, they could only stop earlier.
+    """
+    pages, judged = lake.read_spread("search_pages"), lake.judged_fetches
+    if not judged.is_written():
+        return pages
+    flags = judged.read().select("fetch_id", F.lit(True).alias("judged"))
+    fetches = lake.read("search_pages").join(flags, "fetch_id", "left")
+    runs = crawl_runs(fetches, F.col("is_open"), is_open=F.bool_or(F.isnull("judged")))
+    return pages_of_runs(pages, runs) if runs.figures["runs"] else None
+
+
+def _store_finds(lake: Lake, pages: DataFrame, day_no: int) -> int:
+    """Append the new ads of these pages to the finds, in the order of sighting, and count them."""
+    unlisted = lake.finds.read().where(F.col("find_no") > _finds_taken(lake.listings))
+    known = lake.read("listing_raw").select("id").union(unlisted.select("id"))
+    walk = Crawl.of(pages, known, lake.read("crawl_regions")).walk()
+    finds = number_rows(walk.new_ads([*NEW_AD_COLUMNS, *SIGHTING_ORDER]), SIGHTING_ORDER)
+    numbers = {"find_no": F.col("place") + lake.finds.stored_rows(), "day_no": F.lit(day_no)}
+    return lake.finds.append(finds.withColumns(numbers))["rows"]
+
+
 def _refresh_listings(lake: Lake) -> None:
     _take_finds(lake, lake.listings, lambda ads: ads, "listings_refreshed")
 

@@ -17,8 +17,9 @@ class Clustered:
     """A copy of a table, sorted once by a whole-number key."""
 
     def __init__(self, table: DataFrame, key: str):
-        self.key = key
-        self.rows = pin_table(table.repartitionByRange(key, F.hash("*")).sortWithinPartitions(key))
+        # The hash lets a key with very many rows span several files.
+        ranged = table.repartitionByRange(key, F.hash(*table.columns))
+        self.key, self.rows = key, pin_table(ranged.sortWithinPartitions(key))
 
     def matching(self, batch: DataFrame) -> DataFrame:
         """The rows whose key is in the batch. The others are skipped or dropped where they lie."""

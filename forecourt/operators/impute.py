@@ -29,10 +29,10 @@ class Fill:
     default: object = None
     erase_ungrouped: bool = False
 
-    def fit(self, rows: DataFrame, weight: str | None = None) -> "FittedFill":
-        """Learn the values of the groups that have a null, which leaves out most small groups."""
+    def fit(self, rows: DataFrame, weight: str | None, gaps_only: bool) -> "FittedFill":
+        """Learn the groups' values; with ``gaps_only`` just those of groups that have a null."""
         typical = self.statistic(rows, self.column, self.by, weight)
-        if self.by:
+        if self.by and gaps_only:
             gaps = rows.where(F.isnull(self.column)).select(*self.by).distinct()
             typical = typical.join(gaps, list(self.by))
         return FittedFill(self, Lookup(typical.withColumnRenamed(self.column, "_typical"), self.by))
@@ -54,13 +54,16 @@ class FittedFill:
 
 
 def fit_fills(
-    rows: DataFrame, fills: Iterable[Fill], weight: str | None = None
+    rows: DataFrame, fills: Iterable[Fill], weight: str | None = None, gaps_only: bool = True
 ) -> list[FittedFill]:
-    """Fit the fills in order, each on the rows as the earlier ones left them."""
+    """Fit the fills in order, each on the rows as the earlier ones left them.
+
+    ``gaps_only`` costs a join per fill and keeps its values few, which pays if wide rows get them.
+    """
     fitted: list[FittedFill] = []
     for fill in fills:
         rows = fitted[-1].apply(rows) if fitted else rows
-        fitted.append(fill.fit(rows, weight))
+        fitted.append(fill.fit(rows, weight, gaps_only))
     return fitted
 
 

@@ -80,7 +80,7 @@ def imputed_specs(vehicles: DataFrame, erase_power: bool = True) -> DataFrame:
 
     With ``erase_power``, a power that comes without body type or engine size is estimated anew.
     """
-    fit = partial(fit_fills, vehicles, weight="n_ads")
+    fit = partial(fit_fills, vehicles, weight="n_ads", gaps_only=False)
     fitted = map_concurrently(vehicles.sparkSession, fit, spec_fills(erase_power))
     filled, ads = pin_and_measure(apply_fills(vehicles, chain(*fitted)), **_ads_with_specs())
     report(
