@@ -7,8 +7,9 @@ that path. A *region* is the set of documents that share a prefix of it. Equal s
    against the best-connected document of its regions. This joins a group of near copies of any
    size with two comparisons per member.
 2. Regions that still hold several components are searched. Each is narrowed to the shallowest
-   depth at which few documents lie outside its largest component, and those are tried against
-   all its other members. Pairs within a component are never formed.
+   depth at which at most ``BREADTH`` documents lie outside its largest component. Those are
+   compared with all its other members, tile by tile, and only links that join components leave
+   the task. So the work per document is bounded, and no pairs are shuffled.
 
 Every link is confirmed on the whole shingle sets.
 """
@@ -29,12 +30,12 @@ from forecourt.llm.arrays import (
     SLICE_BYTES,
     binary_column,
     bounded_slices,
-    flat_bytes,
+    run_starts,
     small_batches,
 )
-from forecourt.llm.components import connected_components, with_components
-from forecourt.llm.frames import bucket, id_and_text, spread
-from forecourt.llm.shingles import min_hashes, overlaps, shingle_sets
+from forecourt.llm.components import connected_components, smallest_reachable, with_components
+from forecourt.llm.frames import bucket, id_and_text, in_tile_pairs, spread
+from forecourt.llm.shingles import intersection_sizes, min_hashes, overlaps, sets_of, shingle_sets
 from forecourt.operators.lookup import Lookup
 from forecourt.scratch import pin, pin_and_measure
 
@@ -45,13 +46,14 @@ SIMILARITY_PERCENT = 75
 TREES = 32
 ROOT_DEPTH = 4
 SYMBOLS = TREES * ROOT_DEPTH
-DEPTHS = (ROOT_DEPTH, 5, 6, 8, 12, 16, 24, 32, 64, SYMBOLS)
+DEPTHS = [ROOT_DEPTH, 5, 6, 8, 12, 16, 24, 32, 64, SYMBOLS]
 # A region with more documents than this outside its largest component is searched deeper down.
-BREADTH = 48
+BREADTH = 1024
 # A larger root region is sorted in several tasks.
 SORTED_TOGETHER = 20_000
-# Signatures may fall short of the threshold by this many standard errors and still be verified.
-SCREEN_ERRORS = 5
+# A tile holds about this many shingles, each document counting as a few more than it has.
+TILE_SHINGLES = 1 << 18
+SHINGLES_PER_DOCUMENT = 256
 
 _PAIR = "a long, b long"
 _SIGNED = "doc_id long, n_shingles long, digest binary, signature binary"
@@ -62,6 +64,7 @@ def near_duplicate_classes(
     shingle_words: int = SHINGLE_WORDS,
     percent: int = SIMILARITY_PERCENT,
     breadth: int = BREADTH,
+    tile_shingles: int = TILE_SHINGLES,
 ) -> DataFrame:
     """Group documents that are linked by a Jaccard similarity of ``percent`` or more.
 
@@ -75,21 +78,24 @@ def near_duplicate_classes(
     originals, copies = _split_equal_sets(signed)
     members = _members_of_shared_roots(originals)
     wanted = Lookup(members.select("doc_id"), ["doc_id"])
-    member_texts = pin(wanted.attach(texts, "left_semi").distinct())
+    texts = pin(wanted.attach(texts, "left_semi").distinct())
+    links = _with_both_texts(_likeliest_pairs(members), texts).mapInArrow(matcher.confirm, _PAIR)
+    components = connected_components(links.union(copies))
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        return _side_by_side(pairs, member_texts, "text").mapInArrow(matcher.confirm, _PAIR)
-
-    components = connected_components(confirmed(_likeliest_pairs(members)).union(copies))
+    roots = None
     while True:
-        pairs, narrowed = _undecided_pairs(members, components, breadth)
-        likely = _side_by_side(pairs, members, "signature").mapInArrow(matcher.screen, _PAIR)
-        links, found = pin_and_measure(confirmed(likely), links=F.count("*"))
+        regions = _undecided_regions(with_components(members, "doc_id", components), roots, breadth)
+        links, found = pin_and_measure(
+            _search(regions, texts, matcher, tile_shingles),
+            links=F.count("*"),
+            in_narrowed=F.count("narrowed_root"),
+        )
         if found["links"]:
-            components = connected_components(links.union(components))
-        # New links make regions less crowded, so one that had to be narrowed is searched again.
-        if not (found["links"] and narrowed):
+            components = connected_components(links.select("a", "b").union(components))
+        if not found["in_narrowed"]:
             return with_components(signed.select("doc_id", "n_shingles"), "doc_id", components)
+        # These links make their roots less crowded, which may now be searched at a lesser depth.
+        roots = links.select(F.col("narrowed_root").alias("root")).distinct()
 
 
 @dataclass(frozen=True)
@@ -113,14 +119,6 @@ class _Matcher:
                 }
             )
 
-    def screen(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        share = self.percent / 100
-        least = share - SCREEN_ERRORS * math.sqrt(share * (1 - share) / SYMBOLS)
-        for batch in batches:
-            a, b = (flat_bytes(batch[side])[0].view(np.uint16) for side in ("of_a", "of_b"))
-            agreement = (a == b).reshape(-1, SYMBOLS).mean(axis=1)
-            yield batch.select(["a", "b"]).filter(agreement >= least)
-
     def confirm(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             sizes = sum(pc.binary_length(whole[side]).to_numpy() for side in ("of_a", "of_b"))
@@ -129,6 +127,25 @@ class _Matcher:
                 common, union = overlaps(batch["of_a"], batch["of_b"], self.width)
                 yield batch.select(["a", "b"]).filter(100 * common >= self.percent * union)
 
+    def search(self, rows: pa.Table) -> pa.Table:
+        """Compare the two sides of each cell, or its only side with itself, and join components."""
+        rows = rows.sort_by([("cell", "ascending"), ("side", "ascending")])
+        cells, sides, components = (rows[c].to_numpy() for c in ("cell", "side", "component_id"))
+        sets, linked_to = sets_of(rows["text"].combine_chunks(), self.width), components.copy()
+        for start, stop in pairwise([*np.flatnonzero(run_starts(cells)), len(rows)]):
+            middle = stop - sides[start:stop].sum()
+            common = intersection_sizes(sets[start:middle], sets[middle:stop])
+            sizes = np.array([len(each) for each in sets[start:stop]])
+            union = sizes[: len(common), None] + sizes[-common.shape[1] :] - common
+            i, j = np.nonzero(100 * common >= self.percent * union)
+            names, first, node = np.unique(
+                components[start:stop], return_index=True, return_inverse=True
+            )
+            smallest = smallest_reachable(node[i], node[j - common.shape[1]], len(names))
+            linked_to[start + first] = names[smallest]
+        links = pa.table({"a": components, "b": linked_to, "narrowed_root": rows["narrowed_root"]})
+        return links.filter(components != linked_to)
+
 
 def _split_equal_sets(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One signed row for each distinct set, and links to it from the others with that set."""
@@ -137,7 +154,7 @@ def _split_equal_sets(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = Lookup(groups.where("n > 1").drop("n"), ["digest"]).attach(rows)
     is_copy = F.coalesce(F.col("first") != F.col("doc_id"), F.lit(False))
     copies = rows.where(is_copy).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    return rows.where(~is_copy).select("doc_id", "signature"), copies
+    return rows.where(~is_copy).select("doc_id", "n_shingles", "signature"), copies
 
 
 def _path(depth: Column | int) -> Column:
@@ -151,7 +168,7 @@ def _region(depth: Column | int) -> Column:
 
 
 def _members_of_shared_roots(originals: DataFrame) -> DataFrame:
-    """The documents that are not alone in all trees: signature, shared ``roots`` and ``company``."""
+    """The documents that are not alone in all trees, with those ``roots`` and their ``company``."""
     entries = originals.withColumn("tree", F.explode(F.lit(list(range(TREES)))))
     entries = entries.select("doc_id", "tree", _region(ROOT_DEPTH).alias("root"))
     shared = entries.groupBy("root").agg(F.count("*").alias("size")).where("size > 1")
@@ -187,70 +204,81 @@ def _likeliest_pairs(members: DataFrame) -> DataFrame:
     spokes = (
         entries.join(hubs, "root").groupBy("doc_id").agg(F.max("hub")["doc_id"].alias("partner"))
     )
-    return _unordered(neighbours.union(spokes))
-
-
-def _undecided_pairs(
-    members: DataFrame, components: DataFrame, breadth: int
-) -> tuple[DataFrame, bool]:
-    """The pairs from different components that share a region, and whether any was narrowed."""
-    entries = with_components(members, "doc_id", components).select(
-        "doc_id", "component_id", "signature", F.inline("roots")
-    )
-    mixed_roots = (
-        entries.groupBy("root")
-        .agg((F.min("component_id") < F.max("component_id")).alias("mixed"))
-        .where("mixed")
-    )
+    a, b = F.least("doc_id", "partner").alias("a"), F.greatest("doc_id", "partner").alias("b")
+    return neighbours.union(spokes).select(a, b).where("a < b").distinct()
+
+
+def _undecided_regions(members: DataFrame, roots: DataFrame | None, breadth: int) -> DataFrame:
+    """The members of each region to be searched below these roots, by default all mixed ones."""
+    load = (F.col("n_shingles") + SHINGLES_PER_DOCUMENT).alias("load")
+    entries = members.select("doc_id", "component_id", "signature", load, F.inline("roots"))
+    if roots is None:
+        is_mixed = F.min("component_id") < F.max("component_id")
+        roots = entries.groupBy("root").agg(is_mixed.alias("mixed")).where("mixed").select("root")
+    member = ["doc_id", "component_id", "load", "root"]
+    depths = F.when(F.col("size") > breadth, F.lit(DEPTHS)).otherwise(F.lit([ROOT_DEPTH]))
     levels = pin(
-        Lookup(mixed_roots.select("root"), ["root"])
+        Lookup(roots, ["root"])
         .attach(entries, "left_semi")
-        .withColumn("depth", F.explode(F.lit(list(DEPTHS))))
-        .select("doc_id", "component_id", "tree", "depth", _region(F.col("depth")).alias("region"))
+        .withColumn("depth", F.explode(depths))
+        .select(*member, "depth", _region(F.col("depth")).alias("region"))
     )
     regions = (
         levels.groupBy("region", "component_id")
-        .count()
+        .agg(F.count("*").alias("count"), F.sum("load").alias("load"))
         .groupBy("region")
         .agg(
-            F.max(F.struct("count", "component_id"))["component_id"].alias("largest"),
+            F.max(F.struct("count", "component_id", "load")).alias("largest"),
             (F.sum("count") - F.max("count")).alias("outsiders"),
+            F.sum("load").alias("region_load"),
         )
     )
-    searchable = (F.col("outsiders") <= breadth) | (F.col("depth") == SYMBOLS)
-    placed, figures = pin_and_measure(
+    facts = F.struct("depth", *regions.columns)
+    return (
         levels.join(regions, "region")
-        .where(searchable)
-        .groupBy("doc_id", "component_id", "tree")
-        .agg(F.min(F.struct("depth", "region", "largest", "outsiders")).alias("shallowest"))
-        .select("doc_id", "component_id", "shallowest.*"),
-        narrowed=F.count_if(F.col("depth") > ROOT_DEPTH),
-    )
-    placed = placed.where("outsiders > 0")
-    # At full depth a region may still be crowded. Its outsiders then come in several short lists.
-    outsiders = (
-        placed.where(F.col("component_id") != F.col("largest"))
-        .groupBy("region", bucket(F.ceil(F.col("outsiders") / breadth), "doc_id"))
-        .agg(F.collect_list(F.struct("doc_id", "component_id")).alias("others"))
-    )
-    partners = F.filter("others", lambda other: other["component_id"] != F.col("component_id"))
-    pairs = (
-        placed.join(outsiders, "region")
-        .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list(partners["doc_id"])).alias("partners"))
-        .select("doc_id", F.explode(F.array_distinct("partners")).alias("partner"))
+        # A region that is still crowded at full depth is searched as it is, in more tiles.
+        .where((F.col("outsiders") <= breadth) | (F.col("depth") == SYMBOLS))
+        .groupBy(*member)
+        .agg(F.min(facts).alias("shallowest"))
+        .select(*member, "shallowest.*")
+        .where("outsiders > 0")
     )
-    return _unordered(pairs), figures["narrowed"] > 0
 
 
-def _unordered(pairs: DataFrame) -> DataFrame:
-    a, b = F.least("doc_id", "partner").alias("a"), F.greatest("doc_id", "partner").alias("b")
-    return pairs.select(a, b).where("a < b").distinct()
+def _search(
+    regions: DataFrame, texts: DataFrame, matcher: _Matcher, tile_shingles: int
+) -> DataFrame:
+    """The links between components in these regions, with their root if it had to be narrowed."""
+    settled_load = F.when(F.col("region_load") > tile_shingles, F.col("largest.load")).otherwise(0)
+    tiles = {
+        "open_tiles": F.ceil((F.col("region_load") - settled_load) / tile_shingles),
+        "settled_tiles": F.ceil(settled_load / tile_shingles),
+    }
+    is_settled = F.col("component_id") == F.col("largest.component_id")
+    cells, size = pin_and_measure(
+        in_tile_pairs(regions.withColumns(tiles), "doc_id", is_settled).select(
+            "doc_id",
+            "component_id",
+            "load",
+            F.xxhash64("region", "low_tile", "high_tile").alias("cell"),
+            (F.col("tile") != F.col("low_tile")).cast("int").alias("side"),
+            F.when(F.col("depth") > ROOT_DEPTH, F.col("root")).alias("narrowed_root"),
+        ),
+        load=F.sum("load"),
+    )
+    # Most regions hold two or three documents, so many cells share one call into Python.
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    bundle = bucket(max(math.ceil((size["load"] or 0) / tile_shingles), 8 * cores), "cell")
+    return (
+        cells.join(texts, "doc_id")
+        .withColumn("bundle", bundle)
+        .groupBy("bundle")
+        .applyInArrow(lambda rows: matcher.search(rows), f"{_PAIR}, narrowed_root long")
+    )
 
 
-def _side_by_side(pairs: DataFrame, by_id: DataFrame, name: str) -> DataFrame:
-    """The pairs with a column of each side. Adaptive execution splits the partition of a hub."""
+def _with_both_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs with ``of_a`` and ``of_b``. Adaptive execution splits the partition of a hub."""
     for side in ("a", "b"):
-        values = by_id.select(F.col("doc_id").alias(side), F.col(name).alias(f"of_{side}"))
-        pairs = pairs.join(values, side)
+        pairs = pairs.join(texts.toDF(side, f"of_{side}"), side)
     return pairs

@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 from forecourt.llm.arrays import mix, offsets_of, ranges, run_starts
 from forecourt.llm.words import Words, run_hashes
 
+COLUMNS_PER_PRODUCT = 2048
+
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingles as sorted 64-bit hashes, end to end, and the texts' offsets.
@@ -48,12 +50,37 @@ def min_hashes(shingles: np.ndarray, offsets: np.ndarray, length: int) -> np.nda
     return signatures
 
 
-def overlaps(left: pa.Array, right: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sizes of the intersection and of the union of each pair of texts' whole shingle sets."""
-    texts = pa.concat_arrays([left, right]).dictionary_encode()
+def sets_of(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """Each text's shingle set; a text that occurs several times is hashed once."""
+    texts = texts.dictionary_encode()
     shingles, offsets = shingle_sets(texts.dictionary, width)
     sets = np.split(shingles, offsets[1:-1])
-    a, b = texts.indices.to_numpy().reshape(2, -1)
-    common = np.array([len(np.intersect1d(sets[i], sets[j], True)) for i, j in zip(a, b)])
-    sizes = np.diff(offsets)
-    return common, sizes[a] + sizes[b] - common
+    return [sets[index] for index in texts.indices.to_pylist()]
+
+
+def overlaps(left: pa.Array, right: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sizes of the intersection and of the union of each pair of texts' whole shingle sets."""
+    pairs = list(zip(sets_of(left, width), sets_of(right, width)))
+    common = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in pairs])
+    return common, np.array([len(a) + len(b) for a, b in pairs]) - common
+
+
+def intersection_sizes(left: list[np.ndarray], right: list[np.ndarray] | None = None) -> np.ndarray:
+    """How many shingles each left set has in common with each right one, or each other left one.
+
+    Only shingles that two of the sets have enter the matrix products, a few columns at a time.
+    """
+    sets = left + (right or [])
+    shingles = np.concatenate(sets)
+    order = np.argsort(shingles)
+    opens = run_starts(shingles[order])
+    shared = ~(opens & np.roll(opens, -1))
+    rows = np.repeat(np.arange(len(sets)), [len(each) for each in sets])[order[shared]]
+    columns = np.cumsum(opens[shared]) - 1
+    common = np.zeros((len(left), len(right or left)), np.int64)
+    cuts = np.flatnonzero(run_starts(columns // COLUMNS_PER_PRODUCT))
+    for start, stop in pairwise([*cuts, len(columns)]):
+        present = np.zeros((len(sets), columns[stop - 1] - columns[start] + 1), np.float32)
+        present[rows[start:stop], columns[start:stop] - columns[start]] = 1
+        common += (present[: len(left)] @ present[-common.shape[1] :].T).astype(np.int64)
+    return common

@@ -47,7 +47,8 @@ def altered(chance: random.Random, words: list[str], changes: int) -> str:
 
 def test_threshold_chains_and_odd_rows(spark):
     chance = random.Random(3)
-    texts = [None, None, "", " \n", "One two", "one\tTWO ", "two one", "Émile", "émile", "x " * 99, "x " * 5]
+    texts = [None, None, "", " \n", "One two", "one\tTWO ", "two one", "Émile", "émile"]
+    texts += ["x " * 99, "x " * 5]
     for size in range(4, 400, 8):
         # Exactly 75% of the shingles, and one shingle fewer.
         at, below = invented_words(chance, size + 4), invented_words(chance, size + 4)
@@ -61,7 +62,8 @@ def test_threshold_chains_and_odd_rows(spark):
     assert tally(near_duplicate_classes(documents(spark, rows))) == brute_force(rows)
 
 
-def test_large_groups_keep_their_fringe_and_templates_stay_apart(spark, as_if_large):
+@pytest.mark.parametrize("settings", [{}, {"breadth": 48, "tile_shingles": 20_000}])
+def test_large_groups_keep_their_fringe_and_templates_stay_apart(spark, as_if_large, settings):
     chance = random.Random(4)
     dense, star, template = (invented_words(chance, count) for count in (150, 150, 100))
     texts = [" ".join(dense)] * 200 + [altered(chance, dense, 1) for _ in range(300)]
@@ -71,7 +73,7 @@ def test_large_groups_keep_their_fringe_and_templates_stay_apart(spark, as_if_la
     texts += [altered(chance, text.split(), 2) for text in texts[-20:]]
     chance.shuffle(texts)
     rows = list(enumerate(texts))
-    assert tally(near_duplicate_classes(documents(spark, rows))) == brute_force(rows)
+    assert tally(near_duplicate_classes(documents(spark, rows), **settings)) == brute_force(rows)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "alone")]])
