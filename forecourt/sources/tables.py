@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
 from forecourt.operators.columns import conform
@@ -168,7 +169,7 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else self._empty()
 
     def _empty(self) -> DataFrame:
-        return conform(self.spark.range(0).drop("id"), self.schema).limit(0)
+        return self.spark.createDataFrame(to_arrow_schema(self.schema).empty_table(), self.schema)
 
 
 @dataclass(kw_only=True)
