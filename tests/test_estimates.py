@@ -130,10 +130,23 @@ def text_models(spark, folders) -> TextModels:
     return TextModels.read(spark, folders["medium"])
 
 
+@pytest.fixture(scope="module")
+def large_text_models(spark, folders) -> TextModels:
+    models = TextModels.read(spark, folders["large"])
+    assert models.documents.where("subset = 'train'").count() > 20_000
+    return models
+
+
 @pytest.mark.parametrize("stop_list", STOP_LISTS)
-def test_the_text_forest_keeps_up_with_a_linear_score(text_models, folders, sql_answers, stop_list):
+@pytest.mark.parametrize("tables", ["medium", "large"])
+def test_the_text_forest_keeps_up_with_a_linear_score(
+    request, folders, sql_answers, tables, stop_list
+):
+    text_models = request.getfixturevalue("large_" * (tables == "large") + "text_models")
+    forest = text_models.forests[stop_list].model
+    assert (len(forest.trees), forest.getSeed()) == (100, 42)
     ads = text_models.documents.select("id", "label", "subset").toPandas().set_index("id")
-    weights = pd.DataFrame(sql_answers(folders["medium"]).rows("description_tfidf"))
+    weights = pd.DataFrame(sql_answers(folders[tables]).rows("description_tfidf"))
     weights = weights[weights.stop_list == stop_list].pivot(
         index="id", columns="term", values="weight"
     )
