@@ -35,9 +35,10 @@ EXCERPT_WORDS = 8
 SHARPNESS = 8.0
 
 _LETTER = r"\p{L}"
-# A matrix product covers about this much text and at most 64 rows.
+# A matrix product covers about this much text, at most 64 rows, and this many landmark n-grams.
 _PRODUCT_BYTES = 128 << 10
 _ROW_BYTES = _PRODUCT_BYTES // 64
+_PRODUCT_NGRAMS = 8192
 
 
 @dataclass(frozen=True)
@@ -128,6 +129,20 @@ def fit_language_model(
 def spectrum(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The text number and hash of each distinct lower-cased n-gram of at most 4,096 texts."""
     padded = [f" {text} " for text in pc.utf8_lower(texts.fill_null("")).to_pylist()]
+    if len(padded) == 1 and len(padded[0]) > _PRODUCT_BYTES:
+        # A long text is read in overlapping parts, so memory does not grow with its length.
+        seen = np.zeros(1 << NGRAM_BITS, bool)
+        for start in range(0, len(padded[0]), _PRODUCT_BYTES):
+            seen[_ngram_keys([padded[0][start : start + _PRODUCT_BYTES + LONGEST_NGRAM]])] = True
+        keys = np.flatnonzero(seen)
+    else:
+        keys = np.sort(_ngram_keys(padded))
+        keys = keys[run_starts(keys)].astype(np.int64)
+    return keys >> NGRAM_BITS, keys & (1 << NGRAM_BITS) - 1
+
+
+def _ngram_keys(padded: list[str]) -> np.ndarray:
+    """Every n-gram's hash, with the number of its text in the bits above."""
     points = np.maximum(np.frombuffer("".join(padded).encode("utf-32-le"), "<u4"), ord(" "))
     lengths = [len(text) for text in padded]
     owner = np.repeat(np.arange(len(padded), dtype=np.uint32) << NGRAM_BITS, lengths)
@@ -142,10 +157,7 @@ def spectrum(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         # An n-gram that would run into the next text counts as its first character.
         overrunning = np.maximum(ends[:, None] - np.arange(1, extra + 1), 0).ravel()
         keys[extra, overrunning] = keys[0, overrunning]
-    keys = keys.ravel()
-    keys.sort()
-    keys = keys[run_starts(keys)].astype(np.int64)
-    return keys >> NGRAM_BITS, keys & (1 << NGRAM_BITS) - 1
+    return keys.ravel()
 
 
 def _lowest_draws(draws: DataFrame, counts: dict[str, int], quota: int) -> DataFrame:
@@ -199,13 +211,15 @@ def _kernel_sums(
     ngrams, packed_marks, n_landmarks = shared.value
     row_of, sums = _positions(ngrams), np.zeros((n_landmarks, n_landmarks + len(languages)))
     for batch in small_batches(batches, _PRODUCT_BYTES, _ROW_BYTES):
-        whole = batch["text"].to_pylist()
-        texts = pa.array([*whole, *map(_excerpt, whole, batch["draw"].to_pylist())])
-        present, used = _presence(texts, row_of, len(ngrams))
-        marks = np.unpackbits(packed_marks[used], axis=1, count=n_landmarks)
-        kernel = (present @ marks.astype(np.float32)).astype(np.float64)
-        wanted = np.eye(len(languages))[[*map(languages.index, batch["lang"].to_pylist())] * 2]
-        sums += kernel.T @ np.hstack([kernel, wanted])
+        excerpts = map(_excerpt, batch["text"].to_pylist(), batch["draw"].to_pylist())
+        wanted = np.eye(len(languages))[list(map(languages.index, batch["lang"].to_pylist()))]
+        for texts in (batch["text"], pa.array(excerpts)):
+            present, used = _presence(texts, row_of, len(ngrams))
+            kernel = np.zeros((len(texts), n_landmarks))
+            for part in np.array_split(np.arange(len(used)), len(used) // _PRODUCT_NGRAMS + 1):
+                marks = np.unpackbits(packed_marks[used[part]], axis=1, count=n_landmarks)
+                kernel += present[:, part] @ marks.astype(np.float32)
+            sums += kernel.T @ np.hstack([kernel, wanted])
     yield pa.record_batch({"sums": [sums.tobytes()]})
 
 
@@ -217,7 +231,7 @@ def _excerpt(text: str, draw: int) -> str:
 
 def _solve(marks: np.ndarray, gram: np.ndarray, moments: np.ndarray) -> np.ndarray:
     """Solve the ridge regressions, and fold their dual coefficients into n-gram weights."""
-    parts = np.array_split(marks, len(marks) // 8192 + 1)
+    parts = np.array_split(marks, len(marks) // _PRODUCT_NGRAMS + 1)
     overlaps = sum(part.T.astype(np.float32) @ part.astype(np.float32) for part in parts)
     scale = np.diag(overlaps)[:, None].astype(np.float64) ** -0.5
     # The small diagonal keeps the system solvable when two landmarks are nearly equal.

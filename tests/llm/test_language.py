@@ -31,6 +31,12 @@ def test_spectrum_holds_each_substring_once():
     assert len(np.intersect1d(ngrams[owner == 0], ngrams[owner == 2])) == len(sets[0] & sets[2])
 
 
+def test_a_long_text_has_the_same_spectrum_alone_as_in_a_batch():
+    text = " ".join(invented_words(random.Random(20), 40_000, "abcdefghijklmnopqrstuvwxyzäöü"))
+    owner, in_batch = spectrum(pa.array([text, "other"]))
+    assert np.array_equal(spectrum(pa.array([text]))[1], in_batch[owner == 0])
+
+
 def test_odd_rows(spark):
     chance = random.Random(13)
 
