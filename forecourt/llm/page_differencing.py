@@ -216,9 +216,18 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _unshared(lines: list[Line], votes: list[int], n_partners: int) -> list[Line]:
+    """The lines that most partners lack. One that looks like the page's own text needs them all."""
+
+    def place(line: Line) -> tuple:
+        return line.element.parent, line.element.tag, frozenset(line.element.names)
+
+    own_places = {place(line) for line in lines if not votes[line.number]}
+
     def is_template(line: Line) -> bool:
         if line.element.region == "article":
             return votes[line.number] >= max(n_partners, PARTNERS_AGAINST_ARTICLE)
+        if line.element.tag == "h1" or place(line) in own_places:
+            return votes[line.number] == n_partners
         return 2 * votes[line.number] > n_partners
 
     return [line for line in lines if not is_template(line)]
