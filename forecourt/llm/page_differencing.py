@@ -12,6 +12,7 @@ most of the pages is spread like any other.
 """
 
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
 from os.path import commonprefix
@@ -163,11 +164,9 @@ def _vote(pages: list[_Outline], partners: int) -> pa.Table:
             continue
         nearby = (pages[place + step] for step in nearest_first if 0 <= place + step < len(pages))
         others = _other_articles(page, [other for other in nearby if other.host == page.host])
-        chosen = _in_nearest_folders(page, others)[:partners]
-        votes = [0] * len(page.lines)
-        for partner in chosen:
-            for line in common_subsequence(page.lines, partner.lines):
-                votes[line] += 1
+        nearest = _in_nearest_folders(page, others)
+        chosen = nearest[:partners]
+        votes = _votes(page, chosen, nearest[partners:])
         if any(votes):
             keys.append(page.page_key)
             counts.append(len(chosen))
@@ -181,14 +180,26 @@ def _vote(pages: list[_Outline], partners: int) -> pa.Table:
     )
 
 
-def _in_nearest_folders(page: _Outline, others: list[_Outline]) -> list[_Outline]:
-    """The pages in the deepest folder of its path that has two, and a third to break ties."""
+def _votes(page: _Outline, partners: list[_Outline], further: list[_Outline]) -> list[int]:
+    """Per line, the partners that share it; not all of them, if most further pages lack it."""
+    votes = [0] * len(page.lines)
+    for partner in partners:
+        for line in common_subsequence(page.lines, partner.lines):
+            votes[line] += 1
+    if len(partners) not in votes:
+        return votes
+    seen = Counter(line for other in further for line in set(other.lines))
+    return [
+        min(count, len(partners) - 1) if 2 * seen[line] < len(further) else count
+        for line, count in zip(page.lines, votes)
+    ]
 
-    def depth(other: _Outline) -> int:
-        return commonprefix([page.path, other.path]).count("/")
 
-    ordered = sorted(others, key=depth, reverse=True)
-    return ordered[:3] + [other for other in ordered[3:] if depth(other) == depth(ordered[1])]
+def _in_nearest_folders(page: _Outline, others: list[_Outline]) -> list[_Outline]:
+    """The pages in the deepest folder of its path that has two, and a third to break ties."""
+    depth = {other.path: commonprefix([page.path, other.path]).count("/") for other in others}
+    ordered = sorted(others, key=lambda other: -depth[other.path])
+    return ordered[:3] + [x for x in ordered[3:] if depth[x.path] == depth[ordered[1].path]]
 
 
 def _other_articles(page: _Outline, nearby: list[_Outline]) -> list[_Outline]:
