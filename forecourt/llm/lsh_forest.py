@@ -17,6 +17,7 @@ Every link is confirmed on the whole shingle sets.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -209,22 +210,30 @@ def _likeliest_pairs(members: DataFrame) -> DataFrame:
 
 
 def _undecided_regions(members: DataFrame, roots: DataFrame | None, breadth: int) -> DataFrame:
-    """The members of each region to be searched below these roots, by default all mixed ones."""
+    """The members of each region to be searched below these roots, by default below all.
+
+    Only the members of crowded regions go on to the next depth.
+    """
     load = (F.col("n_shingles") + SHINGLES_PER_DOCUMENT).alias("load")
     entries = members.select("doc_id", "component_id", "signature", load, F.inline("roots"))
-    if roots is None:
-        is_mixed = F.min("component_id") < F.max("component_id")
-        roots = entries.groupBy("root").agg(is_mixed.alias("mixed")).where("mixed").select("root")
-    member = ["doc_id", "component_id", "load", "root"]
-    depths = F.when(F.col("size") > breadth, F.lit(DEPTHS)).otherwise(F.lit([ROOT_DEPTH]))
-    levels = pin(
-        Lookup(roots, ["root"])
-        .attach(entries, "left_semi")
-        .withColumn("depth", F.explode(depths))
-        .select(*member, "depth", _region(F.col("depth")).alias("region"))
-    )
-    regions = (
-        levels.groupBy("region", "component_id")
+    if roots is not None:
+        entries = Lookup(roots, ["root"]).attach(entries, "left_semi")
+    entries, searchable = entries.withColumn("region", F.col("root")), []
+    for depth, deeper in pairwise([*DEPTHS, None]):
+        regions = Lookup(_mixed_regions(entries), ["region"], most=F.max("outsiders"))
+        placed = regions.attach(entries, "inner").withColumn("depth", F.lit(depth))
+        # A region that is still crowded at full depth is searched as it is, in more tiles.
+        if deeper is None or (regions.figures["most"] or 0) <= breadth:
+            return reduce(DataFrame.union, searchable, placed)
+        searchable.append(placed.where(F.col("outsiders") <= breadth))
+        crowded = placed.where(F.col("outsiders") > breadth).select(*entries.columns)
+        entries = pin(crowded.withColumn("region", _region(deeper)))
+
+
+def _mixed_regions(entries: DataFrame) -> DataFrame:
+    """The regions that have ``outsiders`` beside their ``largest`` component."""
+    return (
+        entries.groupBy("region", "component_id")
         .agg(F.count("*").alias("count"), F.sum("load").alias("load"))
         .groupBy("region")
         .agg(
@@ -232,15 +241,6 @@ def _undecided_regions(members: DataFrame, roots: DataFrame | None, breadth: int
             (F.sum("count") - F.max("count")).alias("outsiders"),
             F.sum("load").alias("region_load"),
         )
-    )
-    facts = F.struct("depth", *regions.columns)
-    return (
-        levels.join(regions, "region")
-        # A region that is still crowded at full depth is searched as it is, in more tiles.
-        .where((F.col("outsiders") <= breadth) | (F.col("depth") == SYMBOLS))
-        .groupBy(*member)
-        .agg(F.min(facts).alias("shallowest"))
-        .select(*member, "shallowest.*")
         .where("outsiders > 0")
     )
 
