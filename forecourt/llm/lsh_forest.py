@@ -11,7 +11,8 @@ that path. A *region* is the set of documents that share a prefix of it. Equal s
    compared with all its other members, tile by tile, and only links that join components leave
    the task. So the work per document is bounded, and no pairs are shuffled.
 
-Every link is confirmed on the whole shingle sets.
+Every link is confirmed on the whole shingle sets. One can be missed only if its documents share no
+root region, or if all that they share were so crowded that narrowing parted them.
 """
 
 import math
@@ -106,6 +107,9 @@ class _Matcher:
     width: int
     percent: int
 
+    def are_linked(self, common: np.ndarray, union: np.ndarray) -> np.ndarray:
+        return (100 * common >= self.percent * union) & (common > 0)
+
     def sign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, SLICE_BYTES // 2, per_row=2 * SYMBOLS):
             shingles, offsets = shingle_sets(batch["text"], self.width)
@@ -126,7 +130,7 @@ class _Matcher:
             for rows in bounded_slices(sizes, SLICE_BYTES):
                 batch = whole[rows]
                 common, union = overlaps(batch["of_a"], batch["of_b"], self.width)
-                yield batch.select(["a", "b"]).filter(100 * common >= self.percent * union)
+                yield batch.select(["a", "b"]).filter(self.are_linked(common, union))
 
     def search(self, rows: pa.Table) -> pa.Table:
         """Compare the two sides of each cell, or its only side with itself, and join components."""
@@ -138,7 +142,7 @@ class _Matcher:
             common = intersection_sizes(sets[start:middle], sets[middle:stop])
             sizes = np.array([len(each) for each in sets[start:stop]])
             union = sizes[: len(common), None] + sizes[-common.shape[1] :] - common
-            i, j = np.nonzero(100 * common >= self.percent * union)
+            i, j = np.nonzero(self.are_linked(common, union))
             names, first, node = np.unique(
                 components[start:stop], return_index=True, return_inverse=True
             )
