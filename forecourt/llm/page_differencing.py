@@ -11,10 +11,8 @@ Only URLs and line hashes are sorted. The sorted order is cut into equal stretch
 most of the pages is spread like any other.
 """
 
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import accumulate
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -25,7 +23,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import small_batches
 from forecourt.llm.frames import spread
-from forecourt.llm.page_lines import Element, Line, read_lines
+from forecourt.llm.page_lines import Line, article_lines, read_lines
 from forecourt.operators.lookup import Lookup
 from forecourt.operators.ordered import number_rows
 from forecourt.scratch import pin
@@ -220,7 +218,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page in batch.select(["text", "n_partners", "votes"]).to_pylist():
             lines = read_lines(page["text"])
             own = _unshared(lines, page["votes"], page["n_partners"]) if page["votes"] else lines
-            texts.append("\n".join(line.text for line in _article(own)))
+            texts.append("\n".join(line.text for line in article_lines(own)))
             deleted.append(len(lines) - len(own))
         result = batch.select(["page_id", "url"]).append_column("text", pa.array(texts))
         yield result.append_column("n_shared_lines", pa.array(deleted, pa.int64()))
@@ -242,55 +240,3 @@ def _unshared(lines: list[Line], votes: list[int], n_partners: int) -> list[Line
         return 2 * votes[line.number] > n_partners
 
     return [line for line in lines if not is_template(line)]
-
-
-def _article(lines: list[Line]) -> list[Line]:
-    """The lines of the declared article, or else the prose around the headline."""
-    declared = [line for line in lines if line.element.region == "article"]
-    headings = [line for line in declared if line.element.tag == "h1"]
-    if headings:
-        return _around(headings, declared, share=1)
-    if 3 * _chars(declared) > _chars(lines):
-        before = declared[0].number - 1
-        return [x for x in lines if x.number == before and x.element.tag == "h1"] + declared
-    in_main = [line for line in lines if line.element.region == "main"]
-    prose = [
-        line
-        for line in in_main or lines
-        if line.element.tag == "h1" or 3 * line.link_chars < 2 * len(line.text)
-    ]
-    for tag in ("h1", "h2"):
-        if headings := [line for line in prose if line.element.tag == tag]:
-            return _around(headings, prose, share=1 / 3)
-    return prose
-
-
-def _around(headings: list[Line], lines: list[Line], share: float) -> list[Line]:
-    """The lines of the least element around the headings that is an article or has this share.
-
-    Further parts of a split text, in elements of the same name beside it, are taken too.
-    """
-    numbers = [line.number for line in lines]
-    body = (len(line.text) * (line.element.tag != headings[0].element.tag) for line in lines)
-    chars_before = list(accumulate(body, initial=0))
-
-    def span(element: Element) -> slice:
-        return slice(bisect_left(numbers, element.first), bisect_left(numbers, element.stop))
-
-    def suffices(element: Element) -> bool:
-        chars = chars_before[span(element).stop] - chars_before[span(element).start]
-        is_large = element.tag == "article" or chars > share * chars_before[-1]
-        return is_large and element.stop > headings[-1].number
-
-    chosen = headings[0].element
-    while chosen.parent and not suffices(chosen):
-        chosen = chosen.parent
-    parts = [chosen]
-    if chosen.parent and chosen.tag != "article" and (chosen.names or chosen.tag == "section"):
-        kind = chosen.tag, chosen.names
-        parts = [part for part in chosen.parent.children if (part.tag, part.names) == kind]
-    return [line for part in parts for line in lines[span(part)]]
-
-
-def _chars(lines: list[Line]) -> int:
-    return sum(len(line.text) for line in lines)

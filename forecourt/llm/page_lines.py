@@ -1,8 +1,10 @@
 """The visible text lines of one page, with where in the page each one stands."""
 
-import math
 import re
+from bisect import bisect_left
+from collections import Counter
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 # Elements that start a new line.
@@ -11,6 +13,8 @@ BLOCK_TAGS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu "
     "nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+# Those of them that pages are laid out with.
+LAYOUT_TAGS = frozenset("article body center div form main section td".split())
 # Elements without content or end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that are never part of an article.
@@ -52,17 +56,19 @@ _MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 class Element:
     """An element that holds the lines ``first:stop``. All inside it inherit its flags.
 
-    Its ``region`` is the innermost ``article`` or ``main`` that it lies in, if any.
+    ``block`` and ``box`` are the nearest block and layout element, which may be itself. ``region``
+    says whether it lies in an ``article`` or a ``main``.
     """
 
     def __init__(self, tag: str, parent: "Element | None", first: int):
         self.tag, self.parent, self.children, self.names = tag, parent, [], set()
         self.block = self if parent is None or tag in BLOCK_TAGS else parent.block
+        self.box = self if parent is None or tag in LAYOUT_TAGS else parent.box
         self.region = parent and parent.region
         self.furniture = parent and parent.furniture
         self.doubtful = parent and parent.doubtful
         self.in_link = tag == "a" or bool(parent and parent.in_link)
-        self.first, self.stop = first, math.inf
+        self.first, self.stop = first, first
         if parent:
             parent.children.append(self)
 
@@ -90,8 +96,66 @@ def read_lines(html: str | None) -> list[Line]:
         elif markup["tag"]:
             reader.open(markup["tag"].lower(), markup["attributes"])
     reader.text(html[position:])
-    reader.end_line()
-    return reader.lines
+    return reader.finish()
+
+
+def article_lines(lines: list[Line]) -> list[Line]:
+    """Those of the lines that lie in the declared article, or else in the main body of prose."""
+    declared = [line for line in lines if line.element.region == "article"]
+    if headings := _headings(declared, "h1"):
+        return _around(headings, declared, is_declared=True)
+    if 3 * _chars(declared) > _chars(lines):
+        return [x for x in _headings(lines, "h1") if x.number == declared[0].number - 1] + declared
+    in_main = [line for line in lines if line.element.region == "main"]
+    prose = [
+        line
+        for line in in_main or lines
+        if line.element.tag == "h1" or 3 * line.link_chars < 2 * len(line.text)
+    ]
+    return prose and _around(_headings(prose, "h1") or _headings(prose, "h2"), prose)
+
+
+def _around(headings: list[Line], lines: list[Line], is_declared: bool = False) -> list[Line]:
+    """The lines of the least element around the headings that passes for the article.
+
+    It does if it is an ``article``, has a third of the text, or has the longest run of paragraphs.
+    Further parts of a split text, in elements of the same name beside it, are taken too.
+    """
+    numbers, runs = [line.number for line in lines], Counter()
+    sizes = [len(line.text) * (line.element.tag not in ("h1", "h2")) for line in lines]
+    chars_before = list(accumulate(sizes, initial=0))
+    for line, size in zip(lines, sizes):
+        box = line.element.box
+        while box.parent and box.stop == box.first + 1:
+            box = box.parent.box
+        runs[box] += size
+    longest_run = max(runs, key=runs.get)
+
+    def span(element: Element) -> slice:
+        return slice(bisect_left(numbers, element.first), bisect_left(numbers, element.stop))
+
+    def passes(element: Element) -> bool:
+        chars = chars_before[span(element).stop] - chars_before[span(element).start]
+        holds_run = element.first <= longest_run.first and longest_run.stop <= element.stop
+        is_large = not is_declared and (holds_run or 3 * chars > chars_before[-1])
+        return (element.tag == "article" or is_large) and element.stop > headings[-1].number
+
+    chosen = headings[0].element if headings else longest_run
+    while headings and chosen.parent and not passes(chosen):
+        chosen = chosen.parent
+    parts, kind = [chosen], (chosen.tag, chosen.names)
+    if chosen.parent and chosen.tag != "article" and (chosen.names or chosen.tag == "section"):
+        parts = [part for part in chosen.parent.children if (part.tag, part.names) == kind]
+    found = [line for part in parts for line in lines[span(part)]]
+    return found if headings or 3 * _chars(found) > _chars(lines) else lines
+
+
+def _headings(lines: list[Line], tag: str) -> list[Line]:
+    return [line for line in lines if line.element.tag == tag]
+
+
+def _chars(lines: list[Line]) -> int:
+    return sum(len(line.text) for line in lines)
 
 
 class _Reader:
@@ -115,6 +179,12 @@ class _Reader:
                 self.lines.append(Line(len(self.lines), text, self.link_chars, self.current.block))
             self.parts, self.link_chars = [], 0
 
+    def finish(self) -> list[Line]:
+        self.end_line()
+        while self.current:
+            self.current.stop, self.current = len(self.lines), self.current.parent
+        return self.lines
+
     def open(self, tag: str, attributes: str) -> None:
         if tag in BLOCK_TAGS or tag == "br" and self.after_break:
             self.end_line()

@@ -99,6 +99,8 @@ def test_a_lone_page_is_judged_by_its_markup(spark):
         f"<div><h1>Title</h1><p>{first}<p>{second}</div><article>Teaser</article>",
         f"<div class=part><h1>Title</h1>{first}</div><div>Buy</div><div class=part>{second}</div>",
         f"<a href=/>Home</a><td><h2>Title</h2>{first}<br><br>{second}<td>Weather",
+        f"<div><p>Weather</div><div><p>Title<p>{first}<p>{second}</div><div><p>Well said!</div>",
+        f"<div><h1>Title</h1><p>{first}<p>{second}</div>" + "<div><p>Ann<p>Well said!</div>" * 30,
     ]
     extracted = extract_main_text(pages(spark, [(n, None, x) for n, x in enumerate(markups)]))
     assert tally(extracted, "text") == {(f"Title\n{first}\n{second}",): len(markups)}
