@@ -12,6 +12,7 @@ The text is shuffled once; all three passes over it read that shuffle.
 """
 
 import math
+from collections.abc import Iterable
 from functools import partial
 
 import numpy as np
@@ -19,9 +20,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from forecourt.llm.arrays import binary_column, list_column, mix, offsets_of, ranges, run_starts
+from forecourt.llm.arrays import (
+    binary_column,
+    flat_bytes,
+    list_column,
+    mix,
+    offsets_of,
+    ranges,
+    run_starts,
+)
 from forecourt.llm.frames import bucket, column
 from forecourt.llm.words import Words, run_hashes
 
@@ -56,8 +66,9 @@ def remove_repeated_passages(
     rows are repeats like any other. ``doc_id`` only spreads the rows and may be null.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_blocks = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    opened = partial(_Block, window=window, shards=math.ceil(n_blocks / BLOCKS_PER_SHARD))
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(math.ceil(size / block_bytes), 8 * cores)
+    opened = partial(_Block, window=window, shards=max(n_blocks // BLOCKS_PER_SHARD, 8 * cores))
     rows = docs.select(
         bucket(n_blocks, "doc_id").alias("block"),
         F.col("text").cast("string"),
@@ -69,7 +80,7 @@ def remove_repeated_passages(
         lambda block: _sketch(opened(block)), "shard long, block long, keys binary, twice binary"
     )
     suspects = sketches.groupBy("shard").applyInArrow(
-        lambda shard: _merge(shard, counters_per_entry), "block long, keys binary"
+        lambda shard: _merge(shard, counters_per_entry), "shard long, block long, suspects binary"
     )
     fingerprints = blocks.cogroup(suspects.groupBy("block")).applyInArrow(
         lambda block, found: _fingerprint(opened(block), found), "high long, low long, origin long"
@@ -83,8 +94,10 @@ def remove_repeated_passages(
     )
     findings = suspects.unionByName(cleared, allowMissingColumns=True)
     schema = StructType([rows.schema["document"], *StructType.fromDDL(_RESULT)])
+    # Timestamps arrive in the session's time zone and are expected back in UTC.
+    arrow_schema = to_arrow_schema(schema)
     return blocks.cogroup(findings.groupBy("block")).applyInArrow(
-        lambda block, found: _cut(opened(block), found), schema
+        lambda block, found: _cut(opened(block), found).cast(arrow_schema), schema
     )
 
 
@@ -104,9 +117,13 @@ class _Block:
         self.entries = (shard << 32 | self.hashes & 0xFFFFFFFF).view(np.int64)
 
     def suspected(self, findings: pa.Table) -> np.ndarray:
-        """A mask of the windows whose entries the shards sent back."""
-        entries = np.frombuffer(b"".join(findings["keys"].drop_null().to_pylist()), np.int64)
-        return pc.is_in(self.entries, pa.array(entries)).to_numpy(zero_copy_only=False)
+        """A mask of the windows that the shards suspect; they answer with a bit for each entry."""
+        entries = np.sort(self.entries)
+        entries = entries[run_starts(entries)]
+        sizes = np.diff(np.flatnonzero(run_starts(entries >> 32)), append=len(entries))
+        answers = findings.select(["shard", "suspects"]).drop_null().sort_by("shard")
+        suspects = entries[_unpacked(answers["suspects"], sizes)]
+        return pc.is_in(self.entries, pa.array(suspects)).to_numpy(zero_copy_only=False)
 
 
 def _sketch(block: _Block) -> pa.Table:
@@ -114,25 +131,21 @@ def _sketch(block: _Block) -> pa.Table:
     entries, counts = np.unique(block.entries, return_counts=True)
     first = np.flatnonzero(run_starts(entries >> 32))
     parts = list(map(slice, first, [*first[1:], len(entries)]))
-    twice = [np.packbits(counts[part] > 1).tobytes() for part in parts]
     return pa.table(
         {
             "shard": entries[first] >> 32,
             "block": np.full(len(parts), block.number),
             "keys": pa.array([_to_planes(entries[part]) for part in parts], pa.binary()),
-            "twice": pa.array(twice, pa.binary()),
+            "twice": _packed(counts[part] > 1 for part in parts),
         }
     )
 
 
 def _merge(sketches: pa.Table, counters_per_entry: float) -> pa.Table:
-    """Add up one shard of all sketches, and return to each block its entries counted above one."""
+    """Add up one shard of all sketches, and tell each block which of its entries exceed one."""
     parts = [_from_planes(keys) for keys in sketches["keys"].to_pylist()]
-    twice = [
-        np.unpackbits(np.frombuffer(bits, np.uint8), count=len(part))
-        for bits, part in zip(sketches["twice"].to_pylist(), parts)
-    ]
-    keys, counts = np.concatenate(parts), np.concatenate(twice).astype(np.uint32) + 1
+    keys, sizes = np.concatenate(parts), [len(part) for part in parts]
+    counts = _unpacked(sketches["twice"], sizes).astype(np.uint32) + 1
     width = math.ceil(len(keys) * counters_per_entry)
     repeated = np.ones(len(keys), bool)
     for row in range(SKETCH_ROWS):
@@ -140,11 +153,8 @@ def _merge(sketches: pa.Table, counters_per_entry: float) -> pa.Table:
         counters = np.zeros(width, np.uint32)
         np.add.at(counters, cells, counts)
         repeated &= counters[cells] > 1
-    found = np.flatnonzero(repeated)
-    entries = keys[found].astype(np.int64) | sketches["shard"][0].as_py() << 32
-    cuts = np.searchsorted(found, offsets_of([len(part) for part in parts]))
-    answers = pa.table({"block": sketches["block"], "keys": binary_column(entries, cuts)})
-    return answers.filter(np.diff(cuts) > 0)
+    suspects = _packed(np.split(repeated, np.cumsum(sizes)[:-1]))
+    return sketches.select(["shard", "block"]).append_column("suspects", suspects)
 
 
 def _fingerprint(block: _Block, suspects: pa.Table) -> pa.Table:
@@ -194,6 +204,15 @@ def _without_spans(
     return binary_column(kept, words.text_offsets - offsets_of(end - begin)[spans_of])
 
 
+def _packed(masks: Iterable[np.ndarray]) -> pa.Array:
+    return pa.array([np.packbits(mask).tobytes() for mask in masks], pa.binary())
+
+
+def _unpacked(masks: pa.ChunkedArray, sizes: Iterable[int]) -> np.ndarray:
+    data, offsets = flat_bytes(masks)
+    return np.unpackbits(data).view(bool)[ranges(8 * offsets[:-1], np.array(sizes, np.int64))]
+
+
 def _to_planes(entries: np.ndarray) -> bytes:
     """Sorted keys with their like bytes side by side, so that the shuffle can compress them."""
     return entries.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()

@@ -59,6 +59,13 @@ def test_a_cut_leaves_the_layout_of_the_rest(spark):
     assert cut.select("text", "removed_spans").first() == (" One,\ttwo\n\nthree  four ", [(2, 3)])
 
 
+def test_other_columns_of_any_type_pass_through(spark, configure):
+    configure({"spark.sql.session.timeZone": "America/Santiago"})
+    others = "doc_id", "timestamp_seconds(doc_id) AS seen", "map('k', array(1.5, NULL)) AS tags"
+    docs = documents(spark, [(1, "a b")]).selectExpr("text", *others)
+    assert remove_repeated_passages(docs).first().document == docs.drop("text").first()
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_no_words_at_all(spark, rows):
     assert remove_repeated_passages(documents(spark, rows)).count() == len(rows)
