@@ -39,7 +39,7 @@ from forecourt.llm.components import connected_components, smallest_reachable, w
 from forecourt.llm.frames import bucket, id_and_text, in_tile_pairs, spread
 from forecourt.llm.shingles import intersection_sizes, min_hashes, overlaps, sets_of, shingle_sets
 from forecourt.operators.lookup import Lookup
-from forecourt.scratch import pin, pin_and_measure
+from forecourt.scratch import pin, pin_and_measure, pin_table
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
@@ -97,7 +97,8 @@ def near_duplicate_classes(
         if not found["in_narrowed"]:
             return with_components(signed.select("doc_id", "n_shingles"), "doc_id", components)
         # These links make their roots less crowded, which may now be searched at a lesser depth.
-        roots = links.select(F.col("narrowed_root").alias("root")).distinct()
+        roots = pin_table(links.select(F.col("narrowed_root").alias("root")).distinct())
+        components = pin_table(components)
 
 
 @dataclass(frozen=True)
@@ -231,7 +232,8 @@ def _undecided_regions(members: DataFrame, roots: DataFrame | None, breadth: int
             return reduce(DataFrame.union, searchable, placed)
         searchable.append(placed.where(F.col("outsiders") <= breadth))
         crowded = placed.where(F.col("outsiders") > breadth).select(*entries.columns)
-        entries = pin(crowded.withColumn("region", _region(deeper)))
+        # Unlike a checkpoint, a table resets the size estimate, which these joins would compound.
+        entries = pin_table(crowded.withColumn("region", _region(deeper)))
 
 
 def _mixed_regions(entries: DataFrame) -> DataFrame:
