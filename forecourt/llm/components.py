@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import mix
 from forecourt.operators.lookup import Lookup
-from forecourt.scratch import pin, pin_and_measure
+from forecourt.scratch import pin, pin_and_measure, pin_table
 
 LINKS_PER_TASK = 500_000
 _STARS = "node long, component long"
@@ -28,7 +28,9 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         contract = partial(_contract, share=links_per_task + 1, by_hash=False)
         return pin(links.coalesce(1).mapInArrow(contract, _STARS))
     # Centres are chosen by hash, since chains of rising ids would shrink by one node per level.
-    stars = pin(links.mapInArrow(partial(_contract, share=links_per_task, by_hash=True), _STARS))
+    contract = partial(_contract, share=links_per_task, by_hash=True)
+    # Unlike checkpoints, tables reset the size estimates that each level's joins would compound.
+    stars = pin_table(links.mapInArrow(contract, _STARS))
     homes = pin(stars.groupBy("node").agg(F.min("component").alias("home")))
     bridges = (
         stars.join(homes, "node")
@@ -37,7 +39,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     )
     merged = connected_components(bridges.distinct(), links_per_task).toDF("home", "top")
     grouped = Lookup(merged, ["home"]).attach(homes)
-    grouped = pin(grouped.select("node", F.coalesce("top", "home").alias("top")))
+    grouped = pin_table(grouped.select("node", F.coalesce("top", "home").alias("top")))
     smallest = grouped.groupBy("top").agg(F.min("node").alias("component"))
     return Lookup(smallest, ["top"]).attach(grouped).select("node", "component")
 
