@@ -10,9 +10,11 @@ that path. A *region* is the set of documents that share a prefix of it. Equal s
    depth at which at most ``BREADTH`` documents lie outside its largest component. Those are
    compared with all its other members, tile by tile, and only links that join components leave
    the task. So the work per document is bounded, and no pairs are shuffled.
+3. Narrowing can part a linked pair, so the members of narrowed roots are also searched exactly,
+   by their rarest shingles.
 
-Every link is confirmed on the whole shingle sets. One can be missed only if its documents share no
-root region, or if all that they share were so crowded that narrowing parted them.
+Every link is confirmed on the whole shingle sets. One is missed only if its documents share no root
+region, which depends on those two alone and not on the size or the make-up of the corpus.
 """
 
 import math
@@ -37,8 +39,9 @@ from forecourt.llm.arrays import (
 )
 from forecourt.llm.components import connected_components, smallest_reachable, with_components
 from forecourt.llm.frames import bucket, id_and_text, in_tile_pairs, spread
+from forecourt.llm.prefix_filter import rare_shingle_regions
 from forecourt.llm.shingles import intersection_sizes, min_hashes, overlaps, sets_of, shingle_sets
-from forecourt.operators.lookup import Lookup
+from forecourt.operators.lookup import Lookup, skew_join
 from forecourt.scratch import pin, pin_and_measure, pin_table
 
 SHINGLE_WORDS = 5
@@ -84,21 +87,19 @@ def near_duplicate_classes(
     links = _with_both_texts(_likeliest_pairs(members), texts).mapInArrow(matcher.confirm, _PAIR)
     components = connected_components(links.union(copies))
 
-    roots = None
-    while True:
-        regions = _undecided_regions(with_components(members, "doc_id", components), roots, breadth)
-        links, found = pin_and_measure(
-            _search(regions, texts, matcher, tile_shingles),
-            links=F.count("*"),
-            in_narrowed=F.count("narrowed_root"),
-        )
-        if found["links"]:
-            components = connected_components(links.select("a", "b").union(components))
-        if not found["in_narrowed"]:
-            return with_components(signed.select("doc_id", "n_shingles"), "doc_id", components)
-        # These links make their roots less crowded, which may now be searched at a lesser depth.
-        roots = pin_table(links.select(F.col("narrowed_root").alias("root")).distinct())
-        components = pin_table(components)
+    def joined_within(regions: DataFrame, components: DataFrame) -> DataFrame:
+        links = _search(regions, texts, matcher, tile_shingles)
+        links, found = pin_and_measure(links, links=F.count("*"))
+        return connected_components(links.union(components)) if found["links"] else components
+
+    regions, crowded = _undecided_regions(with_components(members, "doc_id", components), breadth)
+    components = joined_within(regions, components)
+    if crowded is not None:
+        crowd = Lookup(crowded, ["doc_id"]).attach(texts, "left_semi")
+        crowd = with_components(crowd, "doc_id", components)
+        entries = rare_shingle_regions(crowd, shingle_words, percent).withColumn("load", _load())
+        components = joined_within(_mixed_regions(entries).attach(entries, "inner"), components)
+    return with_components(signed.select("doc_id", "n_shingles"), "doc_id", components)
 
 
 @dataclass(frozen=True)
@@ -149,8 +150,7 @@ class _Matcher:
             )
             smallest = smallest_reachable(node[i], node[j - common.shape[1]], len(names))
             linked_to[start + first] = names[smallest]
-        links = pa.table({"a": components, "b": linked_to, "narrowed_root": rows["narrowed_root"]})
-        return links.filter(components != linked_to)
+        return pa.table({"a": components, "b": linked_to}).filter(components != linked_to)
 
 
 def _split_equal_sets(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -173,6 +173,10 @@ def _region(depth: Column | int) -> Column:
     return F.xxhash64("tree", _path(depth))
 
 
+def _load() -> Column:
+    return F.col("n_shingles") + SHINGLES_PER_DOCUMENT
+
+
 def _members_of_shared_roots(originals: DataFrame) -> DataFrame:
     """The documents that are not alone in all trees, with those ``roots`` and their ``company``."""
     entries = originals.withColumn("tree", F.explode(F.lit(list(range(TREES)))))
@@ -191,7 +195,7 @@ def _members_of_shared_roots(originals: DataFrame) -> DataFrame:
 
 
 def _likeliest_pairs(members: DataFrame) -> DataFrame:
-    """Each document with its closest predecessor in any sorted order, and with its best hub."""
+    """Each document ``a`` with its closest predecessor in any sorted order, and its best hub."""
     entries = members.select("doc_id", "signature", "company", F.inline("roots"))
     share = bucket(F.ceil(F.col("size") / SORTED_TOGETHER), "doc_id")
     paths = entries.select("doc_id", "root", share.alias("share"), _path(32).alias("path"))
@@ -208,37 +212,48 @@ def _likeliest_pairs(members: DataFrame) -> DataFrame:
     )
     hubs = entries.groupBy("root").agg(F.max(F.struct("company", "doc_id")).alias("hub"))
     spokes = (
-        entries.join(hubs, "root").groupBy("doc_id").agg(F.max("hub")["doc_id"].alias("partner"))
+        Lookup(hubs, ["root"])
+        .attach(entries, "inner")
+        .groupBy("doc_id")
+        .agg(F.max("hub")["doc_id"].alias("partner"))
+    )
+    return (
+        neighbours.union(spokes)
+        .toDF("a", "b")
+        .where("a != b")
+        .groupBy(F.least("a", "b"), F.greatest("a", "b"))
+        .agg(F.min("a").alias("a"), F.max("b").alias("b"))
+        .select("a", "b")
     )
-    a, b = F.least("doc_id", "partner").alias("a"), F.greatest("doc_id", "partner").alias("b")
-    return neighbours.union(spokes).select(a, b).where("a < b").distinct()
 
 
-def _undecided_regions(members: DataFrame, roots: DataFrame | None, breadth: int) -> DataFrame:
-    """The members of each region to be searched below these roots, by default below all.
+def _undecided_regions(members: DataFrame, breadth: int) -> tuple[DataFrame, DataFrame | None]:
+    """The members of each region to be searched, and the ids in narrowed roots if there are any.
 
     Only the members of crowded regions go on to the next depth.
     """
-    load = (F.col("n_shingles") + SHINGLES_PER_DOCUMENT).alias("load")
-    entries = members.select("doc_id", "component_id", "signature", load, F.inline("roots"))
-    if roots is not None:
-        entries = Lookup(roots, ["root"]).attach(entries, "left_semi")
-    entries, searchable = entries.withColumn("region", F.col("root")), []
-    for depth, deeper in pairwise([*DEPTHS, None]):
-        regions = Lookup(_mixed_regions(entries), ["region"], most=F.max("outsiders"))
-        placed = regions.attach(entries, "inner").withColumn("depth", F.lit(depth))
+    entries = members.select(
+        "doc_id", "component_id", "signature", _load().alias("load"), F.inline("roots")
+    )
+    entries, searchable, narrowed = entries.withColumn("region", F.col("root")), [], []
+    for deeper in [*DEPTHS[1:], None]:
+        regions = _mixed_regions(entries)
+        placed = regions.attach(entries, "inner")
         # A region that is still crowded at full depth is searched as it is, in more tiles.
         if deeper is None or (regions.figures["most"] or 0) <= breadth:
-            return reduce(DataFrame.union, searchable, placed)
+            break
         searchable.append(placed.where(F.col("outsiders") <= breadth))
         crowded = placed.where(F.col("outsiders") > breadth).select(*entries.columns)
         # Unlike a checkpoint, a table resets the size estimate, which these joins would compound.
         entries = pin_table(crowded.withColumn("region", _region(deeper)))
+        narrowed.append(entries)
+    ids = narrowed[0].select("doc_id").distinct() if narrowed else None
+    return reduce(DataFrame.union, searchable, placed), ids
 
 
-def _mixed_regions(entries: DataFrame) -> DataFrame:
-    """The regions that have ``outsiders`` beside their ``largest`` component."""
-    return (
+def _mixed_regions(entries: DataFrame) -> Lookup:
+    """The regions with ``outsiders`` beside their ``largest`` component; ``most`` is measured."""
+    regions = (
         entries.groupBy("region", "component_id")
         .agg(F.count("*").alias("count"), F.sum("load").alias("load"))
         .groupBy("region")
@@ -249,12 +264,13 @@ def _mixed_regions(entries: DataFrame) -> DataFrame:
         )
         .where("outsiders > 0")
     )
+    return Lookup(regions, ["region"], most=F.max("outsiders"))
 
 
 def _search(
     regions: DataFrame, texts: DataFrame, matcher: _Matcher, tile_shingles: int
 ) -> DataFrame:
-    """The links between components in these regions, with their root if it had to be narrowed."""
+    """The links between components in these regions."""
     settled_load = F.when(F.col("region_load") > tile_shingles, F.col("largest.load")).otherwise(0)
     tiles = {
         "open_tiles": F.ceil((F.col("region_load") - settled_load) / tile_shingles),
@@ -268,7 +284,6 @@ def _search(
             "load",
             F.xxhash64("region", "low_tile", "high_tile").alias("cell"),
             (F.col("tile") != F.col("low_tile")).cast("int").alias("side"),
-            F.when(F.col("depth") > ROOT_DEPTH, F.col("root")).alias("narrowed_root"),
         ),
         load=F.sum("load"),
     )
@@ -279,12 +294,11 @@ def _search(
         cells.join(texts, "doc_id")
         .withColumn("bundle", bundle)
         .groupBy("bundle")
-        .applyInArrow(lambda rows: matcher.search(rows), f"{_PAIR}, narrowed_root long")
+        .applyInArrow(lambda rows: matcher.search(rows), _PAIR)
     )
 
 
 def _with_both_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs with ``of_a`` and ``of_b``. Adaptive execution splits the partition of a hub."""
-    for side in ("a", "b"):
-        pairs = pairs.join(texts.toDF(side, f"of_{side}"), side)
-    return pairs
+    """The pairs with ``of_a`` and ``of_b``. Only ``b`` can be a hub, and its pairs are salted."""
+    pairs = skew_join(pin(pairs), texts.toDF("b", "of_b"), ["b"], "inner", identities=("a", "b"))
+    return pairs.join(texts.toDF("a", "of_a"), "a")

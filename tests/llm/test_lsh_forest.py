@@ -2,12 +2,13 @@
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
 
 from forecourt.llm.lsh_forest import near_duplicate_classes
+from forecourt.llm.prefix_filter import rare_shingle_regions
 from forecourt.llm.queries import document_duplicates
 from tests.llm.corpus import (
     documents,
@@ -76,6 +77,36 @@ def test_large_groups_keep_their_fringe_and_templates_stay_apart(spark, as_if_la
     assert tally(near_duplicate_classes(documents(spark, rows), **settings)) == brute_force(rows)
 
 
+def test_links_that_narrowing_parts_are_still_found(spark):
+    chance = random.Random(5)
+    template = invented_words(chance, 124)
+    # Only the template is shared, and two documents link if their own words add up to at most 40.
+    lengths = [19, 20, 20, 21, 21, 22, *chance.choices(range(22, 40), k=150)]
+    texts = [" ".join(template + invented_words(chance, length)) for length in lengths]
+    for _ in range(30):
+        # These two are linked at exactly 75%, by the template and three words.
+        start = template + invented_words(chance, 3)
+        texts += [" ".join(start + invented_words(chance, length)) for length in (20, 21)]
+    chance.shuffle(texts)
+    rows = list(enumerate(texts))
+    assert tally(near_duplicate_classes(documents(spark, rows), breadth=1)) == brute_force(rows)
+
+
+def test_rare_shingles_bring_all_links_together_and_no_mere_template(spark):
+    chance = random.Random(6)
+    story, template = invented_words(chance, 120), invented_words(chance, 100)
+    texts = [" ".join(story[chance.randrange(40) : chance.randrange(45, 120)]) for _ in range(150)]
+    texts += [" ".join(template + invented_words(chance, 20)) for _ in range(150)]
+    rows = documents(spark, enumerate(texts)).selectExpr("doc_id", "doc_id component_id", "text")
+    regions = defaultdict(set)
+    for row in rare_shingle_regions(rows, width=5, percent=75).collect():
+        regions[row.doc_id].add(row.region)
+    pairs = combinations(enumerate(map(shingles, texts)), 2)
+    links = [(i, j) for (i, a), (j, b) in pairs if 4 * len(a & b) >= 3 * len(a | b)]
+    assert len(links) > 500 and all(regions[i] & regions[j] for i, j in links)
+    assert max(regions) < 150
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "alone")]])
 def test_nothing_to_compare(spark, rows):
     assert tally(near_duplicate_classes(documents(spark, rows))) == brute_force(rows)
