@@ -71,14 +71,19 @@ def near_duplicate_vectors(
     )
     links = found.groupBy("first_id").agg(F.sum("links").alias("links"))
     classes = with_components(distinct.join(links, "first_id", "left"), "first_id", components)
-    n_links = F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
-    component = F.coalesce("component_id", "vec_id")
-    return vectors.join(classes, "vector", "left").select(
-        "vec_id",
-        n_links.alias("n_links"),
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("vec_id")).alias("kept"),
-    )
+    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+    return _for_every_id(vectors, classes.withColumn("n_links", n_links))
+
+
+def _for_every_id(vectors: DataFrame, classes: DataFrame) -> DataFrame:
+    """Hand each distinct vector's result to its ids. Only repeated vectors need a join for that."""
+    result = ["n_links", "component_id"]
+    single = classes.where("copies = 1").select(F.col("first_id").alias("vec_id"), *result)
+    repeated = Lookup(classes.where("copies > 1").select("vector", *result), ["vector"])
+    copies = repeated.attach(vectors.dropna(), "inner").select("vec_id", *result)
+    unusable = vectors.where(F.col("vector").isNull()).select("vec_id", F.lit(0), "vec_id")
+    rows = single.union(copies).union(unusable)
+    return rows.withColumn("kept", F.col("component_id").eqNullSafe(F.col("vec_id")))
 
 
 def _search(distinct: DataFrame, forest: SpillForest, tile_vectors: int) -> DataFrame:

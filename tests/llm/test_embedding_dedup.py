@@ -52,6 +52,13 @@ def test_a_dominant_group_does_not_spill_into_every_leaf():
     assert (forest.cliques(group) == 0).all()
 
 
+def test_a_vector_with_most_of_the_rows_is_salted(spark, as_if_large):
+    others = np.random.default_rng(10).normal(size=(40, 3))
+    vectors = np.vstack([[[1.0, 0.0, 2.0], [1.0, -0.0, 2.0]] * 50, others, others[:3]])
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    assert tally(near_duplicate_vectors(rows)) == brute_force(vectors)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0, 0.0], [1.0, None, 0.0], [np.nan, 1.0, 0.0], [np.inf, 1.0, 0.0]]
     rows = [*enumerate(unusable * 2), (None, [3.0, 1.0, 0.0]), (23, [3.0, 1.0])]
