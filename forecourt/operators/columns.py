@@ -24,14 +24,19 @@ from forecourt.functions.parsing import (
 MEASURE, VALUE = "measure_name", "value"
 
 
+def quoted(name: str) -> str:
+    """A reference to the column of exactly this name, whatever dots or quotes the name holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the schema's columns, in its order and types; absent ones are null."""
     present = {field.name: field.dataType for field in df.schema}
 
     def column(field: StructField) -> Column | str:
         if present.get(field.name) == field.dataType:
-            return field.name
-        source = F.col(field.name) if field.name in present else F.lit(None)
+            return quoted(field.name)
+        source = F.col(quoted(field.name)) if field.name in present else F.lit(None)
         return source.cast(field.dataType).alias(field.name)
 
     return df.select(*map(column, schema))
