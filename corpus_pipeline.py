@@ -4,17 +4,25 @@ Each stage takes the documents that the one before kept. All but the last return
 columns they came with, extra ones included, and an empty table stays empty.
 """
 
+import argparse
+import logging
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm.frames import column, spread
+from forecourt.llm.frames import spread
 from forecourt.llm.importance import resample_by_importance
 from forecourt.llm.lsh_forest import near_duplicate_classes
 from forecourt.llm.packing import pack_documents
 from forecourt.llm.queries import learn_languages, quality_labels, read_corpus_table
 from forecourt.llm.repeated_passages import remove_repeated_passages
+from forecourt.operators.columns import quoted
 from forecourt.operators.lookup import Lookup
-from forecourt.scratch import pin_table
+from forecourt.reporting import report
+from forecourt.scratch import scratch_path
+from forecourt.session import build_session
+from forecourt.sources.tables import Table
 
 # A document stays if its likeliest language has at least this score.
 LEAST_LANGUAGE_SCORE = 0.4
@@ -90,15 +98,40 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each result is written to the shared folder and reread."""
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``; each result is committed as Parquet and reread.
+
+    Results go to ``out_dir/<stage>``, by default below a new path in the shared folder. A run on
+    the folder of a stopped one continues after its last committed stage.
+    """
+    out_dir = out_dir or scratch_path(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = pin_table(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        table = Table(spark, f"{out_dir}/{name}", docs.schema)
+        if not table.is_written():
+            result = stage(spark, docs, sf_dir)
+            replace(table, schema=result.schema).replace(result)
+        docs = replace(table, schema=table.snapshot_schema()).read()
+        report("corpus_stage", stage=name, rows=table.stored_rows())
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line or under ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("out_dir", help="a new folder, or that of a stopped run to continue it")
+    options = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("forecourt").setLevel(logging.INFO)
+    run(build_session(), options.data_dir, options.out_dir)
+
+
 def _matching(docs: DataFrame, ids: Lookup, how: str) -> DataFrame:
     """A semi or anti join by id. The rows travel as one struct, so their names cannot clash."""
-    wrapped = docs.select("doc_id", F.struct(*map(column, docs.columns)).alias("document"))
+    wrapped = docs.select("doc_id", F.struct(*map(quoted, docs.columns)).alias("document"))
     return ids.attach(wrapped, how).select("document.*")
+
+
+if __name__ == "__main__":
+    main()
