@@ -56,6 +56,27 @@ def test_empty_and_all_null_tables(spark, tmp_path, name, stage, rows):
     assert result.count() == (0 if name in ("quality", "language") else len(rows))
 
 
+@pytest.mark.parametrize("n_rows", [0, 4])
+def test_a_stopped_run_continues_after_its_last_stage(spark, tmp_path, monkeypatch, n_rows):
+    rows = [(n, "text", None, None, 4) for n in range(n_rows)]
+    docs = with_clashing_columns(spark.createDataFrame(rows, DOCUMENT))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    folders = str(tmp_path), str(tmp_path / "out")
+
+    def keep(condition: str):
+        return lambda spark, docs, folder: docs.where(condition)
+
+    def stop(spark, docs, folder):
+        raise InterruptedError
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", keep("doc_id > 0")), ("b", stop)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, *folders)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", stop), ("b", keep("doc_id < 3"))])
+    result = corpus_pipeline.run(spark, *folders)
+    assert result.dtypes == docs.dtypes and sorted(result.collect()) == docs.collect()[1:3]
+
+
 def test_run(spark, folders):
     packed = {row.doc_id for row in corpus_pipeline.run(spark, folders["small"]).collect()}
     texts = {row["doc_id"]: row["text"] for row in stored_rows(folders["small"], "documents")}
