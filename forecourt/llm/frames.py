@@ -6,11 +6,6 @@ from pyspark.sql import functions as F
 from forecourt.sources.lake import SMALL_INPUT_BYTES_PER_CORE
 
 
-def column(name: str) -> Column:
-    """The column of exactly this name, whatever dots or quotes the name holds."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Deal a small input out to all cores. A large one has enough splits and is not shuffled."""
     cores = df.sparkSession.sparkContext.defaultParallelism

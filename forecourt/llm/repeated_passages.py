@@ -32,8 +32,9 @@ from forecourt.llm.arrays import (
     ranges,
     run_starts,
 )
-from forecourt.llm.frames import bucket, column
+from forecourt.llm.frames import bucket
 from forecourt.llm.words import Words, run_hashes
+from forecourt.operators.columns import quoted
 
 WINDOW_WORDS = 35
 BLOCK_BYTES = 2 << 20
@@ -63,16 +64,17 @@ def remove_repeated_passages(
     ``document``. A cut takes the white space that follows it; all other text stays as it is.
 
     Null text stays null and has no words. A text shorter than the window is untouched. Repeated
-    rows are repeats like any other. ``doc_id`` only spreads the rows and may be null.
+    rows are repeats like any other. Rows are spread by ``doc_id`` and text together, so neither
+    many copies of a text nor many texts under one id, null included, crowd a block.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(math.ceil(size / block_bytes), 8 * cores)
     opened = partial(_Block, window=window, shards=max(n_blocks // BLOCKS_PER_SHARD, 8 * cores))
     rows = docs.select(
-        bucket(n_blocks, "doc_id").alias("block"),
+        bucket(n_blocks, "doc_id", "text").alias("block"),
         F.col("text").cast("string"),
-        F.struct(*(column(name) for name in docs.columns if name != "text")).alias("document"),
+        F.struct(*(quoted(name) for name in docs.columns if name != "text")).alias("document"),
     )
     blocks = rows.groupBy("block")
 

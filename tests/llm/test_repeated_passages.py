@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt.llm.queries import passage_removal
 from forecourt.llm.repeated_passages import WINDOW_WORDS, remove_repeated_passages
@@ -59,6 +60,14 @@ def test_a_cut_leaves_the_layout_of_the_rest(spark):
     assert cut.select("text", "removed_spans").first() == (" One,\ttwo\n\nthree  four ", [(2, 3)])
 
 
+@pytest.mark.parametrize("shared", ["id", "text"])
+def test_rows_that_share_an_id_or_a_text_are_spread(spark, as_if_large, shared):
+    rows = [(None, f"text {n}") if shared == "id" else (n, "one text") for n in range(2_000)]
+    cut = remove_repeated_passages(documents(spark, rows))
+    tasks = tally(cut.select(F.spark_partition_id().alias("task")))
+    assert tasks.total() == len(rows) and max(tasks.values()) < len(rows) / 3
+
+
 def test_other_columns_of_any_type_pass_through(spark, configure):
     configure({"spark.sql.session.timeZone": "America/Santiago"})
     others = "doc_id", "timestamp_seconds(doc_id) AS seen", "map('k', array(1.5, NULL)) AS tags"
