@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.operators.checks import require_same_rows
 from forecourt.plans.descriptions import STOP_LISTS, TextModels, score_distributions
 from forecourt.plans.matching import Matching
-from forecourt.plans.model_table import Rescue, build_model_table, summarize
+from forecourt.plans.model_table import Rescue, build_model_table, closing_figures
 from forecourt.reporting import report, share
 from forecourt.session import concurrently
 from forecourt.sources.lake import Lake
@@ -16,10 +16,12 @@ def write_model_table(lake: Lake) -> None:
     """Replace the model table, unless enriching the ads changed their number."""
     matching = Matching.of(lake.read_spread("warehouse_ads"), lake)
     table = build_model_table(matching)
-    lake.model_table.replace(
-        table, check=lambda new: require_same_rows("the catalog join", matching.n_ads, new["rows"])
+    figures = lake.model_table.replace(
+        table,
+        check=lambda new: require_same_rows("the catalog join", matching.n_ads, new["rows"]),
+        **closing_figures(),
     )
-    report("model_table", **summarize(lake.model_table.read()).first().asDict())
+    report("model_table", n_rows=figures.pop("rows"), n_columns=len(table.columns), **figures)
 
 
 def model_table_build(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -41,7 +41,7 @@ def collapse_versions(catalog: DataFrame, spell_brand: BrandSpelling = normalize
         return F.mode(column, deterministic=True)
 
     versions = with_catalog_key(blank_nans(catalog), spell_brand).groupBy("llave_catalogo")
-    typical = versions.agg(
+    return versions.agg(
         commonest("tipo").alias("tipo_carroceria"),
         F.median("cilindrada_cc").alias("cilindrada_cc"),
         F.median("potencia_hp").alias("potencia_hp"),
@@ -49,10 +49,9 @@ def collapse_versions(catalog: DataFrame, spell_brand: BrandSpelling = normalize
         F.median("puertas").alias("puertas"),
         commonest("combustible").alias("combustible_catalogo"),
         commonest("transmision").alias("transmision_catalogo"),
+        # A distinct count would make Spark keep all those counters per code, and shuffle twice.
+        F.size(F.collect_set("codigo")).cast("long").alias("n_versiones"),
     )
-    # Counted apart, because a distinct count would make Spark keep all those counters per code.
-    codes = versions.agg(F.count_distinct("codigo").alias("n_versiones"))
-    return typical.join(codes, "llave_catalogo", "left")
 
 
 def catalog_collapse(spark: SparkSession, data_dir: str) -> DataFrame:

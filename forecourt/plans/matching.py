@@ -25,7 +25,7 @@ from forecourt.operators.lookup import Lookup, attach_by_frequency
 from forecourt.plans.catalog import BrandSpelling, with_catalog_key
 from forecourt.plans.market import VEHICLE
 from forecourt.plans.positivity import study_population
-from forecourt.scratch import pin
+from forecourt.scratch import pin_and_measure
 from forecourt.session import concurrently
 from forecourt.sources.lake import Lake
 
@@ -87,16 +87,22 @@ class Matching:
         lake = Lake.for_reports(spark, data_dir)
         return cls.of(lake.read("warehouse_ads"), lake)
 
-    @cached_property
+    @property
+    def vehicles(self) -> DataFrame:
+        """The distinct vehicles with their ``n_ads`` and their keys."""
+        return self._counted_vehicles[0]
+
+    @property
     def n_ads(self) -> int:
-        return self.ads.count()
+        """The number of ads, taken before anything of the catalog is joined to them."""
+        return self._counted_vehicles[1]["ads"] or 0
 
     @cached_property
-    def vehicles(self) -> DataFrame:
-        """The distinct vehicles with their ``n_ads`` and their keys."""
+    def _counted_vehicles(self) -> tuple[DataFrame, dict]:
         counts = self.ads.groupBy(*VEHICLE).agg(F.count("*").alias("n_ads"))
         cores = self.ads.sparkSession.sparkContext.defaultParallelism
-        return pin(with_match_keys(counts.repartition(cores), self.rules))
+        keyed = with_match_keys(counts.repartition(cores), self.rules)
+        return pin_and_measure(keyed, ads=F.sum("n_ads"))
 
     @cached_property
     def index(self) -> FuzzyIndex:

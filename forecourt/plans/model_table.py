@@ -1,6 +1,6 @@
 """The table on which the dealer premium is modelled, and reports on it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.sellers import description_signals
@@ -92,17 +92,24 @@ def both_versions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return built, rescue.apply(built, found)
 
 
+def closing_figures() -> dict[str, Column]:
+    """Aggregates for a model table's match rate, treatment share, years and remaining nulls."""
+    return {
+        "pct_matched": 100 * F.avg("match_confirmado"),
+        "pct_dealers": 100 * F.avg("es_automotora"),
+        "mean_log_precio": F.avg("log_precio"),
+        "anio_min": F.min("anio"),
+        "anio_max": F.max("anio"),
+        **{name: F.count_if(F.isnull(spec)) for spec, name in NULL_COUNT_NAMES.items()},
+    }
+
+
 def summarize(table: DataFrame) -> DataFrame:
-    """One row on a model table's size, match rate, treatment share, years and remaining nulls."""
+    """One row with a model table's size and its :func:`closing_figures`."""
     return table.agg(
         F.count("*").alias("n_rows"),
         F.lit(len(table.columns)).alias("n_columns"),
-        (100 * F.avg("match_confirmado")).alias("pct_matched"),
-        (100 * F.avg("es_automotora")).alias("pct_dealers"),
-        F.avg("log_precio").alias("mean_log_precio"),
-        F.min("anio").alias("anio_min"),
-        F.max("anio").alias("anio_max"),
-        *(F.count_if(F.isnull(spec)).alias(name) for spec, name in NULL_COUNT_NAMES.items()),
+        *(figure.alias(name) for name, figure in closing_figures().items()),
     )
 
 

@@ -61,12 +61,12 @@ def spec_lookup(
 
 def matched_specs(matching: Matching, columns: list[str]) -> DataFrame:
     """The vehicles with the named catalog columns. Fails if the join changes the number of ads."""
-    vehicles, specs, before = concurrently(
+    vehicles, specs = concurrently(
         matching.ads.sparkSession,
         lambda: matching.first_attempt,
         lambda: spec_lookup(matching.catalog, columns),
-        lambda: matching.n_ads,
     )
+    before = matching.n_ads
     passes = {f"pass_{n}": F.sum(F.when(F.col("match_pass") == n, F.col("n_ads"))) for n in (1, 2)}
     joined, ads = pin_and_measure(specs.attach(vehicles), **_ads_with_specs(), **passes)
     require_same_rows("the catalog join", before, ads["all"] or 0)
