@@ -1,7 +1,7 @@
 """Pack tokenised documents into fixed-length training sequences without needless cuts."""
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -28,11 +28,11 @@ def pack_documents(
     docs: DataFrame, capacity: int = SEQUENCE_TOKENS, vocabulary_path: str | None = None
 ) -> DataFrame:
     """The rows of :func:`place_pieces` for these documents, each with its token ``ids``."""
-    pieces = pin_table(cut_pieces(docs, capacity, vocabulary_path))
-    placed = place_pieces(pieces, capacity)
-    # Repeated rows give equal pieces, of which one supplies the ids for all.
-    tokens = pieces.select(F.struct(*PIECE).alias("key"), "ids").dropDuplicates(["key"])
-    return placed.withColumn("key", F.struct(*PIECE)).join(tokens, "key").drop("key")
+    # The written table fixes these keys. Each is unique, however often a row or a null id repeats.
+    pieces = cut_pieces(docs, capacity, vocabulary_path)
+    pieces = pin_table(pieces.withColumn("key", F.monotonically_increasing_id()))
+    placed = place_pieces(pieces, capacity, keep=["key"])
+    return placed.join(pieces.select("key", "ids"), "key").drop("key")
 
 
 def cut_pieces(
@@ -56,14 +56,16 @@ def cut_pieces(
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
-def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """The ``PIECE`` columns with each piece's ``sequence_id`` and its ``offset`` there.
+def place_pieces(
+    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The ``PIECE`` and ``keep`` columns with each piece's ``sequence_id`` and ``offset`` there.
 
     Only the histogram of lengths is collected. The plan made from it numbers the slots for each
     length, and the n-th piece of a length takes the n-th slot. The commonest length, usually the
     full one, is numbered by many tasks. Sequences are numbered from 0 and have no gaps.
     """
-    pieces = pin(pieces.select(*PIECE))
+    pieces = pin(pieces.select(*PIECE, *keep))
     demand = np.zeros(capacity + 1, np.int64)
     for length, count in pieces.groupBy("length").count().collect():
         if length is None or not 0 < length <= capacity:
@@ -78,7 +80,7 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
         number_rows(pieces, ["length", "ids_crc32", "doc_id", "piece"])
         .join(slots, "length")
         .where(nth.between(0, F.col("places") - 1))
-        .select(*PIECE, sequence.alias("sequence_id"), offset.alias("offset"))
+        .select(*PIECE, *keep, sequence.alias("sequence_id"), offset.alias("offset"))
     )
 
 
