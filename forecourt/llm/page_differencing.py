@@ -8,11 +8,14 @@ reader comments. So elements that the markup itself calls furniture are left out
 remaining lines are narrowed to the element that holds the article.
 
 Only URLs and line hashes are sorted. The sorted order is cut into equal stretches, so a host with
-most of the pages is spread like any other.
+most of the pages is spread like any other. Copies are differenced once, and the search for partners
+steps over near copies, however many there are.
 """
 
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import chain, zip_longest
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -29,12 +32,14 @@ from forecourt.operators.ordered import number_rows
 from forecourt.scratch import pin
 
 PARTNERS = 6
-# Partners are sought this many pages to each side, as the nearest may be copies.
+# Partners are chosen among this many different articles to each side, however far away they lie.
 REACH = 16
 # Articles quote and repeat each other. A line inside a declared article goes only if all partners
 # share it, and there are at least this many.
 PARTNERS_AGAINST_ARTICLE = 4
 PAGES_PER_STRETCH = 256
+# A near copy has the same headline, and fewer than one in this many of its lines are changed.
+CHANGED_ONE_IN = 5
 
 _OUTLINE = "page_key long, host string, path string, headline int, lines array<int>"
 
@@ -46,7 +51,8 @@ def extract_main_text(
 
     Lines are joined by one line break. Null or textless HTML gives the empty text. A page that is
     alone on its host, or whose URL is null or has no host, is judged by its markup only. Copies of
-    a page are not its partners. Repeated rows and null ids each keep their row.
+    a page are not its partners, and equal pages of one host get equal text. Repeated rows and null
+    ids each keep their row.
     """
     keyed = spread(
         pages.select(
@@ -99,11 +105,13 @@ def _prefix_lengths(a: list[int], b: list[int]) -> list[int]:
 
 
 class _Outline(NamedTuple):
-    page_key: int
+    place: int
+    content: int
     host: str
     path: str
     headline: int
     lines: list[int]
+    opens: list[str]
     is_own: bool
 
 
@@ -135,49 +143,112 @@ def _headline(lines: list[Line]) -> str:
 
 def _shared_lines(outlines: DataFrame, partners: int, pages_per_stretch: int) -> DataFrame:
     """For pages that share any line: ``n_partners``, and per line the ``votes`` against it."""
-    ranked = number_rows(outlines, ["host", "path", "page_key"])
+    outlines = outlines.withColumn("content", F.xxhash64("host", "headline", "lines"))
+    # One copy stays in each folder, as only some of them may hold pages of the same template.
+    distinct = (
+        outlines.withColumn("folder", F.regexp_extract("path", "^[^?]*/", 0))
+        .groupBy("content", "folder", "host", "headline", "lines")
+        .agg(F.min("path").alias("path"))
+    )
+    ranked = number_rows(distinct.drop("folder"), ["host", "path", "content"])
 
-    def stretch(shift: int) -> Column:
-        return F.floor((F.col("place") + shift) / pages_per_stretch)
+    def stretch(place: str) -> Column:
+        return F.floor(F.coalesce(place, "place") / pages_per_stretch)
 
     def vote(rows: pa.Table) -> pa.Table:
         columns = rows.sort_by("place").select(list(_Outline._fields)).to_pydict()
         return _vote(list(map(_Outline, *columns.values())), partners)
 
-    # Pages near the edge of a stretch are also lent to the next one, as partners only.
-    lent = ranked.withColumn("stretch", F.explode(F.sequence(stretch(-REACH), stretch(REACH))))
-    return (
-        lent.withColumn("is_own", F.col("stretch") == stretch(0))
+    # Pages are also lent, as partners only, to every other stretch that may need them.
+    ballots = (
+        ranked.join(_partner_spans(ranked).hint("merge"), "place", "left")
+        .withColumn("opens", F.coalesce("opens", F.array()))
+        .withColumn("stretch", F.explode(F.sequence(stretch("first"), stretch("last"))))
+        .withColumn("is_own", F.col("stretch") == stretch("place"))
         .groupBy("stretch")
-        .applyInArrow(vote, "page_key long, n_partners int, votes array<int>")
+        .applyInArrow(vote, "content long, n_partners int, votes array<int>")
     )
+    # The copy whose partners show most of its template speaks for all.
+    total = F.aggregate("votes", F.lit(0), lambda so_far, count: so_far + count).alias("total")
+    best = ballots.groupBy("content").agg(F.max(F.struct(total, "n_partners", "votes")).alias("of"))
+    votes = Lookup(best.select("content", "of.n_partners", "of.votes"), ["content"])
+    return votes.attach(outlines.select("page_key", "content").distinct(), "inner").drop("content")
+
+
+def _partner_spans(ranked: DataFrame) -> DataFrame:
+    """The pages that serve as partners, and the ``first`` and ``last`` place that may need each.
+
+    Such a page ``opens`` a run of adjacent near copies, and also an article if it is the host's
+    first with its headline. Runs keep the search local; articles carry it past any number of runs
+    that repeat the same few headlines.
+    """
+    articles = ranked.groupBy("host", "headline").agg(F.min("place").alias("at")).select("at")
+    runs = _run_starts(ranked).withColumn("kind", F.lit("run"))
+    openers = number_rows(runs.union(articles.withColumn("kind", F.lit("article"))), ["kind", "at"])
+
+    def ahead(steps: int, name: str) -> DataFrame:
+        place = (F.col("place") - steps).alias("place")
+        return openers.select("kind", place, F.col("at").alias(name)).hint("merge")
+
+    return (
+        openers.join(ahead(-REACH, "first"), ["kind", "place"], "left")
+        .join(ahead(REACH, "last"), ["kind", "place"], "left")
+        .fillna({"first": 1, "last": ranked.count()})
+        .groupBy(F.col("at").alias("place"))
+        .agg(
+            F.collect_set("kind").alias("opens"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+        )
+    )
+
+
+def _run_starts(ranked: DataFrame) -> DataFrame:
+    """The places ``at`` which a page is no near copy of the one before."""
+    page = F.struct("host", "headline", F.array_distinct("lines").alias("lines"))
+    before = ranked.select((F.col("place") + 1).alias("at"), page.alias("before"))
+    pages = ranked.select(F.col("place").alias("at"), page.alias("page"))
+
+    def repeats(a: Column, b: Column) -> Column:
+        few_changes = CHANGED_ONE_IN * F.size(F.array_except(a.lines, b.lines)) < F.size(a.lines)
+        return (a.host == b.host) & (a.headline == b.headline) & few_changes
+
+    is_copy = repeats(F.col("page"), F.col("before")) & repeats(F.col("before"), F.col("page"))
+    pairs = pages.join(before.hint("merge"), "at", "left")
+    return pairs.where(F.isnull("before") | ~is_copy).select("at")
 
 
 def _vote(pages: list[_Outline], partners: int) -> pa.Table:
-    nearest_first = [side * step for step in range(1, REACH + 1) for side in (-1, 1)]
+    runs, articles = ([x for x in pages if kind in x.opens] for kind in ("run", "article"))
     keys, counts, tallies = [], [], []
-    for place, page in enumerate(pages):
-        # Equal pages sort together, and the first one's votes serve them all.
-        if not page.is_own or place and pages[place - 1].page_key == page.page_key:
+    for page in pages:
+        if not page.is_own:
             continue
-        nearby = (pages[place + step] for step in nearest_first if 0 <= place + step < len(pages))
-        others = _other_articles(page, [other for other in nearby if other.host == page.host])
+        others = _other_articles(page, _nearest(page, runs), _nearest(page, articles))
         nearest = _in_nearest_folders(page, others)
         chosen = nearest[:partners]
         votes = _votes(page, chosen, nearest[partners:])
         if any(votes):
-            keys.append(page.page_key)
+            keys.append(page.content)
             counts.append(len(chosen))
             tallies.append(votes)
     return pa.table(
         {
-            "page_key": pa.array(keys, pa.int64()),
+            "content": pa.array(keys, pa.int64()),
             "n_partners": pa.array(counts, pa.int32()),
             "votes": pa.array(tallies, pa.list_(pa.int32())),
         }
     )
 
 
+def _nearest(page: _Outline, ordered: list[_Outline]) -> list[_Outline]:
+    """Those of the ordered pages that are within reach and on the page's host, nearest first."""
+    start = bisect_left(ordered, page.place, key=lambda other: other.place)
+    stop = bisect_right(ordered, page.place, key=lambda other: other.place)
+    sides = reversed(ordered[max(start - REACH, 0) : start]), ordered[stop : stop + REACH]
+    return [other for other in chain(*zip_longest(*sides)) if other and other.host == page.host]
+
+
 def _votes(page: _Outline, partners: list[_Outline], further: list[_Outline]) -> list[int]:
     """Per line, the partners that share it; not all of them, if most further pages lack it."""
     votes = [0] * len(page.lines)
@@ -193,23 +264,35 @@ def _votes(page: _Outline, partners: list[_Outline], further: list[_Outline]) ->
     ]
 
 
+def _shared_depth(page: _Outline, other: _Outline) -> int:
+    return commonprefix([page.path, other.path]).count("/")
+
+
 def _in_nearest_folders(page: _Outline, others: list[_Outline]) -> list[_Outline]:
     """The pages in the deepest folder of its path that has two, and a third to break ties."""
-    depth = {other.path: commonprefix([page.path, other.path]).count("/") for other in others}
+    depth = {other.path: _shared_depth(page, other) for other in others}
     ordered = sorted(others, key=lambda other: -depth[other.path])
     return ordered[:3] + [x for x in ordered[3:] if depth[x.path] == depth[ordered[1].path]]
 
 
-def _other_articles(page: _Outline, nearby: list[_Outline]) -> list[_Outline]:
-    """The nearby pages with another article, each article once."""
+def _other_articles(
+    page: _Outline, nearby: list[_Outline], distant: list[_Outline]
+) -> list[_Outline]:
+    """The nearby and then the distant pages with another article, each article once."""
     articles = {page.headline: page}
-    for other in nearby:
+    for other in nearby + distant:
         articles.setdefault(other.headline, other)
-    if len(articles) > 1:
-        return list(articles.values())[1:]
+    others = list(articles.values())[1:]
+    if any(other.headline != page.headline for other in nearby):
+        return others
     # Headings and the longest line may be the template's. Copies then show by their few changes.
     own = set(page.lines)
-    return [other for other in nearby if 5 * len(own.difference(other.lines)) >= len(own)]
+    changed = [x for x in nearby if CHANGED_ONE_IN * len(own.difference(x.lines)) >= len(own)]
+    # Copies of a short page pass for changed too, so articles of the same template come first.
+    depth = min((_shared_depth(page, other) for other in changed), default=0)
+    if any(_shared_depth(page, x) >= depth and not own.isdisjoint(x.lines) for x in others):
+        return others
+    return changed
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

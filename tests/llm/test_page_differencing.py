@@ -92,6 +92,63 @@ def test_each_section_of_each_host_loses_its_own_template(spark, pages_per_stret
     assert dict(extracted.select("page_id", "text").collect()) == expected
 
 
+def flat_articles(chance, count: int, lines: int, notice_words: int = 12) -> list[tuple[str, str]]:
+    """The markup and the text of made-up articles in one flat template."""
+
+    def sentence(words: int) -> str:
+        return " ".join(invented_words(chance, words))
+
+    template = [sentence(words) for words in (3, notice_words, 6)]
+    bodies = [[sentence(30) for _ in range(lines)] for _ in range(count)]
+    return [
+        (LAYOUTS["flat"].format(*template, article=f"<p>{'<p>'.join(body)}</p>"), "\n".join(body))
+        for body in bodies
+    ]
+
+
+def assert_texts(spark, site: dict[str, tuple[str, str]], **options) -> None:
+    rows = [(n, f"https://{address}", site[address][0]) for n, address in enumerate(site)]
+    extracted = extract_main_text(pages(spark, rows), **options)
+    expected = Counter((f"https://{address}", text) for address, (_, text) in site.items())
+    found = tally(extracted, "url", "text")
+    assert (len(expected - found), found.total()) == (0, len(site))
+
+
+@pytest.mark.parametrize("pages_per_stretch", [4, 256])
+def test_a_hundred_adjacent_copies_all_lose_the_template(spark, pages_per_stretch):
+    chance, site = random.Random(19), {}
+    for copied in (0, 4, 7):
+        for number, article in enumerate(flat_articles(chance, 8, lines=3)):
+            for copy in range(100 if number == copied else 1):
+                site[f"h{copied}.example/flat/{number}?ref={copy}"] = article
+    assert_texts(spark, site, pages_per_stretch=pages_per_stretch)
+
+
+@pytest.mark.parametrize("pages_per_stretch", [4, 256])
+def test_partners_are_found_beyond_any_number_of_near_copies(spark, pages_per_stretch):
+    chance, site = random.Random(20), {}
+    hosts = {
+        "long.example": flat_articles(chance, 40, lines=5),
+        "short.example": flat_articles(chance, 8, lines=1),
+        "one-headline.example": flat_articles(chance, 8, lines=5, notice_words=90),
+    }
+    for host, articles in hosts.items():
+        site |= {f"{host}/flat/{number}": article for number, article in enumerate(articles)}
+        markup, text = articles[3]
+        for n in range(100):
+            site[f"{host}/flat/3?visit={n}"] = (f"{markup}<p>Visit {n}", f"{text}\nVisit {n}")
+    assert_texts(spark, site, pages_per_stretch=pages_per_stretch)
+
+
+def test_a_copy_beside_pages_of_another_template_loses_its_own(spark, as_if_large):
+    chance, site = random.Random(21), {}
+    for section in ("blog", "news"):
+        articles = enumerate(flat_articles(chance, 40, lines=3))
+        site |= {f"a.example/{section}/{number}": article for number, article in articles}
+    site["a.example/about/featured"] = site["a.example/news/5"]
+    assert_texts(spark, site)
+
+
 def test_a_lone_page_is_judged_by_its_markup(spark):
     first, second = "The first half of the text.", "Its second half, a little longer."
     markups = [
