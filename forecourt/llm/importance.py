@@ -31,8 +31,6 @@ PASSAGE_WORDS = 64
 HOLD_OUT_ONE_IN = 4
 # Losing a good document counts as much as keeping this many bad ones.
 COST_OF_LOSS = 3
-# A cut this far below neutral is out of the reach of the Gumbel noise.
-HIGHEST_CUT = -10
 
 
 def resample_by_importance(
@@ -165,7 +163,7 @@ def _calibrated_count(labelled: DataFrame, held_out: Column) -> int:
     weight, documents, good, bad = np.array(sorted(bins), np.int64).reshape(-1, 4).T
     if not good.any() or not bad.any():
         return int(documents.sum())
-    cuts = np.arange(min(weight[0], HIGHEST_CUT), HIGHEST_CUT + 1)
+    cuts = np.arange(weight[0], weight[-1] + 2)
     below = np.searchsorted(weight, cuts)
     cost = np.append(0, np.cumsum(COST_OF_LOSS * HOLD_OUT_ONE_IN * good - bad))[below]
     best = np.flatnonzero(cost == cost.min())

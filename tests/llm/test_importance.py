@@ -52,6 +52,20 @@ def test_odd_rows(spark):
     assert (np.diff([row.sampling_key for row in ranked]) <= 0).all()
 
 
+def test_junk_of_mild_weight_goes_if_the_labels_say_so(spark):
+    chance = random.Random(15)
+    vocabulary = invented_words(chance, 500)
+    rows = [(n, " ".join(chance.choices(vocabulary, k=300))) for n in range(800)]
+    # Junk made up for the test: shouting, and texts of a single word.
+    rows += [(n, text.upper().replace(" ", "!! ")) for n, (_, text) in enumerate(rows[:200], 800)]
+    rows += enumerate(vocabulary[:200], 1_000)
+    known = [(n, n < 800) for n, _ in rows if n % 2]
+    drawn = resample_by_importance(documents(spark, rows), labels(spark, known)).collect()
+    assert all(row.log_weight > -10 for row in drawn if row.n_words == 1)
+    assert sum(row.kept for row in drawn if row.n_words == 1) == 0
+    assert {row.doc_id for row in drawn if row.kept} == set(range(800))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "no labels"), (2, "NO!! LABELS!!")]])
 def test_without_labels_all_are_kept(spark, rows):
     drawn = resample_by_importance(documents(spark, rows), labels(spark, []))
