@@ -7,7 +7,7 @@ import pytest
 
 from forecourt.cli import main
 from forecourt.jobs.daily import StageFailed, daily_update
-from forecourt.jobs.modelling import model_table_rescue
+from forecourt.jobs.modelling import model_table_build, model_table_rescue
 from forecourt.jobs.raw_zone import detail_pass_resume
 from forecourt.jobs.refresh import (
     refresh_detail_history,
@@ -18,6 +18,7 @@ from forecourt.jobs.refresh import (
 from forecourt.jobs.warehouse import stored_ads
 from forecourt.operators.checks import DataCheckError
 from forecourt.plans import specifications
+from forecourt.plans.model_table import summarize
 from forecourt.plans.refresh import refresh_stop_pages
 from forecourt.plans.tiles import extract_tiles, search_fetch_audit
 from forecourt.sources.lake import Lake, read_table
@@ -231,6 +232,21 @@ def test_a_catalog_join_that_multiplies_ads_fails_with_both_counts(spark, tmp_pa
     assert not Lake.open(spark, data_dir, data_dir).model_table.is_written()
 
 
+def test_the_model_table_is_summarized_as_it_was_stored(spark, tmp_path, monkeypatch, reported):
+    catalog = [{"marca": "KYVO", "modelo": "RIMO", "anio": 2018}]
+    data_dir = write_inputs(tmp_path, warehouse_ads=map(stored_ad, range(3)), spec_catalog=catalog)
+
+    # A fault made up for the test.
+    def lose_a_row(self, df, path, save=Table._save):
+        save(self, df.where("id != 0"), path)
+
+    monkeypatch.setattr(Table, "_save", lose_a_row)
+    stored = model_table_build(spark, data_dir, data_dir)
+    (figures,) = reported("model_table")
+    assert figures["n_rows"] == 2
+    assert figures == summarize(stored).first().asDict()
+
+
 class TestCommandLine:
     @pytest.fixture
     def data_dir(self, tmp_path) -> str:
