@@ -15,9 +15,12 @@ from forecourt.operators.sampling import SEED
 
 # Every task keeps statistics for all open tree nodes, so small inputs train fastest on few tasks.
 FEWEST_ROWS_PER_TASK = 6_000
-MOST_ROWS_PER_TASK = 250_000
 TASKS_FOR_MEDIUM_INPUT = 8
 
+# MLlib caches each row densely, with a bin per feature and a draw and a node per tree. With 300
+# features and 100 trees, a task reads almost 4 kB per row at every level of the trees.
+MOST_ROWS_PER_TASK = 50_000
+
 # Targets are learned in steps of this size, whose sums are exact in whatever order tasks finish.
 TARGET_STEP = 2.0**-8
 

@@ -321,6 +321,17 @@ def test_a_large_training_set_grows_one_forest_on_all_its_rows(spark):
     assert learned > best - 0.01
 
 
+def test_more_training_rows_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    def rows_per_task(_, examples) -> list[int]:
+        return [n for _, n in examples.groupBy(F.spark_partition_id()).count().collect()]
+
+    monkeypatch.setattr(forests.RandomForestRegressor, "fit", rows_per_task)
+    for size in (600_000, 2_400_000):
+        rows = spark.range(size).selectExpr("id", "id % 2 AS odd", "id AS features")
+        tasks = forests.Forest.train(rows, "id", "odd", **TEXT_FOREST).model
+        assert sum(tasks) == size and max(tasks) < 52_000
+
+
 def test_checks_name_what_is_wrong(spark):
     df = spark.createDataFrame([(1, 0), (1, 2), (2, None)], "id int, flag int")
     with pytest.raises(checks.DataCheckError, match="2 rows have a flag outside"):
