@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.markup import Select, select_in_json, text_at
+from forecourt.functions.markup import Select, in_small_batches, select_in_json, text_at
 from forecourt.functions.text import has_word, title_case, url_tail
 from forecourt.operators.keyed import keep_first
 from forecourt.sources.lake import read_spread
@@ -38,7 +38,8 @@ def parse_search_pages(pages: DataFrame) -> DataFrame:
     A tile is accepted if its link ends in an ad id.
     """
     body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
-    found = pages.withColumn("answer", select_in_json(body, "listing", tiles=TILE))
+    answer = select_in_json(body, "listing", tiles=TILE)
+    found = in_small_batches(pages).withColumn("answer", answer)
 
     def numbered(tile: Column, index: Column) -> Column:
         return F.struct((index + 1).alias("no"), tile.alias("tile"))
