@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.markup import Select, select_elements, text_at
+from forecourt.functions.markup import Select, in_small_batches, select_elements, text_at
 from forecourt.functions.sellers import PRIVATE, PROFESSIONAL
 from forecourt.functions.text import preview, split_nonblank, trim
 from forecourt.operators.columns import select_present
@@ -60,7 +60,7 @@ def details_of(pages: DataFrame, honour_expiry: bool = True) -> DataFrame:
         descriptions=DESCRIPTION,
     )
     expired = F.lit(honour_expiry) & (F.size(page.notices) > 0)
-    parts = pages.withColumn("page", elements).withColumns(
+    parts = in_small_batches(pages).withColumn("page", elements).withColumns(
         {
             "header": F.split(text_at(page.headers, separator="|"), r"\|"),
             "pairs": _labelled_values(page.attributes),
@@ -128,7 +128,7 @@ def details_of_fetches(
 
 def answered_pages(pages: DataFrame, **selections: Select) -> DataFrame:
     """One row per successful fetch, with the selected elements in place of its HTML."""
-    answered = pages.where(F.col("http_status") == HTTP_OK)
+    answered = in_small_batches(pages).where(F.col("http_status") == HTTP_OK)
     found = answered.withColumn("page", select_elements(F.col("html"), **selections))
     return found.select("fetch_id", "id", "page.*").dropDuplicates(["fetch_id"])
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.markup import TAG_NAME, Select, select_elements
+from forecourt.functions.markup import TAG_NAME, Select, in_small_batches, select_elements
 from forecourt.functions.text import contains_any, preview, words_of
 from forecourt.plans.tiles import HTTP_OK
 from forecourt.sources.lake import read_spread
@@ -67,4 +67,5 @@ def element_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _all_elements(spark: SparkSession, data_dir: str, selection: Select) -> DataFrame:
     pages = read_spread(spark, data_dir, "ad_pages").where(F.col("http_status") == HTTP_OK)
-    return pages.withColumn("elements", select_elements(F.col("html"), found=selection).found)
+    elements = select_elements(F.col("html"), found=selection).found
+    return in_small_batches(pages).withColumn("elements", elements)

@@ -7,7 +7,7 @@ value is a minimum or a maximum, and therefore the same for any order and any cu
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.markup import select_elements
+from forecourt.functions.markup import in_small_batches, select_elements
 from forecourt.operators.clustered import Clustered
 from forecourt.operators.keyed import keep_first, keep_last
 from forecourt.plans.details import EXPIRY_NOTICE, details_of_fetches, first_fetches, http_error
@@ -94,7 +94,8 @@ def track_fetch_outcomes(ad_pages: DataFrame, lake: Lake, every: str | None = No
     midnight = F.col("fetched_at").cast("date").cast("timestamp_ntz")
     hour_start = F.timestamp_add("HOUR", F.hour("fetched_at"), midnight)
     counts = (
-        ad_pages.withColumn("page", page)
+        in_small_batches(ad_pages)
+        .withColumn("page", page)
         .select("fetch_id", hour_start.alias("hour_start"), outcome.alias("outcome"))
         .dropDuplicates(["fetch_id"])
         .groupBy(*key)

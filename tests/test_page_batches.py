@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.functions.markup import BATCH_BYTES, PAGE_BATCH_BYTES, in_small_batches
+from forecourt.plans.details import details_of
 from forecourt.plans.tiles import parse_search_pages
 from tests import made_up
 from tests.support import write_table
@@ -52,3 +53,11 @@ def test_a_batch_limit_that_the_user_set_is_kept(spark, configure):
     configure({BATCH_BYTES: "16m"})
     in_small_batches(spark.range(1))
     assert spark.conf.get(BATCH_BYTES) == "16m"
+
+
+def test_ad_pages_come_in_small_batches(stored):
+    html = made_up.attribute("Marca", "Kyvo") + FILLER
+    pages = stored("ad_pages", [made_up.ad_page(n, n, html) for n in range(PAGES)])
+    details = details_of(pages.withColumn("line_no", bytes_in_batch("html")))
+    largest, brands = details.agg(F.max("line_no"), F.count("marca")).first()
+    assert largest < 2_500_000 and brands == PAGES
