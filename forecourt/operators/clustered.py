@@ -1,4 +1,4 @@
-"""A large static table that many small batches look keys up in."""
+"""A large static table that many batches look keys up in, without shuffling it for any of them."""
 
 from functools import reduce
 from operator import or_
@@ -7,22 +7,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.lookup import Lookup
-from forecourt.scratch import pin_table
+from forecourt.scratch import pin_buckets
 
 # A batch's keys are covered by at most this many ranges, which the scan skips files and pages by.
 KEY_RANGES = 32
 
 
 class Clustered:
-    """A copy of a table, sorted once by a whole-number key."""
+    """A copy of a table with few rows per whole-number key, bucketed and sorted by it once."""
 
     def __init__(self, table: DataFrame, key: str):
-        # The hash lets a key with very many rows span several files.
-        ranged = table.repartitionByRange(key, F.hash(*table.columns))
-        self.key, self.rows = key, pin_table(ranged.sortWithinPartitions(key))
+        self.key, self.rows = key, pin_buckets(table, key)
 
     def matching(self, batch: DataFrame) -> DataFrame:
-        """The rows whose key is in the batch. The others are skipped or dropped where they lie."""
+        """The rows whose key is in the batch. The others are skipped or dropped where they lie.
+
+        Few keys are broadcast and many are sent to their buckets. The rows stay in theirs, also
+        for a further join or grouping by the key.
+        """
         key = F.col(self.key)
         keys = Lookup(batch.select(key).distinct(), [self.key], low=F.min(key), high=F.max(key))
         if keys.figures["low"] is None:
@@ -30,4 +32,4 @@ class Clustered:
         width = (keys.figures["high"] - keys.figures["low"]) / (KEY_RANGES - 1) + 1
         ranges = keys.table.groupBy(F.floor(key / width)).agg(F.min(key), F.max(key)).collect()
         nearby = self.rows.where(reduce(or_, (key.between(low, high) for _, low, high in ranges)))
-        return keys.attach(nearby, "left_semi")
+        return nearby.join(keys.join_side, self.key, "left_semi").select(*self.rows.columns)

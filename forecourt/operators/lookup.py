@@ -39,6 +39,11 @@ class Lookup:
         """Whether the measured size allows a broadcast."""
         return self.figures["bytes"] <= _setting(self.table, BROADCAST_BYTES)
 
+    @property
+    def join_side(self) -> DataFrame:
+        """The table for a plain join to rows without hot keys, broadcast while its size allows."""
+        return self.table.hint("broadcast" if self.is_small else "merge")
+
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Add the other columns to ``rows``; ``how`` is left, inner, left_semi or left_anti."""
         if not self.keys:

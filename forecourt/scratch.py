@@ -49,6 +49,21 @@ def pin_table(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def pin_buckets(df: DataFrame, key: str) -> DataFrame:
+    """Like :func:`pin_table`, in sorted buckets that joins and groupings by the key leave in place.
+
+    Spark learns of buckets only from its catalog, so the files have an entry until they are opened.
+    """
+    spark, name = df.sparkSession, f"buckets_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(name, "parquet", path=scratch_path(spark, "buckets"))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def observe(df: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
     """Have the next action on the returned frame evaluate named aggregates as a by-product."""
     observation = Observation()

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
 from forecourt.operators.columns import conform
+from forecourt.operators.frequencies import all_present
 from forecourt.scratch import observe
 from forecourt.sources import schemas
 from forecourt.sources.folders import Folder
@@ -190,9 +191,12 @@ class KeyedTable(Table):
         if not additions:
             return self._load(base)
         stored, changes = self._load(base), self._load(additions)
-        changed_keys = changes.select(*self.key)
-        touched = stored.join(changed_keys, self.key, "left_semi").unionByName(changes)
-        untouched = stored.join(changed_keys, self.key, "left_anti")
+        # Spark would filter null keys for the semi join only. Filtered alike, both share a shuffle.
+        has_key = all_present(self.key)
+        keyed, changed_keys = stored.where(has_key), changes.where(has_key).select(*self.key)
+        touched = keyed.join(changed_keys, self.key, "left_semi").unionByName(changes)
+        untouched = keyed.join(changed_keys, self.key, "left_anti")
+        untouched = untouched.unionByName(stored.where(~has_key))
         return untouched.unionByName(self.combine(touched)).select(*self.schema.names)
 
     def upsert(self, batch: DataFrame) -> int:

@@ -52,8 +52,10 @@ def upsert_clean_listings(listings: DataFrame, lake: Lake, every: str | None = N
     its rule, and rare brands keep their name. An ad ends with its record of the latest history
     lines, whichever arrives last.
     """
-    details = lake.read("detail_raw").withColumnRenamed("line_no", "detail_line_no")
-    history = Clustered(details, "id")
+    details = blank_missing(lake.read("detail_raw")).withColumnRenamed("line_no", "detail_line_no")
+    # The rules ask nothing of a detail but a brand, so only an ad's latest such detail can win.
+    branded = details.where(F.isnotnull("marca"))
+    history = Clustered(keep_last(branded, ["id"], ["detail_line_no"]), "id")
     regions = lake.read("crawl_regions")
     in_range = {name: is_plausible(name) for name in PLAUSIBLE}
 
@@ -61,7 +63,7 @@ def upsert_clean_listings(listings: DataFrame, lake: Lake, every: str | None = N
         survivors = keep_passing(parse_listing_columns(blank_missing(batch)), in_range)
         latest = Lookup(keep_last(survivors, ["id"], ["line_no"]), ["id"])
         # An ad without a detail has no brand and could not pass, so the inner join loses nothing.
-        joined = latest.attach(blank_missing(history.matching(latest.table)), "inner")
+        joined = history.matching(latest.table).join(latest.join_side, "id")
         return as_stored(plausible_ads(parse_detail_columns(joined), regions))
 
     stored = maintain(lake.warehouse, listings, clean, every).select(*schemas.AD.names)

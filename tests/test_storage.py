@@ -1,6 +1,7 @@
 """Stored tables and CSV exchange."""
 
 import csv
+import re
 from functools import partial
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from forecourt.jobs.imports import land_csv
 from forecourt.operators.checks import DataCheckError, require_same_rows
+from forecourt.operators.clustered import Clustered
 from forecourt.operators.keyed import keep_last
 from forecourt.sources import schemas, tables
 from forecourt.sources.csv_files import CsvTable
@@ -68,6 +70,33 @@ def test_upserts_are_appended_until_they_outweigh_the_snapshot(spark, tmp_path):
         assert len(table.commits()) == commits
 
 
+def shuffles_run_by(df, capsys) -> int:
+    df.explain()
+    final_plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    return len(re.findall(r"- Exchange ", final_plan))
+
+
+def test_a_large_batch_is_sent_to_a_clustered_table_that_stays_put(spark, as_if_large, capsys):
+    history = Clustered(spark.range(900).selectExpr("string(id) AS note", "id"), "id")
+    matching = history.matching(spark.range(0, 1000, 3))
+    assert sorted(matching.collect()) == sorted((str(n), n) for n in range(0, 900, 3))
+    assert shuffles_run_by(matching, capsys) <= 1
+    assert all(table.isTemporary for table in spark.catalog.listTables())
+
+
+def test_stored_rows_are_shuffled_once_to_find_the_changed(spark, tmp_path, as_if_large, capsys):
+    table = KeyedTable(
+        spark, str(tmp_path), NOTES, key=["id"], combine=lambda df: keep_last(df, ["id"], ["note"])
+    )
+    table.replace(spark.createDataFrame([(1, "a"), (2, "b"), (None, "c"), (None, "d")], NOTES))
+    table.upsert(spark.createDataFrame([(2, "x"), (3, "y"), (None, "z")], NOTES))
+    rows = table.read()
+    notes = sorted((row.note, row.id) for row in rows.collect())
+    assert notes == [("a", 1), ("c", None), ("d", None), ("x", 2), ("y", 3), ("z", None)]
+    # The stored rows, the changed keys, and the rows to be combined.
+    assert shuffles_run_by(rows, capsys) <= 3
+
+
 def test_many_small_additions_are_merged(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MAX_ADDITIONS", 3)
     table = Table(spark, str(tmp_path), NOTES)

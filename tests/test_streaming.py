@@ -94,3 +94,11 @@ def test_the_latest_surviving_record_wins_whenever_it_arrives(tmp_path, land_and
         (4, 5_000_000, "Kyvo", None),
     ]
     assert [figures["rows"] for figures in reported("warehouse_loaded")] == [2, 3]
+
+
+def test_the_latest_detail_with_a_brand_wins_in_a_large_batch(tmp_path, land_and_run, as_if_large):
+    details = [detail(line, 1, modelo=f"M{line}") for line in range(1, 40)]
+    details += [detail(40, 1, marca="NA"), detail(41, 1, marca=None), detail(42, 2, marca="")]
+    data_dir = write_inputs(tmp_path / "data", crawl_regions=made_up.REGIONS, detail_raw=details)
+    stored = land_and_run("warehouse_upsert", data_dir, listing_raw=[listing(1, 1), listing(2, 2)])
+    assert stored.select("id", "marca", "modelo").collect() == [(1, "Kyvo", "M39")]
