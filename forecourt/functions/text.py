@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 # Spark's own trim knows only the plain space. U+3000 is the last white-space code point.
 WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
 
+_IN_TITLE_CASE = r"\A(?:[A-ZÀ-ÖØ-Þ][a-zà-öø-þ]*+(?![A-ZÀ-ÖØ-Þ])|[ 0-9.'-]++)*+\z"
+
 
 def trim(text: Column | str) -> Column:
     """Remove outer Unicode white space, tabs and no-break spaces included."""
@@ -25,10 +27,13 @@ def lower_trim(text: Column | str) -> Column:
 def title_case(text: Column | str) -> Column:
     """Capitalise every run of letters: ``vx6abc-gt`` gives ``Vx6Abc-Gt``.
 
-    ``initcap`` starts words only after a space, so each run borrows one for the call.
+    ``initcap`` starts words only after a space, so each run borrows one for the call. That is
+    slow, and is spared for Latin-1 names that are written this way already.
     """
     spaced = F.regexp_replace(text, r"\p{L}+", " $0")
-    return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    recased = F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(text.rlike(_IN_TITLE_CASE), text).otherwise(recased)
 
 
 @cache

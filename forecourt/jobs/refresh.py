@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from forecourt.jobs.raw_zone import ONE_PER_AD, last_line
 from forecourt.operators.columns import conform
-from forecourt.operators.keyed import keep_first, without_keys_in
+from forecourt.operators.keyed import drop_repeats, without_keys_in
 from forecourt.operators.ordered import number_rows
 from forecourt.plans.details import details_of_fetches, first_fetches
 from forecourt.plans.refresh import NEW_AD_COLUMNS, Crawl, crawl_runs, pages_of_runs
@@ -159,7 +159,7 @@ def _take_finds(
         records = records_of(ads.withColumn("line_no", F.col("find_no") - taken + last))
         records = conform(records, history.schema)
         if not is_tidy:
-            records = keep_first(stored, ["id"], ["line_no"]).union(records)
+            records = drop_repeats(stored, ["id"], ["line_no"]).union(records)
         write = history.append if is_tidy else history.replace
         added = write(records, ONE_PER_AD, added=F.count_if(F.col("line_no") > last))["added"]
     if found > taken:

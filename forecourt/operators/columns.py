@@ -1,6 +1,6 @@
 """Projections that work on whole groups of columns."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,6 +65,16 @@ def blank_missing(df: DataFrame, markers: tuple[str, ...] = MISSING_MARKERS) ->
     return df.withColumns({name: null_if_missing(F.col(name), literals) for name in texts})
 
 
+def evaluated_once(df: DataFrame, names: Collection[str]) -> DataFrame:
+    """The same rows, with these costly columns computed once however many filters test them.
+
+    Spark copies a column's expression into each condition on it, unless a generator lies between.
+    """
+    others = (quoted(name) for name in df.columns if name not in names)
+    single_row = F.inline(F.array(F.struct(*map(quoted, names))))
+    return df.select(*others, single_row).select(*map(quoted, df.columns))
+
+
 def blank_nans(df: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column."""
     numbers = [name for name, kind in df.dtypes if kind in ("double", "float")]

@@ -21,6 +21,16 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     return _keep(df, keys, order, F.max_by)
 
 
+def drop_repeats(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """:func:`keep_first` for a stored table: while few keys repeat, no other row is shuffled."""
+    counts = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    repeated = Lookup(counts.where(F.col("_rows") > 1).select(*keys), keys)
+    if not repeated.is_small:
+        return keep_first(df, keys, order)
+    firsts = keep_first(repeated.attach(df, "left_semi"), keys, order)
+    return repeated.attach(df, "left_anti").union(firsts)
+
+
 def without_keys_in(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The uniquely keyed rows whose key is not in ``other``, where keys may repeat any amount."""
     return df.join(other.select(*keys).distinct(), list(keys), "left_anti")

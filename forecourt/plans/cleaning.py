@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from forecourt.functions import parsing
 from forecourt.functions.text import title_case, trim
-from forecourt.operators.columns import MEASURE, VALUE, blank_missing, stack_measures
+from forecourt.operators.columns import (
+    MEASURE,
+    VALUE,
+    blank_missing,
+    evaluated_once,
+    stack_measures,
+)
 from forecourt.operators.distributions import describe
 from forecourt.operators.filters import Rules, audit_filters, keep_passing
 from forecourt.operators.frequencies import all_present, collapse_rare, value_counts
@@ -65,9 +71,11 @@ def parse_listing_columns(records: DataFrame) -> DataFrame:
 
 def parse_detail_columns(records: DataFrame) -> DataFrame:
     """Type the posting date, give names one spelling and fill the text defaults."""
-    typed = {name: title_case(trim(name)) for name in ("marca", "modelo", "comuna")}
+    trimmed = {name: trim(name) for name in ("marca", "modelo", "comuna")}
+    typed = {name: title_case(name) for name in trimmed}
     typed["fecha_publicacion"] = parsing.parse_day_first_date("fecha_publicacion")
-    return records.withColumns(typed).fillna({"empresa": NO_COMPANY, "descripcion": ""})
+    parsed = records.withColumns(trimmed).withColumns(typed)
+    return parsed.fillna({"empresa": NO_COMPANY, "descripcion": ""})
 
 
 def parse_records(joined: DataFrame) -> DataFrame:
@@ -146,7 +154,8 @@ class Cleaning:
 
     def apply(self, joined: DataFrame, regions: DataFrame) -> DataFrame:
         """The clean ads of the records that this was fitted on."""
-        ads = plausible_ads(apply_fills(parse_records(joined), self.mileage), regions)
+        parsed = evaluated_once(parse_records(joined), [*PLAUSIBLE, "marca"])
+        ads = plausible_ads(apply_fills(parsed, self.mileage), regions)
         return collapse_rare(ads, "marca", MIN_BRAND_ADS, OTHER_BRAND, self.brand_counts())
 
 
