@@ -37,7 +37,7 @@ def null_if_nan(number: Column) -> Column:
 
 def to_number(text: Column | str) -> Column:
     """Read a decimal number. Unlike a plain cast, reject ``2018d``, ``inf`` and ``nan``."""
-    return _to_double(F.regexp_extract(trim(text), _DECIMAL_NUMBER, 0))
+    return _cast(F.regexp_extract(trim(text), _DECIMAL_NUMBER, 0), "double")
 
 
 def to_finite_number(text: Column | str) -> Column:
@@ -56,7 +56,7 @@ def to_exact_integer(text: Column | str, kind: DataType) -> Column:
 
 def parse_price(text: Column | str, parser: str = "current") -> Column:
     """Read a price, ignoring separators and a discount tail: ``$7.450.000-9%`` gives 7450000."""
-    return _to_double(F.regexp_replace(text, PRICE_PARSERS[parser], ""))
+    return _cast(F.regexp_replace(text, PRICE_PARSERS[parser], ""), "double")
 
 
 def parse_mileage(text: Column | str) -> Column:
@@ -66,14 +66,14 @@ def parse_mileage(text: Column | str) -> Column:
 
 def parse_iso_date(text: Column | str) -> Column:
     """Read a real date written exactly as yyyy-MM-dd."""
-    return F.regexp_extract(text, r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z", 0).try_cast("date")
+    return _cast(F.regexp_extract(text, r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z", 0), "date")
 
 
 def parse_day_first_date(text: Column | str) -> Column:
     """Read a real date written as day/month/year with a four-digit year."""
     pattern = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
     whole = F.regexp_extract(text, pattern, 0)
-    return F.regexp_replace(whole, pattern, "$3-$2-$1").try_cast("date")
+    return _cast(F.regexp_replace(whole, pattern, "$3-$2-$1"), "date")
 
 
 def to_whole_number(number: Column | str) -> Column:
@@ -81,5 +81,6 @@ def to_whole_number(number: Column | str) -> Column:
     return F.rint(number).try_cast("bigint")
 
 
-def _to_double(digits: Column) -> Column:
-    return digits.try_cast("double")
+def _cast(found: Column, kind: str) -> Column:
+    """A cast that fails costs an exception, so it is not tried where a pattern found nothing."""
+    return F.nullif(found, F.lit("")).try_cast(kind)

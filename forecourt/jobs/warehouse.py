@@ -18,6 +18,7 @@ from forecourt.reporting import report, share
 from forecourt.sources import schemas
 from forecourt.sources.folders import Folder
 from forecourt.sources.lake import Lake, latest_per_ad
+from forecourt.sources.tables import write_in_transit
 
 # What changes while an ad is online.
 VOLATILE_COLUMNS = ("precio_clp", "kilometraje", "destacado")
@@ -61,7 +62,7 @@ def load_warehouse(lake: Lake, load: Load = Load.MERGE) -> None:
     else:
         # Each run stages under a name of its own, so what a killed run left behind is never read.
         with Folder(lake.spark, warehouse.path).temporary("_staged") as staging:
-            conform(batch, warehouse.schema).write.parquet(f"{staging}/batch")
+            write_in_transit(conform(batch, warehouse.schema), f"{staging}/batch")
             staged = lake.spark.read.schema(warehouse.schema).parquet(f"{staging}/batch")
             update = VOLATILE_COLUMNS if load == Load.MERGE else None
             stored = warehouse.replace(upsert(warehouse.read(), staged, ["id"], update))

@@ -22,11 +22,12 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
 
 
 def drop_repeats(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """:func:`keep_first` for a stored table: while few keys repeat, no other row is shuffled."""
+    """:func:`keep_first` for a stored table: hardly a row is shuffled unless its key repeats."""
     counts = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
     repeated = Lookup(counts.where(F.col("_rows") > 1).select(*keys), keys)
     if not repeated.is_small:
-        return keep_first(df, keys, order)
+        likely, single = repeated.sift(df)
+        return single.union(keep_first(likely, keys, order))
     firsts = keep_first(repeated.attach(df, "left_semi"), keys, order)
     return repeated.attach(df, "left_anti").union(firsts)
 
@@ -42,7 +43,8 @@ def upsert(
     """Insert the batch's new keys and update its stored ones; both have one row per key.
 
     A stored row takes the batch's values, even null, in the ``update`` columns, by default all.
-    Only those columns are compared, so while few rows differ, no whole row is shuffled.
+    Only those columns are compared, so while few rows differ, no whole row is shuffled. When many
+    differ, the unchanged rows still stay in place.
     """
     keys, batch = list(keys), batch.select(*target.columns)
     if update is None:
@@ -55,9 +57,12 @@ def upsert(
         .select(*keys, F.when(F.isnotnull("_stored"), F.col("_arrived")).alias("_update")),
         keys,
     )
+    is_new, updates, inserts = F.isnull("_update"), changes, changes
+    if not changes.is_small:
+        updates, inserts = (Lookup(changes.table.where(part), keys) for part in (~is_new, is_new))
     newest = F.coalesce("_update", F.struct(*update))
-    updated = changes.attach(target).withColumns({name: newest[name] for name in update})
-    inserted = changes.attach(batch, "inner").where(F.isnull("_update"))
+    updated = updates.attach_to_few(target).withColumns({name: newest[name] for name in update})
+    inserted = inserts.attach_to_few(batch, "inner").where(is_new)
     return updated.union(inserted).drop("_update")
 
 

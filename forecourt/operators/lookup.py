@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from forecourt.scratch import pin_and_measure
+from forecourt.scratch import pin, pin_and_measure
 
 # Session settings: the most that is broadcast, and the most rows of one key that share a task.
 BROADCAST_BYTES = "spark.forecourt.broadcastBytes"
@@ -18,6 +18,9 @@ MOST_SPLITS = 100_000
 # Fewer than this many keys can each have more than one in this many rows.
 HEAD_KEYS = 50_000
 
+# What one 64-bit word of a Bloom filter takes as a row of a broadcast table.
+BYTES_PER_WORD = 64
+
 
 class Lookup:
     """A table with few rows per key that is computed once, measured, and then joined to many rows.
@@ -54,6 +57,35 @@ class Lookup:
             return _join(rows, F.broadcast(self.table), self.keys, how)
         return skew_join(rows, self.table.hint("merge"), self.keys, how)
 
+    def attach_to_few(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """:meth:`attach` for stored rows of which many have no partner; those stay in place."""
+        if self.is_small:
+            return self.attach(rows, how)
+        likely, others = self.sift(rows)
+        joined = self.attach(likely, how)
+        if how in ("inner", "left_semi"):
+            return joined
+        return joined.unionByName(others, allowMissingColumns=True)
+
+    def sift(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key may be in the table, and those whose key is not, without a shuffle.
+
+        A Bloom filter within the broadcast limit decides, so a larger table only lets more rows
+        into the first part. Rows of one key stay together.
+        """
+        # Equal keys of different types hash differently.
+        if rows.select(*self.keys).dtypes != self.table.select(*self.keys).dtypes:
+            return rows, rows.limit(0)
+        words = max(1, _setting(self.table, BROADCAST_BYTES) // BYTES_PER_WORD)
+        digest = f"xxhash64({', '.join(f'`{key}`' for key in self.keys)})"
+        bits = (f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (46, 52, 58))
+        word, mark = F.expr(f"pmod({digest}, {words})"), F.expr(" | ".join(bits))
+        marks = pin(self.table.groupBy(word.alias("_word")).agg(F.bit_or(mark).alias("_marks")))
+        marked = rows.withColumn("_word", word).join(F.broadcast(marks), "_word", "left")
+        is_likely = F.col("_marks").bitwiseAND(mark).eqNullSafe(mark)
+        likely, others = marked.where(is_likely), marked.where(~is_likely)
+        return likely.drop("_word", "_marks"), others.drop("_word", "_marks")
+
 
 def attach_by_frequency(
     rows: DataFrame, table: DataFrame, keys: list[str], count: str

@@ -122,7 +122,7 @@ def details_of_fetches(
     wanted = select_present(fetches, ["fetch_id", "line_no"])
     ids = Lookup(wanted, ["fetch_id"], low=F.min("fetch_id"), high=F.max("fetch_id"))
     in_range = pages.where(F.col("fetch_id").between(ids.figures["low"], ids.figures["high"]))
-    chosen = ids.attach(in_range, "inner")
+    chosen = ids.attach_to_few(in_range, "inner")
     return details_of(chosen, honour_expiry).dropDuplicates(["fetch_id"])
 
 

@@ -16,7 +16,7 @@ from forecourt.operators.keyed import keep_last
 from forecourt.scratch import scratch_path
 from forecourt.sources import schemas
 from forecourt.sources.csv_files import CsvTable
-from forecourt.sources.tables import KeyedTable, Table
+from forecourt.sources.tables import KeyedTable, Table, TransitTable
 
 # Session settings that point reports to a lake or a warehouse outside the data folder.
 LAKE_DIR = "spark.forecourt.lakeDir"
@@ -137,12 +137,12 @@ class Lake:
     @property
     def interim(self) -> Table:
         """Both histories joined, still unparsed."""
-        return self.table("interim/listing_details", schemas.INTERIM)
+        return TransitTable(self.spark, f"{self.root}/interim/listing_details", schemas.INTERIM)
 
     @property
     def clean(self) -> Table:
         """The typed, plausible records that the warehouse is loaded from."""
-        return self.table("processed/clean_listings", schemas.CLEAN)
+        return TransitTable(self.spark, f"{self.root}/processed/clean_listings", schemas.CLEAN)
 
     @property
     def model_table(self) -> Table:

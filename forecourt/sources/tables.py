@@ -173,6 +173,18 @@ class Table:
         return self.spark.createDataFrame(to_arrow_schema(self.schema).empty_table(), self.schema)
 
 
+class TransitTable(Table):
+    """A table that every run replaces and that is read only a few times before that."""
+
+    def _save(self, df: DataFrame, path: str) -> None:
+        write_in_transit(df, path)
+
+
+def write_in_transit(df: DataFrame, path: str) -> None:
+    """Write Parquet without dictionaries, which take longer to build than a few reads win back."""
+    df.write.option("parquet.enable.dictionary", "false").parquet(path)
+
+
 @dataclass(kw_only=True)
 class KeyedTable(Table):
     """A table with one row per key, where an upsert costs the size of its batch.

@@ -1,20 +1,47 @@
 """The daily run does costly work once per row, and moves only the rows that it must."""
 
 import re
+import uuid
 from itertools import product
 
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import title_case
-from forecourt.operators.keyed import drop_repeats, keep_first
-from forecourt.operators.lookup import BROADCAST_BYTES
+from forecourt.jobs.cleaning import clean_listings
+from forecourt.operators.keyed import drop_repeats, keep_first, upsert
+from forecourt.operators.lookup import BROADCAST_BYTES, Lookup
 from forecourt.plans.cleaning import Cleaning, read_joined
+from forecourt.plans.details import details_of_fetches
 from forecourt.scratch import pin_table
 from forecourt.sources.lake import read_table
 from tests import made_up
 from tests.support import assert_same_rows, write_inputs
 
 
+@pytest.fixture
+def small_broadcasts(configure):
+    """Make a lookup of a few hundred keys too large to broadcast."""
+    configure({BROADCAST_BYTES: 16_000, "spark.sql.autoBroadcastJoinThreshold": -1})
+
+
+def rows_shuffled(df: DataFrame) -> int:
+    """Run the frame, and count the rows that its stages write to shuffles."""
+    context = df.sparkSession.sparkContext
+    context.setJobGroup(group := f"shuffles-{uuid.uuid4()}", "")
+    try:
+        df.write.format("noop").mode("overwrite").save()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def test_cleaning_parses_a_price_once(spark, tmp_path, capsys):
     histories = {"listing_raw": [made_up.listing(1, 1)], "detail_raw": [made_up.detail(1, 1)]}
     data_dir = write_inputs(tmp_path, crawl_regions=made_up.REGIONS, **histories)
@@ -42,3 +69,53 @@ def test_only_the_rows_of_repeated_keys_are_shuffled(spark, configure, capsys):
     assert_same_rows(keep_first(rows, ["key"], ["line_no"]), expected)
     configure({BROADCAST_BYTES: 0})
     assert_same_rows(drop_repeats(rows, ["key"], ["line_no"]), expected)
+
+
+def test_single_rows_stay_in_place_when_many_keys_repeat(spark, small_broadcasts):
+    rows = spark.range(20_500).selectExpr("id AS line_no", "nullif(id % 20000, 7) AS key")
+    tidy = drop_repeats(rows, ["key"], ["line_no"])
+    assert 0 < rows_shuffled(tidy) < 2_000
+    assert_same_rows(tidy, rows.where("line_no < 20000"))
+
+
+def test_a_large_merge_leaves_the_unchanged_rows_in_place(spark, small_broadcasts):
+    price, text = "if(id % 40 = 0, null, id) AS price", "if(id < 20000, 'old', 'new') AS text"
+    stored = spark.range(20_000).selectExpr("id", "id AS price", "'old' AS text")
+    batch = spark.range(20_500).selectExpr("id", price, "'new' AS text")
+    merged = upsert(stored, batch, ["id"], ["price"])
+    assert 0 < rows_shuffled(merged) < 4_000
+    assert_same_rows(merged, spark.range(20_500).selectExpr("id", price, text))
+
+
+def test_unwanted_ad_pages_are_not_shuffled(spark, small_broadcasts):
+    pages = spark.range(20_000).selectExpr(
+        "id", "id AS fetch_id", "200 AS http_status", "string(null) AS failure", "'' AS html"
+    )
+    wanted = pages.where("id % 40 = 0")
+    details = details_of_fetches(pages, wanted)
+    assert 0 < rows_shuffled(details) < 3_000
+    assert_same_rows(details.select("id"), wanted.select("id"))
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_sifting_never_changes_a_join(spark, small_broadcasts, how):
+    table = Lookup(spark.range(600).selectExpr("nullif(id % 500 * 3, 9) AS key", "id"), ["key"])
+    assert not table.is_small
+    for kind in ("bigint", "int"):
+        rows = spark.range(3_000).selectExpr("id AS no", f"{kind}(nullif(id % 2000, 1)) AS key")
+        assert_same_rows(table.attach_to_few(rows, how), table.attach(rows, how))
+
+
+def test_the_zones_that_every_run_replaces_have_no_dictionaries(spark, tmp_path):
+    ads = range(1, 200)
+    data_dir = write_inputs(
+        tmp_path / "data",
+        crawl_regions=made_up.REGIONS,
+        listing_raw=[made_up.listing(ad, ad) for ad in ads],
+        detail_raw=[made_up.detail(ad, ad) for ad in ads],
+    )
+    assert clean_listings(spark, data_dir, str(tmp_path / "lake")).count() == len(ads)
+    for zone in ("interim", "processed"):
+        files = [pq.read_metadata(path) for path in (tmp_path / "lake" / zone).rglob("*.parquet")]
+        groups = [group for file in files for group in file.to_dict()["row_groups"]]
+        assert {c["has_dictionary_page"] for group in groups for c in group["columns"]} == {False}
