@@ -23,6 +23,7 @@ from forecourt.sources.folders import Folder
 
 MARKER = "_COMMITTED"
 MAX_ADDITIONS = 64
+NO_DICTIONARIES = {"parquet.enable.dictionary": "false"}
 
 
 @dataclass(frozen=True)
@@ -164,7 +165,10 @@ class Table:
         return [self.origin] if self.origin and Folder(self.spark, self.origin).exists() else []
 
     def _save(self, df: DataFrame, path: str) -> None:
-        df.write.parquet(path)
+        df.write.options(**self._write_options()).parquet(path)
+
+    def _write_options(self) -> dict[str, str]:
+        return {}
 
     def _load(self, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else self._empty()
@@ -176,13 +180,13 @@ class Table:
 class TransitTable(Table):
     """A table that every run replaces and that is read only a few times before that."""
 
-    def _save(self, df: DataFrame, path: str) -> None:
-        write_in_transit(df, path)
+    def _write_options(self) -> dict[str, str]:
+        return NO_DICTIONARIES
 
 
 def write_in_transit(df: DataFrame, path: str) -> None:
     """Write Parquet without dictionaries, which take longer to build than a few reads win back."""
-    df.write.option("parquet.enable.dictionary", "false").parquet(path)
+    df.write.options(**NO_DICTIONARIES).parquet(path)
 
 
 @dataclass(kw_only=True)
