stream_fetch_outcomes: parse only pages that may have expired

Symptom: Counting fetch outcomes spent about 40% of its CPU in Python.
Evidence: Every answered page was split into tags and texts just to look for one class: about 160 MB of HTML in 115,103 rows, of which 6,393 can hold an expiry notice.
Fix: A linear-time Arrow regex in the same Python step first rules out pages whose class attributes hold neither the name nor an entity. The parser still decides on all others. A similar filter with rlike cost more (819 CPU seconds a GB).
Effect: at 1 GB of input CPU 721 -> 654 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1225 -> 860 s, shuffle 2.44 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 2.86 -> 2.86 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 646 -> 651 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -91,6 +91,21 @@ def in_small_batches(pages: DataFrame) -> DataFrame:
     return pages
 
 
+def null_if_lacking_class(html: Column, css_class: str) -> Column:
+    """Null for a page that cannot have an element of this class, which spares it the parser.
+
+    A page stays if a class attribute holds the name, or an entity that might spell it. Passed
+    straight to :func:`select_elements`, this runs in the same step and costs less than ``rlike``.
+    """
+    in_value = r"""(?i:class)[\s\v]*=[\s\v]*(?:"[^"]*|'[^']*|[^\s>]*)"""
+    pattern = rf"{in_value}(?:&|\Q{css_class}\E[^\w-])"
+
+    def sift(pages: pa.Array) -> pa.Array:
+        return pc.if_else(pc.match_substring_regex(pages, pattern), pages, None)
+
+    return F.arrow_udf(sift, "string")(html)
+
+
 def select_elements(html: Column, **selections: Select) -> Column:
     """A struct of each selection's matches in document order; null HTML is an empty page."""
     document = Select(inside=selections)

@@ -7,7 +7,7 @@ value is a minimum or a maximum, and therefore the same for any order and any cu
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.markup import in_small_batches, select_elements
+from forecourt.functions.markup import in_small_batches, null_if_lacking_class, select_elements
 from forecourt.operators.clustered import Clustered
 from forecourt.operators.keyed import keep_first, keep_last
 from forecourt.plans.details import EXPIRY_NOTICE, details_of_fetches, first_fetches, http_error
@@ -83,7 +83,8 @@ def track_fetch_outcomes(ad_pages: DataFrame, lake: Lake, every: str | None = No
         combine=lambda counts: keep_last(counts, key, ["n_fetches"]),
     )
     status = F.col("http_status")
-    page = select_elements(F.when(status == HTTP_OK, F.col("html")), notices=EXPIRY_NOTICE)
+    html = null_if_lacking_class(F.when(status == HTTP_OK, F.col("html")), EXPIRY_NOTICE.css_class)
+    page = select_elements(html, notices=EXPIRY_NOTICE)
     outcome = (
         F.when(status.isNull(), "no_answer")
         .when(status != HTTP_OK, http_error(status))

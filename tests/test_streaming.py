@@ -1,13 +1,18 @@
 """Streams give the batch result whatever the arrival order, restarts and replayed batches."""
 
 import random
+from itertools import product
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from forecourt.cli import STREAMS
+from forecourt.functions.markup import null_if_lacking_class, select_elements
+from forecourt.plans.details import EXPIRY_NOTICE
 from forecourt.sources.lake import Lake
 from forecourt.sources.tables import KeyedTable
+from forecourt.streaming import crawl
 from forecourt.streaming.landing import landed_stream
 from tests import made_up
 from tests.made_up import detail, listing, stored_ad
@@ -60,6 +65,53 @@ def test_an_hour_that_local_clocks_skip_keeps_its_fetches(folders, land_and_run,
     ]
 
 
+def test_only_pages_that_may_have_expired_are_parsed(folders, land_and_run, monkeypatch):
+    def refuse_live_pages(html, **selections):
+        refusal = F.when(html.contains("vigente"), F.raise_error("a live page was parsed"))
+        return select_elements(refusal.otherwise(html), **selections)
+
+    # Pages made up for the test.
+    expired = ['<p class="a exp">', "<P CLASS=&#101;xp>"]
+    live = ['<p class="exp-banner">vigente &amp; experto</p>', '<!-- <p class="exp"> -->', "", None]
+    pages = [made_up.ad_page(n, n, html) for n, html in enumerate(expired + live)]
+    pages += [
+        made_up.ad_page(10, 10, expired[0], http_status=404),
+        made_up.ad_page(11, 11, expired[0], http_status=None),
+    ]
+    monkeypatch.setattr(crawl, "select_elements", refuse_live_pages)
+    stored = land_and_run("fetch_outcomes", folders["empty"], ad_pages=pages * 2)
+    assert sorted(stored.select("outcome", "n_fetches").collect()) == [
+        ("HTTP 404", 1), ("expired", 2), ("no_answer", 1), ("ok", 4)
+    ]
+
+
+def test_no_spelling_of_an_expiry_notice_is_ruled_out(spark):
+    # Markup made up for the test, much of it damaged on purpose.
+    starts = ["<p class=", "<P id='&'CLASS\n=\t", "<p/class\x0b= ", '<p class="a" class=']
+    names = ["exp", "&#101;xp", "e&#X78p", "ex&#0112", "e&#1;xp", "EXP"]
+    sides = ["", " a ", "\xa0", "\x1f", "&nbsp", "&Tab;", "a=", "> ", "-", "'"]
+    quotes = [("", ""), ('"', '"'), ("'", "'"), ('"', "")]
+    pages = [
+        (f"{start}{opening}{left}{name}{right}{closing}>",)
+        for start, name, left, right, (opening, closing) in product(
+            starts, names, sides, sides, quotes
+        )
+    ]
+    html = F.col("html")
+    parsed = spark.createDataFrame(pages, "html string").select(
+        F.isnotnull(null_if_lacking_class(html, "exp")).alias("possible"),
+        select_elements(html, notices=EXPIRY_NOTICE).alias("page"),
+    )
+    cases = parsed.select("possible", F.size("page.notices") > 0).distinct().collect()
+    assert sorted(cases) == [(False, False), (True, False), (True, True)]
+
+
+def test_pages_are_ruled_out_in_the_step_that_parses_them(spark, capsys):
+    html = null_if_lacking_class(F.col("id").cast("string"), "exp")
+    spark.range(1).select(select_elements(html, notices=EXPIRY_NOTICE)).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_a_listing_is_stored_at_once_and_completed_later(folders, land_and_run):
     def run(**arrivals) -> list:
         stored = land_and_run("listing_detail_join", folders["empty"], **arrivals)
